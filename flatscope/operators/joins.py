@@ -13,7 +13,7 @@ from flatscope.session import broadcast_limit, estimated_bytes
 ROWS_PER_SHARD = 100_000
 
 # Keys are weighed on a small share of the rows. That only steers the layout: every row is joined.
-_PROBED_SHARE = 0.01
+PROBED_SHARE = 0.01
 
 # Only the heaviest keys are split; any other key holds under a thousandth of the rows.
 _MAX_SPLIT_KEYS = 1000
@@ -63,10 +63,10 @@ def lookup_join(
 
 def _shards_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each key that is too heavy for one task, the number of tasks it needs; heaviest first."""
-    probed_per_shard = ROWS_PER_SHARD * _PROBED_SHARE
+    probed_per_shard = ROWS_PER_SHARD * PROBED_SHARE
     heaviest = (
         facts.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_PROBED_SHARE, seed=0)
+        .sample(PROBED_SHARE, seed=0)
         .groupBy("key_hash")
         .count()
         .where(F.col("count") > probed_per_shard)

@@ -3,3 +3,20 @@
 A query that writes tables or models does so in a fresh folder of the shared scratch space, so it is
 a dry run of the production job: same code, nothing of yours touched.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flatscope.queries import audits, enrichment, loads, models, reports, scans, streams, valuation
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries by name."""
+    return {
+        name: function
+        for module in (scans, loads, enrichment, audits, reports, models, valuation, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

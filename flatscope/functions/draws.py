@@ -15,9 +15,12 @@ def uniform(*identity: Column | str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) * 2.0**-53
 
 
-def times_drawn(draw: Column) -> Column:
-    """How often a row occurs in a bootstrap resample, given a uniform ``draw``: Poisson with mean 1."""
-    count = F.when(draw < _POISSON_CDF[0], 0)
-    for k in range(1, len(_POISSON_CDF)):
-        count = count.when(draw < _POISSON_CDF[k], k)
-    return count.otherwise(len(_POISSON_CDF))
+def times_drawn(draw: str) -> Column:
+    """How often a row occurs in a bootstrap resample, given a column of uniform draws: Poisson with mean 1."""
+    counts = " ".join(f"WHEN {draw} < {limit!r}D THEN {count}" for count, limit in enumerate(_POISSON_CDF))
+    return F.expr(f"CASE {counts} ELSE {len(_POISSON_CDF)} END")
+
+
+def is_left_out(draw: Column) -> Column:
+    """Whether ``times_drawn`` is 0 for this uniform draw."""
+    return draw < _POISSON_CDF[0]

@@ -50,10 +50,9 @@ def flat_type_code() -> Column:
 def standard_model(model: Column) -> Column:
     """The standard model behind any spelling; unknown models are only put in title case."""
     upper = F.upper(model)
-    known = (
-        F.when(upper.isin(standard.upper(), *spellings), standard) for standard, spellings in MODEL_SPELLINGS.items()
-    )
-    return F.coalesce(*known, title_case(upper))
+    known = {text: standard for standard, texts in MODEL_SPELLINGS.items() for text in (standard.upper(), *texts)}
+    by_spelling = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+    return F.coalesce(F.try_element_at(by_spelling, upper), title_case(upper))
 
 
 def lease_year() -> Column:

@@ -2,23 +2,34 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatscope.functions.draws import times_drawn, uniform
+from flatscope.functions.draws import is_left_out, times_drawn, uniform
 from flatscope.ml.store import NoTrainingRows
+from flatscope.operators.sizing import use_all_cores
 from flatscope.session import run_together
 from flatscope.storage import files
 
-_ROWS_PER_PARTITION = 500_000
-_MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 250_000
+_MIN_TASKS = 8
+
+# Spark adds the partition number to a forest's seed, so the seeds of two groves must lie far apart.
+_SEED_STRIDE = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -31,49 +42,68 @@ class ForestSettings:
     seed: int = 0
 
 
+DEFAULT_FOREST = ForestSettings()
+
+
 @dataclass(frozen=True)
 class ForestModel:
-    """A trained forest and the order of the features that it expects."""
+    """A trained forest and the order of the features that it expects.
+
+    Each partition of the training rows sends statistics for every open node through the shuffle, so
+    cutting few rows into many partitions costs more than it gains. Where the rows fill too few
+    partitions to keep the cores busy, the trees are divided instead, into groves that grow side by
+    side. A large training set gives a single grove.
+    """
 
     features: list[str]
-    trees: RandomForestRegressionModel
+    groves: list[RandomForestRegressionModel]
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str, id_column: str, settings: ForestSettings
-    ) -> "ForestModel":
-        forest = RandomForestRegressor(
-            numTrees=settings.trees,
-            maxDepth=settings.depth,
-            maxBins=settings.bins,
-            seed=settings.seed,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-        )
-        vectors = _training_vectors(rows, features, label, id_column, _MIN_PARTITIONS).cache()
-        try:
-            return cls(list(features), forest.fit(vectors))
-        finally:
-            vectors.unpersist()
+    ) -> Self:
+        """Grow the forest on rows that have the label and every feature."""
+        partitions = _partitions_for(rows)
+        n_groves = min(math.ceil(_MIN_TASKS / partitions), settings.trees)
+        groves = [
+            RandomForestRegressor(
+                numTrees=(settings.trees + number) // n_groves,
+                maxDepth=settings.depth,
+                maxBins=settings.bins,
+                featureSubsetStrategy="all",
+                seed=settings.seed + number * _SEED_STRIDE,
+                predictionCol=f"grove_{number}",
+            )
+            for number in range(n_groves)
+        ]
+        with _training_vectors(rows, features, label, id_column, partitions) as vectors:
+            grown = run_together(rows.sparkSession, [partial(grove.fit, vectors) for grove in groves])
+        return cls(list(features), grown)
 
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that a tree's splits remove, averaged over the trees."""
-        return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
+        shares = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        return dict(zip(self.features, (shares / (shares.sum() or 1)).tolist(), strict=True))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction to rows that have every feature."""
-        scored = self.trees.transform(_assemble(rows, self.features))
-        return scored.drop("features").withColumnRenamed("prediction", output)
+        """Add the mean prediction of all trees to rows that have every feature."""
+        trees = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
+        mean = sum(F.col(column) * size for column, size in trees.items()) / sum(trees.values())
+        scored = PipelineModel(self.groves).transform(_assemble(use_all_cores(rows), self.features))
+        return scored.select(*rows.columns, mean.alias(output))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.trees.save(f"{folder}/trees")
-        files.create_file(spark, f"{folder}/features.json", json.dumps(self.features, indent=2))
+        groves = {grove.getPredictionCol(): grove for grove in self.groves}
+        run_together(spark, [partial(grove.save, f"{folder}/{name}") for name, grove in groves.items()])
+        contents = {"features": self.features, "groves": list(groves)}
+        files.create_file(spark, f"{folder}/forest.json", json.dumps(contents, indent=2))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ForestModel":
-        features = json.loads(files.read_file(spark, f"{folder}/features.json"))
-        return cls(features, RandomForestRegressionModel.load(f"{folder}/trees"))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        contents = json.loads(files.read_file(spark, f"{folder}/forest.json"))
+        loads = [partial(RandomForestRegressionModel.load, f"{folder}/{name}") for name in contents["groves"]]
+        return cls(contents["features"], run_together(spark, loads))
 
 
 def predict_out_of_bag(
@@ -84,38 +114,53 @@ def predict_out_of_bag(
     Spark's forest does not tell which rows a tree was given. So each tree is fitted on its own,
     on a bootstrap sample drawn from the row ids, which can be drawn again at scoring time.
     """
+    draws = {f"tree_{tree}": uniform(id_column, F.lit(tree), seed=settings.seed) for tree in range(settings.trees)}
 
-    def copies_in_sample(tree: int) -> Column:
-        return times_drawn(uniform(id_column, F.lit(tree), seed=settings.seed))
-
-    def grow(tree: int):
-        sample = vectors.withColumn("copies", copies_in_sample(tree)).where(F.col("copies") > 0)
-        return DecisionTreeRegressor(
-            maxDepth=settings.depth, maxBins=settings.bins, seed=settings.seed, weightCol="copies", predictionCol=f"tree_{tree}"
-        ).fit(sample)
+    def grow(vectors: DataFrame, name: str) -> DecisionTreeRegressionModel:
+        sample = vectors.withColumn("draw", draws[name]).withColumn("copies", times_drawn("draw"))
+        tree = DecisionTreeRegressor(
+            maxDepth=settings.depth, maxBins=settings.bins, seed=settings.seed, weightCol="copies", predictionCol=name
+        )
+        return tree.fit(sample.where(~is_left_out(F.col("draw"))))
 
-    numbers = range(settings.trees)
-    vectors = _training_vectors(rows.where(~held_out), features, label, id_column, min_partitions=1).cache()
-    try:
-        trees = run_together(rows.sparkSession, [partial(grow, tree) for tree in numbers])
-    finally:
-        vectors.unpersist()
+    seen = rows.where(~held_out)
+    with _training_vectors(seen, features, label, id_column, _partitions_for(seen)) as vectors:
+        trees = run_together(rows.sparkSession, [partial(grow, vectors, name) for name in draws])
 
-    unbiased = (F.when(held_out | (copies_in_sample(tree) == 0), F.col(f"tree_{tree}")) for tree in numbers)
-    votes = PipelineModel(trees).transform(_assemble(rows, features)).withColumn("votes", F.array_compact(F.array(*unbiased)))
+    unbiased = F.array(*(F.when(held_out | is_left_out(draw), F.col(name)) for name, draw in draws.items()))
+    n_trees = F.size("votes")
     total = F.aggregate("votes", F.lit(0.0), lambda so_far, vote: so_far + vote)
-    return votes.select(*rows.columns, F.size("votes").alias("n_trees"), F.try_divide(total, F.size("votes")).alias("predicted"))
+    return (
+        PipelineModel(trees)
+        .transform(_assemble(use_all_cores(rows), features))
+        .select(*rows.columns, F.array_compact(unbiased).alias("votes"))
+        .select(*rows.columns, n_trees.alias("n_trees"), F.try_divide(total, n_trees).alias("predicted"))
+    )
 
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def _training_vectors(rows: DataFrame, features: Sequence[str], label: str, id_column: str, min_partitions: int) -> DataFrame:
-    """Lay the rows out by id alone: Spark draws its samples by position, which must not depend on the cluster."""
+def _partitions_for(rows: DataFrame) -> int:
     n_rows = rows.count()
     if not n_rows:
         raise NoTrainingRows()
-    partitions = max(min_partitions, math.ceil(n_rows / _ROWS_PER_PARTITION))
-    ordered = rows.repartition(partitions, id_column).sortWithinPartitions(id_column)
-    return _assemble(ordered, features).select(id_column, "features", F.col(label).alias("label"))
+    return math.ceil(n_rows / ROWS_PER_PARTITION)
+
+
+@contextmanager
+def _training_vectors(
+    rows: DataFrame, features: Sequence[str], label: str, id_column: str, partitions: int
+) -> Iterator[DataFrame]:
+    """The rows as cached vectors, laid out by their values alone.
+
+    Spark draws its samples by position, which must not depend on the files or the cluster. Sorting
+    by the label also sends neighbouring rows to the same nodes, which the processor's cache rewards.
+    """
+    ordered = rows.repartition(partitions, id_column).sortWithinPartitions(label, id_column)
+    vectors = _assemble(ordered, features).select(id_column, "features", F.col(label).alias("label")).cache()
+    try:
+        yield vectors
+    finally:
+        vectors.unpersist()

@@ -1,6 +1,6 @@
 """Reshaping that needs no shuffle."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,9 @@ from pyspark.sql.types import DoubleType, StructType
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the declared columns, in their order and types: absent ones are null, others are dropped."""
-    present = set(rows.columns)
-    sources = (f"`{field.name}`" if field.name in present else "NULL" for field in schema)
-    return rows.selectExpr(
-        *(f"CAST({source} AS {field.dataType.simpleString()}) AS `{field.name}`" for source, field in zip(sources, schema))
-    )
+    sources = {name: f"`{name}`" for name in rows.columns}
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    return rows.selectExpr(*(f"CAST({sources.get(name, 'NULL')} AS {types[name]}) AS `{name}`" for name in types))
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -32,6 +30,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``stack`` of the tables, led by a ``column`` that says which one a row comes from."""
+    return stack(rows.select(F.lit(label).alias(column), "*") for label, rows in tables.items())
+
+
 def evaluated_once(costly: Column) -> Column:
     """Select a costly expression so that later filters use its value.
 

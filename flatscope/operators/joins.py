@@ -1,16 +1,15 @@
-"""A many-to-few join that holds up when one key owns a large share of the rows."""
+"""Many-to-few joins that hold up when one key owns a large share of the rows."""
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatscope.session import broadcast_limit, estimated_bytes
+from flatscope.operators.sizing import broadcast_limit, estimated_bytes, input_bytes, shuffle_partitions
 
 ROWS_PER_SHARD = 100_000
+MAX_INLINE_KEYS = 100
 
 # Keys are weighed on a small share of the rows. That only steers the layout: every row is joined.
 PROBED_SHARE = 0.01
@@ -18,6 +17,9 @@ PROBED_SHARE = 0.01
 # Only the heaviest keys are split; any other key holds under a thousandth of the rows.
 _MAX_SPLIT_KEYS = 1000
 
+# Shards fall on partitions at random, so it takes several per partition to even them out.
+_MAX_SHARDS_PER_PARTITION = 8
+
 
 def lookup_join(
     facts: DataFrame,
@@ -36,21 +38,22 @@ def lookup_join(
     ``lookup_copies`` says how often ``explode`` has repeated each lookup row, which the optimizer's
     size estimate leaves out.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"Copied lookup rows rule out a join of type {how!r}.")
     limit = broadcast_limit(facts.sparkSession)
     lookup_bytes = estimated_bytes(lookup)
     if lookup_bytes * lookup_copies <= limit:
         return _join(facts, F.broadcast(lookup), keys, how, condition)
     if lookup_bytes <= limit:
+        # Spark would broadcast it on the strength of the low estimate.
         lookup = lookup.hint("shuffle_hash")
 
-    shards = {} if estimated_bytes(facts) <= limit else _shards_of_hot_keys(facts, keys)
+    shards = {} if input_bytes(facts) <= limit else _shards_of_hot_keys(facts, keys)
     if not shards:
         return _join(facts, lookup, keys, how, condition)
-
-    key_hash = F.xxhash64(*keys)
-    shards_by_hash = F.map_from_arrays(F.lit(list(shards)).cast("array<bigint>"), F.lit(list(shards.values())))
-    shard_count = F.when(key_hash.isin(*shards), shards_by_hash[key_hash]).otherwise(1)
+    shard_count = _shard_count(keys, shards)
     identity = [column for column in facts.columns if column.endswith("_id") and column not in keys] or facts.columns
+    # Equal values of different types hash differently.
     same_key_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
     return _join(
         facts.withColumn("_shard", F.pmod(F.xxhash64(*identity), shard_count).cast("int")),
@@ -61,6 +64,30 @@ def lookup_join(
     ).drop("_shard")
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among the distinct ones of ``listed``.
+
+    A short list becomes a filter, which unlike a join reaches the scan and skips whole files.
+    """
+    few = [row[key] for row in listed.select(key).take(MAX_INLINE_KEYS + 1)]
+    if len(few) <= MAX_INLINE_KEYS:
+        return rows.where(F.col(key).isin(few))
+    return lookup_join(rows, listed.select(key), [key], "inner")
+
+
+def narrowed_for(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``history`` for a join with ``batch``: if it is large and the batch small, only the rows that can match.
+
+    Spark cannot broadcast the kept side of a left or anti join and would shuffle the whole history
+    for the sake of a few rows. This drops the rest where it is read.
+    """
+    limit = broadcast_limit(batch.sparkSession)
+    wanted = batch.select(*keys)
+    if input_bytes(batch) <= limit < input_bytes(history) and estimated_bytes(wanted) <= limit:
+        return history.join(F.broadcast(wanted), list(keys), "left_semi")
+    return history
+
+
 def _shards_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each key that is too heavy for one task, the number of tasks it needs; heaviest first."""
     probed_per_shard = ROWS_PER_SHARD * PROBED_SHARE
@@ -73,14 +100,19 @@ def _shards_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]
         .orderBy(F.desc("count"))
         .take(_MAX_SPLIT_KEYS)
     )
-    # Shards fall on partitions at random, so it takes several per partition to even them out.
-    most_shards = 8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_shards = _MAX_SHARDS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     return {key_hash: min(math.ceil(count / probed_per_shard), most_shards) for key_hash, count in heaviest}
 
 
+def _shard_count(keys: Sequence[str], shards: dict[int, int]) -> Column:
+    key_hash = F.xxhash64(*keys)
+    by_hash = F.map_from_arrays(F.lit(list(shards)).cast("array<bigint>"), F.lit(list(shards.values())))
+    return F.when(key_hash.isin(*shards), by_hash[key_hash]).otherwise(1)
+
+
 def _join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
-    on = reduce(and_, (F.col(key) == F.col(other) for key, other in renamed.items()))
+    on = [F.expr(f"`{key}` = `{other}`") for key, other in renamed.items()]
     if condition is not None:
-        on &= condition
+        on.append(condition)
     return facts.join(lookup.withColumnsRenamed(renamed), on, how).drop(*renamed.values())

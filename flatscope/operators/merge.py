@@ -4,13 +4,13 @@ Winners are picked by aggregation, never by a window: each task first reduces it
 key that is repeated a billion times crosses the shuffle once per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.operators.columns import stack
-from flatscope.operators.joins import lookup_join
+from flatscope.operators.joins import lookup_join, narrowed_for
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,7 +25,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def absent_from(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored. A null in the key matches nothing."""
-    stored_keys = stored.select(*keys).distinct()
+    stored_keys = narrowed_for(incoming, stored.select(*keys), keys).distinct()
     return incoming.join(stored_keys, list(keys), "left_anti").select(*incoming.columns)
 
 
@@ -77,12 +77,13 @@ def merge_listings(
         return {column: F.when(wins, listing[column]).otherwise(F.col(column)) for column in columns}
 
     matched = lookup_join(stored, listings.select(key, F.struct(*listings.columns).alias("_listing")), [key])
-    updated = matched.withColumns(take(["first_row_id", *fixed], is_earlier) | take(["last_row_id", *changeable], is_later))
+    changes = take(["first_row_id", *fixed], is_earlier) | take(["last_row_id", *changeable], is_later)
     inserted = with_unused_ids(absent_from(listings, stored, [key]), stored, id_column, [key])
-    return stack([updated.drop("_listing"), inserted])
+    return stack([matched.withColumns(changes).drop("_listing"), inserted])
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     others = [column for column in rows.columns if column not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("winner"))
+    # Spark sorts the rows for this aggregate. A leading hash settles nearly every comparison by one number.
+    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(F.struct(*order, *others)).alias("winner"))
     return winners.select(*keys, "winner.*").select(*rows.columns)

@@ -9,6 +9,7 @@ need no special care.
 
 from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +17,22 @@ from pyspark.sql import functions as F
 from flatscope.functions.geo import SPHERE, Earth, Position, haversine_km, is_located, short_geodesic_km, squared_chord
 from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
+from flatscope.operators.sizing import estimated_bytes, use_all_cores
 from flatscope.schemas import LOCATION
-from flatscope.session import estimated_bytes, use_all_cores
 from flatscope.storage.scratch import materialize
 
 MAX_RADIUS_KM = 200.0
 
 # A cube's three indices share one long, 21 bits each, which is enough for cubes of 10 m or more.
-_AXIS_STRIDES = (1 << 42, 1 << 21, 1)
+_AXIS_STRIDES = {"x": 1 << 42, "y": 1 << 21, "z": 1}
 _MIN_CELL_KM = 0.01
-_CORNER_OFFSETS = [sum(steps) for steps in product(*((0, stride) for stride in _AXIS_STRIDES))]
+_CORNER_OFFSETS = [sum(steps) for steps in product(*((0, stride) for stride in _AXIS_STRIDES.values()))]
 
 # Up to MAX_RADIUS_KM, a path on the surface is longer than its chord by less than this share.
 _CHORD_SLACK = 1e-4
 _ROUNDING_KM = 1e-9
 _SEARCH_GROWTH = 4
+_TARGET_LOCATION = ["_latitude", "_longitude"]
 
 
 def radius_join(
@@ -50,36 +52,28 @@ def radius_join(
     """
     if not 0 <= radius_km <= MAX_RADIUS_KM:
         raise ValueError(f"The radius must lie between 0 and {MAX_RADIUS_KM} km, not {radius_km}.")
-    cell_km = max(2 * (radius_km + _ROUNDING_KM), _MIN_CELL_KM)
-    target_columns = [column for column in targets.columns if column not in (*LOCATION, *on)]
-    sides = [
-        (points, LOCATION, "_point"),
-        (targets.withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"}), ["_lat", "_lon"], "_target"),
-    ]
-    if how == "inner" and estimated_bytes(points) < estimated_bytes(targets):
-        sides.reverse()
-    (kept, kept_location, kept_name), (copied, copied_location, copied_name) = sides
-
-    kept = _with_position(use_all_cores(kept), kept_location, kept_name, earth)
-    kept = kept.withColumn("_cell", _cell(_position(kept_name), cell_km, shift=0.0))
-    copied = (
-        _with_position(copied.dropna(subset=copied_location), copied_location, copied_name, earth)
-        .withColumn("_corner", F.explode(F.lit(_CORNER_OFFSETS)))
-        .withColumn("_cell", _cell(_position(copied_name), cell_km, shift=-0.5) + F.col("_corner"))
-    )
-
-    start, end = _position("_point"), _position("_target")
+    copy_points = how == "inner" and estimated_bytes(points) < estimated_bytes(targets)
+    renamed = targets.dropna(subset=LOCATION).withColumnsRenamed(dict(zip(LOCATION, _TARGET_LOCATION, strict=True)))
+    start = _Side.of(points if copy_points else use_all_cores(points), LOCATION, "_point", earth)
+    end = _Side.of(use_all_cores(renamed) if copy_points else renamed, _TARGET_LOCATION, "_target", earth)
     if earth == SPHERE:
-        distance = haversine_km(*map(F.col, (*LOCATION, "_lat", "_lon")))
+        distance = haversine_km(*map(F.col, LOCATION + _TARGET_LOCATION))
     else:
-        distance = short_geodesic_km(start, end, earth)
+        distance = short_geodesic_km(start.position, end.position, earth)
+
     # The chord decides nearly every candidate by plain arithmetic; only close calls need the distance.
-    chord = squared_chord(start, end)
-    in_reach = (chord <= (radius_km + _ROUNDING_KM) ** 2) & (
-        (chord < max(radius_km * (1 - _CHORD_SLACK) - _ROUNDING_KM, 0.0) ** 2)
-        | (distance <= radius_km if inclusive else distance < radius_km)
+    chord = squared_chord(start.position, end.position)
+    maybe_near = chord <= (radius_km + _ROUNDING_KM) ** 2
+    surely_near = chord < max(radius_km * (1 - _CHORD_SLACK) - _ROUNDING_KM, 0.0) ** 2
+    in_reach = maybe_near & (surely_near | (distance <= radius_km if inclusive else distance < radius_km))
+
+    copy_points = how == "inner" and estimated_bytes(points) < estimated_bytes(targets)
+    kept, copied = (end, start) if copy_points else (start, end)
+    cell_km = max(2 * (radius_km + _ROUNDING_KM), _MIN_CELL_KM)
+    pairs = lookup_join(
+        kept.in_own_cube(cell_km), copied.in_nearest_cubes(cell_km), ["_cell", *on], how, in_reach, len(_CORNER_OFFSETS)
     )
-    pairs = lookup_join(kept, copied, ["_cell", *on], how, in_reach, lookup_copies=len(_CORNER_OFFSETS))
+    target_columns = [column for column in targets.columns if column not in (*LOCATION, *on)]
     return pairs.select(*points.columns, *target_columns, distance.alias("distance_km"))
 
 
@@ -95,52 +89,68 @@ def nearest_of_each_kind(
     count_within_km: float,
     limit_km: float,
     earth: Earth,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
-    """For each distinct location and kind: the nearest target under ``limit_km``, and a count of close ones.
+    """For each distinct location and ``kind``: how far the nearest target is, and how many are close by.
 
-    ``targets`` has ``kind``, coordinates, ``weight`` (what it adds to the count) and ``target``, a
-    value that identifies it and whose order breaks ties. The result has the coordinates, ``kind``,
-    ``n_within``, and ``target`` and ``distance_km``, which are null if nothing is near enough.
+    The result has the coordinates, ``kind``, ``n_within``, ``distance_km`` and the nearest target's
+    ``identity`` columns, whose order breaks ties. The latter are null if nothing is under ``limit_km``.
+    Naming the target takes a sort of the pairs, so ask for it only if it is needed.
 
     The search starts at the counting radius and widens only for the locations still without an
     answer. A hit inside a fully searched circle is the true nearest, so the result is exact.
     """
     if not 0 < count_within_km < limit_km:
         raise ValueError("The counting radius must be positive and below the limit.")
+    first_on_spot = [F.min(F.struct(*identity)).alias("target")] if identity else []
+    spots = materialize(
+        targets.where(F.col("kind").isin(*kinds) & is_located())
+        .groupBy("kind", *LOCATION)
+        .agg(F.count("*").alias("weight"), *first_on_spot)
+    )
+    distance = F.col("distance_km")
+    summary = [
+        F.sum(F.when(distance <= count_within_km, F.col("weight")).otherwise(0)).alias("n_within"),
+        F.min(distance).alias("distance_km"),
+    ]
+    if identity:
+        summary.append(F.min(F.when(distance.isNotNull(), F.struct(distance, "target")))["target"].alias("target"))
+
     unanswered = locations.withColumn("kind", F.explode(F.lit(list(kinds))))
-    pairs = radius_join(locations, targets.where(F.col("kind").isin(*kinds)), count_within_km, earth)
     radius, answers = count_within_km, []
+    pairs = radius_join(locations, spots, radius, earth)
     while True:
-        found = materialize(_nearest_pairs(stack([pairs, unanswered]), count_within_km))
-        unanswered = found.where(F.col("distance_km").isNull()).select(*LOCATION, "kind")
+        found = materialize(stack([pairs, unanswered]).groupBy(*LOCATION, "kind").agg(*summary))
+        unanswered = found.where(distance.isNull()).select(*LOCATION, "kind")
         if radius == limit_km or unanswered.isEmpty():
-            return stack([*answers, found])
-        answers.append(found.where(F.col("distance_km").isNotNull()))
+            break
+        answers.append(found.where(distance.isNotNull()))
         radius = min(radius * _SEARCH_GROWTH, limit_km)
-        pairs = radius_join(unanswered, targets, radius, earth, on=["kind"], inclusive=False)
-
+        pairs = radius_join(unanswered, spots, radius, earth, on=["kind"], inclusive=False)
+    named = (f"target.{column}" for column in identity)
+    return stack([*answers, found]).select(*LOCATION, "kind", "n_within", "distance_km", *named)
 
-def _nearest_pairs(pairs: DataFrame, count_within_km: float) -> DataFrame:
-    distance = F.col("distance_km")
-    return (
-        pairs.groupBy(*LOCATION, "kind")
-        .agg(
-            F.min(F.when(distance.isNotNull(), F.struct(distance, "target"))).alias("nearest"),
-            F.sum(F.when(distance <= count_within_km, F.col("weight")).otherwise(0)).alias("n_within"),
-        )
-        .select(*LOCATION, "kind", "n_within", "nearest.*")
-    )
 
+class _Side(NamedTuple):
+    """One side of a radius join, with its position in the columns ``<prefix>_x``, ``_y`` and ``_z``."""
 
-def _position(name: str) -> Position:
-    return Position(*(F.col(f"{name}_{axis}") for axis in Position._fields))
+    rows: DataFrame
+    prefix: str
+    position: Position
 
+    @classmethod
+    def of(cls, rows: DataFrame, location: Sequence[str], prefix: str, earth: Earth) -> Self:
+        position = earth.position(*map(F.col, location))
+        columns = {f"{prefix}_{axis}": value for axis, value in position._asdict().items()}
+        return cls(rows.withColumns(columns), prefix, Position(*map(F.col, columns)))
 
-def _with_position(rows: DataFrame, location: Sequence[str], name: str, earth: Earth) -> DataFrame:
-    position = earth.position(*map(F.col, location))
-    return rows.withColumns({f"{name}_{axis}": value for axis, value in position._asdict().items()})
+    def in_own_cube(self, cell_km: float) -> DataFrame:
+        return self.rows.selectExpr("*", f"{self._cube(cell_km, shift=0.0)} AS _cell")
 
+    def in_nearest_cubes(self, cell_km: float) -> DataFrame:
+        copies = self.rows.withColumn("_corner", F.explode(F.lit(_CORNER_OFFSETS)))
+        return copies.selectExpr("*", f"{self._cube(cell_km, shift=-0.5)} + _corner AS _cell")
 
-def _cell(position: Position, cell_km: float, shift: float) -> Column:
-    x, y, z = (F.floor(value / cell_km + shift) * stride for value, stride in zip(position, _AXIS_STRIDES))
-    return x + y + z
+    def _cube(self, cell_km: float, shift: float) -> str:
+        indices = {axis: f"floor({self.prefix}_{axis} / {cell_km!r}D + {shift!r}D)" for axis in _AXIS_STRIDES}
+        return " + ".join(f"{indices[axis]} * {stride}L" for axis, stride in _AXIS_STRIDES.items())

@@ -52,14 +52,19 @@ def load_reservoirs(warehouse: Warehouse, files: DataFrame) -> None:
     _stage_new_names(warehouse.table("stg_reservoirs"), amenity_files.read_reservoirs(files), ["file_id", "position"])
 
 
+def primary_schools(rows: DataFrame) -> DataFrame:
+    """The directory's rows about primary schools, with ``school_name`` as ``name``."""
+    return rows.where(F.col("mainlevel_code") == "PRIMARY").withColumnRenamed("school_name", "name")
+
+
 def stage_schools(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Upsert the primary schools of directory downloads by name, and return the staged rows they mention."""
-    primary = rows.where(F.col("mainlevel_code") == "PRIMARY").withColumnRenamed("school_name", "name")
-    return _stage_listings(warehouse.table("stg_pri_schools"), primary, "name", SCHOOL_FIXED, SCHOOL_CHANGEABLE)
+    staging = warehouse.table("stg_pri_schools")
+    return _stage_listings(staging, primary_schools(rows), "name", SCHOOL_FIXED, SCHOOL_CHANGEABLE)
 
 
 def load_schools(warehouse: Warehouse, rows: DataFrame, hits: DataFrame) -> DataFrame:
-    """Stage schools and locate them by their staged postal code. Returns the merged table with each row's ``action``."""
+    """Upsert schools and locate them by postal code. Returns the merged table with each row's ``action``."""
     return _merge_located(warehouse.table("int_pri_schools"), stage_schools(warehouse, rows), hits)
 
 
@@ -81,7 +86,9 @@ def _not_yet_in(table: Table, staging: Table) -> DataFrame:
     return staging.read().join(table.read(), "amenity_id", "left_anti")
 
 
-def _stage_listings(staging: Table, rows: DataFrame, key: str, fixed: Sequence[str], changeable: Sequence[str]) -> DataFrame:
+def _stage_listings(
+    staging: Table, rows: DataFrame, key: str, fixed: Sequence[str], changeable: Sequence[str]
+) -> DataFrame:
     listings = materialize(latest_listings(rows, key, fixed, changeable))
     staging.replace(merge_listings(staging.read(), listings, key, fixed, changeable, "amenity_id"))
     return lookup_join(staging.read(), listings.select(key), [key], "inner")

@@ -4,14 +4,16 @@ They start from ``price_sites``, one row per spot with its sales summed up. The
 on spots, and the pairs of flats and amenities, many times the size of the sales, are never shuffled.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.geo import is_located
 from flatscope.functions.housing import unit_price
-from flatscope.operators.columns import stack
+from flatscope.operators.columns import labelled, stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.quantiles import box_plot, exact_quantiles, value_counts
 from flatscope.operators.regression import bootstrap_band, fit_line
@@ -30,10 +32,11 @@ WALKING_COUNT_KINDS = ["mrt", "school", "park"]
 
 def price_sites(flats: DataFrame) -> DataFrame:
     """Per located spot: its ``flats``, how many of them are ``priced``, and the ``price_total`` per square metre."""
+    price = unit_price()
     return (
         flats.where(is_located())
         .groupBy(*LOCATION)
-        .agg(F.count("*").alias("flats"), F.count(unit_price()).alias("priced"), F.sum(unit_price()).alias("price_total"))
+        .agg(F.count("*").alias("flats"), F.count(price).alias("priced"), F.sum(price).alias("price_total"))
     )
 
 
@@ -79,20 +82,12 @@ def distance_bins(sites: DataFrame, amenities: DataFrame) -> DataFrame:
 
 def distance_lines(bins: DataFrame) -> DataFrame:
     """Per kind, the line through the mean prices of ``distance_bins``, each bin weighing the same."""
-    return stack(
-        fit_line(bins.where(F.col("kind") == kind), "distance_mid", "mean_price_per_sqm").select(F.lit(kind).alias("kind"), "*")
-        for kind in NEAREST_KINDS
-    )
+    return _fit_per_kind(bins, fit_line)
 
 
 def distance_bands(bins: DataFrame) -> DataFrame:
     """Per kind, the 95% bootstrap band around its line in ``distance_lines``."""
-    return stack(
-        bootstrap_band(bins.where(F.col("kind") == kind), "distance_mid", "mean_price_per_sqm", ["bin"], buckets=None).select(
-            F.lit(kind).alias("kind"), "*"
-        )
-        for kind in NEAREST_KINDS
-    )
+    return _fit_per_kind(bins, partial(bootstrap_band, identity=["bin"], buckets=None))
 
 
 def sketched_distance_edges(flats: DataFrame, amenities: DataFrame) -> DataFrame:
@@ -140,6 +135,11 @@ def school_programme_boxes(flats: DataFrame, sites: DataFrame, amenities: DataFr
     return _school_boxes(flats, sites, amenities, ["programme", "flag"], reach, NEIGHBOURHOOD_KM)
 
 
+def _fit_per_kind(bins: DataFrame, fit: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
+    of_kind = {kind: proximity.of_kinds(bins, [kind]) for kind in NEAREST_KINDS}
+    return labelled("kind", {kind: fit(rows, "distance_mid", "mean_price_per_sqm") for kind, rows in of_kind.items()})
+
+
 def _priced(flats: DataFrame) -> DataFrame:
     return proximity.unit_prices(flats).where(F.col("price_per_sqm").isNotNull())
 
@@ -169,7 +169,12 @@ def _school_points(flats: DataFrame, amenities: DataFrame) -> DataFrame:
 
 
 def _school_boxes(
-    flats: DataFrame, sites: DataFrame, amenities: DataFrame, keys: list[str], reach: dict[str, Column], radius_km: float
+    flats: DataFrame,
+    sites: DataFrame,
+    amenities: DataFrame,
+    keys: list[str],
+    reach: dict[str, Column],
+    radius_km: float,
 ) -> DataFrame:
     """A flat's price counts once per school in ``reach``; that is carried as a weight instead of as rows."""
     schools_by_site = (

@@ -11,6 +11,7 @@ from flatscope.functions.parsing import month_text
 from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.spatial import radius_join
+from flatscope.plans.amenity_loads import primary_schools
 from flatscope.plans.proximity import NEIGHBOURHOOD_KM, of_kinds
 from flatscope.plans.sale_loads import acceptable_sales, landing_timing
 from flatscope.schemas import COUNT_COLUMNS, LOCATION, SALE_KEY
@@ -20,7 +21,8 @@ from flatscope.sources.geocoder import geocode
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name``, ``n_rows`` and ``n_missing`` for each of the columns, from one scan."""
     totals = rows.agg(F.count("*").alias("n_rows"), *(F.count_if(F.isnull(column)).alias(column) for column in columns))
-    return totals.unpivot("n_rows", list(columns), "column_name", "n_missing").select("column_name", "n_rows", "n_missing")
+    by_column = totals.unpivot("n_rows", list(columns), "column_name", "n_missing")
+    return by_column.select("column_name", "n_rows", "n_missing")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -46,8 +48,8 @@ def orphaned_amenities(
     """Schools and supermarkets that no download lists, with the number of flats paired with each."""
     listed = stack(
         [
-            school_rows.where(F.col("mainlevel_code") == "PRIMARY").selectExpr("'school' kind", "school_name natural_key"),
-            supermarket_rows.selectExpr("'supermarket' kind", "premise_address natural_key"),
+            primary_schools(school_rows).selectExpr("'school' AS kind", "name AS natural_key"),
+            supermarket_rows.selectExpr("'supermarket' AS kind", "premise_address AS natural_key"),
         ]
     )
     stored = with_natural_key(of_kinds(amenities, ["school", "supermarket"]))

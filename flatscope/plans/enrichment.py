@@ -64,8 +64,8 @@ def store_pairs(warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> d
     """
     flats = warehouse.flats.read_open()
     uncounted = {kind: F.col(COUNT_COLUMNS[kind]).isNull() for kind in kinds}
-    firsts = flats.agg(*(F.min(F.when(lacks, F.col("flat_id"))).alias(kind) for kind, lacks in uncounted.items())).first()
-    unfinished = {kind: first_id for kind, first_id in firsts.asDict().items() if first_id is not None}
+    first_ids = flats.agg(*(F.min(F.when(lacks_count, F.col("flat_id"))) for lacks_count in uncounted.values())).first()
+    unfinished = {kind: first_id for kind, first_id in zip(uncounted, first_ids, strict=True) if first_id is not None}
 
     def store(kind: str) -> None:
         table = warehouse.table(AMENITY_TABLES[kind].pairs)
@@ -121,5 +121,6 @@ def _with_stored_counts(flats: DataFrame, warehouse: Warehouse, unfinished: dict
 
 
 def _fill(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    present = set(rows.columns)
-    return rows.withColumns({name: F.coalesce(name, value) if name in present else value for name, value in values.items()})
+    """Set each column where it is null, or add it if the rows lack it."""
+    kept = {name: F.coalesce(name, values[name]) for name in rows.columns if name in values}
+    return rows.withColumns(values | kept)

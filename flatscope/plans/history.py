@@ -14,16 +14,17 @@ from flatscope.session import run_together
 from flatscope.sources.inputs import Inputs
 from flatscope.storage.warehouse import AMENITY_TABLES, Warehouse
 
-SALE_TABLES = ["stg_resale_prices", "int_resale_prices"]
-KIND_OF_TABLE = {name: kind for kind, tables in AMENITY_TABLES.items() for name in (tables.staged, tables.located)}
-HISTORY_TABLES = [*SALE_TABLES, *KIND_OF_TABLE]
+SALE_HISTORY = ("stg_resale_prices", "int_resale_prices")
+_KIND_OF_TABLE = {name: kind for kind, tables in AMENITY_TABLES.items() for name in (tables.staged, tables.located)}
+AMENITY_HISTORY = tuple(_KIND_OF_TABLE)
+WHOLE_HISTORY = SALE_HISTORY + AMENITY_HISTORY
 
 
-def import_history(inputs: Inputs, warehouse: Warehouse, tables: Iterable[str] = HISTORY_TABLES) -> None:
+def import_history(inputs: Inputs, warehouse: Warehouse, tables: Iterable[str] = WHOLE_HISTORY) -> None:
     """Copy the landed ``flats`` and ``amenities``, if there are any, into the missing ``tables`` under their ids."""
     steps: list[Callable[[], None]] = []
     for name in tables:
-        source, copy = ("flats", _import_sales) if name in SALE_TABLES else ("amenities", _import_amenities)
+        source, copy = ("flats", _import_sales) if name in SALE_HISTORY else ("amenities", _import_amenities)
         if not warehouse.table(name).exists() and inputs.has(source):
             steps.append(partial(copy, inputs.read(source), warehouse, name))
     run_together(warehouse.spark, steps)
@@ -32,9 +33,10 @@ def import_history(inputs: Inputs, warehouse: Warehouse, tables: Iterable[str] =
 def _import_sales(flats: DataFrame, warehouse: Warehouse, name: str) -> None:
     last_id = flats.agg(F.max("flat_id")).first()[0]
     if name == "stg_resale_prices":
-        flats = flats.withColumns({"sale_id": F.col("flat_id"), "transaction_month": month_text(F.col("transaction_month"))})
+        month = month_text(F.col("transaction_month"))
+        flats = flats.withColumns({"sale_id": F.col("flat_id"), "transaction_month": month})
     warehouse.table(name).append(flats, last_id)
 
 
 def _import_amenities(amenities: DataFrame, warehouse: Warehouse, name: str) -> None:
-    warehouse.table(name).append(amenities.where(F.col("kind") == KIND_OF_TABLE[name]))
+    warehouse.table(name).append(amenities.where(F.col("kind") == _KIND_OF_TABLE[name]))

@@ -128,7 +128,8 @@ def block_medians(flats: DataFrame) -> DataFrame:
     medians = exact_quantiles(
         value_counts(sales, block_year, "real_resale_price"), block_year, {"median_real_price": Fraction(1, 2)}
     )
-    spots = sales.where(is_located()).groupBy(*block_year).agg(*(F.min_by(axis, "flat_id").alias(axis) for axis in LOCATION))
+    first_spot = (F.min_by(axis, "flat_id").alias(axis) for axis in LOCATION)
+    spots = sales.where(is_located()).groupBy(*block_year).agg(*first_spot)
     blocks = materialize(medians.join(spots, block_year, "left"))
 
     median = F.col("median_real_price")

@@ -46,9 +46,8 @@ def counts_by_location(
 ) -> DataFrame:
     """For each location with anything in reach, a count per kind, named as ``columns`` says."""
     pairs = radius_join(locations, amenity_spots(amenities, columns), radius_km, inclusive=inclusive)
-    return pairs.groupBy(*LOCATION).agg(
-        *(F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0)).alias(name) for kind, name in columns.items())
-    )
+    counts = (F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0)) for kind in columns)
+    return pairs.groupBy(*LOCATION).agg(*counts).toDF(*LOCATION, *columns.values())
 
 
 def with_amenity_counts(flats: DataFrame, amenities: DataFrame) -> DataFrame:

@@ -6,17 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatscope.ml.forest import ForestModel, ForestSettings
+from flatscope.ml.forest import DEFAULT_FOREST, ForestModel, ForestSettings
 from flatscope.ml.store import ModelStore
 from flatscope.plans import amenity_loads, amenity_reports, features, market_reports, sale_loads, training, valuation
 from flatscope.plans.enrichment import enrich_warehouse
-from flatscope.plans.history import import_history
+from flatscope.plans.history import AMENITY_HISTORY, SALE_HISTORY, import_history
 from flatscope.schemas import CORE_SCHEMAS
 from flatscope.session import run_together
 from flatscope.sources.catalog import listed_datasets
 from flatscope.sources.cpi import newest_index
 from flatscope.sources.geocoder import first_hits, locate_landmark
 from flatscope.sources.inputs import Inputs
+from flatscope.sources.resale_files import as_landed_rows
 from flatscope.storage.scratch import materialize
 from flatscope.storage.versions import publish_csv, publish_tables
 from flatscope.storage.warehouse import Warehouse
@@ -25,30 +26,38 @@ from flatscope.storage.warehouse import Warehouse
 def run_initial_setup(spark: SparkSession, input_dir: str, warehouse_dir: str, run_date: date) -> Warehouse:
     """Load all amenity sources, backfill and geocode every listed sale, and create the tables still missing."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
-    names = ["resale_rows", "geocoder_responses", "amenity_files", "school_rows", "supermarket_rows"]
-    sales, responses, files, schools, supermarkets = run_together(spark, [partial(inputs.read_checked, name) for name in names])
-    hits = materialize(first_hits(responses))
+    hits = materialize(first_hits(inputs.read_checked("geocoder_responses")))
 
     def backfill_sales() -> None:
         datasets = listed_datasets(inputs.read("catalog_responses"))
-        sale_loads.stage_sales(warehouse, sale_loads.from_datasets(sales, datasets))
+        sale_loads.stage_sales(warehouse, sale_loads.from_datasets(inputs.read_checked("resale_rows"), datasets))
         sale_loads.geocode_new_sales(warehouse, hits)
 
-    run_together(
-        spark,
-        [
-            backfill_sales,
-            partial(amenity_loads.load_stations, warehouse, files, hits, run_date),
-            partial(amenity_loads.load_parks, warehouse, files),
-            partial(amenity_loads.load_reservoirs, warehouse, files),
-            partial(amenity_loads.load_schools, warehouse, schools, hits),
-            partial(amenity_loads.load_supermarkets, warehouse, supermarkets, hits),
-        ],
-    )
+    run_together(spark, [backfill_sales, *_amenity_steps(inputs, warehouse, hits, run_date)])
     run_together(spark, [warehouse.table(name).create for name in CORE_SCHEMAS])
     return warehouse
 
 
+def run_amenity_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str, run_date: date) -> Warehouse:
+    """Merge the newest downloads of all five amenity sources into the stored amenities.
+
+    Flats that are enriched already keep their pairs and counts; later sales see the new amenities.
+    """
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
+    import_history(inputs, warehouse, AMENITY_HISTORY)
+    hits = materialize(first_hits(inputs.read_checked("geocoder_responses")))
+    run_together(spark, _amenity_steps(inputs, warehouse, hits, run_date))
+    return warehouse
+
+
+def run_file_load(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Warehouse:
+    """Stage the new sales of the landed CSV files. The next daily run locates and enriches them."""
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
+    import_history(inputs, warehouse, SALE_HISTORY)
+    sale_loads.stage_sales(warehouse, as_landed_rows(inputs.read_checked("resale_files")))
+    return warehouse
+
+
 def run_daily(
     spark: SparkSession,
     input_dir: str,
@@ -78,7 +87,7 @@ def run_daily(
 
 
 def run_model_training(
-    spark: SparkSession, warehouse_dir: str, model_dir: str, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, warehouse_dir: str, model_dir: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> dict[str, DataFrame]:
     """Train new versions of both price models and publish their results under ``<model_dir>/results``."""
     matrix = features.feature_matrix(Warehouse(spark, warehouse_dir).flats.read())
@@ -92,6 +101,7 @@ def run_price_report(spark: SparkSession, warehouse_dir: str, report_dir: str) -
     flats, amenities = warehouse.flats.read(), warehouse.amenities()
     sites = materialize(amenity_reports.price_sites(flats))
     bins = materialize(amenity_reports.distance_bins(sites, amenities))
+    # The slowest tables come first, so that the quick ones fill the gaps around them.
     builders: dict[str, Callable[[], DataFrame]] = {
         "price_by_school_programme": partial(amenity_reports.school_programme_boxes, flats, sites, amenities),
         "price_by_school_category": partial(amenity_reports.school_category_boxes, flats, sites, amenities),
@@ -114,7 +124,7 @@ def run_price_report(spark: SparkSession, warehouse_dir: str, report_dir: str) -
 
 
 def run_valuation_training(
-    spark: SparkSession, input_dir: str, warehouse_dir: str, model_dir: str, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, input_dir: str, warehouse_dir: str, model_dir: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> int:
     """Train the valuation forest on the warehouse's sales and return its new version."""
     inputs = Inputs(spark, input_dir)
@@ -126,13 +136,24 @@ def run_valuation_training(
 def run_valuation(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str) -> DataFrame:
     """Price every request with the latest saved forest, without training, and export the scored rows as CSV."""
     inputs = Inputs(spark, input_dir)
-    model = ModelStore(spark, model_dir).load(valuation.VALUATION_MODEL, ForestModel)
-    described = valuation.request_features(
-        inputs.read_checked("valuation_requests"),
-        first_hits(inputs.read("geocoder_responses")),
-        inputs.read("amenities"),
-        inputs.read("town_regions"),
-    )
-    priced = materialize(valuation.price_requests(described, model))
+
+    def describe_requests() -> DataFrame:
+        requests, hits = inputs.read_checked("valuation_requests"), first_hits(inputs.read("geocoder_responses"))
+        return valuation.request_features(requests, hits, inputs.read("amenities"), inputs.read("town_regions"))
+
+    load_model = partial(ModelStore(spark, model_dir).load, valuation.VALUATION_MODEL, ForestModel)
+    priced = materialize(valuation.price_requests(*run_together(spark, [describe_requests, load_model])))
     publish_csv(priced, output_dir)
     return priced
+
+
+def _amenity_steps(inputs: Inputs, warehouse: Warehouse, hits: DataFrame, run_date: date) -> list[Callable]:
+    """The five amenity loads, which are independent of each other."""
+    files, schools, supermarkets = map(inputs.read_checked, ["amenity_files", "school_rows", "supermarket_rows"])
+    return [
+        partial(amenity_loads.load_schools, warehouse, schools, hits),
+        partial(amenity_loads.load_supermarkets, warehouse, supermarkets, hits),
+        partial(amenity_loads.load_stations, warehouse, files, hits, run_date),
+        partial(amenity_loads.load_parks, warehouse, files),
+        partial(amenity_loads.load_reservoirs, warehouse, files),
+    ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flatscope.functions.geo import is_located
 from flatscope.functions.housing import street_address
 from flatscope.functions.parsing import is_month, month_start, month_text
-from flatscope.operators.joins import lookup_join
+from flatscope.operators.joins import keep_listed
 from flatscope.operators.merge import absent_from, first_per_key
 from flatscope.schemas import FIRST_SALE_MONTH, LOCATION, SALE_COLUMNS, SALE_KEY
 from flatscope.session import run_together
@@ -35,7 +35,7 @@ class GeocodedSales(NamedTuple):
 
 def from_datasets(rows: DataFrame, datasets: DataFrame) -> DataFrame:
     """The landed rows that belong to one of the ``datasets``."""
-    return lookup_join(rows, datasets.select("dataset_id"), ["dataset_id"], "inner")
+    return keep_listed(rows, datasets, "dataset_id")
 
 
 def live_rows(rows: DataFrame, datasets: DataFrame, run_date: date) -> DataFrame:
@@ -87,13 +87,13 @@ def stage_sales(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     ).first()
     staging, quarantine = warehouse.staged_sales, warehouse.table("quarantined_sales")
     if first_row is None:
-        return staging.read().limit(0)
+        return staging.no_rows()
 
     shift = (staging.last_id() or 0) + 1 - first_row
     known_sales = staging.read().where(F.col("transaction_month").isin(months))
     new_sales = absent_from(distinct_sales(rows), known_sales, SALE_KEY).withColumn("sale_id", F.col("row_id") + shift)
     known_rejects = quarantine.read().where(F.col("row_id").between(first_row, last_row))
-    new_rejects = absent_from(rejected_sales(rows), known_rejects, ["row_id"])
+    new_rejects = absent_from(rejected_sales(rows), known_rejects, ["dataset_id", "row_id"])
 
     # Files ordered by month let later loads skip the months that they do not touch.
     inserted, _ = run_together(
@@ -114,7 +114,7 @@ def geocode_new_sales(warehouse: Warehouse, hits: DataFrame) -> GeocodedSales:
     staged_up_to = warehouse.staged_sales.last_id()
     new_sales = warehouse.staged_sales.appended_after(warehouse.flats.last_id())
     if new_sales.isEmpty():
-        return GeocodedSales(warehouse.flats.read().limit(0), None)
+        return GeocodedSales(warehouse.flats.no_rows(), None)
 
     matching = Observation()
     located = (

@@ -1,6 +1,6 @@
 """What a valuation knows about a place: six kinds of amenity and the city centre, by geodesic distance."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,14 @@ from flatscope.functions.housing import street_address
 from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.spatial import distinct_locations, nearest_of_each_kind, radius_join
-from flatscope.plans.proximity import NEIGHBOURHOOD_KM, of_kinds
+from flatscope.plans.proximity import NEIGHBOURHOOD_KM
 from flatscope.schemas import LOCATION
 from flatscope.sources.amenity_files import GENERIC_PARK_NAME
 from flatscope.sources.geocoder import geocode
 
 KINDS = ["school", "hawker", "park", "mall", "mrt", "supermarket"]
-AMENITY_FEATURES = [name for kind in KINDS for name in (f"{kind}_dist", f"num_{kind}_2km")]
+_FEATURE_NAMES = {"distance_km": "{kind}_dist", "n_within": "num_{kind}_2km"}
+AMENITY_FEATURES = [name.format(kind=kind) for kind in KINDS for name in _FEATURE_NAMES.values()]
 CITY_CENTRE = Point(1.299308, 103.845285)
 
 # Nothing this far away counts as nearest; a kind with nothing nearer is given this distance.
@@ -41,37 +42,28 @@ def centre_distance() -> Column:
     return geodesic_km(F.col("latitude"), F.col("longitude"), CITY_CENTRE)
 
 
-def nearest_by_kind(points: DataFrame, amenities: DataFrame) -> DataFrame:
-    """Per distinct location and kind: the nearest amenity, the smaller id winning a tie, and the count nearby."""
-    spots = (
-        of_kinds(amenities, KINDS)
-        .where(is_located())
-        .groupBy("kind", *LOCATION)
-        .agg(F.count("*").alias("weight"), F.min(F.struct("amenity_id", "name")).alias("target"))
-    )
-    nearest = nearest_of_each_kind(distinct_locations(points), spots, KINDS, NEIGHBOURHOOD_KM, SEARCH_LIMIT_KM, WGS84)
-    return nearest.select(
+def nearest_amenities(points: DataFrame, amenities: DataFrame) -> DataFrame:
+    """Each located point once per kind, with the nearest amenity (the smaller id wins a tie) and the count nearby."""
+    nearest = _nearest_by_location(points, amenities, identity=["amenity_id", "name"]).select(
         *LOCATION,
         "kind",
-        "target.amenity_id",
-        F.when(F.col("distance_km").isNull(), "").otherwise(F.col("target.name")).alias("name"),
-        F.coalesce("distance_km", F.lit(SEARCH_LIMIT_KM)).alias("distance_km"),
+        "amenity_id",
+        F.when(F.col("amenity_id").isNull(), "").otherwise(F.col("name")).alias("name"),
+        "distance_km",
         F.col("n_within").alias("n_within_2km"),
     )
+    return lookup_join(points, nearest, LOCATION, "inner")
 
 
 def with_surroundings(points: DataFrame, amenities: DataFrame) -> DataFrame:
     """Add ``AMENITY_FEATURES`` and ``centre_dist``, measured once per spot; they are null without a location."""
     features = (
-        F.max(F.when(F.col("kind") == kind, F.col(measure))) for kind in KINDS for measure in ("distance_km", "n_within_2km")
-    )
-    by_location = (
-        nearest_by_kind(points, amenities)
-        .groupBy(*LOCATION)
-        .agg(*(feature.alias(name) for feature, name in zip(features, AMENITY_FEATURES)))
-        .withColumn("centre_dist", centre_distance())
+        F.max(F.when(F.col("kind") == kind, F.col(measure))).alias(name.format(kind=kind))
+        for kind in KINDS
+        for measure, name in _FEATURE_NAMES.items()
     )
-    return lookup_join(points, by_location, LOCATION)
+    by_location = _nearest_by_location(points, amenities).groupBy(*LOCATION).agg(*features)
+    return lookup_join(points, by_location.withColumn("centre_dist", centre_distance()), LOCATION)
 
 
 def nearby_amenities(points: DataFrame, amenities: DataFrame) -> DataFrame:
@@ -98,3 +90,9 @@ def map_points(flats: DataFrame, located_requests: DataFrame, amenities: DataFra
         ]
     )
     return points.where(F.col("layer").isin(*layers))
+
+
+def _nearest_by_location(points: DataFrame, amenities: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+    locations = distinct_locations(points)
+    nearest = nearest_of_each_kind(locations, amenities, KINDS, NEIGHBOURHOOD_KM, SEARCH_LIMIT_KM, WGS84, identity)
+    return nearest.fillna({"distance_km": SEARCH_LIMIT_KM})

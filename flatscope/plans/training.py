@@ -3,22 +3,26 @@
 The linear model works on the natural log of the real price, the forest on the price itself.
 """
 
+import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.text import sentence_case
-from flatscope.ml.forest import ForestModel, ForestSettings, predict_out_of_bag
+from flatscope.ml.forest import DEFAULT_FOREST, ForestModel, ForestSettings, predict_out_of_bag
 from flatscope.ml.linear import LinearModel
 from flatscope.ml.store import ModelStore
 from flatscope.operators.columns import stack
-from flatscope.operators.metrics import regression_metrics
+from flatscope.operators.metrics import adjusted_r2, r2, regression_metrics
 from flatscope.plans.features import LABEL, PRICE_FEATURES
 from flatscope.session import run_together, small_table
 from flatscope.storage.scratch import materialize
 from flatscope.storage.versions import publish_tables
 
+log = logging.getLogger(__name__)
+
 LINEAR_MODEL = "linear_price"
 FOREST_MODEL = "forest_price"
 PREDICTION_COLUMNS = ["flat_id", "is_test", "observed", "predicted"]
@@ -29,7 +33,15 @@ _METRICS = {
 }
 
 
+class OutOfBag(NamedTuple):
+    """Out-of-bag predictions, and their R2 over the training rows."""
+
+    predictions: DataFrame
+    r2: float | None
+
+
 def training_rows(examples: DataFrame) -> DataFrame:
+    """The examples that are not held out."""
     return examples.where(~F.col("is_test"))
 
 
@@ -38,7 +50,7 @@ def train_linear(store: ModelStore, rows: DataFrame) -> int:
     return store.save(LINEAR_MODEL, LinearModel.fit(_with_log_price(rows), PRICE_FEATURES, "observed"))
 
 
-def train_forest(store: ModelStore, rows: DataFrame, settings: ForestSettings = ForestSettings()) -> int:
+def train_forest(store: ModelStore, rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> int:
     """Fit the forest on ``rows`` and return the version it is saved as."""
     return store.save(FOREST_MODEL, ForestModel.fit(rows, PRICE_FEATURES, LABEL, "flat_id", settings))
 
@@ -55,13 +67,13 @@ def forest_predictions(store: ModelStore, examples: DataFrame, name: str = FORES
     return scored.withColumnRenamed(LABEL, "observed").select(*PREDICTION_COLUMNS)
 
 
-def out_of_bag_predictions(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> tuple[DataFrame, float | None]:
-    """Each example's price by the trees that never saw it, and the R2 of that over the training rows."""
+def out_of_bag_predictions(examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> OutOfBag:
+    """Validate the forest's settings by pricing each example with the trees that never saw it."""
     scored = predict_out_of_bag(examples, PRICE_FEATURES, LABEL, "flat_id", F.col("is_test"), settings)
-    predictions = materialize(scored.select("flat_id", "is_test", F.col(LABEL).alias("observed"), "n_trees", "predicted"))
-    error = F.col("observed") - F.col("predicted")
-    r2 = training_rows(predictions).dropna().agg(1 - F.try_divide(F.avg(error * error), F.var_pop("observed")))
-    return predictions, r2.first()[0]
+    predictions = materialize(scored.selectExpr("flat_id", "is_test", f"{LABEL} AS observed", "n_trees", "predicted"))
+    score = training_rows(predictions).dropna().agg(r2()).first()[0]
+    log.info("Out-of-bag R2 of the price forest: %s", score)
+    return OutOfBag(predictions, score)
 
 
 def linear_importance(store: ModelStore) -> DataFrame:
@@ -77,12 +89,11 @@ def linear_importance(store: ModelStore) -> DataFrame:
     )
 
 
-def linear_summary(store: ModelStore) -> DataFrame:
-    """One row on how well the latest linear model fits its own training rows."""
-    model = store.load(LINEAR_MODEL, LinearModel)
-    fit = small_table(store.spark, [(model.n_rows, model.intercept, model.r2)], "n bigint, intercept double, r2 double")
-    freedom = F.col("n") - sum(weight != 0 for weight in model.coefficients.values()) - 1
-    return fit.withColumn("adjusted_r2", F.when(freedom > 0, 1 - (1 - F.col("r2")) * (F.col("n") - 1) / freedom))
+def linear_summary(predictions: DataFrame) -> DataFrame:
+    """One row on how well the linear model fits its own training rows, to set beside the held-out metrics."""
+    return training_rows(predictions).agg(
+        F.count("*").alias("n"), r2().alias("r2"), adjusted_r2(len(PRICE_FEATURES)).alias("adjusted_r2")
+    )
 
 
 def forest_importance(store: ModelStore) -> DataFrame:
@@ -104,7 +115,7 @@ def held_out_metrics(predictions: DataFrame, model: str) -> DataFrame:
 
 
 def train_and_publish(
-    store: ModelStore, examples: DataFrame, results_dir: str, settings: ForestSettings = ForestSettings()
+    store: ModelStore, examples: DataFrame, results_dir: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> dict[str, DataFrame]:
     """Train and save both models, then publish their predictions, importances and metrics together."""
     spark, rows = store.spark, training_rows(examples)
@@ -117,8 +128,8 @@ def train_and_publish(
         train_forest(store, rows, settings)
         return materialize(forest_predictions(store, examples))
 
-    predictions = dict(zip(_METRICS, run_together(spark, [linear, forest])))
-    metrics = [partial(held_out_metrics, rows, model) for model, rows in predictions.items()]
+    predictions = dict(zip(["linear", "forest"], run_together(spark, [linear, forest]), strict=True))
+    metrics = [partial(held_out_metrics, scored, model) for model, scored in predictions.items()]
     return publish_tables(
         spark,
         results_dir,
@@ -126,6 +137,7 @@ def train_and_publish(
             "metrics": lambda: stack(run_together(spark, metrics)),
             "linear_predictions": lambda: predictions["linear"],
             "forest_predictions": lambda: predictions["forest"],
+            "linear_summary": partial(linear_summary, predictions["linear"]),
             "linear_importance": partial(linear_importance, store),
             "forest_importance": partial(forest_importance, store),
         },

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatscope.functions.geo import is_located
 from flatscope.functions.housing import flat_type_code, lease_year
 from flatscope.functions.text import indicators, position_in
-from flatscope.ml.forest import ForestModel, ForestSettings
+from flatscope.ml.forest import DEFAULT_FOREST, ForestModel, ForestSettings
 from flatscope.ml.store import ModelStore
 from flatscope.operators.joins import lookup_join
 from flatscope.plans.features import LABEL, examples
@@ -61,7 +61,8 @@ def request_features(requests: DataFrame, hits: DataFrame, amenities: DataFrame,
     """``request_id``, ``is_located`` and the 26 features of every request; those of the place need a location."""
     described = encode_description(locate_requests(requests, hits), town_regions)
     described = materialize(described.select("request_id", *LOCATION, *FLAT_FEATURES, *INDICATOR_FEATURES))
-    return with_surroundings(described, amenities).select("request_id", is_located().alias("is_located"), *VALUATION_FEATURES)
+    features = with_surroundings(described, amenities)
+    return features.select("request_id", is_located().alias("is_located"), *VALUATION_FEATURES)
 
 
 def sale_examples(deflated_flats: DataFrame, amenities: DataFrame, town_regions: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def sale_examples(deflated_flats: DataFrame, amenities: DataFrame, town_regions:
     return materialize(examples(with_surroundings(described, amenities).drop(*LOCATION), VALUATION_FEATURES))
 
 
-def train_valuation_model(store: ModelStore, sales: DataFrame, settings: ForestSettings = ForestSettings()) -> int:
+def train_valuation_model(store: ModelStore, sales: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> int:
     """Fit the forest on the training rows of ``sale_examples`` and return the version it is saved as."""
     model = ForestModel.fit(training_rows(sales), VALUATION_FEATURES, LABEL, "flat_id", settings)
     return store.save(VALUATION_MODEL, model)
@@ -86,8 +87,9 @@ def price_requests(features: DataFrame, model: ForestModel) -> DataFrame:
     """
     has_gap = F.greatest(*(F.isnull(feature) for feature in model.features))
     status = F.when(~F.col("is_located"), "no_location").when(has_gap, "incomplete").otherwise("ok")
-    filled = features.select(F.struct("request_id", *model.features).alias("request"), status.alias("status"), *model.features)
+    as_given = F.struct("request_id", *model.features)
+    filled = features.select(as_given.alias("request"), status.alias("status"), *model.features).fillna(0)
     price = F.when(F.col("status") == "ok", F.col("score"))
-    return model.predict(filled.fillna(0), "score").select(
+    return model.predict(filled, "score").select(
         "request.*", "status", price.alias("predicted_price"), F.format_number(F.floor(price), 0).alias("price_text")
     )

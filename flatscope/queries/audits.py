@@ -1,9 +1,8 @@
 """How sound the landed and the stored data are."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flatscope.operators.columns import stack
+from flatscope.operators.columns import labelled
 from flatscope.plans import audits, sale_loads
 from flatscope.queries.context import Landed
 from flatscope.schemas import SALE_KEY
@@ -14,7 +13,7 @@ def sale_key_null_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Missing values in each column of the sale key, in landed and in stored sales."""
     landed = Landed(spark, input_dir)
     keys = {"resale_rows": sale_loads.LANDED_KEY, "flats": SALE_KEY}
-    return _by_table({name: audits.missing_values(landed.read(name), key) for name, key in keys.items()})
+    return labelled("table_name", {name: audits.missing_values(landed.read(name), key) for name, key in keys.items()})
 
 
 def duplicate_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -27,8 +26,8 @@ def duplicate_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         "supermarket_rows": ["premise_address"],
     }
     results = {name: audits.repeated_keys(landed.read(name), key) for name, key in keys.items()}
-    results["amenities"] = audits.repeated_keys(audits.with_natural_key(landed.read("amenities")), ["kind", "natural_key"])
-    return _by_table(results)
+    amenities = audits.with_natural_key(landed.read("amenities"))
+    return labelled("table_name", results | {"amenities": audits.repeated_keys(amenities, ["kind", "natural_key"])})
 
 
 def orphan_pair_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -65,7 +64,3 @@ def quarantined_sales(spark: SparkSession, input_dir: str) -> DataFrame:
 def park_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The park files that are unreadable or hold features that a load skips."""
     return amenity_files.park_file_problems(Landed(spark, input_dir).read("amenity_files"))
-
-
-def _by_table(results: dict[str, DataFrame]) -> DataFrame:
-    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())

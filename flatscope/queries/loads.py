@@ -9,8 +9,17 @@ from flatscope.functions.geo import is_located
 from flatscope.operators.columns import stack
 from flatscope.plans import amenity_loads, runs, sale_loads
 from flatscope.queries.context import DEFAULT_RUN_DATE, Landed
-from flatscope.schemas import CORE_SCHEMAS, DERIVED_COLUMNS, LOCATION, SALE_COLUMNS, SCHOOL_CHANGEABLE, SCHOOL_FIXED
+from flatscope.schemas import (
+    CORE_SCHEMAS,
+    DERIVED_COLUMNS,
+    LOCATION,
+    SALE_COLUMNS,
+    SALE_KEY,
+    SCHOOL_CHANGEABLE,
+    SCHOOL_FIXED,
+)
 from flatscope.session import run_together, small_table
+from flatscope.sources.resale_files import as_landed_rows
 from flatscope.storage.scratch import scratch_folder
 from flatscope.storage.warehouse import Warehouse
 
@@ -53,12 +62,20 @@ def resale_live_load(spark: SparkSession, input_dir: str, run_date: date = DEFAU
     return sale_loads.stage_sales(landed.trial_warehouse(["stg_resale_prices"]), rows)
 
 
+def resale_file_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The keys of the sales that the CSV files add to the stored ones, staged after validation and without repeats."""
+    landed = Landed(spark, input_dir)
+    rows = as_landed_rows(landed.read_checked("resale_files"))
+    return sale_loads.stage_sales(landed.trial_warehouse(["stg_resale_prices"]), rows).select(*SALE_KEY)
+
+
 def resale_geocode_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """The backfilled sales that the geocoder can place, as appended to the warehouse."""
     landed = Landed(spark, input_dir)
     warehouse = landed.trial_warehouse()
     sale_loads.stage_sales(warehouse, landed.listed_sales())
-    return sale_loads.geocode_new_sales(warehouse, landed.hits()).added.select("row_id", *SALE_COLUMNS, "postal", *LOCATION)
+    added = sale_loads.geocode_new_sales(warehouse, landed.hits()).added
+    return added.select("row_id", *SALE_COLUMNS, "postal", *LOCATION)
 
 
 def station_load(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -138,7 +155,8 @@ def _with_stations(landed: Landed, run_date: date) -> Warehouse:
 
 
 def _merged_schools(landed: Landed, history: list[str]) -> DataFrame:
-    return amenity_loads.load_schools(landed.trial_warehouse(history), landed.read_checked("school_rows"), landed.hits())
+    rows = landed.read_checked("school_rows")
+    return amenity_loads.load_schools(landed.trial_warehouse(history), rows, landed.hits())
 
 
 def _merged_supermarkets(landed: Landed, history: list[str]) -> DataFrame:

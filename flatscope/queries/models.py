@@ -1,6 +1,5 @@
 """Features of the stored sales, the two price models and their evaluation."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from flatscope.session import small_table
 # The earlier version in ``model_version_reload`` knows the sales before this day.
 DEFAULT_EARLIER_CUTOFF = date(2024, 3, 1)
 
-log = logging.getLogger(__name__)
-
 
 def flat_model_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every spelling of a flat model, with its standard model and its number of flats."""
@@ -74,10 +71,10 @@ def linear_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def linear_fit_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The linear model's constant, and its R2 and adjusted R2 on the rows it was trained on."""
+    """The linear model's R2 and adjusted R2 on the rows it was trained on."""
     store, examples = _store_and_examples(spark, input_dir)
     training.train_linear(store, training.training_rows(examples))
-    return training.linear_summary(store)
+    return training.linear_summary(training.linear_predictions(store, examples))
 
 
 def forest_price_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,9 +94,7 @@ def forest_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
 def forest_out_of_bag_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each usable flat's price from only the trees that never saw it. Logs the out-of-bag R2."""
     _, examples = _store_and_examples(spark, input_dir)
-    predictions, r2 = training.out_of_bag_predictions(examples)
-    log.info("Out-of-bag R2 of the price forest: %s", r2)
-    return predictions
+    return training.out_of_bag_predictions(examples).predictions
 
 
 def model_version_reload(spark: SparkSession, input_dir: str, cutoff: date = DEFAULT_EARLIER_CUTOFF) -> DataFrame:

@@ -13,6 +13,9 @@ SELECT *,
             WHEN NOT regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])') THEN 'malformed month'
        END AS reason
 FROM (
-    SELECT * REPLACE (nullif(floor_area_sqm, 'NaN') AS floor_area_sqm, nullif(resale_price, 'NaN') AS resale_price)
+    SELECT * REPLACE (
+        if(isnan(floor_area_sqm), NULL, floor_area_sqm) AS floor_area_sqm,
+        if(isnan(resale_price), NULL, resale_price) AS resale_price
+    )
     FROM resale_rows
 )

@@ -1,3 +1,3 @@
 -- The stored amenities with NaN read as null.
-SELECT * REPLACE (nullif(latitude, 'NaN') AS latitude, nullif(longitude, 'NaN') AS longitude)
+SELECT * REPLACE (if(isnan(latitude), NULL, latitude) AS latitude, if(isnan(longitude), NULL, longitude) AS longitude)
 FROM amenities

@@ -2,10 +2,10 @@
 SELECT *, resale_price / nullif(floor_area_sqm, 0) AS price_per_sqm
 FROM (
     SELECT * REPLACE (
-        nullif(floor_area_sqm, 'NaN') AS floor_area_sqm,
-        nullif(resale_price, 'NaN') AS resale_price,
-        nullif(latitude, 'NaN') AS latitude,
-        nullif(longitude, 'NaN') AS longitude
+        if(isnan(floor_area_sqm), NULL, floor_area_sqm) AS floor_area_sqm,
+        if(isnan(resale_price), NULL, resale_price) AS resale_price,
+        if(isnan(latitude), NULL, latitude) AS latitude,
+        if(isnan(longitude), NULL, longitude) AS longitude
     )
     FROM flats
 )

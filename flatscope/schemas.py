@@ -8,6 +8,7 @@ _SALE_DETAILS = (
 _SCHOOL_DETAILS = "type_code string, nature_code string, sap_ind string, autonomous_ind string, gifted_ind string"
 _POINT = "latitude double, longitude double"
 _LANDED_SALE = f"row_id bigint, dataset_id string, landed_at timestamp_ntz, month string, {_SALE_DETAILS}"
+_LISTED_IN = "first_row_id bigint, last_row_id bigint"
 _PAIR = "flat_id bigint, amenity_id bigint, distance_km double"
 
 LOCATION = ["latitude", "longitude"]
@@ -72,12 +73,9 @@ CORE_SCHEMAS = {
     "stg_parks": f"amenity_id bigint, name string, {_POINT}",
     "int_parks": f"amenity_id bigint, name string, {_POINT}",
     "stg_reservoirs": f"amenity_id bigint, name string, {_POINT}",
-    "stg_pri_schools": (
-        f"amenity_id bigint, name string, postal_code string, {_SCHOOL_DETAILS}, "
-        "first_row_id bigint, last_row_id bigint"
-    ),
+    "stg_pri_schools": f"amenity_id bigint, name string, postal_code string, {_SCHOOL_DETAILS}, {_LISTED_IN}",
     "int_pri_schools": f"amenity_id bigint, name string, postal_code string, {_SCHOOL_DETAILS}, {_POINT}",
-    "stg_supermarkets": "amenity_id bigint, premise_address string, name string, first_row_id bigint, last_row_id bigint",
+    "stg_supermarkets": f"amenity_id bigint, premise_address string, name string, {_LISTED_IN}",
     "int_supermarkets": f"amenity_id bigint, premise_address string, name string, postal_code string, {_POINT}",
     "int_nearest_mrts": _PAIR,
     "int_nearest_pri_schools": _PAIR,

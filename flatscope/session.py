@@ -1,4 +1,4 @@
-"""Starting a session and making good use of it."""
+"""Starting a session and submitting work to it."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,20 +14,26 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 MAX_PARALLEL_JOBS = 8
-SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A session on this machine. On a cluster, take the one that spark-submit configures."""
+def session_builder() -> SparkSession.Builder:
+    """The settings that suit these jobs anywhere. Master, memory and partitions come from spark-submit."""
     return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("flatscope")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
+        SparkSession.builder.appName("flatscope")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.ui.enabled", False)
+    )
+
+
+def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+    """A session on this machine."""
+    return (
+        session_builder()
+        .master(f"local[{cores}]")
+        .config("spark.driver.memory", memory)
+        .config("spark.sql.shuffle.partitions", cores)
         .config("spark.ui.showConsoleProgress", False)
         .getOrCreate()
     )
@@ -40,22 +46,6 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
         return [step.result() for step in running]
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, the figure behind Spark's own broadcast decisions."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input before costly per-row work. A large one has enough splits already."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE else rows
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, whose size the optimizer knows and which needs no Python worker."""
     if isinstance(schema, str):

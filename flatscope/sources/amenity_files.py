@@ -20,6 +20,10 @@ GENERIC_PARK_NAME = "Park"
 _STATION_TABLE_CLASS = "sortable"
 _STATION_HEADINGS = {"names": "English • Malay", "chinese": "Chinese", "opening": "Opening"}
 
+# Coordinates stay JSON text, because their nesting differs between points and polygons.
+_PARK_FEATURE = "properties struct<Description string>, geometry struct<type string, coordinates string>"
+_RESERVOIR_FEATURE = "attributes struct<HYDRO_NAME string>, centroid struct<x string, y string>"
+
 
 def read_stations(files: DataFrame, opened_by: date) -> DataFrame:
     """``file_id``, ``row_no``, ``name`` and ``opening_date`` of each listed station that is open by a date.
@@ -55,7 +59,7 @@ def read_parks(files: DataFrame) -> DataFrame:
     return (
         _park_features(files)
         .where("is_point")
-        .withColumn("cells", data_cells(F.col("description")))
+        .withColumn("cells", data_cells(F.col("feature.properties.Description")))
         .select("file_id", "position", evaluated_once(name).alias("name"), *LOCATION)
     )
 
@@ -75,10 +79,10 @@ def park_file_problems(files: DataFrame) -> DataFrame:
 
 def read_reservoirs(files: DataFrame) -> DataFrame:
     """``file_id``, ``position``, ``name`` and the centroid in degrees of each feature that has them all."""
-    features = _features(files, "reservoir_json", "attributes struct<HYDRO_NAME string>, centroid struct<x string, y string>")
     latitude, longitude = grid_to_degrees(F.col("x"), F.col("y"))
     return (
-        features.select(
+        _features(files, "reservoir_json", _RESERVOIR_FEATURE)
+        .select(
             "file_id",
             "position",
             F.col("feature.attributes.HYDRO_NAME").alias("name"),
@@ -132,14 +136,12 @@ def _features(files: DataFrame, kind: str, feature_fields: str) -> DataFrame:
 
 
 def _park_features(files: DataFrame) -> DataFrame:
-    # Coordinates stay JSON text, because their nesting differs between points and polygons.
-    fields = "properties struct<Description string>, geometry struct<type string, coordinates string>"
     longitude, latitude = (
         finite_number(F.regexp_extract("feature.geometry.coordinates", r"\A\[([^,]*+),([^,\]]*+)", group))
         for group in (1, 2)
     )
     return (
-        _features(files, "park_geojson", fields)
-        .withColumns({"description": F.col("feature.properties.Description"), "latitude": latitude, "longitude": longitude})
+        _features(files, "park_geojson", _PARK_FEATURE)
+        .withColumns({"latitude": latitude, "longitude": longitude})
         .withColumn("is_point", F.col("feature.geometry.type").eqNullSafe("Point") & is_located())
     )

@@ -8,18 +8,18 @@ from flatscope.sources.documents import parse_json
 # The dataset that is still being added to has a name such as "..., 2017 onwards".
 LIVE_MARK = "onwards"
 
+_RESPONSE = "data struct<name string, collectionMetadata struct<childDatasets array<string>>>"
+
 
 def listed_datasets(responses: DataFrame) -> DataFrame:
     """``dataset_id``, ``name`` and ``is_live`` of every dataset that a collection lists."""
-    documents = parse_json(responses, "data struct<name string, collectionMetadata struct<childDatasets array<string>>>")
-    listed = (
-        documents.where(F.col("kind") == "collection")
-        .select(F.explode("document.data.collectionMetadata.childDatasets").alias("dataset_id"))
-        .dropna()
-        .distinct()
-    )
-    names = documents.where(F.col("kind") == "dataset").select(
-        F.col("resource_id").alias("dataset_id"), "document.data.name"
+    is_collection, is_dataset = F.col("kind") == "collection", F.col("kind") == "dataset"
+    name, children = F.col("document.data.name"), F.col("document.data.collectionMetadata.childDatasets")
+    return (
+        parse_json(responses, _RESPONSE)
+        .withColumn("dataset_id", F.explode(F.when(is_collection, children).otherwise(F.array("resource_id"))))
+        .groupBy("dataset_id")
+        .agg(F.max(F.when(is_dataset, name)).alias("name"), F.some(is_collection).alias("listed"))
+        .where(F.col("listed") & F.col("dataset_id").isNotNull())
+        .select("dataset_id", "name", F.coalesce(F.col("name").contains(LIVE_MARK), F.lit(False)).alias("is_live"))
     )
-    is_live = F.coalesce(F.col("name").contains(LIVE_MARK), F.lit(False))
-    return listed.join(names, "dataset_id", "left").withColumn("is_live", is_live)

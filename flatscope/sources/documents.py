@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.operators.columns import evaluated_once, stack
-from flatscope.session import use_all_cores
+from flatscope.operators.sizing import shuffle_partitions, use_all_cores
 
 LARGE_CSV_BYTES = 1 << 20
 
@@ -35,17 +35,16 @@ def parse_json(documents: DataFrame, fields: str) -> DataFrame:
 
 
 def parse_csv(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per record, with the ``header`` of its file and its raw ``fields``.
+    """Replace ``body`` by one row per record: its ``record_no``, its file's ``header`` and its raw ``fields``.
 
     Files differ in their columns, which Spark's CSV reader cannot match by name; pick fields with
     ``field_at`` or ``field_named``. Blank lines are skipped. The records of a large file are dealt
     over all tasks before they are split, so that one file cannot hold up the stage.
     """
     is_large = F.octet_length("body") > LARGE_CSV_BYTES
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    records = stack(
-        [_records(use_all_cores(documents.where(~is_large))), _records(documents.where(is_large)).repartition(tasks)]
-    )
+    of_small_files = _records(use_all_cores(documents.where(~is_large)))
+    of_large_files = _records(documents.where(is_large)).repartition(shuffle_partitions(documents.sparkSession))
+    records = stack([of_small_files, of_large_files])
     return records.withColumn("fields", evaluated_once(_split_fields(F.col("record")))).drop("record")
 
 
@@ -66,7 +65,7 @@ def _records(documents: DataFrame) -> DataFrame:
         documents.withColumn("header", header)
         .select("*", F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD), 0)).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .drop("body", "record_no")
+        .drop("body")
     )
 
 

@@ -7,8 +7,9 @@ from flatscope.functions.geo import Point
 from flatscope.functions.parsing import finite_number
 from flatscope.functions.text import search_text
 from flatscope.operators.columns import evaluated_once
-from flatscope.operators.joins import lookup_join
+from flatscope.operators.joins import lookup_join, narrowed_for
 from flatscope.operators.merge import last_per_key
+from flatscope.operators.sizing import use_all_cores
 from flatscope.schemas import LOCATION
 from flatscope.sources.documents import parse_json
 
@@ -42,9 +43,10 @@ def exact_hits(responses: DataFrame) -> DataFrame:
     """Per ``search_val``: page, position and coordinates of the first result titled exactly as the search."""
     wanted = F.lower(F.replace("search_val", F.lit("+"), F.lit(" ")))
     results = F.transform("document.results", lambda result: F.from_json(result, _RESULT))
-    position = F.nullifzero(F.array_position(F.transform("results.SEARCHVAL", lambda title: F.lower(title)), wanted))
+    titles = F.transform("results.SEARCHVAL", lambda title: F.lower(title))
+    position = F.nullifzero(F.array_position(titles, wanted))
     pages = (
-        parse_json(responses.where(F.col("page_num") >= 1), _PAGE)
+        parse_json(use_all_cores(responses.where(F.col("page_num") >= 1)), _PAGE)
         .withColumn("results", evaluated_once(results))
         .withColumn("position", position.cast("int"))
         .select(
@@ -70,7 +72,8 @@ def exact_hits(responses: DataFrame) -> DataFrame:
 
 def geocode(rows: DataFrame, text: Column, hits: DataFrame) -> DataFrame:
     """Add the columns of ``hits`` found for each row's ``text``; they are null if it was never searched."""
-    return lookup_join(rows.withColumn("search_val", search_text(text)), hits, ["search_val"]).drop("search_val")
+    searches, key = rows.withColumn("search_val", search_text(text)), ["search_val"]
+    return lookup_join(searches, narrowed_for(searches, hits, key), key).drop(*key)
 
 
 def locate_landmark(responses: DataFrame, name: str = CBD_LANDMARK) -> Point:

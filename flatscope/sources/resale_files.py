@@ -4,21 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.parsing import finite_number
+from flatscope.operators.ranking import with_weight_below
 from flatscope.schemas import FIRST_SALE_MONTH, SALE_DETAILS
 from flatscope.sources.documents import field_named, parse_csv
+from flatscope.storage.scratch import materialize
 
 _NUMBERS = ["floor_area_sqm", "resale_price"]
 
 
 def read_sale_files(files: DataFrame) -> DataFrame:
-    """``file_id`` and the sale columns, found by header name in any order; absent columns are null."""
+    """``file_id``, ``landed_at``, ``record_no`` and the sale columns, found by header name; absent ones are null."""
     return (
-        parse_csv(files.select("file_id", "body"))
+        parse_csv(files)
         .select(
             "file_id",
+            "landed_at",
+            "record_no",
             field_named("month").alias("transaction_month"),
             *(field_named(column).alias(column) for column in SALE_DETAILS),
         )
         .where(F.col("transaction_month") >= FIRST_SALE_MONTH)
         .withColumns({column: finite_number(F.col(column)) for column in _NUMBERS})
     )
+
+
+def as_landed_rows(files: DataFrame) -> DataFrame:
+    """The files' sales in the shape of ``resale_rows``, ready for staging. Each file stands for a dataset.
+
+    Rows are numbered by file and line, so files that land later leave the earlier numbers as they are.
+    """
+    numbered = with_weight_below(read_sale_files(files).withColumn("weight", F.lit(1)), ["file_id", "record_no"])
+    return materialize(
+        numbered.select(
+            (F.col("below") + 1).alias("row_id"),
+            F.format_string("file %d", "file_id").alias("dataset_id"),
+            "landed_at",
+            F.col("transaction_month").alias("month"),
+            *SALE_DETAILS,
+        )
+    )

@@ -1,5 +1,7 @@
 """A Parquet table with a declared schema that jobs can append to and update safely."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,23 +34,25 @@ class Table:
     def create(self) -> None:
         """Write the table empty, unless it exists."""
         if not self.exists():
-            self.append(self._scan([]))
+            self.append(self.no_rows())
+
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns, which the optimizer drops from joins and unions."""
+        return conform(self.spark.range(0).select(), self.schema).where(F.lit(False))
 
     def read(self) -> DataFrame:
         """All rows as of now; later writes do not change the result. A missing table is empty."""
-        versions = self._versions()
-        replacements = [version for version in versions if version.label == _REPLACE]
-        settled = self._partitions(replacements, "true") if self._settled else []
-        return self._scan(settled + self._open_paths(versions))
+        older, current = self._older_and_current()
+        return self._scan(self._parts(older + current, settled=True) + self._open_paths(current))
 
     def read_open(self) -> DataFrame:
         """The rows that the next ``replace`` supersedes."""
-        return self._scan(self._open_paths(self._versions()))
+        _, current = self._older_and_current()
+        return self._scan(self._open_paths(current))
 
     def append(self, rows: DataFrame, last_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. ``last_id`` records that ids up to it are now taken."""
-        label = _APPEND if last_id is None else f"{_APPEND}.{last_id}"
-        version = publish(self.spark, self.folder, conform(rows, self.schema).write.parquet, label)
+        version = publish(self.spark, self.folder, conform(rows, self.schema).write.parquet, _APPEND, last_id)
         return self._scan([version.path])
 
     def replace(self, rows: DataFrame) -> None:
@@ -57,36 +61,41 @@ class Table:
         writer = rows.write
         if self._settled:
             writer = rows.withColumn("settled", F.expr(self._settled).eqNullSafe(True)).write.partitionBy("settled")
-        publish(self.spark, self.folder, writer.parquet, _REPLACE)
+        publish(self.spark, self.folder, writer.parquet, _REPLACE, self.last_id())
 
     def last_id(self) -> int | None:
         """The greatest ``last_id`` given to ``append``, found without reading any data."""
-        return max(self._last_ids().values(), default=None)
+        return max((version.last_id for version in self._versions() if version.last_id is not None), default=None)
 
     def appended_after(self, last_id: int | None) -> DataFrame:
         """The rows of the appends that recorded a greater ``last_id``; older files are not opened."""
-        return self._scan([path for path, last in self._last_ids().items() if last_id is None or last > last_id])
+        appends = (version for version in self._versions() if version.kind == _APPEND and version.last_id is not None)
+        return self._scan([version.path for version in appends if last_id is None or version.last_id > last_id])
+
+    def superseded(self) -> list[str]:
+        """The folders that no new read will open. They may be removed once the running jobs have ended."""
+        older, _ = self._older_and_current()
+        return self._open_paths(older)
 
     def _versions(self) -> list[Version]:
         return published_versions(self.spark, self.folder)
 
-    def _last_ids(self) -> dict[str, int]:
-        recorded = ((version.path, version.label.partition(".")[2]) for version in self._versions())
-        return {path: int(last_id) for path, last_id in recorded if last_id}
+    def _older_and_current(self) -> tuple[list[Version], list[Version]]:
+        versions = self._versions()
+        start = max((place for place, version in enumerate(versions) if version.kind == _REPLACE), default=0)
+        return versions[:start], versions[start:]
 
-    def _open_paths(self, versions: list[Version]) -> list[str]:
-        paths = []
-        for version in reversed(versions):
-            if version.label == _REPLACE:
-                return paths + (self._partitions([version], "false") if self._settled else [version.path])
-            paths.append(version.path)
-        return paths
+    def _open_paths(self, versions: Sequence[Version]) -> list[str]:
+        whole = [version.path for version in versions if version.kind == _APPEND or not self._settled]
+        return whole + self._parts(versions, settled=False)
 
-    def _partitions(self, versions: list[Version], settled: str) -> list[str]:
-        wanted = {f"{version.path}/settled={settled}" for version in versions}
-        return sorted(wanted.intersection(files.glob(self.spark, f"{self.folder}/*/settled={settled}")))
+    def _parts(self, versions: Sequence[Version], settled: bool) -> list[str]:
+        """The settled or the open parts of the versions that ``replace`` has split. An empty part has no folder."""
+        if not self._settled:
+            return []
+        part = f"settled={str(settled).lower()}"
+        existing = set(files.glob(self.spark, f"{self.folder}/*/{part}"))
+        return [path for version in versions if (path := f"{version.path}/{part}") in existing]
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return conform(self.spark.range(0).select(), self.schema).where(F.lit(False))
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.no_rows()

@@ -14,19 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from flatscope.session import run_together
 from flatscope.storage import files
 
+# A marker is named _PUBLISHED.<kind> or _PUBLISHED.<kind>.<last id>, so one listing tells everything.
 _MARKER = "_PUBLISHED."
 
 
 class Version(NamedTuple):
+    """A finished write, with what its writer noted about it."""
+
     number: int
     path: str
-    label: str
+    kind: str
+    last_id: int | None
 
 
 def published_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The finished writes under ``folder``, oldest first."""
-    markers = (marker.rpartition(f"/{_MARKER}") for marker in files.glob(spark, f"{folder}/[0-9]*/{_MARKER}*"))
-    return sorted(Version(_number(path), path, label) for path, _, label in markers)
+    return sorted(map(_marked_version, files.glob(spark, f"{folder}/[0-9]*/{_MARKER}*")))
 
 
 def latest_version(spark: SparkSession, folder: str) -> Version:
@@ -37,13 +40,15 @@ def latest_version(spark: SparkSession, folder: str) -> Version:
     return versions[-1]
 
 
-def publish(spark: SparkSession, folder: str, write: Callable[[str], object], label: str = "done") -> Version:
+def publish(
+    spark: SparkSession, folder: str, write: Callable[[str], object], kind: str = "done", last_id: int | None = None
+) -> Version:
     """Have ``write`` fill the next numbered folder, then make that folder visible."""
     number = max(map(_number, files.glob(spark, f"{folder}/[0-9]*")), default=0) + 1
     path = f"{folder}/{number:06d}"
     write(path)
-    files.create_file(spark, f"{path}/{_MARKER}{label}")
-    return Version(number, path, label)
+    files.create_file(spark, f"{path}/{_MARKER}{kind}" + ("" if last_id is None else f".{last_id}"))
+    return Version(number, path, kind, last_id)
 
 
 def publish_csv(rows: DataFrame, folder: str) -> Version:
@@ -62,7 +67,7 @@ def publish_tables(
         rows.write.parquet(f"{path}/{name}")
         written[name] = spark.read.schema(rows.schema).parquet(f"{path}/{name}")
 
-    publish(spark, folder, lambda path: run_together(spark, [partial(write_table, path, n) for n in builders]))
+    publish(spark, folder, lambda path: run_together(spark, [partial(write_table, path, name) for name in builders]))
     return {name: written[name] for name in builders}
 
 
@@ -71,5 +76,11 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{latest_version(spark, folder).path}/{name}")
 
 
+def _marked_version(marker: str) -> Version:
+    path, _, note = marker.rpartition(f"/{_MARKER}")
+    kind, _, last_id = note.partition(".")
+    return Version(_number(path), path, kind, int(last_id) if last_id else None)
+
+
 def _number(path: str) -> int:
     return int(path.rpartition("/")[2])

@@ -4,14 +4,15 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flatscope.operators.columns import stack
+from flatscope.operators.columns import labelled
 from flatscope.schemas import CORE_SCHEMAS, COUNT_COLUMNS, SIDE_SCHEMAS
 from flatscope.storage.table import Table
 
 
 class AmenityTables(NamedTuple):
+    """The names of the three tables that a kind of amenity has."""
+
     staged: str
     located: str
     pairs: str
@@ -24,6 +25,8 @@ AMENITY_TABLES = {
     "supermarket": AmenityTables("stg_supermarkets", "int_supermarkets", "int_nearest_supermarkets"),
 }
 
+_SCHEMAS = CORE_SCHEMAS | SIDE_SCHEMAS
+
 # A sale is settled once each derived column is either filled or can never be.
 _SETTLED = {
     "int_resale_prices": " AND ".join(
@@ -44,8 +47,7 @@ class Warehouse:
         self.folder = folder
 
     def table(self, name: str) -> Table:
-        schema = (CORE_SCHEMAS | SIDE_SCHEMAS)[name]
-        return Table(self.spark, f"{self.folder}/{name}", schema, _SETTLED.get(name))
+        return Table(self.spark, f"{self.folder}/{name}", _SCHEMAS[name], _SETTLED.get(name))
 
     @property
     def staged_sales(self) -> Table:
@@ -57,11 +59,12 @@ class Warehouse:
 
     def amenities(self, kinds: Iterable[str] = AMENITY_TABLES) -> DataFrame:
         """The amenity tables as one, told apart by ``kind``. Ids are unique within a kind."""
-        return self._by_kind({kind: AMENITY_TABLES[kind].located for kind in kinds})
+        return labelled("kind", {kind: self.table(AMENITY_TABLES[kind].located).read() for kind in kinds})
 
     def pairs(self, kinds: Iterable[str] = AMENITY_TABLES) -> DataFrame:
         """The flat-amenity pair tables as one, told apart by ``kind``."""
-        return self._by_kind({kind: AMENITY_TABLES[kind].pairs for kind in kinds})
+        return labelled("kind", {kind: self.table(AMENITY_TABLES[kind].pairs).read() for kind in kinds})
 
-    def _by_kind(self, tables: dict[str, str]) -> DataFrame:
-        return stack(self.table(name).read().withColumn("kind", F.lit(kind)) for kind, name in tables.items())
+    def superseded(self) -> list[str]:
+        """The folders of all tables that no new read will open."""
+        return [folder for name in _SCHEMAS for folder in self.table(name).superseded()]

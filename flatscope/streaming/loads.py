@@ -52,4 +52,5 @@ def start_sale_enrichment(inputs: Inputs, warehouse: Warehouse, options: StreamO
 
 def start_school_upsert(inputs: Inputs, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Keep the staged primary schools current, in whatever order the downloads arrive."""
-    return start_stream(inputs.stream("school_rows", options.files_per_batch), partial(stage_schools, warehouse), options)
+    downloads = inputs.stream("school_rows", options.files_per_batch)
+    return start_stream(downloads, partial(stage_schools, warehouse), options)

@@ -52,12 +52,12 @@ def _count_landings(warehouse: Warehouse, batch: DataFrame) -> None:
     needs one number for up to 64 ids where ``dropDuplicates`` would keep a state row for each.
     """
     ledger, counts = warehouse.table("landed_row_ids"), warehouse.table("landing_counts")
-    bits = batch.withColumns({"id_block": F.shiftright("row_id", 6), "id_bits": F.expr("shiftleft(1L, int(row_id & 63))")})
+    bits = batch.selectExpr("*", "shiftright(row_id, 6) AS id_block", "shiftleft(1L, int(row_id & 63)) AS id_bits")
     added = ledger.append(_merge_bits(bits).sortWithinPartitions("landing_day"))
     first_day, last_day = added.agg(F.min("landing_day"), F.max("landing_day")).first()
 
     n_ids = F.bit_count("id_bits")
-    by_timing = (F.sum(F.when(F.col("timing") == timing, n_ids).otherwise(0)).alias(f"n_{timing}") for timing in _TIMINGS)
+    by_timing = (F.sum(F.when(F.col("timing") == name, n_ids).otherwise(0)).alias(f"n_{name}") for name in _TIMINGS)
     touched = _merge_bits(ledger.read().where(F.col("landing_day").between(first_day, last_day)))
     recounted = materialize(touched.groupBy(*_LANDING).agg(F.sum(n_ids).alias("n_rows"), *by_timing))
     counts.replace(replace_by_key(counts.read(), recounted, _LANDING))

@@ -15,6 +15,7 @@ ON_EQUATOR = (-0.001, 30.0)
 AT_DATE_LINE = (-17.0, 179.999)
 NEAR_POLE = (89.995, 10.0)
 REMOTE = (45.0, 60.0)
+GRID_ORIGIN = (28001.642, 38744.572)
 
 
 def point(place: tuple, north_km: float = 0.0) -> dict:
@@ -34,7 +35,8 @@ def answer(search: str, *results: dict, page: int = 1, pages: int = 1) -> dict:
 
 def release(*entries: tuple) -> dict:
     columns = [{"key": key, "value": value} for key, value in entries]
-    return {"body": json.dumps({"Data": {"row": [{"columns": columns}, {"columns": [{"key": "2024 Jan", "value": "1"}]}]}})}
+    sub_index = [{"key": "2024 Jan", "value": "1"}]
+    return {"body": json.dumps({"Data": {"row": [{"columns": columns}, {"columns": sub_index}]}})}
 
 
 def dataset(resource_id: str, name: str) -> dict:
@@ -131,7 +133,7 @@ AMENITIES = [
     {"kind": "mrt", "name": "Western", "latitude": -17.0, "longitude": -179.995},
     {"kind": "mrt", "name": "Over the pole", "latitude": 89.998, "longitude": -170.0},
     {"kind": "mrt", "name": "Nowhere", "latitude": NAN, "longitude": 103.8},
-    {"kind": "school", "name": "Kept", "postal_code": "999999", "type_code": "AIDED", "sap_ind": "Yes"} | point(HOME, 0.4),
+    {"kind": "school", "name": "Kept", "postal_code": "99", "type_code": "AIDED", "sap_ind": "Yes"} | point(HOME, 0.4),
     {"kind": "school", "name": "Changed", "postal_code": "000002", "nature_code": "GIRLS"} | point(HOME, 1.5),
     {"kind": "school", "name": "Changed", "postal_code": "000001", "autonomous_ind": "No"} | point(ON_EQUATOR, 0.2),
     {"kind": "school", "name": None, "gifted_ind": "No", "type_code": "AIDED"} | point(HOME, 0.4),
@@ -168,7 +170,8 @@ SALES = [
 SALE_FILES = [
     "",
     ERROR_PAGE,
-    'resale_price,note,month,town\r\n"412,000","say ""hi"", then",2010-01,"A, B"\r\n\r\n1e3,,2010-1\r\n5,x,2008-12,C\r\n',
+    'resale_price,note,month,town\r\n"412,000","say ""hi"", then",2010-01,"A, B"\r\n\r\n'
+    '1e3,,2010-1\r\n5,x,2008-12,C\r\n',
     'month,floor_area_sqm,Town\n2024-01,NaN,a,b,c\n2024-01,NaN,a,b,c\nzzz,""\n,4\n2009-01,.5',
 ]
 
@@ -186,7 +189,7 @@ AMENITY_FILES = [
     features("park_geojson", park("<td> Elm &amp; Ash</td><td></td>", [1, 2]), park("<td>Green</td><td></td>", [3, 4])),
     features("park_geojson"),
     {"kind": "park_geojson", "body": features("", park("<td>Cut</td><td></td>", [1, 2]))["body"][:-2]},
-    features("reservoir_json", reservoir("Half", 1.0, None), reservoir(None, 1, 2), reservoir("Origin", 28001.642, 38744.572)),
+    features("reservoir_json", reservoir("Half", 1.0, None), reservoir(None, 1, 2), reservoir("Origin", *GRID_ORIGIN)),
     features("reservoir_json", reservoir("Origin", 0, 0), reservoir("Half", -9000, -200_000), {"centroid": None}),
     {"kind": "reservoir_json", "body": ERROR_PAGE},
     {"kind": "mrt_csv", "body": "Longitude,STN_NAME,Latitude\r\n103.8, Elm ,NIL\r\n\r\n"},
@@ -233,7 +236,14 @@ TABLES = {
     "catalog_responses": CATALOG,
     "cpi_responses": [
         release(("2023 Dec", "100"), ("2024 Jan", "0"), ("2023 Nov", "99")),
-        release(("2024 JAN", "1"), ("2024 jan", 110.5), ("2024 Feb", "0"), ("2024 Mar", "na"), ("2024 Q1", "7"), ("2023 Dec", "101")),
+        release(
+            ("2024 JAN", "1"),
+            ("2024 jan", 110.5),
+            ("2024 Feb", "0"),
+            ("2024 Mar", "na"),
+            ("2024 Q1", "7"),
+            ("2023 Dec", "101"),
+        ),
         {"body": '{"Data": {"row": []}}'},
         {"body": ERROR_PAGE},
     ],

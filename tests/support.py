@@ -75,7 +75,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns and equal rows in any order; floating-point numbers may differ by the tolerance."""
-    actual, expected = (_in_order(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
@@ -95,8 +95,9 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that rounding errors cannot reorder rows."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
     sortable.sort(key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in sortable])

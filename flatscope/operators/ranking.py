@@ -27,6 +27,12 @@ def with_weight_below(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranged.withColumn("below", below).drop("_range")
 
 
+def with_row_number(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """Add each row's place, from 0, in the unique ``order``."""
+    counted = with_weight_below(rows.withColumn("weight", F.lit(1)), order)
+    return counted.drop("weight").withColumnRenamed("below", number)
+
+
 def with_category_code(rows: DataFrame, column: str, code: str, categories: DataFrame) -> DataFrame:
     """Add ``code``: the place, from 0, of a text among the sorted distinct ``categories``; -1 for null.
 
@@ -37,6 +43,6 @@ def with_category_code(rows: DataFrame, column: str, code: str, categories: Data
     if 0 < len(few) <= MAX_INLINE_CATEGORIES:
         coded = rows.withColumn(code, position_in(F.col(column), few))
     else:
-        ranked = with_weight_below(distinct.withColumn("weight", F.lit(1)), [column])
-        coded = lookup_join(rows, ranked.select(column, F.col("below").cast("int").alias(code)), [column])
+        codes = with_row_number(distinct, [column], code).withColumn(code, F.col(code).cast("int"))
+        coded = lookup_join(rows, codes, [column])
     return coded.fillna({code: -1})

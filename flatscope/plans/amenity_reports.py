@@ -87,7 +87,7 @@ def distance_lines(bins: DataFrame) -> DataFrame:
 
 def distance_bands(bins: DataFrame) -> DataFrame:
     """Per kind, the 95% bootstrap band around its line in ``distance_lines``."""
-    return _fit_per_kind(bins, partial(bootstrap_band, identity=["bin"], buckets=None))
+    return _fit_per_kind(bins, partial(bootstrap_band, identity=["bin"]))
 
 
 def sketched_distance_edges(flats: DataFrame, amenities: DataFrame) -> DataFrame:

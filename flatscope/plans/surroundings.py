@@ -25,7 +25,6 @@ CITY_CENTRE = Point(1.299308, 103.845285)
 SEARCH_LIMIT_KM = 100.0
 
 FLAT_LAYER = "flat"
-MAP_LAYERS = [FLAT_LAYER, *KINDS]
 
 # On the map a requested flat stands out as a column, and stored blocks lie flat.
 _REQUESTED_HEIGHT = 1.0
@@ -76,20 +75,27 @@ def nearby_amenities(points: DataFrame, amenities: DataFrame) -> DataFrame:
     )
 
 
-def map_points(flats: DataFrame, located_requests: DataFrame, amenities: DataFrame, layers: Iterable[str]) -> DataFrame:
-    """The chosen ``layers`` of the map: stored blocks, requested flats, and the amenities near any request."""
+def map_points(flats: DataFrame, located_requests: DataFrame, amenities: DataFrame) -> DataFrame:
+    """The map's points by ``layer``: stored blocks, requested flats, and the amenities near any request."""
     layer = F.lit(FLAT_LAYER).alias("layer")
     blocks = flats.where(is_located()).select(layer, street_address().alias("name"), *LOCATION).distinct()
     requested = located_requests.where(is_located()).select(layer, F.col("matched_address").alias("name"), *LOCATION)
     nearby = nearby_amenities(distinct_locations(requested), amenities).drop("distance_km").distinct()
-    points = stack(
+    return stack(
         [
             blocks.withColumn("height", F.lit(_STORED_HEIGHT)),
             requested.withColumn("height", F.lit(_REQUESTED_HEIGHT)),
             nearby.select(F.col("kind").alias("layer"), "name", *LOCATION),
         ]
     )
-    return points.where(F.col("layer").isin(*layers))
+
+
+def choose_layers(points: DataFrame, shown: Iterable[str] | None = None, hidden: Iterable[str] = ()) -> DataFrame:
+    """The ``map_points`` of the ``shown`` layers, by default all, that are not ``hidden``."""
+    layer = F.col("layer")
+    if shown is not None:
+        points = points.where(layer.isin(list(shown)))
+    return points.where(~layer.isin(list(hidden)))
 
 
 def _nearest_by_location(points: DataFrame, amenities: DataFrame, identity: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.parsing import finite_number
-from flatscope.operators.ranking import with_weight_below
+from flatscope.operators.ranking import with_row_number
 from flatscope.schemas import FIRST_SALE_MONTH, SALE_DETAILS
 from flatscope.sources.documents import field_named, parse_csv
 from flatscope.storage.scratch import materialize
@@ -33,10 +33,10 @@ def as_landed_rows(files: DataFrame) -> DataFrame:
 
     Rows are numbered by file and line, so files that land later leave the earlier numbers as they are.
     """
-    numbered = with_weight_below(read_sale_files(files).withColumn("weight", F.lit(1)), ["file_id", "record_no"])
+    numbered = with_row_number(materialize(read_sale_files(files)), ["file_id", "record_no"], "place")
     return materialize(
         numbered.select(
-            (F.col("below") + 1).alias("row_id"),
+            (F.col("place") + 1).alias("row_id"),
             F.format_string("file %d", "file_id").alias("dataset_id"),
             "landed_at",
             F.col("transaction_month").alias("month"),

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from flatscope.operators import joins, quantiles, ranking
 from flatscope.session import local_session
-from flatscope.sources import documents
 from flatscope.storage.warehouse import Warehouse
+from tests import awkward_inputs
+from tests.support import tiny_limits, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -17,18 +17,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_input() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def small_input(data_dir) -> str:
-    return str(data_dir / "sf0.001")
+def medium_input() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_input(data_dir) -> str:
-    return str(data_dir / "sf0.01")
+def awkward_input(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_inputs.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_input(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["small_input", "awkward_input"])
+def any_input(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
@@ -37,16 +47,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Lower every size limit, so that small inputs take the paths that huge ones do."""
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 10)
-    monkeypatch.setattr(joins, "PROBED_SHARE", 1.0)
-    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 20)
-    monkeypatch.setattr(ranking, "MAX_INLINE_CATEGORIES", 2)
-    monkeypatch.setattr(documents, "LARGE_CSV_BYTES", 500)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_huge(spark):
+    with tiny_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -1,21 +1,32 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterable
-from datetime import datetime
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flatscope.ml import forest
+from flatscope.operators import joins, quantiles, ranking
 from flatscope.queries.sql import statement
 from flatscope.schemas import INPUT_SCHEMAS
+from flatscope.sources import documents
+from flatscope.storage import files
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+RUN_DATE = date(2024, 4, 25)
 LANDED_AT = datetime(2024, 4, 20)
 
 # A made-up sale, which tests vary.
@@ -91,8 +102,57 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert not differing, f"{name} differs, first in {differing[0]}"
 
 
+def local(uri: str) -> Path:
+    return Path(urlparse(uri).path)
+
+
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
+@contextmanager
+def spark_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting that the tests otherwise leave at its default."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_before(write: str) -> Iterator[None]:
+    """Stop a job when it has written, but not yet published, data whose marker's path matches the pattern."""
+    create_file = files.create_file
+
+    def create_or_stop(spark: SparkSession, path: str, text: str = "") -> None:
+        if re.search(write, path):
+            raise Stopped()
+        create_file(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "create_file", create_or_stop)
+        yield
+
+
+@contextmanager
+def tiny_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that small inputs take the paths that huge ones do."""
+    with pytest.MonkeyPatch.context() as patch, spark_setting(spark, BROADCAST_LIMIT, -1):
+        patch.setattr(joins, "ROWS_PER_SHARD", 10)
+        patch.setattr(joins, "PROBED_SHARE", 1.0)
+        patch.setattr(joins, "MAX_INLINE_KEYS", 1)
+        patch.setattr(quantiles, "MAX_SORTED_VALUES", 20)
+        patch.setattr(ranking, "MAX_INLINE_CATEGORIES", 2)
+        patch.setattr(documents, "LARGE_CSV_BYTES", 500)
+        patch.setattr(forest, "ROWS_PER_PARTITION", 50)
+        yield
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

@@ -6,11 +6,13 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from flatscope.ml.store import ModelStore
 from flatscope.plans import runs
+from flatscope.plans.history import import_history
 from flatscope.queries import all_queries
 from flatscope.session import local_session, session_builder
 from flatscope.sources.inputs import Inputs
@@ -18,10 +20,13 @@ from flatscope.storage.warehouse import Warehouse
 from flatscope.streaming import loads, monitors, valuations
 from flatscope.streaming.runner import StreamOptions
 
-_STREAMS = {
+_LOAD_STREAMS = {
     "sale-ingest": loads.start_sale_ingest,
     "sale-enrichment": loads.start_sale_enrichment,
     "school-upsert": loads.start_school_upsert,
+}
+_STREAMS = {
+    **_LOAD_STREAMS,
     "monthly-prices": monitors.start_monthly_prices,
     "landing-monitor": monitors.start_landing_monitor,
     "valuations": valuations.start_valuations,
@@ -32,6 +37,7 @@ _OPTIONS = {
     "input_dir": {"help": "folder of the landed tables"},
     "warehouse_dir": {"help": "folder of the staging and warehouse tables"},
     "model_dir": {"help": "folder of the saved models"},
+    "forest_dir": {"help": "Parquet table of a forest's nodes"},
     "report_dir": {"help": "folder of the report tables"},
     "output_dir": {"help": "folder for the result"},
     "checkpoint_dir": {"help": "folder in which the stream remembers its progress"},
@@ -42,6 +48,7 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = vars(_parser().parse_args(arguments))
     command, cores = options.pop("command"), options.pop("local")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -53,12 +60,14 @@ def run_stream(
     spark: SparkSession, name: str, input_dir: str, warehouse_dir: str, model_dir: str | None, **pacing
 ) -> None:
     """Run a stream into the warehouse, resuming from its checkpoint."""
-    arguments = [Inputs(spark, input_dir), Warehouse(spark, warehouse_dir), StreamOptions(**pacing)]
+    inputs, warehouse, start = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir), _STREAMS[name]
+    if name in _LOAD_STREAMS:
+        import_history(inputs, warehouse)
     if name == "valuations":
         if not model_dir:
             raise SystemExit("The valuations stream needs --model-dir.")
-        arguments.append(ModelStore(spark, model_dir))
-    _STREAMS[name](*arguments).awaitTermination()
+        start = partial(start, store=ModelStore(spark, model_dir))
+    start(inputs, warehouse, StreamOptions(**pacing)).awaitTermination()
 
 
 def run_query(spark: SparkSession, name: str, input_dir: str, output_dir: str | None) -> None:
@@ -97,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     add("report", runs.run_price_report, ["warehouse_dir", "report_dir"])
     add("train-valuation", runs.run_valuation_training, ["input_dir", "warehouse_dir", "model_dir"])
     add("value", runs.run_valuation, ["input_dir", "model_dir", "output_dir"])
+    add("value-imported", runs.run_imported_valuation, ["input_dir", "forest_dir", "output_dir"])
     add("superseded", list_superseded, ["warehouse_dir"])
 
     stream_options = ["input_dir", "warehouse_dir", "checkpoint_dir"]

@@ -25,7 +25,11 @@ from flatscope.operators.sizing import use_all_cores
 from flatscope.session import run_together
 from flatscope.storage import files
 
+# Partitions hold this many rows until there are plenty of them; then they grow, as far as memory allows.
 ROWS_PER_PARTITION = 250_000
+_PLENTY_OF_PARTITIONS = 4096
+_MAX_ROWS_PER_PARTITION = 2_000_000
+
 _MIN_TASKS = 8
 
 # Spark adds the partition number to a forest's seed, so the seeds of two groves must lie far apart.
@@ -146,7 +150,7 @@ def _partitions_for(rows: DataFrame) -> int:
     n_rows = rows.count()
     if not n_rows:
         raise NoTrainingRows()
-    return math.ceil(n_rows / ROWS_PER_PARTITION)
+    return math.ceil(max(min(n_rows / ROWS_PER_PARTITION, _PLENTY_OF_PARTITIONS), n_rows / _MAX_ROWS_PER_PARTITION))
 
 
 @contextmanager

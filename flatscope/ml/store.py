@@ -12,6 +12,8 @@ class NoTrainingRows(ValueError):
 
 
 class StorableModel(Protocol):
+    """A model that can write itself to a new folder and be read back from it."""
+
     def save(self, spark: SparkSession, folder: str) -> None: ...
 
     @classmethod

@@ -1,4 +1,9 @@
-"""Many-to-few joins that hold up when one key owns a large share of the rows."""
+"""Joins that hold up when one key owns a large share of the rows.
+
+A side within the session's broadcast limit is broadcast, so the other is not shuffled at all.
+Beyond it, the rows of each hot key are dealt over several shards by their id columns (those named
+``*_id``, or else all), and only that key's rows of the other side are copied to every shard.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,62 +11,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatscope.operators.columns import labelled
 from flatscope.operators.sizing import broadcast_limit, estimated_bytes, input_bytes, shuffle_partitions
 
-ROWS_PER_SHARD = 100_000
+ROWS_PER_TASK = 100_000
+PAIRS_PER_TASK = 10_000_000
 MAX_INLINE_KEYS = 100
 
 # Keys are weighed on a small share of the rows. That only steers the layout: every row is joined.
 PROBED_SHARE = 0.01
 
-# Only the heaviest keys are split; any other key holds under a thousandth of the rows.
+# Only the heaviest keys are split; any other key causes under a thousandth of the work.
 _MAX_SPLIT_KEYS = 1000
 
 # Shards fall on partitions at random, so it takes several per partition to even them out.
 _MAX_SHARDS_PER_PARTITION = 8
 
+# The number of shards by the hash of a hot key.
+_Shards = dict[int, int]
+
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    condition: Column | None = None,
-    lookup_copies: int = 1,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
 ) -> DataFrame:
-    """Inner or left join on equal ``keys`` and an optional further ``condition``.
-
-    A lookup within the session's broadcast limit is broadcast, so the facts are not shuffled at all.
-    Beyond it, the facts of each hot key are dealt over several tasks by their id columns, and only
-    that key's lookup rows are copied to them.
-
-    ``lookup_copies`` says how often ``explode`` has repeated each lookup row, which the optimizer's
-    size estimate leaves out.
-    """
+    """Inner or left join on equal ``keys`` and an optional ``condition``, for a lookup with few rows per key."""
     if how not in ("inner", "left"):
         raise ValueError(f"Copied lookup rows rule out a join of type {how!r}.")
     limit = broadcast_limit(facts.sparkSession)
-    lookup_bytes = estimated_bytes(lookup)
-    if lookup_bytes * lookup_copies <= limit:
+    if estimated_bytes(lookup) <= limit:
         return _join(facts, F.broadcast(lookup), keys, how, condition)
-    if lookup_bytes <= limit:
-        # Spark would broadcast it on the strength of the low estimate.
-        lookup = lookup.hint("shuffle_hash")
-
-    shards = {} if input_bytes(facts) <= limit else _shards_of_hot_keys(facts, keys)
-    if not shards:
-        return _join(facts, lookup, keys, how, condition)
-    shard_count = _shard_count(keys, shards)
-    identity = [column for column in facts.columns if column.endswith("_id") and column not in keys] or facts.columns
-    # Equal values of different types hash differently.
-    same_key_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
-    return _join(
-        facts.withColumn("_shard", F.pmod(F.xxhash64(*identity), shard_count).cast("int")),
-        lookup.withColumns(same_key_types).withColumn("_shard", F.explode(F.sequence(F.lit(0), shard_count - 1))),
-        [*keys, "_shard"],
-        how,
-        condition,
-    ).drop("_shard")
+    if input_bytes(facts) > limit and (shards := _shards_for_rows(facts, keys)):
+        facts, lookup = _deal_and_copy(facts, _with_key_types(lookup, facts, keys), keys, shards, "_shard")
+        return _join(facts, lookup, [*keys, "_shard"], how, condition).drop("_shard")
+    return _join(facts, lookup, keys, how, condition)
+
+
+def pair_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None, right_copies: int = 1
+) -> DataFrame:
+    """Inner join on equal ``keys`` and an optional ``condition``, where a key can be crowded on either side.
+
+    The pairs of a hot key are cut into blocks along both sides, so no task sees all its rows.
+    ``right_copies`` says how often ``explode`` has repeated each right row, which the optimizer's size
+    estimate leaves out.
+    """
+    limit, right_bytes = broadcast_limit(left.sparkSession), estimated_bytes(right)
+    if right_bytes * right_copies <= limit:
+        return _join(left, F.broadcast(right), keys, "inner", condition)
+
+    right = _with_key_types(right, left, keys)
+    left_shards, right_shards = _shards_for_pairs(left, right, keys)
+    shard_columns = []
+    if left_shards:
+        left, right = _deal_and_copy(left, right, keys, left_shards, "_left_shard")
+        shard_columns.append("_left_shard")
+    if right_shards:
+        right, left = _deal_and_copy(right, left, keys, right_shards, "_right_shard")
+        shard_columns.append("_right_shard")
+    if right_bytes <= limit:
+        # Spark would broadcast all the copies on the strength of the low estimate.
+        right = right.hint("shuffle_hash")
+    return _join(left, right, [*keys, *shard_columns], "inner", condition).drop(*shard_columns)
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
@@ -88,31 +98,62 @@ def narrowed_for(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> D
     return history
 
 
-def _shards_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each key that is too heavy for one task, the number of tasks it needs; heaviest first."""
-    probed_per_shard = ROWS_PER_SHARD * PROBED_SHARE
-    heaviest = (
-        facts.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(PROBED_SHARE, seed=0)
+def _shards_for_rows(rows: DataFrame, keys: Sequence[str]) -> _Shards:
+    tasks = F.count("*") / PROBED_SHARE / ROWS_PER_TASK
+    return dict(_heaviest(_probe(rows, keys).groupBy("key_hash").agg(tasks.alias("tasks"))))
+
+
+def _shards_for_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[_Shards, _Shards]:
+    """Shards for either side that make the blocks about square, which copies the fewest rows."""
+    n_left, n_right = (F.greatest(F.count_if(F.col("side") == side), F.lit(1)) / PROBED_SHARE for side in "lr")
+    weights = (
+        labelled("side", {"l": _probe(left, keys), "r": _probe(right, keys)})
         .groupBy("key_hash")
-        .count()
-        .where(F.col("count") > probed_per_shard)
-        .orderBy(F.desc("count"))
-        .take(_MAX_SPLIT_KEYS)
+        .agg((n_left * n_right / PAIRS_PER_TASK).alias("tasks"), n_left / n_right)
     )
-    most_shards = _MAX_SHARDS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    return {key_hash: min(math.ceil(count / probed_per_shard), most_shards) for key_hash, count in heaviest}
+    left_shards, right_shards = {}, {}
+    for key_hash, tasks, ratio in _heaviest(weights):
+        along_left = min(math.ceil(math.sqrt(tasks * ratio)), tasks)
+        if along_left > 1:
+            left_shards[key_hash] = along_left
+        if along_left < tasks:
+            right_shards[key_hash] = math.ceil(tasks / along_left)
+    return left_shards, right_shards
+
+
+def _probe(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBED_SHARE, seed=0)
+
 
+def _heaviest(weights: DataFrame) -> list[tuple]:
+    """The keys that need several ``tasks``, with that number rounded up and kept to what the shuffle can use."""
+    most = _MAX_SHARDS_PER_PARTITION * shuffle_partitions(weights.sparkSession)
+    heaviest = weights.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(_MAX_SPLIT_KEYS)
+    return heaviest.withColumn("tasks", F.least(F.ceil("tasks"), F.lit(most))).collect()
 
-def _shard_count(keys: Sequence[str], shards: dict[int, int]) -> Column:
+
+def _deal_and_copy(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], shards: _Shards, column: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a shard ``column``: each ``dealt`` row gets one shard of its key, each ``copied`` row all of them."""
     key_hash = F.xxhash64(*keys)
     by_hash = F.map_from_arrays(F.lit(list(shards)).cast("array<bigint>"), F.lit(list(shards.values())))
-    return F.when(key_hash.isin(*shards), by_hash[key_hash]).otherwise(1)
+    count = F.when(key_hash.isin(*shards), by_hash[key_hash]).otherwise(1)
+    identity = [name for name in dealt.columns if name.endswith("_id") and name not in keys] or dealt.columns
+    return (
+        dealt.withColumn(column, F.pmod(F.xxhash64(*identity), count).cast("int")),
+        copied.withColumn(column, F.explode(F.sequence(F.lit(0), count - 1))),
+    )
+
+
+def _with_key_types(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal values of different types hash differently."""
+    return rows.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})
 
 
-def _join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in keys}
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    renamed = {key: f"_other_{key}" for key in keys}
     on = [F.expr(f"`{key}` = `{other}`") for key, other in renamed.items()]
     if condition is not None:
         on.append(condition)
-    return facts.join(lookup.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())

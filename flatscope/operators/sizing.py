@@ -26,6 +26,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks behind a shuffle, before adaptive execution merges any."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from flatscope.functions.geo import SPHERE, Earth, Position, haversine_km, is_located, short_geodesic_km, squared_chord
 from flatscope.operators.columns import stack
-from flatscope.operators.joins import lookup_join
-from flatscope.operators.sizing import estimated_bytes, use_all_cores
+from flatscope.operators.joins import pair_join
+from flatscope.operators.sizing import estimated_bytes
 from flatscope.schemas import LOCATION
 from flatscope.storage.scratch import materialize
 
@@ -32,7 +32,6 @@ _CORNER_OFFSETS = [sum(steps) for steps in product(*((0, stride) for stride in _
 _CHORD_SLACK = 1e-4
 _ROUNDING_KM = 1e-9
 _SEARCH_GROWTH = 4
-_TARGET_LOCATION = ["_latitude", "_longitude"]
 
 
 def radius_join(
@@ -40,24 +39,19 @@ def radius_join(
     targets: DataFrame,
     radius_km: float,
     earth: Earth = SPHERE,
-    how: str = "inner",
     on: Sequence[str] = (),
     inclusive: bool = True,
 ) -> DataFrame:
     """Pair each point with every target in reach that agrees with it in the columns ``on``.
 
     Both sides need ``latitude`` and ``longitude``; a null one matches nothing. The result has the
-    points' columns, the targets' other columns and ``distance_km``. With ``how="left"`` a point
-    without any target keeps one row.
+    points' columns, the targets' other columns and ``distance_km``.
     """
     if not 0 <= radius_km <= MAX_RADIUS_KM:
         raise ValueError(f"The radius must lie between 0 and {MAX_RADIUS_KM} km, not {radius_km}.")
-    copy_points = how == "inner" and estimated_bytes(points) < estimated_bytes(targets)
-    renamed = targets.dropna(subset=LOCATION).withColumnsRenamed(dict(zip(LOCATION, _TARGET_LOCATION, strict=True)))
-    start = _Side.of(points if copy_points else use_all_cores(points), LOCATION, "_point", earth)
-    end = _Side.of(use_all_cores(renamed) if copy_points else renamed, _TARGET_LOCATION, "_target", earth)
+    start, end = _Side.of(points, "_point", earth), _Side.of(targets, "_target", earth)
     if earth == SPHERE:
-        distance = haversine_km(*map(F.col, LOCATION + _TARGET_LOCATION))
+        distance = haversine_km(*start.location, *end.location)
     else:
         distance = short_geodesic_km(start.position, end.position, earth)
 
@@ -67,14 +61,14 @@ def radius_join(
     surely_near = chord < max(radius_km * (1 - _CHORD_SLACK) - _ROUNDING_KM, 0.0) ** 2
     in_reach = maybe_near & (surely_near | (distance <= radius_km if inclusive else distance < radius_km))
 
-    copy_points = how == "inner" and estimated_bytes(points) < estimated_bytes(targets)
-    kept, copied = (end, start) if copy_points else (start, end)
+    kept, copied = (end, start) if estimated_bytes(points) < estimated_bytes(targets) else (start, end)
     cell_km = max(2 * (radius_km + _ROUNDING_KM), _MIN_CELL_KM)
-    pairs = lookup_join(
-        kept.in_own_cube(cell_km), copied.in_nearest_cubes(cell_km), ["_cell", *on], how, in_reach, len(_CORNER_OFFSETS)
+    pairs = pair_join(
+        kept.in_own_cube(cell_km), copied.in_nearest_cubes(cell_km), ["_cell", *on], in_reach, len(_CORNER_OFFSETS)
     )
     target_columns = [column for column in targets.columns if column not in (*LOCATION, *on)]
-    return pairs.select(*points.columns, *target_columns, distance.alias("distance_km"))
+    located_pairs = pairs.withColumns(dict(zip(LOCATION, start.location, strict=True)))
+    return located_pairs.select(*points.columns, *target_columns, distance.alias("distance_km"))
 
 
 def distinct_locations(points: DataFrame) -> DataFrame:
@@ -132,17 +126,22 @@ def nearest_of_each_kind(
 
 
 class _Side(NamedTuple):
-    """One side of a radius join, with its position in the columns ``<prefix>_x``, ``_y`` and ``_z``."""
+    """The located rows of one side of a radius join, with coordinates and position under a prefix of their own."""
 
     rows: DataFrame
     prefix: str
+    location: list[Column]
     position: Position
 
     @classmethod
-    def of(cls, rows: DataFrame, location: Sequence[str], prefix: str, earth: Earth) -> Self:
-        position = earth.position(*map(F.col, location))
-        columns = {f"{prefix}_{axis}": value for axis, value in position._asdict().items()}
-        return cls(rows.withColumns(columns), prefix, Position(*map(F.col, columns)))
+    def of(cls, rows: DataFrame, prefix: str, earth: Earth) -> Self:
+        names = {axis: f"{prefix}_{axis}" for axis in LOCATION}
+        location = list(map(F.col, names.values()))
+        position = {f"{prefix}_{axis}": value for axis, value in earth.position(*location)._asdict().items()}
+        # Rows without an id of their own are dealt out by their spot if their cube is crowded.
+        spot = {f"{prefix}_spot_id": F.xxhash64(*location)}
+        located = rows.dropna(subset=LOCATION).withColumnsRenamed(names).withColumns(position | spot)
+        return cls(located, prefix, location, Position(*map(F.col, position)))
 
     def in_own_cube(self, cell_km: float) -> DataFrame:
         return self.rows.selectExpr("*", f"{self._cube(cell_km, shift=0.0)} AS _cell")

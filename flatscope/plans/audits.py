@@ -10,12 +10,13 @@ from flatscope.functions.housing import street_address
 from flatscope.functions.parsing import month_text
 from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
-from flatscope.operators.spatial import radius_join
+from flatscope.operators.spatial import distinct_locations, radius_join
 from flatscope.plans.amenity_loads import primary_schools
 from flatscope.plans.proximity import NEIGHBOURHOOD_KM, of_kinds
 from flatscope.plans.sale_loads import acceptable_sales, landing_timing
 from flatscope.schemas import COUNT_COLUMNS, LOCATION, SALE_KEY
 from flatscope.sources.geocoder import geocode
+from flatscope.storage.scratch import materialize
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,17 +54,18 @@ def orphaned_amenities(
         ]
     )
     stored = with_natural_key(of_kinds(amenities, ["school", "supermarket"]))
-    unlisted = (
+    unlisted = materialize(
         lookup_join(stored, listed.distinct().withColumn("is_listed", F.lit(True)), ["kind", "natural_key"])
         .where(F.col("is_listed").isNull())
         .select("amenity_id", "kind", "name", *LOCATION)
     )
     flats_by_spot = flats.where(is_located()).groupBy(*LOCATION).count()
-    return (
-        radius_join(flats_by_spot, unlisted, NEIGHBOURHOOD_KM)
-        .groupBy("amenity_id", "kind", "name")
+    flats_in_reach = (
+        radius_join(distinct_locations(unlisted), flats_by_spot, NEIGHBOURHOOD_KM)
+        .groupBy(*LOCATION)
         .agg(F.sum("count").alias("orphan_pairs"))
     )
+    return lookup_join(unlisted, flats_in_reach, LOCATION, "inner").drop(*LOCATION)
 
 
 def missed_sales(live_dataset_rows: DataFrame, flats: DataFrame) -> DataFrame:

@@ -49,15 +49,19 @@ def model_spellings(flats: DataFrame) -> DataFrame:
 
 
 def clean_flats(flats: DataFrame) -> DataFrame:
-    """Add the unit price, and turn model, lease start and remaining lease from free text into values."""
-    return flats.withColumns(
-        {
-            "price_per_sqm": housing.unit_price(),
-            "flat_model": housing.standard_model(F.col("flat_model")),
-            "lease_commence_date": F.make_date(housing.lease_year(), F.lit(1), F.lit(1)),
-            "remaining_lease": housing.remaining_lease_years(),
-        }
-    )
+    """Add the unit price, and turn model, lease start and remaining lease from free text into values.
+
+    A step is left out if ``flats`` lacks a column that it reads, so any projection of the sales will do.
+    """
+    lease_start = F.make_date(housing.lease_year(), F.lit(1), F.lit(1))
+    lease_columns = {"remaining_lease", "lease_commence_date", "transaction_month"}
+    steps = [
+        ("price_per_sqm", housing.unit_price(), {"resale_price", "floor_area_sqm"}),
+        ("flat_model", housing.standard_model(F.col("flat_model")), {"flat_model"}),
+        ("lease_commence_date", lease_start, {"lease_commence_date"}),
+        ("remaining_lease", housing.remaining_lease_years(), lease_columns),
+    ]
+    return flats.withColumns({name: value for name, value, reads in steps if reads.issubset(flats.columns)})
 
 
 def encode_flats(flats: DataFrame) -> DataFrame:

@@ -36,10 +36,12 @@ def monthly_trend(flats: DataFrame) -> DataFrame:
 
 
 def area_histogram(flats: DataFrame) -> DataFrame:
+    """The distribution of floor areas."""
     return histogram(flats, "floor_area_sqm", HISTOGRAM_BINS)
 
 
 def cbd_histogram(flats: DataFrame) -> DataFrame:
+    """The distribution of distances to the business district."""
     return histogram(flats, "distance_from_cbd", HISTOGRAM_BINS)
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from flatscope.functions.geo import is_located
 from flatscope.functions.housing import unit_price
+from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
+from flatscope.operators.sizing import use_all_cores
 from flatscope.operators.spatial import distinct_locations, radius_join
 from flatscope.schemas import COUNT_COLUMNS, LOCATION
 
@@ -22,6 +24,7 @@ NEAREST_KINDS = ["mrt", "supermarket"]
 
 
 def of_kinds(amenities: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """The rows whose ``kind`` is one of these."""
     return amenities.where(F.col("kind").isin(*kinds))
 
 
@@ -56,13 +59,19 @@ def with_amenity_counts(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     return lookup_join(flats, counts, LOCATION).fillna(0, list(COUNT_COLUMNS.values()))
 
 
+def counts_by_kind(counted_flats: DataFrame, *carried: str) -> DataFrame:
+    """A flat's four counts as four rows of ``flat_id``, the ``carried`` columns, ``kind`` and ``count``."""
+    by_kind = counted_flats.withColumnsRenamed({column: kind for kind, column in COUNT_COLUMNS.items()})
+    return by_kind.unpivot(["flat_id", *carried], list(COUNT_COLUMNS), "kind", "count")
+
+
 def nearest_by_location(locations: DataFrame, amenities: DataFrame) -> DataFrame:
     """Each row of ``locations`` with the nearest station, and again the nearest supermarket, of its neighbourhood."""
-    return (
-        radius_join(locations, amenity_spots(amenities, NEAREST_KINDS), NEIGHBOURHOOD_KM)
-        .groupBy(*locations.columns, "kind")
-        .agg(F.min(F.struct("distance_km", "amenity_id")).alias("nearest"))
-        .select(*locations.columns, "kind", "nearest.amenity_id", "nearest.distance_km")
+    pairs = radius_join(locations, amenity_spots(amenities, NEAREST_KINDS), NEIGHBOURHOOD_KM)
+    # Only the id takes a sort of the pairs. As an aggregate of its own it is pruned where no one uses it.
+    return pairs.groupBy(*locations.columns, "kind").agg(
+        F.min_by("amenity_id", F.struct("distance_km", "amenity_id")).alias("amenity_id"),
+        F.min("distance_km").alias("distance_km"),
     )
 
 
@@ -94,11 +103,10 @@ def station_lists(flats: DataFrame, amenities: DataFrame) -> DataFrame:
 def price_view(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     """Each flat's unit price beside every amenity in its neighbourhood, with one empty row for a kind it lacks."""
     details = ["amenity_id", "name", "type_code", "nature_code"]
-    per_kind = unit_prices(flats).withColumn("kind", F.explode(F.lit(list(COUNT_COLUMNS))))
-    targets = of_kinds(amenities, COUNT_COLUMNS).select("kind", *details, *LOCATION)
-    return radius_join(per_kind, targets, NEIGHBOURHOOD_KM, how="left", on=["kind"]).select(
-        "flat_id", "kind", *details, "distance_km", "price_per_sqm"
-    )
+    prices, targets = unit_prices(flats), of_kinds(amenities, COUNT_COLUMNS).select("kind", *details, *LOCATION)
+    pairs = radius_join(use_all_cores(prices), targets, NEIGHBOURHOOD_KM)
+    lacking = counts_by_kind(with_amenity_counts(prices, amenities), "price_per_sqm").where(F.col("count") == 0)
+    return stack([pairs, lacking]).select("flat_id", "kind", *details, "distance_km", "price_per_sqm")
 
 
 def unit_prices(flats: DataFrame) -> DataFrame:

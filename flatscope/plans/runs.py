@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flatscope.ml.forest import DEFAULT_FOREST, ForestModel, ForestSettings
+from flatscope.ml.imported import NODE_SCHEMA, ImportedForest
 from flatscope.ml.store import ModelStore
 from flatscope.plans import amenity_loads, amenity_reports, features, market_reports, sale_loads, training, valuation
 from flatscope.plans.enrichment import enrich_warehouse
@@ -135,14 +136,23 @@ def run_valuation_training(
 
 def run_valuation(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str) -> DataFrame:
     """Price every request with the latest saved forest, without training, and export the scored rows as CSV."""
-    inputs = Inputs(spark, input_dir)
+    load_model = partial(ModelStore(spark, model_dir).load, valuation.VALUATION_MODEL, ForestModel)
+    return _value_requests(Inputs(spark, input_dir), load_model, output_dir)
 
-    def describe_requests() -> DataFrame:
-        requests, hits = inputs.read_checked("valuation_requests"), first_hits(inputs.read("geocoder_responses"))
-        return valuation.request_features(requests, hits, inputs.read("amenities"), inputs.read("town_regions"))
 
-    load_model = partial(ModelStore(spark, model_dir).load, valuation.VALUATION_MODEL, ForestModel)
-    priced = materialize(valuation.price_requests(*run_together(spark, [describe_requests, load_model])))
+def run_imported_valuation(spark: SparkSession, input_dir: str, forest_dir: str, output_dir: str) -> DataFrame:
+    """Price every request with a ready-made forest, given as a Parquet table of nodes, and export the rows as CSV."""
+    nodes = spark.read.schema(NODE_SCHEMA).parquet(forest_dir)
+    load_model = partial(ImportedForest.from_nodes, nodes, valuation.VALUATION_FEATURES)
+    return _value_requests(Inputs(spark, input_dir), load_model, output_dir)
+
+
+def _value_requests(inputs: Inputs, load_model: Callable[[], valuation.Forest], output_dir: str) -> DataFrame:
+    requests, hits = inputs.read_checked("valuation_requests"), first_hits(inputs.read("geocoder_responses"))
+    amenities, town_regions = inputs.read("amenities"), inputs.read("town_regions")
+    describe = partial(valuation.request_features, requests, hits, amenities, town_regions)
+    described, model = run_together(inputs.spark, [describe, load_model])
+    priced = materialize(valuation.price_requests(described, model))
     publish_csv(priced, output_dir)
     return priced
 

@@ -16,7 +16,7 @@ from flatscope.functions.housing import street_address
 from flatscope.functions.parsing import is_month, month_start, month_text
 from flatscope.operators.joins import keep_listed
 from flatscope.operators.merge import absent_from, first_per_key
-from flatscope.schemas import FIRST_SALE_MONTH, LOCATION, SALE_COLUMNS, SALE_KEY
+from flatscope.schemas import FIRST_SALE_MONTH, SALE_COLUMNS, SALE_KEY
 from flatscope.session import run_together
 from flatscope.sources.geocoder import geocode
 from flatscope.storage.warehouse import Warehouse

@@ -10,6 +10,7 @@ from flatscope.functions.geodesic import geodesic_km
 from flatscope.functions.housing import street_address
 from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
+from flatscope.operators.sizing import use_all_cores
 from flatscope.operators.spatial import distinct_locations, nearest_of_each_kind, radius_join
 from flatscope.plans.proximity import NEIGHBOURHOOD_KM
 from flatscope.schemas import LOCATION
@@ -38,6 +39,7 @@ def locate_requests(requests: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def centre_distance() -> Column:
+    """The row's distance to the city centre; null without both coordinates."""
     return geodesic_km(F.col("latitude"), F.col("longitude"), CITY_CENTRE)
 
 
@@ -70,7 +72,7 @@ def nearby_amenities(points: DataFrame, amenities: DataFrame) -> DataFrame:
     name = F.when(F.col("kind") == "park", GENERIC_PARK_NAME).otherwise(F.col("name"))
     targets = amenities.select("amenity_id", "kind", name.alias("name"), *LOCATION, F.struct(*LOCATION).alias("spot"))
     own_columns = [column for column in points.columns if column not in LOCATION]
-    return radius_join(points, targets, NEIGHBOURHOOD_KM, WGS84).select(
+    return radius_join(use_all_cores(points), targets, NEIGHBOURHOOD_KM, WGS84).select(
         *own_columns, "amenity_id", "kind", "name", "spot.*", "distance_km"
     )
 

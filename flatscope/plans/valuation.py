@@ -7,6 +7,7 @@ from flatscope.functions.geo import is_located
 from flatscope.functions.housing import flat_type_code, lease_year
 from flatscope.functions.text import indicators, position_in
 from flatscope.ml.forest import DEFAULT_FOREST, ForestModel, ForestSettings
+from flatscope.ml.imported import ImportedForest
 from flatscope.ml.store import ModelStore
 from flatscope.operators.joins import lookup_join
 from flatscope.plans.features import LABEL, examples
@@ -15,6 +16,8 @@ from flatscope.plans.training import training_rows
 from flatscope.schemas import LOCATION
 from flatscope.storage.scratch import materialize
 
+Forest = ForestModel | ImportedForest
+
 VALUATION_MODEL = "valuation"
 
 STOREY_BANDS = [f"{lowest:02d} TO {lowest + 2:02d}" for lowest in range(1, 50, 3)]
@@ -79,7 +82,7 @@ def train_valuation_model(store: ModelStore, sales: DataFrame, settings: ForestS
     return store.save(VALUATION_MODEL, model)
 
 
-def price_requests(features: DataFrame, model: ForestModel) -> DataFrame:
+def price_requests(features: DataFrame, model: Forest) -> DataFrame:
     """Add ``status``, ``predicted_price`` and ``price_text`` to ``request_features``.
 
     A request that cannot be priced is flagged ``no_location`` or ``incomplete`` instead of failing the

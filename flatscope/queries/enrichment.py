@@ -36,12 +36,11 @@ def daily_run_restart(spark: SparkSession, input_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, first_attempt.folder)
     enrichment.count_amenities(warehouse)
 
-    counts = warehouse.flats.read().withColumnsRenamed({column: kind for kind, column in COUNT_COLUMNS.items()})
-    counts = counts.unpivot("flat_id", list(COUNT_COLUMNS), "kind", "stored_count")
+    counts = proximity.counts_by_kind(warehouse.flats.read())
     return (
         stack([counts, warehouse.pairs().select("flat_id", "kind", F.lit(True).alias("is_pair"))])
         .groupBy("flat_id", "kind")
-        .agg(F.max("stored_count").alias("stored_count"), F.count("is_pair").alias("pair_rows"))
+        .agg(F.max("count").alias("stored_count"), F.count("is_pair").alias("pair_rows"))
     )
 
 

@@ -11,7 +11,7 @@ from flatscope.functions.parsing import finite_number, strip_space, written_date
 from flatscope.functions.projection import grid_to_degrees
 from flatscope.operators.columns import evaluated_once
 from flatscope.schemas import LOCATION
-from flatscope.sources.documents import field_at, field_named, parse_csv, parse_json
+from flatscope.sources.documents import field_at, field_named, parse_csv, parse_json, split_documents
 
 UNNAMED_PARK = "Unnamed"
 GENERIC_PARK_NAME = "Park"
@@ -123,15 +123,15 @@ def _of_kind(files: DataFrame, kind: str) -> DataFrame:
 
 def _features(files: DataFrame, kind: str, feature_fields: str) -> DataFrame:
     """One row per feature, and one with a null ``position`` for a file that has none."""
+    texts = split_documents(_of_kind(files, kind), _feature_texts)
+    return texts.withColumn("feature", evaluated_once(F.from_json("text", feature_fields)))
+
+
+def _feature_texts(files: DataFrame) -> DataFrame:
     return (
-        parse_json(_of_kind(files, kind), "features array<string>")
-        .select(
-            "file_id",
-            F.col("document.features").isNotNull().alias("is_readable"),
-            F.col("document.features").alias("features"),
-        )
+        parse_json(files, "features array<string>")
+        .select("file_id", F.col("document.features").isNotNull().alias("is_readable"), "document.features")
         .select("file_id", "is_readable", F.posexplode_outer("features").alias("position", "text"))
-        .withColumn("feature", evaluated_once(F.from_json("text", feature_fields)))
     )
 
 

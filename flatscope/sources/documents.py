@@ -1,12 +1,14 @@
 """Parsing downloads that were landed whole, one document per row in a ``body`` column."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.operators.columns import evaluated_once, stack
 from flatscope.operators.sizing import shuffle_partitions, use_all_cores
 
-LARGE_CSV_BYTES = 1 << 20
+LARGE_DOCUMENT_BYTES = 1 << 20
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD_IN_FILE = rf"(?:{_QUOTED_FIELD}(?=[,\r\n]|\z)|[^,\r\n]*+)"
@@ -34,18 +36,25 @@ def parse_json(documents: DataFrame, fields: str) -> DataFrame:
     )
 
 
+def split_documents(documents: DataFrame, into_records: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``into_records``, and deal the records of large documents over all tasks for the work that follows.
+
+    Documents differ widely in length, and a single long one would otherwise hold up the whole stage.
+    """
+    is_large = F.octet_length("body") > LARGE_DOCUMENT_BYTES
+    of_small = into_records(use_all_cores(documents.where(~is_large)))
+    of_large = into_records(documents.where(is_large)).repartition(shuffle_partitions(documents.sparkSession))
+    return stack([of_small, of_large])
+
+
 def parse_csv(documents: DataFrame) -> DataFrame:
     """Replace ``body`` by one row per record: its ``record_no``, its file's ``header`` and its raw ``fields``.
 
     Files differ in their columns, which Spark's CSV reader cannot match by name; pick fields with
-    ``field_at`` or ``field_named``. Blank lines are skipped. The records of a large file are dealt
-    over all tasks before they are split, so that one file cannot hold up the stage.
+    ``field_at`` or ``field_named``. Blank lines are skipped.
     """
-    is_large = F.octet_length("body") > LARGE_CSV_BYTES
-    of_small_files = _records(use_all_cores(documents.where(~is_large)))
-    of_large_files = _records(documents.where(is_large)).repartition(shuffle_partitions(documents.sparkSession))
-    records = stack([of_small_files, of_large_files])
-    return records.withColumn("fields", evaluated_once(_split_fields(F.col("record")))).drop("record")
+    fields = evaluated_once(_split_fields(F.col("record")))
+    return split_documents(documents, _records).withColumn("fields", fields).drop("record")
 
 
 def field_at(place: Column | int) -> Column:

@@ -5,6 +5,7 @@ it. So a job that stops halfway leaves nothing visible, readers keep a consisten
 writer runs, and no job ever overwrites or deletes stored data. One writer per folder at a time.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flatscope.session import run_together
 from flatscope.storage import files
 
+log = logging.getLogger(__name__)
+
 # A marker is named _PUBLISHED.<kind> or _PUBLISHED.<kind>.<last id>, so one listing tells everything.
 _MARKER = "_PUBLISHED."
 
@@ -48,6 +51,7 @@ def publish(
     path = f"{folder}/{number:06d}"
     write(path)
     files.create_file(spark, f"{path}/{_MARKER}{kind}" + ("" if last_id is None else f".{last_id}"))
+    log.info("Published %s", path)
     return Version(number, path, kind, last_id)
 
 

@@ -145,12 +145,13 @@ def stopping_before(write: str) -> Iterator[None]:
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit, so that small inputs take the paths that huge ones do."""
     with pytest.MonkeyPatch.context() as patch, spark_setting(spark, BROADCAST_LIMIT, -1):
-        patch.setattr(joins, "ROWS_PER_SHARD", 10)
+        patch.setattr(joins, "ROWS_PER_TASK", 10)
+        patch.setattr(joins, "PAIRS_PER_TASK", 100)
         patch.setattr(joins, "PROBED_SHARE", 1.0)
         patch.setattr(joins, "MAX_INLINE_KEYS", 1)
         patch.setattr(quantiles, "MAX_SORTED_VALUES", 20)
         patch.setattr(ranking, "MAX_INLINE_CATEGORIES", 2)
-        patch.setattr(documents, "LARGE_CSV_BYTES", 500)
+        patch.setattr(documents, "LARGE_DOCUMENT_BYTES", 500)
         patch.setattr(forest, "ROWS_PER_PARTITION", 50)
         yield
 

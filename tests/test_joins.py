@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatscope.operators import merge
-from flatscope.operators.joins import keep_listed, lookup_join, narrowed_for
+from flatscope.operators.joins import keep_listed, lookup_join, narrowed_for, pair_join
 from flatscope.session import small_table
 from flatscope.storage.scratch import materialize
 from tests.support import BROADCAST_LIMIT, physical_plan, spark_setting, tuples
@@ -35,6 +35,17 @@ def test_a_hot_key_is_dealt_over_all_tasks(spark, as_if_huge, facts, lookup):
     assert joined[joined.key == 7].task.value_counts(normalize=True).max() < 0.25
 
 
+@pytest.mark.parametrize("n_left, n_right", [(3000, 3), (3, 3000), (300, 300)])
+def test_a_key_crowded_on_either_side_is_dealt_over_all_tasks(spark, as_if_huge, n_left, n_right):
+    left = spark.range(n_left).selectExpr("id AS left_id", "if(id % 3 = 0, 0, id) AS key")
+    right = spark.range(n_right).selectExpr("id AS right_id", "int(if(id % 3 = 0, 0, id)) AS key")
+    with spark_setting(spark, "spark.sql.adaptive.enabled", False):
+        pairs = pair_join(left, right, ["key"])
+        assert tuples(pairs) == tuples(left.join(right, "key"), *pairs.columns)
+        tasks = pairs.select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert tasks[tasks.key == 0].task.value_counts(normalize=True).max() < 1 / 3
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, facts, lookup):
     assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, lookup, ["key"]))
     with spark_setting(spark, BROADCAST_LIMIT, 100):

@@ -13,6 +13,7 @@ from flatscope.ml.store import ModelStore, NoTrainingRows
 from flatscope.plans import features, training
 from flatscope.plans.features import PRICE_FEATURES
 from flatscope.queries import models
+from flatscope.session import small_table
 from tests import brute_force
 from tests.support import stated, tuples
 
@@ -46,6 +47,11 @@ def steps(spark):
     return spark.range(400).selectExpr(*columns)
 
 
+def test_cleaning_skips_the_steps_whose_columns_are_absent(spark):
+    flats = small_table(spark, [("dbss", 1.0, "61")], "flat_model string, resale_price double, remaining_lease string")
+    assert tuples(features.clean_flats(flats)) == [("Special", 1.0, "61")]
+
+
 def test_a_tenth_of_every_town_and_year_is_held_out(spark, medium_input):
     split = models.train_test_split(spark, medium_input).toPandas()
     flats = stated(medium_input, "stored_sales").to_pandas().merge(split, validate="1:1")

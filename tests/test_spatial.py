@@ -56,14 +56,12 @@ def test_radius_join_finds_each_pair_once(spark, at_any_size, points, targets, r
     assert expected and tuples(pairs, "point_id", "target_id", "distance_km") == expected
 
 
-def test_left_radius_join_keeps_one_row_for_a_point_without_targets(spark, at_any_size, points, targets):
-    expected = []
-    for point in points:
-        near = [target[0] for target in targets if target[1] == "a" and kilometres(point[1:], target[2:]) <= 1]
-        expected += [(point[0], target_id) for target_id in near or [None]]
+def test_radius_join_pairs_only_rows_that_agree_in_further_columns(spark, at_any_size, points, targets):
+    of_kind_a = [target for target in targets if target[1] == "a"]
+    expected = [(point[0], hit[0]) for point in points for hit in of_kind_a if kilometres(point[1:], hit[2:]) <= 1]
 
     wanting_a = small_table(spark, points, POINT).withColumn("kind", F.lit("a"))
-    pairs = radius_join(wanting_a, small_table(spark, targets, TARGET), 1.0, how="left", on=["kind"])
+    pairs = radius_join(wanting_a, small_table(spark, targets, TARGET), 1.0, on=["kind"])
     assert tuples(pairs, "point_id", "target_id") == expected
 
 
@@ -84,7 +82,7 @@ def test_copies_count_against_the_broadcast_limit(spark, points, targets):
     def plan(limit: int) -> str:
         with spark_setting(spark, BROADCAST_LIMIT, limit):
             sides = small_table(spark, points, POINT), small_table(spark, targets, TARGET)
-            return physical_plan(radius_join(*sides, 2.0, how="left"))
+            return physical_plan(radius_join(*sides, 2.0))
 
     assert "BroadcastHashJoin" in plan(100_000)
     assert "Broadcast" not in plan(10_000)

@@ -102,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     add("daily", runs.run_daily, load_options, ["model_dir", "report_dir"])
     add("refresh-amenities", runs.run_amenity_refresh, load_options)
     add("load-files", runs.run_file_load, ["input_dir", "warehouse_dir"])
+    add("export-pairs", runs.run_pair_export, ["warehouse_dir", "output_dir"])
     add("train", runs.run_model_training, ["warehouse_dir", "model_dir"])
+    add("validate-forest", runs.run_forest_validation, ["warehouse_dir", "model_dir"])
     add("report", runs.run_price_report, ["warehouse_dir", "report_dir"])
     add("train-valuation", runs.run_valuation_training, ["input_dir", "warehouse_dir", "model_dir"])
     add("value", runs.run_valuation, ["input_dir", "model_dir", "output_dir"])

@@ -8,7 +8,10 @@ from flatscope.storage.versions import latest_version, publish, published_versio
 
 
 class NoTrainingRows(ValueError):
-    """No row has a label and every feature, so there is nothing to learn from."""
+    """There is nothing to learn from."""
+
+    def __str__(self) -> str:
+        return "No training row has a positive real price and every feature. Has the warehouse been enriched?"
 
 
 class StorableModel(Protocol):

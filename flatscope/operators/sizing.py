@@ -30,11 +30,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input before costly per-row work. A large one has enough splits already."""
+def use_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Spread a small input before costly per-row work. A large one has enough splits already.
+
+    Given a ``unique_key`` to deal the rows by, Spark need not sort them to make the deal repeatable.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = _TINY_INPUT_BYTES < input_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores, *unique_key) if is_small else rows
 
 
 def _bytes_of(plan) -> int:

@@ -17,6 +17,7 @@ from flatscope.operators.columns import labelled, stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.quantiles import box_plot, exact_quantiles, value_counts
 from flatscope.operators.regression import bootstrap_band, fit_line
+from flatscope.operators.sizing import use_all_cores
 from flatscope.operators.spatial import radius_join
 from flatscope.operators.summaries import extremes
 from flatscope.plans import proximity
@@ -165,7 +166,7 @@ def _league(sites: DataFrame, amenities: DataFrame, kind: str, inclusive: bool)
 
 def _school_points(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     schools = proximity.of_kinds(amenities, ["school"]).select("amenity_id", *LOCATION)
-    return radius_join(_priced(flats), schools, NEIGHBOURHOOD_KM)
+    return radius_join(use_all_cores(_priced(flats), "flat_id"), schools, NEIGHBOURHOOD_KM)
 
 
 def _school_boxes(

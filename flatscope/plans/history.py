@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.parsing import month_text
+from flatscope.operators.sizing import use_all_cores
 from flatscope.session import run_together
 from flatscope.sources.inputs import Inputs
 from flatscope.storage.warehouse import AMENITY_TABLES, Warehouse
@@ -35,7 +36,7 @@ def _import_sales(flats: DataFrame, warehouse: Warehouse, name: str) -> None:
     if name == "stg_resale_prices":
         month = month_text(F.col("transaction_month"))
         flats = flats.withColumns({"sale_id": F.col("flat_id"), "transaction_month": month})
-    warehouse.table(name).append(flats, last_id)
+    warehouse.table(name).append(use_all_cores(flats, "flat_id"), last_id)
 
 
 def _import_amenities(amenities: DataFrame, warehouse: Warehouse, name: str) -> None:

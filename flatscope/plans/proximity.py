@@ -104,7 +104,7 @@ def price_view(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     """Each flat's unit price beside every amenity in its neighbourhood, with one empty row for a kind it lacks."""
     details = ["amenity_id", "name", "type_code", "nature_code"]
     prices, targets = unit_prices(flats), of_kinds(amenities, COUNT_COLUMNS).select("kind", *details, *LOCATION)
-    pairs = radius_join(use_all_cores(prices), targets, NEIGHBOURHOOD_KM)
+    pairs = radius_join(use_all_cores(prices, "flat_id"), targets, NEIGHBOURHOOD_KM)
     lacking = counts_by_kind(with_amenity_counts(prices, amenities), "price_per_sqm").where(F.col("count") == 0)
     return stack([pairs, lacking]).select("flat_id", "kind", *details, "distance_km", "price_per_sqm")
 

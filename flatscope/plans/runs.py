@@ -10,7 +10,7 @@ from flatscope.ml.forest import DEFAULT_FOREST, ForestModel, ForestSettings
 from flatscope.ml.imported import NODE_SCHEMA, ImportedForest
 from flatscope.ml.store import ModelStore
 from flatscope.plans import amenity_loads, amenity_reports, features, market_reports, sale_loads, training, valuation
-from flatscope.plans.enrichment import enrich_warehouse
+from flatscope.plans.enrichment import check_pairs, enrich_warehouse
 from flatscope.plans.history import AMENITY_HISTORY, SALE_HISTORY, import_history
 from flatscope.schemas import CORE_SCHEMAS
 from flatscope.session import run_together
@@ -80,22 +80,35 @@ def run_daily(
     sale_loads.geocode_new_sales(warehouse, first_hits(responses))
     enrich_warehouse(warehouse, newest_index(inputs.read("cpi_responses")), locate_landmark(responses))
 
-    if model_dir:
-        run_model_training(spark, warehouse_dir, model_dir)
-    if report_dir:
-        run_price_report(spark, warehouse_dir, report_dir)
+    # Neither needs the other, so a training that fails does not cost the day's report.
+    follow_ups = [(run_model_training, model_dir), (run_price_report, report_dir)]
+    run_together(spark, [partial(run, spark, warehouse_dir, folder) for run, folder in follow_ups if folder])
     return warehouse
 
 
+def run_pair_export(spark: SparkSession, warehouse_dir: str, output_dir: str) -> None:
+    """Check that every stored pair has its amenity and a distance, then export the station pairs as CSV."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    check_pairs(warehouse)
+    publish_csv(warehouse.pairs(["mrt"]).drop("kind"), output_dir)
+
+
 def run_model_training(
     spark: SparkSession, warehouse_dir: str, model_dir: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> dict[str, DataFrame]:
     """Train new versions of both price models and publish their results under ``<model_dir>/results``."""
-    matrix = features.feature_matrix(Warehouse(spark, warehouse_dir).flats.read())
-    examples = features.examples(matrix, features.PRICE_FEATURES)
+    examples = _price_examples(Warehouse(spark, warehouse_dir))
     return training.train_and_publish(ModelStore(spark, model_dir), examples, f"{model_dir}/results", settings)
 
 
+def run_forest_validation(
+    spark: SparkSession, warehouse_dir: str, model_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> dict[str, DataFrame]:
+    """Validate the forest out of bag and publish the predictions and their R2 under ``<model_dir>/out_of_bag``."""
+    examples = _price_examples(Warehouse(spark, warehouse_dir))
+    return training.validate_and_publish(examples, f"{model_dir}/out_of_bag", settings)
+
+
 def run_price_report(spark: SparkSession, warehouse_dir: str, report_dir: str) -> dict[str, DataFrame]:
     """Compute the sixteen report tables from one state of the warehouse and replace the previous set."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -147,6 +160,10 @@ def run_imported_valuation(spark: SparkSession, input_dir: str, forest_dir: str,
     return _value_requests(Inputs(spark, input_dir), load_model, output_dir)
 
 
+def _price_examples(warehouse: Warehouse) -> DataFrame:
+    return features.examples(features.feature_matrix(warehouse.flats.read()), features.PRICE_FEATURES)
+
+
 def _value_requests(inputs: Inputs, load_model: Callable[[], valuation.Forest], output_dir: str) -> DataFrame:
     requests, hits = inputs.read_checked("valuation_requests"), first_hits(inputs.read("geocoder_responses"))
     amenities, town_regions = inputs.read("amenities"), inputs.read("town_regions")

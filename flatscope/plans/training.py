@@ -5,7 +5,6 @@ The linear model works on the natural log of the real price, the forest on the p
 
 import logging
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from flatscope.ml.store import ModelStore
 from flatscope.operators.columns import stack
 from flatscope.operators.metrics import adjusted_r2, r2, regression_metrics
 from flatscope.plans.features import LABEL, PRICE_FEATURES
+from flatscope.schemas import column_names
 from flatscope.session import run_together, small_table
 from flatscope.storage.scratch import materialize
 from flatscope.storage.versions import publish_tables
@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 
 LINEAR_MODEL = "linear_price"
 FOREST_MODEL = "forest_price"
-PREDICTION_COLUMNS = ["flat_id", "is_test", "observed", "predicted"]
+PREDICTION_SCHEMA = "flat_id bigint, is_test boolean, observed double, predicted double"
+PREDICTION_COLUMNS = column_names(PREDICTION_SCHEMA)
 
 _METRICS = {
     "linear": ["r2", "adjusted_r2", "spearman", "pearson", "mae"],
@@ -33,13 +34,6 @@ _METRICS = {
 }
 
 
-class OutOfBag(NamedTuple):
-    """Out-of-bag predictions, and their R2 over the training rows."""
-
-    predictions: DataFrame
-    r2: float | None
-
-
 def training_rows(examples: DataFrame) -> DataFrame:
     """The examples that are not held out."""
     return examples.where(~F.col("is_test"))
@@ -67,15 +61,6 @@ def forest_predictions(store: ModelStore, examples: DataFrame, name: str = FORES
     return scored.withColumnRenamed(LABEL, "observed").select(*PREDICTION_COLUMNS)
 
 
-def out_of_bag_predictions(examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> OutOfBag:
-    """Validate the forest's settings by pricing each example with the trees that never saw it."""
-    scored = predict_out_of_bag(examples, PRICE_FEATURES, LABEL, "flat_id", F.col("is_test"), settings)
-    predictions = materialize(scored.selectExpr("flat_id", "is_test", f"{LABEL} AS observed", "n_trees", "predicted"))
-    score = training_rows(predictions).dropna().agg(r2()).first()[0]
-    log.info("Out-of-bag R2 of the price forest: %s", score)
-    return OutOfBag(predictions, score)
-
-
 def linear_importance(store: ModelStore) -> DataFrame:
     """The latest linear model's features, ranked by the size of their coefficients."""
     ranked = _ranked(store.load(LINEAR_MODEL, LinearModel).coefficients)
@@ -144,6 +129,19 @@ def train_and_publish(
     )
 
 
+def validate_and_publish(
+    examples: DataFrame, results_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> dict[str, DataFrame]:
+    """Publish ``predictions`` by the trees that never saw each example, and their R2 on training rows as ``score``."""
+    scored = predict_out_of_bag(examples, PRICE_FEATURES, LABEL, "flat_id", F.col("is_test"), settings)
+    predictions = materialize(scored.selectExpr("flat_id", "is_test", f"{LABEL} AS observed", "n_trees", "predicted"))
+    score = training_rows(predictions).dropna().agg(F.count("*").alias("n"), r2().alias("out_of_bag_r2"))
+    builders = {"predictions": lambda: predictions, "score": lambda: score}
+    results = publish_tables(examples.sparkSession, results_dir, builders)
+    log.info("Out-of-bag R2 of the price forest: %s", results["score"].first().out_of_bag_r2)
+    return results
+
+
 def _with_log_price(rows: DataFrame) -> DataFrame:
     return rows.withColumn("observed", F.ln(LABEL))
 

@@ -53,6 +53,9 @@ class Landed(Inputs):
         deflated = enrichment.with_real_price(self.counted_flats(), self.index())
         return enrichment.with_cbd_distance(deflated, self.landmark())
 
+    def valuation_examples(self) -> DataFrame:
+        return valuation.sale_examples(self.deflated_flats(), self.read("amenities"), self.read("town_regions"))
+
     def trial_warehouse(self, history: Iterable[str] = ()) -> Warehouse:
         """A new warehouse in scratch space in which the ``history`` tables hold the earlier loads."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark))
@@ -63,9 +66,8 @@ class Landed(Inputs):
         """An empty model store in scratch space."""
         return ModelStore(self.spark, scratch_folder(self.spark))
 
-    def trial_valuation_model(self) -> tuple[ModelStore, DataFrame]:
-        """A store that holds a valuation forest trained on the stored sales, and those sales as examples."""
+    def trial_valuation_store(self) -> ModelStore:
+        """A model store in scratch space that holds a valuation forest trained on the stored sales."""
         store = self.trial_store()
-        sales = valuation.sale_examples(self.deflated_flats(), self.read("amenities"), self.read("town_regions"))
-        valuation.train_valuation_model(store, sales)
-        return store, sales
+        valuation.train_valuation_model(store, self.valuation_examples())
+        return store

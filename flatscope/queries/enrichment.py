@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.operators.columns import stack
-from flatscope.plans import enrichment, proximity
+from flatscope.plans import enrichment, proximity, runs
 from flatscope.queries.context import INTEGRATED_TABLES, Landed
 from flatscope.schemas import COUNT_COLUMNS, DERIVED_COLUMNS
-from flatscope.session import run_together
 from flatscope.sources.cpi import first_published_index
-from flatscope.storage.versions import publish_csv
+from flatscope.storage.scratch import scratch_folder
 from flatscope.storage.warehouse import Warehouse
 
 
@@ -71,8 +70,7 @@ def amenity_radius_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every station, school, park and supermarket within 2 km of each flat, stored, checked and exported."""
     warehouse = Landed(spark, input_dir).trial_warehouse(INTEGRATED_TABLES)
     enrichment.store_pairs(warehouse)
-    export = partial(publish_csv, warehouse.pairs(["mrt"]).drop("kind"), f"{warehouse.folder}/station_pairs_csv")
-    run_together(spark, [partial(enrichment.check_pairs, warehouse), export])
+    runs.run_pair_export(spark, warehouse.folder, scratch_folder(spark))
     return warehouse.pairs().select("flat_id", "amenity_id", "kind", "distance_km")
 
 

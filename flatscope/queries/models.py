@@ -59,6 +59,8 @@ def model_training_run(spark: SparkSession, input_dir: str) -> DataFrame:
 def linear_price_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Observed and predicted log real price of every usable flat, by least squares on the training rows."""
     store, examples = _store_and_examples(spark, input_dir)
+    if examples.isEmpty():
+        return small_table(spark, [], training.PREDICTION_SCHEMA)
     training.train_linear(store, training.training_rows(examples))
     return training.linear_predictions(store, examples)
 
@@ -80,6 +82,8 @@ def linear_fit_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def forest_price_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Observed and predicted real price of every usable flat, by a random forest of the training rows."""
     store, examples = _store_and_examples(spark, input_dir)
+    if examples.isEmpty():
+        return small_table(spark, [], training.PREDICTION_SCHEMA)
     training.train_forest(store, training.training_rows(examples))
     return training.forest_predictions(store, examples)
 
@@ -92,14 +96,19 @@ def forest_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def forest_out_of_bag_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each usable flat's price from only the trees that never saw it. Logs the out-of-bag R2."""
-    _, examples = _store_and_examples(spark, input_dir)
-    return training.out_of_bag_predictions(examples).predictions
+    """Each usable flat's price from only the trees that never saw it. Also reports the out-of-bag R2."""
+    store, examples = _store_and_examples(spark, input_dir)
+    if examples.isEmpty():
+        return small_table(spark, [], "flat_id bigint, is_test boolean, observed double, n_trees int, predicted double")
+    return training.validate_and_publish(examples, f"{store.folder}/out_of_bag")["predictions"]
 
 
 def model_version_reload(spark: SparkSession, input_dir: str, cutoff: date = DEFAULT_EARLIER_CUTOFF) -> DataFrame:
     """Log prices by two stored versions of the linear model: one of the sales before ``cutoff``, one of all."""
     store, examples = _store_and_examples(spark, input_dir)
+    if examples.isEmpty():
+        schema = "flat_id bigint, latest_version int, predicted_first double, predicted_latest double"
+        return small_table(spark, [], schema)
     first_version = training.train_linear(store, examples.where(F.col("transaction_month") < cutoff))
     training.train_linear(store, examples)
 

@@ -1,12 +1,13 @@
+-- Keys are compared as lists of texts; adding 0 first makes -0.0 the same as 0.0.
 WITH keyed AS (
     SELECT 'resale_rows' AS table_name,
-           [month, town, flat_type, block, street_name, storey_range, floor_area_sqm::VARCHAR, flat_model,
-            lease_commence_date, resale_price::VARCHAR] AS natural_key
+           [month, town, flat_type, block, street_name, storey_range, (floor_area_sqm + 0.0)::TEXT, flat_model,
+            lease_commence_date, (resale_price + 0.0)::TEXT] AS natural_key
     FROM landed_sales
     UNION ALL
     SELECT 'flats',
-           [transaction_month::VARCHAR, town, flat_type, block, street_name, storey_range, floor_area_sqm::VARCHAR,
-            flat_model, lease_commence_date, resale_price::VARCHAR]
+           [transaction_month::TEXT, town, flat_type, block, street_name, storey_range, (floor_area_sqm + 0.0)::TEXT,
+            flat_model, lease_commence_date, (resale_price + 0.0)::TEXT]
     FROM stored_sales
     UNION ALL
     SELECT 'school_rows', [school_name] FROM school_rows

@@ -1,5 +1,8 @@
 WITH spellings AS (
-    SELECT flat_model, upper(flat_model) AS capitals, count(*) AS n FROM flats WHERE flat_model IS NOT NULL GROUP BY ALL
+    SELECT flat_model, upper(replace(flat_model, 'ß', 'ss')) AS capitals, count(*) AS n
+    FROM flats
+    WHERE flat_model IS NOT NULL
+    GROUP BY ALL
 ),
 merged AS (
     SELECT *,

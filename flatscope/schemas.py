@@ -1,5 +1,11 @@
 """Declared schemas of the landed inputs and of the warehouse, and the column groups they share."""
 
+
+def column_names(schema: str) -> list[str]:
+    """The names in a schema without nested types."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
 _SALE_DETAILS = (
     "town string, flat_type string, block string, street_name string, storey_range string, "
     "floor_area_sqm double, flat_model string, lease_commence_date string, remaining_lease string, "
@@ -12,7 +18,7 @@ _LISTED_IN = "first_row_id bigint, last_row_id bigint"
 _PAIR = "flat_id bigint, amenity_id bigint, distance_km double"
 
 LOCATION = ["latitude", "longitude"]
-SALE_DETAILS = [column.split()[0] for column in _SALE_DETAILS.split(",")]
+SALE_DETAILS = column_names(_SALE_DETAILS)
 SALE_COLUMNS = ["transaction_month", *SALE_DETAILS]
 
 # The publisher restates the remaining lease between downloads, so it does not identify a sale.

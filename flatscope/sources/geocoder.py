@@ -25,18 +25,8 @@ def first_hits(responses: DataFrame) -> DataFrame:
     A newest answer that failed or found nothing gives nulls. Bodies are parsed before the shuffle,
     so only these few fields cross it.
     """
-    hits = (
-        parse_json(responses.where(F.col("page_num") == 1), _PAGE)
-        .withColumn("result", evaluated_once(F.from_json(F.get("document.results", 0), _RESULT)))
-        .select(
-            "search_val",
-            *_coordinates(F.col("result")),
-            F.col("result.POSTAL").alias("postal"),
-            F.col("result.ADDRESS").alias("address"),
-            "response_id",
-        )
-    )
-    return last_per_key(hits, ["search_val"], ["response_id"]).drop("response_id")
+    first_pages = use_all_cores(responses.where(F.col("page_num") == 1), "response_id")
+    return last_per_key(_first_results(first_pages), ["search_val"], ["response_id"]).drop("response_id")
 
 
 def exact_hits(responses: DataFrame) -> DataFrame:
@@ -46,7 +36,7 @@ def exact_hits(responses: DataFrame) -> DataFrame:
     titles = F.transform("results.SEARCHVAL", lambda title: F.lower(title))
     position = F.nullifzero(F.array_position(titles, wanted))
     pages = (
-        parse_json(use_all_cores(responses.where(F.col("page_num") >= 1)), _PAGE)
+        parse_json(use_all_cores(responses.where(F.col("page_num") >= 1), "response_id"), _PAGE)
         .withColumn("results", evaluated_once(results))
         .withColumn("position", position.cast("int"))
         .select(
@@ -78,8 +68,23 @@ def geocode(rows: DataFrame, text: Column, hits: DataFrame) -> DataFrame:
 
 def locate_landmark(responses: DataFrame, name: str = CBD_LANDMARK) -> Point:
     """Where the geocoder puts one named place; a coordinate that it does not know is None."""
-    own_answers = responses.where(F.col("search_val") == search_text(F.lit(name)))
-    return Point(*(first_hits(own_answers).select(*LOCATION).first() or (None, None)))
+    own_answers = responses.where((F.col("search_val") == search_text(F.lit(name))) & (F.col("page_num") == 1))
+    newest = own_answers.orderBy(F.desc("response_id")).limit(1)
+    return Point(*(_first_results(newest).select(*LOCATION).first() or (None, None)))
+
+
+def _first_results(pages: DataFrame) -> DataFrame:
+    return (
+        parse_json(pages, _PAGE)
+        .withColumn("result", evaluated_once(F.from_json(F.get("document.results", 0), _RESULT)))
+        .select(
+            "search_val",
+            *_coordinates(F.col("result")),
+            F.col("result.POSTAL").alias("postal"),
+            F.col("result.ADDRESS").alias("address"),
+            "response_id",
+        )
+    )
 
 
 def _coordinates(result: Column) -> list[Column]:

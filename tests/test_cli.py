@@ -41,6 +41,10 @@ def test_the_daily_run_goes_on_to_models_and_report(spark, small_input, tmp_path
     flats = Warehouse(spark, str(tmp_path / "warehouse-dir")).flats.read()
     assert reported_sales() == flats.dropna(subset="transaction_month").count() > dated_sales
 
+    run("export-pairs", "warehouse-dir", "output-dir")
+    exported = spark.read.csv(latest_version(spark, str(tmp_path / "output-dir")).path, header=True)
+    assert exported.count() == flats.groupBy().sum("num_mrt_within_radius").first()[0]
+
     run("superseded", "warehouse-dir")
     assert "int_resale_prices/000001" in capsys.readouterr().out
 

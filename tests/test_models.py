@@ -14,8 +14,8 @@ from flatscope.plans import features, training
 from flatscope.plans.features import PRICE_FEATURES
 from flatscope.queries import models
 from flatscope.session import small_table
-from tests import brute_force
-from tests.support import stated, tuples
+from tests import awkward_inputs, brute_force
+from tests.support import stated, tuples, write_inputs
 
 SMALL_FOREST = ForestSettings(trees=11, depth=4)
 
@@ -130,12 +130,12 @@ def test_out_of_bag_predictions_come_from_a_third_of_the_trees(spark, small_inpu
     brute_force.assert_beats_floor_area(predictions, small_input, held_out=False)
 
 
-def test_trees_cannot_predict_noise_out_of_bag(spark):
+def test_trees_cannot_predict_noise_out_of_bag(spark, tmp_path):
     noise = (f"double(abs(hash(id, '{name}')) % 1000) AS {name}" for name in (*PRICE_FEATURES, features.LABEL))
     examples = features.examples(spark.range(300).selectExpr("id AS flat_id", *noise), PRICE_FEATURES)
-    predictions, r2 = training.out_of_bag_predictions(examples, ForestSettings(trees=6))
-    assert r2 < 0
-    assert set(tuples(predictions.where("n_trees = 0"), "predicted")) == {(None,)}
+    results = training.validate_and_publish(examples, str(tmp_path), ForestSettings(trees=6))
+    assert results["score"].first().out_of_bag_r2 < 0
+    assert set(tuples(results["predictions"].where("n_trees = 0"), "predicted")) == {(None,)}
 
 
 def test_a_forest_depends_on_its_rows_alone_and_survives_storage(spark, tmp_path, at_any_size, steps):
@@ -156,6 +156,13 @@ def test_models_need_training_rows(steps):
         ForestModel.fit(steps.limit(0), ["step"], "label", "id", SMALL_FOREST)
 
 
+def test_without_the_landmark_no_flat_is_usable_and_none_is_predicted(spark, tmp_path):
+    input_dir = write_inputs(tmp_path, awkward_inputs.TABLES | {"geocoder_responses": []})
+    assert models.linear_price_predictions(spark, input_dir).isEmpty()
+    with pytest.raises(NoTrainingRows):
+        models.linear_feature_importance(spark, input_dir)
+
+
 def test_the_store_keeps_every_version(spark, tmp_path):
     first, second = LinearModel({"a": 0.1}, 1 / 3), LinearModel({"a": 2.0}, 0.0)
     assert [ModelStore(spark, str(tmp_path)).save("price", model) for model in (first, second)] == [1, 2]

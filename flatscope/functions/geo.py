@@ -38,9 +38,10 @@ class Earth:
         return (self.radius_km / self.polar_radius_km) ** 2 - 1
 
     def position(self, latitude: Column, longitude: Column) -> Position:
+        """Where a place on the surface lies in space."""
         phi, lam = F.radians(latitude), F.radians(longitude)
         squash = (1 - self.flattening) ** 2
-        normal = self.radius_km / F.sqrt(1 - (1 - squash) * F.sin(phi) ** 2)
+        normal = self.radius_km / F.sqrt(1 - (1 - squash) * F.sin(phi) ** 2) if self.flattening else self.radius_km
         from_axis = normal * F.cos(phi)
         return Position(from_axis * F.cos(lam), from_axis * F.sin(lam), normal * squash * F.sin(phi))
 
@@ -64,7 +65,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 def squared_chord(start: Position, end: Position) -> Column:
     """The squared length of the straight line between two positions, which no path on the surface undercuts."""
-    dx, dy, dz = (b - a for a, b in zip(start, end))
+    dx, dy, dz = (b - a for a, b in zip(start, end, strict=True))
     return dx * dx + dy * dy + dz * dz
 
 

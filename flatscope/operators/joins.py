@@ -34,8 +34,8 @@ _Shards = dict[int, int]
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
 ) -> DataFrame:
-    """Inner or left join on equal ``keys`` and an optional ``condition``, for a lookup with few rows per key."""
-    if how not in ("inner", "left"):
+    """Inner, left or semi join on equal ``keys`` and an optional ``condition``, for a lookup with few rows per key."""
+    if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"Copied lookup rows rule out a join of type {how!r}.")
     limit = broadcast_limit(facts.sparkSession)
     if estimated_bytes(lookup) <= limit:
@@ -75,20 +75,20 @@ def pair_join(
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is among the distinct ones of ``listed``.
+    """The rows whose ``key`` is among those of ``listed``.
 
     A short list becomes a filter, which unlike a join reaches the scan and skips whole files.
     """
     few = [row[key] for row in listed.select(key).take(MAX_INLINE_KEYS + 1)]
     if len(few) <= MAX_INLINE_KEYS:
         return rows.where(F.col(key).isin(few))
-    return lookup_join(rows, listed.select(key), [key], "inner")
+    return lookup_join(rows, listed.select(key), [key], "left_semi")
 
 
 def narrowed_for(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``history`` for a join with ``batch``: if it is large and the batch small, only the rows that can match.
 
-    Spark cannot broadcast the kept side of a left or anti join and would shuffle the whole history
+    Spark cannot broadcast the kept side of an anti join and would shuffle the whole history
     for the sake of a few rows. This drops the rest where it is read.
     """
     limit = broadcast_limit(batch.sparkSession)

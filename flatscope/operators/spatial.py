@@ -126,7 +126,11 @@ def nearest_of_each_kind(
 
 
 class _Side(NamedTuple):
-    """The located rows of one side of a radius join, with coordinates and position under a prefix of their own."""
+    """The located rows of one side of a radius join, with coordinates and position under a prefix of their own.
+
+    Position and cell are marked as never null. Otherwise the optimizer would add a null check for
+    each before the join, and work out all the trigonometry again for every one of them.
+    """
 
     rows: DataFrame
     prefix: str
@@ -137,10 +141,11 @@ class _Side(NamedTuple):
     def of(cls, rows: DataFrame, prefix: str, earth: Earth) -> Self:
         names = {axis: f"{prefix}_{axis}" for axis in LOCATION}
         location = list(map(F.col, names.values()))
-        position = {f"{prefix}_{axis}": value for axis, value in earth.position(*location)._asdict().items()}
+        axes = earth.position(*location)._asdict()
+        position = {f"{prefix}_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in axes.items()}
         # Rows without an id of their own are dealt out by their spot if their cube is crowded.
         spot = {f"{prefix}_spot_id": F.xxhash64(*location)}
-        located = rows.dropna(subset=LOCATION).withColumnsRenamed(names).withColumns(position | spot)
+        located = rows.where(is_located()).withColumnsRenamed(names).withColumns(position | spot)
         return cls(located, prefix, location, Position(*map(F.col, position)))
 
     def in_own_cube(self, cell_km: float) -> DataFrame:
@@ -152,4 +157,5 @@ class _Side(NamedTuple):
 
     def _cube(self, cell_km: float, shift: float) -> str:
         indices = {axis: f"floor({self.prefix}_{axis} / {cell_km!r}D + {shift!r}D)" for axis in _AXIS_STRIDES}
-        return " + ".join(f"{indices[axis]} * {stride}L" for axis, stride in _AXIS_STRIDES.items())
+        number = " + ".join(f"{indices[axis]} * {stride}L" for axis, stride in _AXIS_STRIDES.items())
+        return f"coalesce({number}, 0L)"

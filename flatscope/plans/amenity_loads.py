@@ -91,7 +91,7 @@ def _stage_listings(
 ) -> DataFrame:
     listings = materialize(latest_listings(rows, key, fixed, changeable))
     staging.replace(merge_listings(staging.read(), listings, key, fixed, changeable, "amenity_id"))
-    return lookup_join(staging.read(), listings.select(key), [key], "inner")
+    return lookup_join(staging.read(), listings.select(key), [key], "left_semi")
 
 
 def _merge_located(table: Table, staged: DataFrame, hits: DataFrame) -> DataFrame:

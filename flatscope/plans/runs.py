@@ -14,9 +14,6 @@ from flatscope.plans.enrichment import check_pairs, enrich_warehouse
 from flatscope.plans.history import AMENITY_HISTORY, SALE_HISTORY, import_history
 from flatscope.schemas import CORE_SCHEMAS
 from flatscope.session import run_together
-from flatscope.sources.catalog import listed_datasets
-from flatscope.sources.cpi import newest_index
-from flatscope.sources.geocoder import first_hits, locate_landmark
 from flatscope.sources.inputs import Inputs
 from flatscope.sources.resale_files import as_landed_rows
 from flatscope.storage.scratch import materialize
@@ -27,14 +24,13 @@ from flatscope.storage.warehouse import Warehouse
 def run_initial_setup(spark: SparkSession, input_dir: str, warehouse_dir: str, run_date: date) -> Warehouse:
     """Load all amenity sources, backfill and geocode every listed sale, and create the tables still missing."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
-    hits = materialize(first_hits(inputs.read_checked("geocoder_responses")))
+    sales, responses = inputs.read_checked("resale_rows"), inputs.read_checked("geocoder_responses")
 
     def backfill_sales() -> None:
-        datasets = listed_datasets(inputs.read("catalog_responses"))
-        sale_loads.stage_sales(warehouse, sale_loads.from_datasets(inputs.read_checked("resale_rows"), datasets))
-        sale_loads.geocode_new_sales(warehouse, hits)
+        sale_loads.stage_sales(warehouse, sale_loads.from_datasets(sales, inputs.datasets()))
+        sale_loads.geocode_new_sales(warehouse, responses)
 
-    run_together(spark, [backfill_sales, *_amenity_steps(inputs, warehouse, hits, run_date)])
+    run_together(spark, [backfill_sales, partial(_load_amenities, inputs, warehouse, run_date)])
     run_together(spark, [warehouse.table(name).create for name in CORE_SCHEMAS])
     return warehouse
 
@@ -46,8 +42,7 @@ def run_amenity_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str,
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
     import_history(inputs, warehouse, AMENITY_HISTORY)
-    hits = materialize(first_hits(inputs.read_checked("geocoder_responses")))
-    run_together(spark, _amenity_steps(inputs, warehouse, hits, run_date))
+    _load_amenities(inputs, warehouse, run_date)
     return warehouse
 
 
@@ -72,13 +67,12 @@ def run_daily(
     A warehouse that does not exist yet starts from the landed ``flats`` and ``amenities``.
     """
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
+    sales, responses = inputs.read_checked("resale_rows"), inputs.read_checked("geocoder_responses")
     import_history(inputs, warehouse)
 
-    datasets = listed_datasets(inputs.read("catalog_responses"))
-    responses = inputs.read_checked("geocoder_responses")
-    sale_loads.stage_sales(warehouse, sale_loads.live_rows(inputs.read_checked("resale_rows"), datasets, run_date))
-    sale_loads.geocode_new_sales(warehouse, first_hits(responses))
-    enrich_warehouse(warehouse, newest_index(inputs.read("cpi_responses")), locate_landmark(responses))
+    sale_loads.stage_sales(warehouse, sale_loads.live_rows(sales, inputs.datasets(), run_date))
+    sale_loads.geocode_new_sales(warehouse, responses)
+    enrich_warehouse(warehouse, inputs.index(), inputs.landmark())
 
     # Neither needs the other, so a training that fails does not cost the day's report.
     follow_ups = [(run_model_training, model_dir), (run_price_report, report_dir)]
@@ -165,22 +159,22 @@ def _price_examples(warehouse: Warehouse) -> DataFrame:
 
 
 def _value_requests(inputs: Inputs, load_model: Callable[[], valuation.Forest], output_dir: str) -> DataFrame:
-    requests, hits = inputs.read_checked("valuation_requests"), first_hits(inputs.read("geocoder_responses"))
-    amenities, town_regions = inputs.read("amenities"), inputs.read("town_regions")
-    describe = partial(valuation.request_features, requests, hits, amenities, town_regions)
+    requests, amenities = inputs.read_checked("valuation_requests"), inputs.read("amenities")
+    describe = partial(valuation.request_features, requests, inputs.hits(), amenities, inputs.read("town_regions"))
     described, model = run_together(inputs.spark, [describe, load_model])
     priced = materialize(valuation.price_requests(described, model))
     publish_csv(priced, output_dir)
     return priced
 
 
-def _amenity_steps(inputs: Inputs, warehouse: Warehouse, hits: DataFrame, run_date: date) -> list[Callable]:
-    """The five amenity loads, which are independent of each other."""
+def _load_amenities(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
     files, schools, supermarkets = map(inputs.read_checked, ["amenity_files", "school_rows", "supermarket_rows"])
-    return [
+    hits = materialize(inputs.hits())
+    loads = [
         partial(amenity_loads.load_schools, warehouse, schools, hits),
         partial(amenity_loads.load_supermarkets, warehouse, supermarkets, hits),
         partial(amenity_loads.load_stations, warehouse, files, hits, run_date),
         partial(amenity_loads.load_parks, warehouse, files),
         partial(amenity_loads.load_reservoirs, warehouse, files),
     ]
+    run_together(inputs.spark, loads)

@@ -18,7 +18,7 @@ from flatscope.operators.joins import keep_listed
 from flatscope.operators.merge import absent_from, first_per_key
 from flatscope.schemas import FIRST_SALE_MONTH, SALE_COLUMNS, SALE_KEY
 from flatscope.session import run_together
-from flatscope.sources.geocoder import geocode
+from flatscope.sources.geocoder import geocode, hits_for
 from flatscope.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -106,7 +106,7 @@ def stage_sales(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return inserted
 
 
-def geocode_new_sales(warehouse: Warehouse, hits: DataFrame) -> GeocodedSales:
+def geocode_new_sales(warehouse: Warehouse, responses: DataFrame) -> GeocodedSales:
     """Locate the sales staged since the last hand-over and append the located ones under their staging ids.
 
     The hand-over mark is published together with the rows, so no sale is skipped or appended twice.
@@ -116,7 +116,7 @@ def geocode_new_sales(warehouse: Warehouse, hits: DataFrame) -> GeocodedSales:
     if new_sales.isEmpty():
         return GeocodedSales(warehouse.flats.no_rows(), None)
 
-    matching = Observation()
+    hits, matching = hits_for(new_sales, street_address(), responses), Observation()
     located = (
         geocode(new_sales, street_address(), hits.drop("address"))
         .observe(matching, (100 * F.avg(F.col("latitude").isNull().cast("int"))).alias("percent_unmatched"))

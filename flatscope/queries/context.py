@@ -5,11 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from flatscope.functions.geo import Point
 from flatscope.ml.store import ModelStore
 from flatscope.plans import enrichment, proximity, sale_loads, valuation
 from flatscope.plans.history import import_history
-from flatscope.sources import catalog, cpi, geocoder
 from flatscope.sources.inputs import Inputs
 from flatscope.storage.scratch import scratch_folder
 from flatscope.storage.warehouse import AMENITY_TABLES, Warehouse
@@ -21,19 +19,7 @@ INTEGRATED_TABLES = ["int_resale_prices", *(tables.located for tables in AMENITY
 
 
 class Landed(Inputs):
-    """The landed tables, with the lookups and views that follow from them."""
-
-    def datasets(self) -> DataFrame:
-        return catalog.listed_datasets(self.read("catalog_responses"))
-
-    def index(self) -> DataFrame:
-        return cpi.newest_index(self.read("cpi_responses"))
-
-    def hits(self) -> DataFrame:
-        return geocoder.first_hits(self.read("geocoder_responses"))
-
-    def landmark(self) -> Point:
-        return geocoder.locate_landmark(self.read("geocoder_responses"))
+    """The landed tables, with the stored sales enriched on the fly as far as a query needs them."""
 
     def listed_sales(self) -> DataFrame:
         """The landed sales of all listed datasets, which is what a backfill loads."""

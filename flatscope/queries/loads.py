@@ -74,7 +74,7 @@ def resale_geocode_load(spark: SparkSession, input_dir: str) -> DataFrame:
     landed = Landed(spark, input_dir)
     warehouse = landed.trial_warehouse()
     sale_loads.stage_sales(warehouse, landed.listed_sales())
-    added = sale_loads.geocode_new_sales(warehouse, landed.hits()).added
+    added = sale_loads.geocode_new_sales(warehouse, landed.read("geocoder_responses")).added
     return added.select("row_id", *SALE_COLUMNS, "postal", *LOCATION)
 
 

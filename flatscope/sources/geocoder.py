@@ -7,7 +7,7 @@ from flatscope.functions.geo import Point
 from flatscope.functions.parsing import finite_number
 from flatscope.functions.text import search_text
 from flatscope.operators.columns import evaluated_once
-from flatscope.operators.joins import lookup_join, narrowed_for
+from flatscope.operators.joins import lookup_join
 from flatscope.operators.merge import last_per_key
 from flatscope.operators.sizing import use_all_cores
 from flatscope.schemas import LOCATION
@@ -60,10 +60,15 @@ def exact_hits(responses: DataFrame) -> DataFrame:
     return searches.where(F.col("first_page") == 1).withColumn("match", announced).select("search_val", "match.*")
 
 
+def hits_for(rows: DataFrame, text: Column, responses: DataFrame) -> DataFrame:
+    """The ``first_hits`` for the rows' ``text`` alone, so that a day's load does not parse every answer ever stored."""
+    searches = rows.select(search_text(text).alias("search_val")).distinct()
+    return first_hits(lookup_join(responses, searches, ["search_val"], "left_semi"))
+
+
 def geocode(rows: DataFrame, text: Column, hits: DataFrame) -> DataFrame:
     """Add the columns of ``hits`` found for each row's ``text``; they are null if it was never searched."""
-    searches, key = rows.withColumn("search_val", search_text(text)), ["search_val"]
-    return lookup_join(searches, narrowed_for(searches, hits, key), key).drop(*key)
+    return lookup_join(rows.withColumn("search_val", search_text(text)), hits, ["search_val"]).drop("search_val")
 
 
 def locate_landmark(responses: DataFrame, name: str = CBD_LANDMARK) -> Point:

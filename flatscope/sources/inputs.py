@@ -1,10 +1,12 @@
-"""The landed Parquet tables, read under their declared schemas."""
+"""The landed Parquet tables, read under their declared schemas, and the lookups that follow from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
+from flatscope.functions.geo import Point
 from flatscope.operators.columns import nan_to_null
 from flatscope.schemas import INPUT_SCHEMAS
+from flatscope.sources import catalog, cpi, geocoder
 from flatscope.storage import files
 
 
@@ -51,6 +53,22 @@ class Inputs:
         if problems:
             raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
 
+    def datasets(self) -> DataFrame:
+        """The datasets that make up the register of sales."""
+        return catalog.listed_datasets(self.read("catalog_responses"))
+
+    def index(self) -> DataFrame:
+        """The newest release of the consumer price index."""
+        return cpi.newest_index(self.read("cpi_responses"))
+
+    def hits(self) -> DataFrame:
+        """The geocoder's location for every text that it was asked."""
+        return geocoder.first_hits(self.read("geocoder_responses"))
+
+    def landmark(self) -> Point:
+        """Where the business district is."""
+        return geocoder.locate_landmark(self.read("geocoder_responses"))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

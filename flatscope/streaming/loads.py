@@ -2,7 +2,8 @@
 
 Repeats are recognised against the stored tables rather than in streaming state. So there is no
 watermark to be late for, state does not grow with the history, and streams and batch loads can
-take turns on one warehouse.
+take turns on one warehouse. The other inputs are read anew for each batch, so a stream that runs
+for months picks up new datasets, geocoder answers and index releases.
 """
 
 from functools import partial
@@ -13,39 +14,27 @@ from pyspark.sql.streaming import StreamingQuery
 from flatscope.plans.amenity_loads import stage_schools
 from flatscope.plans.enrichment import enrich_warehouse
 from flatscope.plans.sale_loads import from_datasets, geocode_new_sales, stage_sales
-from flatscope.sources.catalog import listed_datasets
-from flatscope.sources.cpi import newest_index
-from flatscope.sources.geocoder import first_hits, locate_landmark
 from flatscope.sources.inputs import Inputs
-from flatscope.storage.scratch import materialize
 from flatscope.storage.warehouse import Warehouse
 from flatscope.streaming.runner import StreamOptions, start_stream
 
 
 def start_sale_ingest(inputs: Inputs, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Stage each newly landed sale once and quarantine bad rows."""
-    datasets = materialize(listed_datasets(inputs.read("catalog_responses")))
 
     def stage(batch: DataFrame) -> None:
-        stage_sales(warehouse, from_datasets(batch, datasets))
+        stage_sales(warehouse, from_datasets(batch, inputs.datasets()))
 
     return start_stream(inputs.stream("resale_rows", options.files_per_batch), stage, options)
 
 
 def start_sale_enrichment(inputs: Inputs, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
-    """Carry newly landed sales through staging, geocoding and enrichment, as the daily run does.
-
-    The catalogue, the geocoder's answers and the price index are those at the stream's start.
-    """
-    responses = inputs.read("geocoder_responses")
-    datasets = materialize(listed_datasets(inputs.read("catalog_responses")))
-    hits, landmark = materialize(first_hits(responses)), locate_landmark(responses)
-    index = materialize(newest_index(inputs.read("cpi_responses")))
+    """Carry newly landed sales through staging, geocoding and enrichment, as the daily run does."""
 
     def load(batch: DataFrame) -> None:
-        stage_sales(warehouse, from_datasets(batch, datasets))
-        geocode_new_sales(warehouse, hits)
-        enrich_warehouse(warehouse, index, landmark)
+        stage_sales(warehouse, from_datasets(batch, inputs.datasets()))
+        geocode_new_sales(warehouse, inputs.read("geocoder_responses"))
+        enrich_warehouse(warehouse, inputs.index(), inputs.landmark())
 
     return start_stream(inputs.stream("resale_rows", options.files_per_batch), load, options)
 

@@ -83,6 +83,11 @@ def test_first_and_last_per_key_take_whole_rows(spark):
     assert tuples(merge.last_per_key(rows, ["key"], ["row_id"])) == [(None, 5, "z"), ("a", 3, "y")]
 
 
+def test_removing_repeats_and_known_keys_shuffles_each_side_once(spark, as_if_huge, facts):
+    new = merge.absent_from(merge.first_per_key(facts, ["key"], ["fact_id"]), materialize(facts), ["key"])
+    assert physical_plan(new).count(") Exchange") == 2
+
+
 def test_unused_ids_are_unique_and_do_not_depend_on_the_input_layout(spark):
     stored = small_table(spark, [(41,), (-3,)], "item_id bigint")
     names = spark.range(200).select(F.col("id").cast("string").alias("name"))

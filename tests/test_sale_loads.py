@@ -8,7 +8,6 @@ from flatscope.plans import sale_loads
 from flatscope.queries import loads
 from flatscope.queries.context import Landed
 from flatscope.sources.catalog import listed_datasets
-from flatscope.sources.geocoder import first_hits
 from tests.awkward_inputs import CATALOG, GEOCODER, sale
 from tests.support import assert_same_rows, landed, run_sql, stated, tuples
 
@@ -19,8 +18,8 @@ def stage(spark, warehouse):
 
 
 @pytest.fixture
-def hits(spark):
-    return first_hits(landed(spark, "geocoder_responses", GEOCODER))
+def responses(spark):
+    return landed(spark, "geocoder_responses", GEOCODER)
 
 
 def test_backfill_stages_each_sound_sale_under_its_own_id(spark, any_input):
@@ -66,16 +65,16 @@ def test_without_a_live_dataset_nothing_is_staged(spark, empty_input):
     assert loads.resale_live_load(spark, empty_input).isEmpty()
 
 
-def test_each_staged_sale_is_handed_to_the_geocoder_once(stage, warehouse, hits):
+def test_each_staged_sale_is_handed_to_the_geocoder_once(stage, warehouse, responses):
     stage(sale(), sale(block="2"), sale(block="3"), sale(block="never searched"))
-    assert sale_loads.geocode_new_sales(warehouse, hits).percent_unmatched == 50
+    assert sale_loads.geocode_new_sales(warehouse, responses).percent_unmatched == 50
 
     stage(sale(block="5"))
     stage(sale(resale_price=1.0))
-    second = sale_loads.geocode_new_sales(warehouse, hits)
+    second = sale_loads.geocode_new_sales(warehouse, responses)
     assert (second.added.count(), second.percent_unmatched) == (2, 0)
 
-    nothing_new = sale_loads.geocode_new_sales(warehouse, hits)
+    nothing_new = sale_loads.geocode_new_sales(warehouse, responses)
     assert nothing_new.added.isEmpty() and nothing_new.percent_unmatched is None
     located = warehouse.staged_sales.read().where("block IN ('1', '5')")
     assert tuples(warehouse.flats.read(), "flat_id", "resale_price") == tuples(located, "sale_id", "resale_price")
@@ -83,5 +82,5 @@ def test_each_staged_sale_is_handed_to_the_geocoder_once(stage, warehouse, hits)
 
 def test_geocoding_without_any_answers_leaves_the_sales_in_staging(spark, stage, warehouse, at_any_size):
     stage(sale())
-    outcome = sale_loads.geocode_new_sales(warehouse, first_hits(landed(spark, "geocoder_responses", [])))
+    outcome = sale_loads.geocode_new_sales(warehouse, landed(spark, "geocoder_responses", []))
     assert outcome.added.isEmpty() and outcome.percent_unmatched == 100

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flatscope.functions.geo import SPHERE
 from flatscope.operators.spatial import distinct_locations, nearest_of_each_kind, radius_join
 from flatscope.session import small_table
+from flatscope.storage.scratch import materialize
 from tests.support import BROADCAST_LIMIT, physical_plan, spark_setting, tuples
 
 POINT = "point_id bigint, latitude double, longitude double"
@@ -88,6 +89,12 @@ def test_copies_count_against_the_broadcast_limit(spark, points, targets):
     assert "Broadcast" not in plan(10_000)
 
 
+def test_no_filter_repeats_the_trigonometry(spark, points, targets):
+    sides = materialize(small_table(spark, points, POINT)), materialize(small_table(spark, targets, TARGET))
+    filters = [line for line in physical_plan(radius_join(*sides, 2.0)).splitlines() if line.startswith("Condition")]
+    assert filters and not any("COS" in condition for condition in filters)
+
+
 def test_nearest_search_widens_until_it_finds_the_true_nearest(spark, at_any_size):
     places = scatter(3, 12, 1.0)
     spots = [*scatter(4, 3, 0.4), places[0], places[0], (None, 0.0)]

@@ -1,4 +1,4 @@
-"""Exact radius and nearest-neighbour joins as equi-joins on grid cells.
+"""An exact radius join as an equi-join on grid cells.
 
 Space around the earth's centre is cut into cubes twice as wide as the radius. Whatever is in reach
 of a place lies in the eight cubes nearest to it, so one side is copied to those eight and joined
@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.geo import SPHERE, Earth, Position, haversine_km, is_located, short_geodesic_km, squared_chord
-from flatscope.operators.columns import stack
 from flatscope.operators.joins import pair_join
 from flatscope.operators.sizing import estimated_bytes
 from flatscope.schemas import LOCATION
-from flatscope.storage.scratch import materialize
 
 MAX_RADIUS_KM = 200.0
 
@@ -31,7 +29,6 @@ _CORNER_OFFSETS = [sum(steps) for steps in product(*((0, stride) for stride in _
 # Up to MAX_RADIUS_KM, a path on the surface is longer than its chord by less than this share.
 _CHORD_SLACK = 1e-4
 _ROUNDING_KM = 1e-9
-_SEARCH_GROWTH = 4
 
 
 def radius_join(
@@ -76,55 +73,6 @@ def distinct_locations(points: DataFrame) -> DataFrame:
     return points.where(is_located()).select(*LOCATION).distinct()
 
 
-def nearest_of_each_kind(
-    locations: DataFrame,
-    targets: DataFrame,
-    kinds: Sequence[str],
-    count_within_km: float,
-    limit_km: float,
-    earth: Earth,
-    identity: Sequence[str] = (),
-) -> DataFrame:
-    """For each distinct location and ``kind``: how far the nearest target is, and how many are close by.
-
-    The result has the coordinates, ``kind``, ``n_within``, ``distance_km`` and the nearest target's
-    ``identity`` columns, whose order breaks ties. The latter are null if nothing is under ``limit_km``.
-    Naming the target takes a sort of the pairs, so ask for it only if it is needed.
-
-    The search starts at the counting radius and widens only for the locations still without an
-    answer. A hit inside a fully searched circle is the true nearest, so the result is exact.
-    """
-    if not 0 < count_within_km < limit_km:
-        raise ValueError("The counting radius must be positive and below the limit.")
-    first_on_spot = [F.min(F.struct(*identity)).alias("target")] if identity else []
-    spots = materialize(
-        targets.where(F.col("kind").isin(*kinds) & is_located())
-        .groupBy("kind", *LOCATION)
-        .agg(F.count("*").alias("weight"), *first_on_spot)
-    )
-    distance = F.col("distance_km")
-    summary = [
-        F.sum(F.when(distance <= count_within_km, F.col("weight")).otherwise(0)).alias("n_within"),
-        F.min(distance).alias("distance_km"),
-    ]
-    if identity:
-        summary.append(F.min(F.when(distance.isNotNull(), F.struct(distance, "target")))["target"].alias("target"))
-
-    unanswered = locations.withColumn("kind", F.explode(F.lit(list(kinds))))
-    radius, answers = count_within_km, []
-    pairs = radius_join(locations, spots, radius, earth)
-    while True:
-        found = materialize(stack([pairs, unanswered]).groupBy(*LOCATION, "kind").agg(*summary))
-        unanswered = found.where(distance.isNull()).select(*LOCATION, "kind")
-        if radius == limit_km or unanswered.isEmpty():
-            break
-        answers.append(found.where(distance.isNotNull()))
-        radius = min(radius * _SEARCH_GROWTH, limit_km)
-        pairs = radius_join(unanswered, spots, radius, earth, on=["kind"], inclusive=False)
-    named = (f"target.{column}" for column in identity)
-    return stack([*answers, found]).select(*LOCATION, "kind", "n_within", "distance_km", *named)
-
-
 class _Side(NamedTuple):
     """The located rows of one side of a radius join, with coordinates and position under a prefix of their own.
 

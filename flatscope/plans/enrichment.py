@@ -46,23 +46,34 @@ def with_cbd_distance(flats: DataFrame, landmark: Point) -> DataFrame:
     return _fill(flats, {"distance_from_cbd": haversine_km(F.col("latitude"), F.col("longitude"), *to_landmark)})
 
 
-def update_flats(warehouse: Warehouse, *fills: Fill) -> None:
-    """Apply ``fills`` to the open rows in a single rewrite. Ends quietly if there is no table yet."""
-    if not warehouse.flats.exists():
-        log.info("The warehouse holds no sales yet.")
-        return
-    rows = warehouse.flats.read_open()
-    for fill in fills:
-        rows = fill(rows)
-    warehouse.flats.replace(rows)
+def with_stored_counts(flats: DataFrame, warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> DataFrame:
+    """Store the flats' missing pairs, then fill their counts from the pair tables.
+
+    Counting what is stored keeps both in step even if the amenities change between two attempts.
+    """
+    unfinished = store_pairs(flats, warehouse, kinds)
+    if not unfinished:
+        return flats
+    counts = (
+        warehouse.pairs(unfinished)
+        .where(F.col("flat_id") >= min(unfinished.values()))
+        .groupBy("flat_id")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in unfinished))
+    )
+    counted = flats.join(counts, "flat_id", "left")
+    return _fill(counted, {COUNT_COLUMNS[kind]: F.zeroifnull(kind) for kind in unfinished}).drop(*unfinished)
+
 
+def with_derived_columns(flats: DataFrame, warehouse: Warehouse, index: DataFrame, landmark: Point) -> DataFrame:
+    """Store the flats' missing pairs and fill all their derived columns."""
+    return with_cbd_distance(with_real_price(with_stored_counts(flats, warehouse), index), landmark)
 
-def store_pairs(warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> dict[str, int]:
+
+def store_pairs(flats: DataFrame, warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> dict[str, int]:
     """Store the pairs of the flats that have no count yet, unless an earlier attempt did.
 
     Returns the kinds that still need counting, each with the smallest ``flat_id`` that does.
     """
-    flats = warehouse.flats.read_open()
     uncounted = {kind: F.col(COUNT_COLUMNS[kind]).isNull() for kind in kinds}
     first_ids = flats.agg(*(F.min(F.when(lacks_count, F.col("flat_id"))) for lacks_count in uncounted.values())).first()
     unfinished = {kind: first_id for kind, first_id in zip(uncounted, first_ids, strict=True) if first_id is not None}
@@ -78,22 +89,22 @@ def store_pairs(warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> d
     return unfinished
 
 
+def update_flats(warehouse: Warehouse, fill: Fill) -> None:
+    """Rewrite the warehouse's open rows with ``fill`` applied. Ends quietly if there is no table yet."""
+    if not warehouse.flats.exists():
+        log.info("The warehouse holds no sales yet.")
+        return
+    warehouse.flats.replace(fill(warehouse.flats.read_open()))
+
+
 def count_amenities(warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> None:
-    """Store pairs and then counts for the kinds that are not finished."""
-    unfinished = store_pairs(warehouse, kinds)
-    if unfinished:
-        update_flats(warehouse, partial(_with_stored_counts, warehouse=warehouse, unfinished=unfinished))
+    """Store pairs and then counts for those of the kinds that are not finished."""
+    update_flats(warehouse, partial(with_stored_counts, warehouse=warehouse, kinds=kinds))
 
 
 def enrich_warehouse(warehouse: Warehouse, index: DataFrame, landmark: Point) -> None:
     """Store all missing pairs, then fill every derived column in one rewrite of the open rows."""
-    unfinished = store_pairs(warehouse)
-    update_flats(
-        warehouse,
-        partial(_with_stored_counts, warehouse=warehouse, unfinished=unfinished),
-        partial(with_real_price, index=index),
-        partial(with_cbd_distance, landmark=landmark),
-    )
+    update_flats(warehouse, partial(with_derived_columns, warehouse=warehouse, index=index, landmark=landmark))
 
 
 def check_pairs(warehouse: Warehouse) -> None:
@@ -106,20 +117,6 @@ def check_pairs(warehouse: Warehouse) -> None:
         raise BrokenPairs(f"The pairs of {broken} amenities lack their amenity or a distance.")
 
 
-def _with_stored_counts(flats: DataFrame, warehouse: Warehouse, unfinished: dict[str, int]) -> DataFrame:
-    """Counts come from the pair tables, so both agree even if amenities changed between two attempts."""
-    if not unfinished:
-        return flats
-    counts = (
-        warehouse.pairs(unfinished)
-        .where(F.col("flat_id") >= min(unfinished.values()))
-        .groupBy("flat_id")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in unfinished))
-    )
-    counted = flats.join(counts, "flat_id", "left")
-    return _fill(counted, {COUNT_COLUMNS[kind]: F.zeroifnull(kind) for kind in unfinished}).drop(*unfinished)
-
-
 def _fill(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Set each column where it is null, or add it if the rows lack it."""
     kept = {name: F.coalesce(name, values[name]) for name in rows.columns if name in values}

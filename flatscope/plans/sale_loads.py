@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from flatscope.functions.geo import is_located
 from flatscope.functions.housing import street_address
 from flatscope.functions.parsing import is_month, month_start, month_text
+from flatscope.operators.columns import conform
 from flatscope.operators.joins import keep_listed
 from flatscope.operators.merge import absent_from, first_per_key
+from flatscope.plans.enrichment import Fill
 from flatscope.schemas import FIRST_SALE_MONTH, SALE_COLUMNS, SALE_KEY
 from flatscope.session import run_together
 from flatscope.sources.geocoder import geocode, hits_for
+from flatscope.storage.scratch import materialize
 from flatscope.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -106,10 +109,11 @@ def stage_sales(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return inserted
 
 
-def geocode_new_sales(warehouse: Warehouse, responses: DataFrame) -> GeocodedSales:
+def geocode_new_sales(warehouse: Warehouse, responses: DataFrame, enrich: Fill | None = None) -> GeocodedSales:
     """Locate the sales staged since the last hand-over and append the located ones under their staging ids.
 
     The hand-over mark is published together with the rows, so no sale is skipped or appended twice.
+    ``enrich`` may fill their derived columns on the way; otherwise a later update does.
     """
     staged_up_to = warehouse.staged_sales.last_id()
     new_sales = warehouse.staged_sales.appended_after(warehouse.flats.last_id())
@@ -123,6 +127,8 @@ def geocode_new_sales(warehouse: Warehouse, responses: DataFrame) -> GeocodedSal
         .where(is_located())
         .withColumns({"flat_id": F.col("sale_id"), "transaction_month": month_start(F.col("transaction_month"))})
     )
+    if enrich:
+        located = enrich(materialize(conform(located, warehouse.flats.schema)))
     added = warehouse.flats.append(located, staged_up_to)
     percent_unmatched = matching.get["percent_unmatched"]
     log.info("The geocoder could not place %.2f%% of the newly staged sales.", percent_unmatched)

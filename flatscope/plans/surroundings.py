@@ -10,16 +10,16 @@ from flatscope.functions.geodesic import geodesic_km
 from flatscope.functions.housing import street_address
 from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
+from flatscope.operators.nearest import nearest_of_each_kind, one_row_per_kind
 from flatscope.operators.sizing import use_all_cores
-from flatscope.operators.spatial import distinct_locations, nearest_of_each_kind, radius_join
+from flatscope.operators.spatial import distinct_locations, radius_join
 from flatscope.plans.proximity import NEIGHBOURHOOD_KM
 from flatscope.schemas import LOCATION
 from flatscope.sources.amenity_files import GENERIC_PARK_NAME
 from flatscope.sources.geocoder import geocode
 
 KINDS = ["school", "hawker", "park", "mall", "mrt", "supermarket"]
-_FEATURE_NAMES = {"distance_km": "{kind}_dist", "n_within": "num_{kind}_2km"}
-AMENITY_FEATURES = [name.format(kind=kind) for kind in KINDS for name in _FEATURE_NAMES.values()]
+AMENITY_FEATURES = [name for kind in KINDS for name in (f"{kind}_dist", f"num_{kind}_2km")]
 CITY_CENTRE = Point(1.299308, 103.845285)
 
 # Nothing this far away counts as nearest; a kind with nothing nearer is given this distance.
@@ -45,26 +45,22 @@ def centre_distance() -> Column:
 
 def nearest_amenities(points: DataFrame, amenities: DataFrame) -> DataFrame:
     """Each located point once per kind, with the nearest amenity (the smaller id wins a tie) and the count nearby."""
-    nearest = _nearest_by_location(points, amenities, identity=["amenity_id", "name"]).select(
-        *LOCATION,
+    by_location = _nearest_by_location(points, amenities, identity=["amenity_id", "name"])
+    return one_row_per_kind(lookup_join(points, by_location, LOCATION, "inner"), KINDS).select(
+        *points.columns,
         "kind",
-        "amenity_id",
-        F.when(F.col("amenity_id").isNull(), "").otherwise(F.col("name")).alias("name"),
-        "distance_km",
+        "target.amenity_id",
+        F.when(F.col("target").isNull(), "").otherwise(F.col("target.name")).alias("name"),
+        _up_to_limit("distance_km").alias("distance_km"),
         F.col("n_within").alias("n_within_2km"),
     )
-    return lookup_join(points, nearest, LOCATION, "inner")
 
 
 def with_surroundings(points: DataFrame, amenities: DataFrame) -> DataFrame:
     """Add ``AMENITY_FEATURES`` and ``centre_dist``, measured once per spot; they are null without a location."""
-    features = (
-        F.max(F.when(F.col("kind") == kind, F.col(measure))).alias(name.format(kind=kind))
-        for kind in KINDS
-        for measure, name in _FEATURE_NAMES.items()
-    )
-    by_location = _nearest_by_location(points, amenities).groupBy(*LOCATION).agg(*features)
-    return lookup_join(points, by_location.withColumn("centre_dist", centre_distance()), LOCATION)
+    measures = (measure for kind in KINDS for measure in (_up_to_limit(f"{kind}.distance_km"), f"{kind}.n_within"))
+    features = _nearest_by_location(points, amenities).select(*LOCATION, *measures).toDF(*LOCATION, *AMENITY_FEATURES)
+    return lookup_join(points, features.withColumn("centre_dist", centre_distance()), LOCATION)
 
 
 def nearby_amenities(points: DataFrame, amenities: DataFrame) -> DataFrame:
@@ -102,5 +98,8 @@ def choose_layers(points: DataFrame, shown: Iterable[str] | None = None, hidden:
 
 def _nearest_by_location(points: DataFrame, amenities: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
     locations = distinct_locations(points)
-    nearest = nearest_of_each_kind(locations, amenities, KINDS, NEIGHBOURHOOD_KM, SEARCH_LIMIT_KM, WGS84, identity)
-    return nearest.fillna({"distance_km": SEARCH_LIMIT_KM})
+    return nearest_of_each_kind(locations, amenities, KINDS, NEIGHBOURHOOD_KM, SEARCH_LIMIT_KM, WGS84, identity)
+
+
+def _up_to_limit(distance: str) -> Column:
+    return F.coalesce(distance, F.lit(SEARCH_LIMIT_KM))

@@ -26,12 +26,15 @@ class Landed(Inputs):
         return sale_loads.from_datasets(self.read_checked("resale_rows"), self.datasets())
 
     def deflated_flats(self) -> DataFrame:
+        """The stored sales with their real price."""
         return enrichment.with_real_price(self.read("flats"), self.index())
 
     def flats_with_cbd_distance(self) -> DataFrame:
+        """The stored sales with their distance to the business district."""
         return enrichment.with_cbd_distance(self.read("flats"), self.landmark())
 
     def counted_flats(self) -> DataFrame:
+        """The stored sales with their four amenity counts."""
         return proximity.with_amenity_counts(self.read("flats"), self.read("amenities"))
 
     def enriched_flats(self) -> DataFrame:
@@ -40,6 +43,7 @@ class Landed(Inputs):
         return enrichment.with_cbd_distance(deflated, self.landmark())
 
     def valuation_examples(self) -> DataFrame:
+        """The stored sales that the valuation forest can learn from or be tested on."""
         return valuation.sale_examples(self.deflated_flats(), self.read("amenities"), self.read("town_regions"))
 
     def trial_warehouse(self, history: Iterable[str] = ()) -> Warehouse:

@@ -30,7 +30,7 @@ def daily_run_restart(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     first_attempt = Landed(spark, input_dir).trial_warehouse(INTEGRATED_TABLES)
     enrichment.count_amenities(first_attempt, ["mrt"])
-    enrichment.store_pairs(first_attempt, ["school"])
+    enrichment.store_pairs(first_attempt.flats.read_open(), first_attempt, ["school"])
 
     warehouse = Warehouse(spark, first_attempt.folder)
     enrichment.count_amenities(warehouse)
@@ -69,7 +69,7 @@ def cbd_distance_update(spark: SparkSession, input_dir: str) -> DataFrame:
 def amenity_radius_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every station, school, park and supermarket within 2 km of each flat, stored, checked and exported."""
     warehouse = Landed(spark, input_dir).trial_warehouse(INTEGRATED_TABLES)
-    enrichment.store_pairs(warehouse)
+    enrichment.store_pairs(warehouse.flats.read_open(), warehouse)
     runs.run_pair_export(spark, warehouse.folder, scratch_folder(spark))
     return warehouse.pairs().select("flat_id", "amenity_id", "kind", "distance_km")
 

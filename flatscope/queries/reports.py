@@ -1,12 +1,11 @@
 """The tables behind the price report. The unit price is the price per square metre."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.operators.columns import stack
-from flatscope.plans import amenity_reports, enrichment, market_reports, runs
+from flatscope.plans import amenity_reports, market_reports, runs
+from flatscope.plans.enrichment import update_flats, with_cbd_distance, with_real_price
 from flatscope.queries.context import INTEGRATED_TABLES, Landed
 from flatscope.session import small_table
 from flatscope.storage.scratch import materialize, scratch_folder
@@ -16,11 +15,8 @@ def price_report_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all sixteen report tables, and give each one's number of rows and total of ``n``."""
     landed = Landed(spark, input_dir)
     warehouse = landed.trial_warehouse(INTEGRATED_TABLES)
-    enrichment.update_flats(
-        warehouse,
-        partial(enrichment.with_real_price, index=landed.index()),
-        partial(enrichment.with_cbd_distance, landmark=landed.landmark()),
-    )
+    index, landmark = landed.index(), landed.landmark()
+    update_flats(warehouse, lambda flats: with_cbd_distance(with_real_price(flats, index), landmark))
     tables = runs.run_price_report(spark, warehouse.folder, scratch_folder(spark))
     rows = [table.select(F.lit(name).alias("report"), "n") for name, table in tables.items()]
     every_report = small_table(spark, [(name,) for name in tables], "report string")

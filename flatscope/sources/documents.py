@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.operators.columns import evaluated_once, stack
-from flatscope.operators.sizing import shuffle_partitions, use_all_cores
+from flatscope.operators.sizing import input_bytes, shuffle_partitions, use_all_cores
 
 LARGE_DOCUMENT_BYTES = 1 << 20
 
@@ -41,6 +41,8 @@ def split_documents(documents: DataFrame, into_records: Callable[[DataFrame], Da
 
     Documents differ widely in length, and a single long one would otherwise hold up the whole stage.
     """
+    if input_bytes(documents) <= LARGE_DOCUMENT_BYTES:
+        return into_records(use_all_cores(documents))
     is_large = F.octet_length("body") > LARGE_DOCUMENT_BYTES
     of_small = into_records(use_all_cores(documents.where(~is_large)))
     of_large = into_records(documents.where(is_large)).repartition(shuffle_partitions(documents.sparkSession))

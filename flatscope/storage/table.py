@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from flatscope.operators.columns import conform
 from flatscope.storage import files
-from flatscope.storage.versions import Version, publish, published_versions
+from flatscope.storage.versions import Version, abandoned_writes, publish, published_versions
 
 _APPEND = "append"
 _REPLACE = "replace"
@@ -75,7 +75,7 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders that no new read will open. They may be removed once the running jobs have ended."""
         older, _ = self._older_and_current()
-        return self._open_paths(older)
+        return self._open_paths(older) + abandoned_writes(self.spark, self.folder)
 
     def _versions(self) -> list[Version]:
         return published_versions(self.spark, self.folder)

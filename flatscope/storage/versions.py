@@ -43,6 +43,13 @@ def latest_version(spark: SparkSession, folder: str) -> Version:
     return versions[-1]
 
 
+def abandoned_writes(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of writes that never finished although a later one did."""
+    published = {version.number for version in published_versions(spark, folder)}
+    unfinished = (path for path in files.glob(spark, f"{folder}/[0-9]*") if _number(path) not in published)
+    return [path for path in unfinished if _number(path) < max(published, default=0)]
+
+
 def publish(
     spark: SparkSession, folder: str, write: Callable[[str], object], kind: str = "done", last_id: int | None = None
 ) -> Version:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flatscope.plans.amenity_loads import stage_schools
-from flatscope.plans.enrichment import enrich_warehouse
+from flatscope.plans.enrichment import with_derived_columns
 from flatscope.plans.sale_loads import from_datasets, geocode_new_sales, stage_sales
 from flatscope.sources.inputs import Inputs
 from flatscope.storage.warehouse import Warehouse
@@ -29,12 +29,15 @@ def start_sale_ingest(inputs: Inputs, warehouse: Warehouse, options: StreamOptio
 
 
 def start_sale_enrichment(inputs: Inputs, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
-    """Carry newly landed sales through staging, geocoding and enrichment, as the daily run does."""
+    """Carry newly landed sales through staging, geocoding and enrichment into the warehouse.
+
+    A batch only appends its own sales and pairs. Real prices that have no index yet are left to the daily run.
+    """
 
     def load(batch: DataFrame) -> None:
         stage_sales(warehouse, from_datasets(batch, inputs.datasets()))
-        geocode_new_sales(warehouse, inputs.read("geocoder_responses"))
-        enrich_warehouse(warehouse, inputs.index(), inputs.landmark())
+        enrich = partial(with_derived_columns, warehouse=warehouse, index=inputs.index(), landmark=inputs.landmark())
+        geocode_new_sales(warehouse, inputs.read("geocoder_responses"), enrich)
 
     return start_stream(inputs.stream("resale_rows", options.files_per_batch), load, options)
 

@@ -8,7 +8,6 @@ from flatscope.functions.housing import real_price
 from flatscope.operators.merge import replace_by_key
 from flatscope.plans.enrichment import with_cpi
 from flatscope.plans.sale_loads import landing_timing
-from flatscope.sources.cpi import newest_index
 from flatscope.sources.inputs import Inputs
 from flatscope.storage.scratch import materialize
 from flatscope.storage.warehouse import Warehouse
@@ -22,7 +21,7 @@ def start_monthly_prices(inputs: Inputs, warehouse: Warehouse, options: StreamOp
     """Keep ``monthly_town_prices`` current. The state is one running total per month and town."""
     key = ["transaction_month", "town"]
     table = warehouse.table("monthly_town_prices")
-    index = newest_index(inputs.read("cpi_responses"))
+    index = inputs.index()
     totals = (
         inputs.stream("flats", options.files_per_batch)
         .dropna(subset=key)

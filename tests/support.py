@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flatscope.ml import forest
-from flatscope.operators import joins, quantiles, ranking
+from flatscope.operators import joins, nearest, quantiles, ranking
 from flatscope.queries.sql import statement
 from flatscope.schemas import INPUT_SCHEMAS
 from flatscope.sources import documents
@@ -149,6 +149,7 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "PAIRS_PER_TASK", 100)
         patch.setattr(joins, "PROBED_SHARE", 1.0)
         patch.setattr(joins, "MAX_INLINE_KEYS", 1)
+        patch.setattr(nearest, "FEW_PAIRS", 0)
         patch.setattr(quantiles, "MAX_SORTED_VALUES", 20)
         patch.setattr(ranking, "MAX_INLINE_CATEGORIES", 2)
         patch.setattr(documents, "LARGE_DOCUMENT_BYTES", 500)

@@ -97,7 +97,7 @@ def test_a_daily_run_survives_a_stop_before_each_write_and_a_repeat(spark, awkwa
 def test_a_restart_does_not_redo_finished_kinds(stored):
     enrichment.count_amenities(stored, ["mrt"])
     station_files = stored.pairs(["mrt"]).inputFiles()
-    assert set(enrichment.store_pairs(stored)) == {"school", "park", "supermarket"}
+    assert set(enrichment.store_pairs(stored.flats.read_open(), stored)) == {"school", "park", "supermarket"}
     assert stored.pairs(["mrt"]).inputFiles() == station_files
 
 

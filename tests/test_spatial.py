@@ -5,13 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatscope.functions.geo import SPHERE
-from flatscope.operators.spatial import distinct_locations, nearest_of_each_kind, radius_join
+from flatscope.operators.nearest import nearest_of_each_kind, one_row_per_kind
+from flatscope.operators.spatial import distinct_locations, radius_join
 from flatscope.session import small_table
 from flatscope.storage.scratch import materialize
 from tests.support import BROADCAST_LIMIT, physical_plan, spark_setting, tuples
 
 POINT = "point_id bigint, latitude double, longitude double"
 TARGET = "target_id bigint, kind string, latitude double, longitude double"
+KINDS = ["a", "b", "c"]
 
 # A city, the equator at the prime meridian, the date line, the far north and the south pole.
 CENTRES = [(1.3, 103.8), (0.0, 0.0), (-17.0, 180.0), (78.0, 15.0), (-89.97, 0.0)]
@@ -101,11 +103,12 @@ def test_nearest_search_widens_until_it_finds_the_true_nearest(spark, at_any_siz
     targets = [(len(spots) - number, "a" if number % 3 < 2 else "b", *spot) for number, spot in enumerate(spots)]
     expected = []
     for place in sorted(set(places)):
-        for kind in "abc":
+        for kind in KINDS:
             found = [(kilometres(place, target[2:]), target[0]) for target in targets if target[1] == kind]
             distance, target_id = min((hit for hit in found if hit[0] < 100), default=(None, None))
             expected.append((*place, kind, sum(hit[0] <= 2 for hit in found), pytest.approx(distance), target_id))
 
     locations = distinct_locations(small_table(spark, [(1, *place) for place in places], POINT))
-    nearest = nearest_of_each_kind(locations, small_table(spark, targets, TARGET), "abc", 2, 100, SPHERE, ["target_id"])
-    assert tuples(nearest) == expected
+    nearest = nearest_of_each_kind(locations, small_table(spark, targets, TARGET), KINDS, 2, 100, SPHERE, ["target_id"])
+    found = one_row_per_kind(nearest, KINDS).withColumn("target", F.col("target.target_id"))
+    assert tuples(found) == expected

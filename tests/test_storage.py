@@ -11,7 +11,7 @@ from flatscope.session import small_table
 from flatscope.storage.scratch import materialize, scratch_folder, scratch_scope
 from flatscope.storage.table import Table
 from flatscope.storage.versions import publish_csv, publish_tables, read_published
-from tests.support import local, spark_setting, tuples
+from tests.support import Stopped, local, spark_setting, stopping_before, tuples
 
 SCHEMA = "item_id bigint, price double"
 
@@ -83,6 +83,8 @@ def test_appends_can_be_read_from_a_mark(table, items):
 def test_superseded_folders_are_exactly_those_that_reads_skip(table, items):
     table.append(items((1, 5.0), (2, None)), last_id=2)
     table.replace(table.read_open())
+    with stopping_before("append"), pytest.raises(Stopped):
+        table.append(items((3, None)))
     table.replace(table.read_open())
     stored = set(Path(table.folder).rglob("*.parquet"))
     superseded = {file for folder in table.superseded() for file in local(folder).rglob("*.parquet")}

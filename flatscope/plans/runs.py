@@ -137,7 +137,7 @@ def run_valuation_training(
     """Train the valuation forest on the warehouse's sales and return its new version."""
     inputs = Inputs(spark, input_dir)
     flats = Warehouse(spark, warehouse_dir).flats.read()
-    sales = valuation.sale_examples(flats, inputs.read("amenities"), inputs.read("town_regions"))
+    sales = valuation.sale_examples(flats, inputs.valuation_amenities(), inputs.read("town_regions"))
     return valuation.train_valuation_model(ModelStore(spark, model_dir), sales, settings)
 
 
@@ -159,7 +159,7 @@ def _price_examples(warehouse: Warehouse) -> DataFrame:
 
 
 def _value_requests(inputs: Inputs, load_model: Callable[[], valuation.Forest], output_dir: str) -> DataFrame:
-    requests, amenities = inputs.read_checked("valuation_requests"), inputs.read("amenities")
+    requests, amenities = inputs.read_checked("valuation_requests"), inputs.valuation_amenities()
     describe = partial(valuation.request_features, requests, inputs.hits(), amenities, inputs.read("town_regions"))
     described, model = run_together(inputs.spark, [describe, load_model])
     priced = materialize(valuation.price_requests(described, model))

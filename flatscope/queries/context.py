@@ -44,7 +44,7 @@ class Landed(Inputs):
 
     def valuation_examples(self) -> DataFrame:
         """The stored sales that the valuation forest can learn from or be tested on."""
-        return valuation.sale_examples(self.deflated_flats(), self.read("amenities"), self.read("town_regions"))
+        return valuation.sale_examples(self.deflated_flats(), self.valuation_amenities(), self.read("town_regions"))
 
     def trial_warehouse(self, history: Iterable[str] = ()) -> Warehouse:
         """A new warehouse in scratch space in which the ``history`` tables hold the earlier loads."""

@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampT
 from flatscope.functions.geo import Point
 from flatscope.operators.columns import nan_to_null
 from flatscope.schemas import INPUT_SCHEMAS
-from flatscope.sources import catalog, cpi, geocoder
+from flatscope.sources import amenity_files, catalog, cpi, geocoder
 from flatscope.storage import files
 
 
@@ -22,6 +22,7 @@ class Inputs:
         self.folder = folder
 
     def has(self, name: str) -> bool:
+        """Whether the table has been landed."""
         return bool(files.glob(self.spark, self._path(name)))
 
     def read(self, name: str) -> DataFrame:
@@ -69,6 +70,12 @@ class Inputs:
         """Where the business district is."""
         return geocoder.locate_landmark(self.read("geocoder_responses"))
 
+    def valuation_amenities(self) -> DataFrame:
+        """The six kinds of amenity that valuations measure: the landed ``amenities``, or else the coordinate files."""
+        if self.has("amenities"):
+            return self.read("amenities")
+        return amenity_files.read_coordinate_files(self.read("amenity_files")).drop("file_id").distinct()
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

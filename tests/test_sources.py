@@ -87,6 +87,12 @@ def test_file_rows_are_numbered_by_file_and_line(spark):
     assert tuples(rows, "row_id", "month") == [(1, "2024-05"), (2, "2024-03"), (3, "2024-04")]
 
 
+def test_without_stored_amenities_valuations_use_the_coordinate_files(spark, tmp_path):
+    downloaded_twice = [{"kind": "mall_csv", "body": "name,lat,lon\nElm Mall,1.3,103.8"}] * 2
+    pq.write_table(input_rows("amenity_files", downloaded_twice), tmp_path / "amenity_files.parquet")
+    assert tuples(Inputs(spark, str(tmp_path)).valuation_amenities()) == [("mall", "Elm Mall", 1.3, 103.8)]
+
+
 def test_a_landmark_that_was_never_searched_has_no_coordinates(spark):
     assert locate_landmark(landed(spark, "geocoder_responses", [])) == (None, None)
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Below this an input is read by too few tasks to occupy half of the cores.
 _SMALL_INPUT_BYTES_PER_CORE = 2 << 20
 
-# Below this one task is done before a shuffle could pay off.
-_TINY_INPUT_BYTES = 64 << 10
+# With less than this to work on, a task is over before it has paid for itself.
+_MIN_BYTES_PER_TASK = 64 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,9 +35,9 @@ def use_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
 
     Given a ``unique_key`` to deal the rows by, Spark need not sort them to make the deal repeatable.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _TINY_INPUT_BYTES < input_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE
-    return rows.repartition(cores, *unique_key) if is_small else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def _bytes_of(plan) -> int:

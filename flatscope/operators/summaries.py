@@ -1,33 +1,56 @@
-"""Histograms, league tables and standardisation."""
+"""Histograms, density grids, league tables and standardisation."""
 
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.operators.columns import stack
 
 
-def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
-    """Count a column's non-null values in bins of equal width, empty bins included.
+class _Bins(NamedTuple):
+    """Bins of equal width from the smallest value to the greatest, which belongs to the last one."""
 
-    The greatest value belongs to the last bin. If all values are equal, the range is widened by a
-    half on either side. Without values there are no bins.
-    """
+    low: float
+    span: float
+    n: int
+
+    @classmethod
+    def between(cls, low: float | None, high: float | None, n: int) -> Self:
+        """If all values are equal, the range is widened by a half on either side."""
+        return cls((low or 0.0) - 0.5, 1.0, n) if low == high else cls(low, high - low, n)
+
+    def place_of(self, value: Column) -> Column:
+        return F.least(F.floor(self.n * (value - self.low) / self.span), F.lit(self.n - 1)).cast("int")
+
+    def value_at(self, place: Column) -> Column:
+        return self.low + place * self.span / self.n
+
+
+def histogram(rows: DataFrame, column: str, n_bins: int) -> DataFrame:
+    """Count a column's non-null values in bins of equal width, empty ones included; no bins without values."""
     values = rows.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
     low, high = values.agg(F.min("value"), F.max("value")).first()
-    every_bin = rows.sparkSession.range(0, 0 if low is None else bins, numPartitions=1).toDF("bin")
-    if low == high:
-        low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
-
-    place = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1))
-    counted = stack([values.withColumn("bin", place), every_bin]).groupBy("bin").agg(F.count("value").alias("n"))
-    return counted.select(
-        F.col("bin").cast("int"),
-        (low + F.col("bin") * (high - low) / bins).alias("bin_low"),
-        (low + (F.col("bin") + 1) * (high - low) / bins).alias("bin_high"),
-        "n",
+    bins, place = _Bins.between(low, high, n_bins), F.col("bin")
+    every_bin = rows.sparkSession.range(0, 0 if low is None else n_bins, numPartitions=1).selectExpr("int(id) AS bin")
+    return (
+        stack([values.withColumn("bin", bins.place_of(F.col("value"))), every_bin])
+        .groupBy(place)
+        .agg(F.count("value").alias("n"))
+        .select(place, bins.value_at(place).alias("bin_low"), bins.value_at(place + 1).alias("bin_high"), "n")
+    )
+
+
+def density_grid(points: DataFrame, x: str, y: str, n_bins: int) -> DataFrame:
+    """A scatter plot of any number of points: the occupied cells of a square grid, each with its centre and count."""
+    points = points.dropna(subset=[x, y])
+    extent = points.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
+    across, up = _Bins.between(*extent[:2], n_bins), _Bins.between(*extent[2:], n_bins)
+    return points.groupBy(across.place_of(F.col(x)).alias("x_bin"), up.place_of(F.col(y)).alias("y_bin")).agg(
+        across.value_at(F.col("x_bin") + 0.5).alias(x),
+        up.value_at(F.col("y_bin") + 0.5).alias(y),
+        F.count("*").alias("n"),
     )
 
 
@@ -64,7 +87,8 @@ def fit_scalings(rows: DataFrame, features: Sequence[str]) -> list[Scaling]:
     statistics = (
         f"struct(count({f}), avg(double({f})), if(min({f}) = max({f}), 1D, stddev_pop({f}))) AS {f}" for f in features
     )
-    return [Scaling(feature, *values) for feature, values in zip(features, rows.selectExpr(*statistics).first())]
+    fitted = rows.selectExpr(*statistics).first()
+    return [Scaling(feature, *fitted[feature]) for feature in features]
 
 
 def standardise(rows: DataFrame, scalings: Iterable[Scaling]) -> DataFrame:

@@ -19,9 +19,9 @@ from flatscope.operators.quantiles import box_plot, exact_quantiles, value_count
 from flatscope.operators.regression import bootstrap_band, fit_line
 from flatscope.operators.sizing import use_all_cores
 from flatscope.operators.spatial import radius_join
-from flatscope.operators.summaries import extremes
+from flatscope.operators.summaries import density_grid, extremes
 from flatscope.plans import proximity
-from flatscope.plans.market_reports import SKETCH_ACCURACY
+from flatscope.plans.market_reports import DENSITY_BINS, SKETCH_ACCURACY
 from flatscope.plans.proximity import NEAREST_KINDS, NEIGHBOURHOOD_KM, WALKING_KM
 from flatscope.schemas import LOCATION
 from flatscope.storage.scratch import materialize
@@ -119,6 +119,11 @@ def school_line(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     return fit_line(_school_points(flats, amenities), "distance_km", "price_per_sqm")
 
 
+def school_density(flats: DataFrame, amenities: DataFrame) -> DataFrame:
+    """The points around ``school_line``, counted on a grid."""
+    return density_grid(_school_points(flats, amenities), "distance_km", "price_per_sqm", DENSITY_BINS)
+
+
 def school_band(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     """The 95% bootstrap band around ``school_line``, resampling pairs."""
     return bootstrap_band(_school_points(flats, amenities), "distance_km", "price_per_sqm", ["flat_id", "amenity_id"])

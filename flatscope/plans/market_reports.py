@@ -11,12 +11,13 @@ from flatscope.operators.columns import evaluated_once
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.quantiles import QUARTILES, box_fences, box_plot, exact_quantiles, value_counts
 from flatscope.operators.regression import bootstrap_band, fit_line
-from flatscope.operators.summaries import histogram
+from flatscope.operators.summaries import density_grid, histogram
 from flatscope.schemas import LOCATION
 from flatscope.storage.scratch import materialize
 
 TOP_TOWNS = 10
 HISTOGRAM_BINS = 50
+DENSITY_BINS = 100
 
 # A sketch's rank is off by at most one part in this many.
 SKETCH_ACCURACY = 2000
@@ -50,6 +51,11 @@ def cbd_line(flats: DataFrame) -> DataFrame:
     return fit_line(_cbd_points(flats), "distance_km", "price_per_sqm")
 
 
+def cbd_density(flats: DataFrame) -> DataFrame:
+    """The points around ``cbd_line``, counted on a grid."""
+    return density_grid(_cbd_points(flats), "distance_km", "price_per_sqm", DENSITY_BINS)
+
+
 def cbd_band(flats: DataFrame) -> DataFrame:
     """The 95% bootstrap band around ``cbd_line``."""
     return bootstrap_band(_cbd_points(flats), "distance_km", "price_per_sqm", identity=["flat_id"])

@@ -45,6 +45,11 @@ def cbd_price_line(spark: SparkSession, input_dir: str) -> DataFrame:
     return market_reports.cbd_line(Landed(spark, input_dir).flats_with_cbd_distance())
 
 
+def cbd_price_density(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The scatter plot behind ``cbd_price_line``, as counts of flats on a 100 by 100 grid."""
+    return market_reports.cbd_density(Landed(spark, input_dir).flats_with_cbd_distance())
+
+
 def cbd_price_bootstrap_band(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 95% bootstrap band around ``cbd_price_line``, at 100 distances."""
     return market_reports.cbd_band(Landed(spark, input_dir).flats_with_cbd_distance())
@@ -135,6 +140,12 @@ def school_distance_price_line(spark: SparkSession, input_dir: str) -> DataFrame
     return amenity_reports.school_line(landed.read("flats"), landed.read("amenities"))
 
 
+def school_price_density(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The scatter plot behind ``school_distance_price_line``, as counts of pairs on a 100 by 100 grid."""
+    landed = Landed(spark, input_dir)
+    return amenity_reports.school_density(landed.read("flats"), landed.read("amenities"))
+
+
 def school_price_bootstrap_band(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 95% bootstrap band around ``school_distance_price_line``, at 100 distances."""
     landed = Landed(spark, input_dir)

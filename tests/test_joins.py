@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flatscope.operators import merge
 from flatscope.operators.joins import keep_listed, lookup_join, narrowed_for, pair_join
+from flatscope.operators.sizing import use_all_cores
 from flatscope.session import small_table
 from flatscope.storage.scratch import materialize
 from tests.support import BROADCAST_LIMIT, physical_plan, spark_setting, tuples
@@ -76,6 +77,12 @@ def test_a_small_batch_narrows_a_large_history(spark, facts):
         assert narrowed_for(facts, batch, ["key"]) is batch
 
 
+@pytest.mark.parametrize("kilobytes, tasks", [(10, 1), (200, 3), (5_000, 8), (50_000, 1)])
+def test_only_small_inputs_are_spread_and_no_thinner_than_pays(spark, kilobytes, tasks):
+    eight_byte_rows = spark.range(0, kilobytes * 128, numPartitions=1)
+    assert use_all_cores(eight_byte_rows).rdd.getNumPartitions() == tasks
+
+
 def test_first_and_last_per_key_take_whole_rows(spark):
     given = [("a", 2, "x"), ("a", 1, None), ("a", 1, None), ("a", 3, "y"), (None, 5, "z")]
     rows = small_table(spark, given, "key string, row_id int, detail string")

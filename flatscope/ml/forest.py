@@ -9,7 +9,7 @@ from functools import partial
 from typing import Self
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -143,7 +143,8 @@ def predict_out_of_bag(
 
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    """Single precision hides the last bits of standardised values, which depend on the order of a sum."""
+    return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<float>")))
 
 
 def _partitions_for(rows: DataFrame) -> int:

@@ -2,7 +2,8 @@
 
 Spark ML loads only its own models, while any tree library can list its nodes. Nodes are numbered
 from 0 within each tree, the root first and children after their parent. A row goes to ``left`` if
-its ``feature`` is at most ``threshold``, else to ``right``. A leaf has no feature and predicts ``value``.
+its ``feature``, in single precision as is usual for trees, is at most ``threshold``, else to ``right``.
+A leaf has no feature and predicts ``value``.
 """
 
 from collections.abc import Sequence
@@ -49,7 +50,7 @@ class ImportedForest:
 
         @F.pandas_udf(DoubleType())
         def forest(batch: pd.DataFrame) -> pd.Series:
-            inputs, total = batch.to_numpy(float), np.zeros(len(batch))
+            inputs, total = batch.to_numpy(np.float32), np.zeros(len(batch))
             for feature, threshold, left, right, value in trees.value:
                 reached, moving = np.zeros(len(batch), int), np.arange(len(batch))
                 while (moving := moving[feature[reached[moving]] >= 0]).size:

@@ -10,6 +10,7 @@ from flatscope.functions.markup import data_cells, table_grid
 from flatscope.functions.parsing import finite_number, strip_space, written_date
 from flatscope.functions.projection import grid_to_degrees
 from flatscope.operators.columns import evaluated_once
+from flatscope.operators.sizing import use_all_cores
 from flatscope.schemas import LOCATION
 from flatscope.sources.documents import field_at, field_named, parse_csv, parse_json, split_documents
 
@@ -35,7 +36,7 @@ def read_stations(files: DataFrame, opened_by: date) -> DataFrame:
     places = {key: (F.array_position(headings, heading) - 1).cast("int") for key, heading in _STATION_HEADINGS.items()}
     names, chinese, opening = (F.get("cells", key) for key in _STATION_HEADINGS)
     return (
-        _of_kind(files, "station_html")
+        use_all_cores(_of_kind(files, "station_html"), "file_id")
         .select("file_id", evaluated_once(table_grid(F.col("body"), _STATION_TABLE_CLASS)).alias("grid"))
         .withColumns(places)
         .select("file_id", *places, F.posexplode("grid").alias("line", "cells"))

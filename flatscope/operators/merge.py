@@ -23,6 +23,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max)
 
 
+def first_per_new_key(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key that is not stored, the incoming row that comes first. Its keys and ``order`` must not be null.
+
+    Stored keys compete in the same aggregation and win, as their ``order`` is null. That takes one
+    shuffle; a join afterwards would take a second one whenever a key is a floating-point number.
+    """
+    rivals = stack([incoming, narrowed_for(incoming, stored.select(*keys), keys)])
+    return first_per_key(rivals, keys, order).where(F.col(order[0]).isNotNull())
+
+
 def absent_from(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored. A null in the key matches nothing."""
     stored_keys = narrowed_for(incoming, stored.select(*keys), keys).distinct()

@@ -16,7 +16,7 @@ from flatscope.functions.geo import is_located
 from flatscope.functions.housing import trailing_postal_code
 from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
-from flatscope.operators.merge import absent_from, first_per_key, latest_listings, merge_listings, with_unused_ids
+from flatscope.operators.merge import first_per_new_key, latest_listings, merge_listings, with_unused_ids
 from flatscope.schemas import LOCATION, SCHOOL_CHANGEABLE, SCHOOL_FIXED
 from flatscope.session import run_together
 from flatscope.sources import amenity_files
@@ -78,7 +78,7 @@ def load_supermarkets(warehouse: Warehouse, rows: DataFrame, hits: DataFrame) ->
 
 def _stage_new_names(staging: Table, rows: DataFrame, order: Sequence[str]) -> None:
     staged = staging.read()
-    new = absent_from(first_per_key(rows, ["name"], order), staged, ["name"])
+    new = first_per_new_key(rows, staged, ["name"], order)
     staging.append(with_unused_ids(new, staged, "amenity_id", ["name"]))
 
 

@@ -16,7 +16,7 @@ from flatscope.functions.housing import street_address
 from flatscope.functions.parsing import is_month, month_start, month_text
 from flatscope.operators.columns import conform
 from flatscope.operators.joins import keep_listed
-from flatscope.operators.merge import absent_from, first_per_key
+from flatscope.operators.merge import absent_from, first_per_new_key
 from flatscope.plans.enrichment import Fill
 from flatscope.schemas import FIRST_SALE_MONTH, SALE_COLUMNS, SALE_KEY
 from flatscope.session import run_together
@@ -27,6 +27,7 @@ from flatscope.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LANDED_KEY = ["month", *SALE_KEY[1:]]
+_STAGED_COLUMNS = ["row_id", *SALE_COLUMNS]
 
 
 class GeocodedSales(NamedTuple):
@@ -72,11 +73,6 @@ def rejected_sales(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
 
 
-def distinct_sales(rows: DataFrame) -> DataFrame:
-    """Each acceptable sale once, as it was first landed, with its ``row_id``."""
-    return first_per_key(acceptable_sales(rows).select("row_id", *SALE_COLUMNS), SALE_KEY, ["row_id"])
-
-
 def stage_sales(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Quarantine the bad rows, stage the sales that are not staged yet, and return those.
 
@@ -94,7 +90,8 @@ def stage_sales(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
     shift = (staging.last_id() or 0) + 1 - first_row
     known_sales = staging.read().where(F.col("transaction_month").isin(months))
-    new_sales = absent_from(distinct_sales(rows), known_sales, SALE_KEY).withColumn("sale_id", F.col("row_id") + shift)
+    new_sales = first_per_new_key(acceptable_sales(rows).select(_STAGED_COLUMNS), known_sales, SALE_KEY, ["row_id"])
+    new_sales = new_sales.withColumn("sale_id", F.col("row_id") + shift)
     known_rejects = quarantine.read().where(F.col("row_id").between(first_row, last_row))
     new_rejects = absent_from(rejected_sales(rows), known_rejects, ["dataset_id", "row_id"])
 

@@ -90,9 +90,12 @@ def test_first_and_last_per_key_take_whole_rows(spark):
     assert tuples(merge.last_per_key(rows, ["key"], ["row_id"])) == [(None, 5, "z"), ("a", 3, "y")]
 
 
-def test_removing_repeats_and_known_keys_shuffles_each_side_once(spark, as_if_huge, facts):
-    new = merge.absent_from(merge.first_per_key(facts, ["key"], ["fact_id"]), materialize(facts), ["key"])
-    assert physical_plan(new).count(") Exchange") == 2
+def test_repeats_and_stored_keys_are_removed_in_one_shuffle(spark, as_if_huge):
+    incoming = small_table(spark, [(0.5, 3), (0.5, -2), (1.5, -9), (-0.0, 1)], "price double, row_id int")
+    stored = small_table(spark, [(1.5,), (1.5,), (0.0,), (7.0,), (None,)], "price double")
+    new = merge.first_per_new_key(incoming, stored, ["price"], ["row_id"])
+    assert physical_plan(new).count(") Exchange") == 1
+    assert tuples(new) == [(0.5, -2)]
 
 
 def test_unused_ids_are_unique_and_do_not_depend_on_the_input_layout(spark):

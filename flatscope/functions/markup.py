@@ -36,7 +36,18 @@ def data_cells(fragment: Column) -> Column:
     return html_cells(fragment)
 
 
-class _TableReader(HTMLParser):
+class LenientParser(HTMLParser):
+    """Python's parser gives up on a malformed ``<![`` section. Like a browser, this one takes it for a comment."""
+
+    def parse_marked_section(self, i, report=1):
+        try:
+            end = super().parse_marked_section(i, report)
+        except AssertionError:
+            end = -1
+        return end if end >= 0 else self.parse_bogus_comment(i, report)
+
+
+class _TableReader(LenientParser):
     """Collects one table's rows as lists of (text parts, rowspan, colspan)."""
 
     def __init__(self, css_class: str):
@@ -71,7 +82,7 @@ class _TableReader(HTMLParser):
             self._text.append(data)
 
 
-class _CellReader(HTMLParser):
+class _CellReader(LenientParser):
     """Collects the text parts of every ``td``; those of a nested table also belong to the cell around it."""
 
     def __init__(self):
@@ -100,13 +111,9 @@ class _CellReader(HTMLParser):
                 cell.append(data)
 
 
-def _parse(reader: HTMLParser, text: str | None) -> HTMLParser:
-    """Feed the reader as far as it gets: Python's parser gives up on malformed ``<![`` sections."""
-    try:
-        reader.feed(text or "")
-        reader.close()
-    except AssertionError:
-        pass
+def _parse(reader: LenientParser, text: str | None) -> LenientParser:
+    reader.feed(text or "")
+    reader.close()
     return reader
 
 

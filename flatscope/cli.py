@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from flatscope.ml.store import ModelStore
 from flatscope.plans import runs
 from flatscope.plans.history import import_history
+from flatscope.plans.training import metric_history
 from flatscope.queries import all_queries
 from flatscope.session import local_session, session_builder
 from flatscope.sources.inputs import Inputs
@@ -37,7 +38,8 @@ _OPTIONS = {
     "input_dir": {"help": "folder of the landed tables"},
     "warehouse_dir": {"help": "folder of the staging and warehouse tables"},
     "model_dir": {"help": "folder of the saved models"},
-    "forest_dir": {"help": "Parquet table of a forest's nodes"},
+    "forest_dir": {"help": "Parquet table of a forest's nodes, instead of the landed valuation_forest"},
+    "stored_pairs": {"help": "use the stored pairs instead of measuring to today's amenities", "action": "store_true"},
     "report_dir": {"help": "folder of the report tables"},
     "output_dir": {"help": "folder for the result"},
     "checkpoint_dir": {"help": "folder in which the stream remembers its progress"},
@@ -79,6 +81,12 @@ def run_query(spark: SparkSession, name: str, input_dir: str, output_dir: str |
         rows.show(truncate=False)
 
 
+def show_model_history(spark: SparkSession, model_dir: str) -> None:
+    """Show the held-out metrics of the newest trainings, and which of them got worse."""
+    history = metric_history(ModelStore(spark, model_dir))
+    history.orderBy(history.version.desc(), "model", "metric").show(90, truncate=False)
+
+
 def list_superseded(spark: SparkSession, warehouse_dir: str) -> None:
     """List the folders of the warehouse that no new job will read, for your own retention policy."""
     for folder in Warehouse(spark, warehouse_dir).superseded():
@@ -104,11 +112,12 @@ def _parser() -> argparse.ArgumentParser:
     add("load-files", runs.run_file_load, ["input_dir", "warehouse_dir"])
     add("export-pairs", runs.run_pair_export, ["warehouse_dir", "output_dir"])
     add("train", runs.run_model_training, ["warehouse_dir", "model_dir"])
+    add("model-history", show_model_history, ["model_dir"])
     add("validate-forest", runs.run_forest_validation, ["warehouse_dir", "model_dir"])
-    add("report", runs.run_price_report, ["warehouse_dir", "report_dir"])
+    add("report", runs.run_price_report, ["warehouse_dir", "report_dir"], ["stored_pairs"])
     add("train-valuation", runs.run_valuation_training, ["input_dir", "warehouse_dir", "model_dir"])
     add("value", runs.run_valuation, ["input_dir", "model_dir", "output_dir"])
-    add("value-imported", runs.run_imported_valuation, ["input_dir", "forest_dir", "output_dir"])
+    add("value-imported", runs.run_imported_valuation, ["input_dir", "output_dir"], ["forest_dir"])
     add("superseded", list_superseded, ["warehouse_dir"])
 
     stream_options = ["input_dir", "warehouse_dir", "checkpoint_dir"]

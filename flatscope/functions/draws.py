@@ -3,6 +3,7 @@
 import math
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +25,8 @@ def times_drawn(draw: str) -> Column:
 def is_left_out(draw: Column) -> Column:
     """Whether ``times_drawn`` is 0 for this uniform draw."""
     return draw < _POISSON_CDF[0]
+
+
+def times_drawn_by_bits(bits: int) -> np.ndarray:
+    """``times_drawn`` as a table over all the values of so many random bits."""
+    return np.searchsorted(_POISSON_CDF, (np.arange(1 << bits) + 0.5) / (1 << bits)).astype(np.uint8)

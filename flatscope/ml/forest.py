@@ -5,10 +5,12 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 from typing import Self
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -21,20 +23,15 @@ from pyspark.sql import functions as F
 
 from flatscope.functions.draws import is_left_out, times_drawn, uniform
 from flatscope.ml.store import NoTrainingRows
+from flatscope.operators.quantiles import exact_quantiles, value_counts
 from flatscope.operators.sizing import use_all_cores
 from flatscope.session import run_together
 from flatscope.storage import files
 
-# Partitions hold this many rows until there are plenty of them; then they grow, as far as memory allows.
-ROWS_PER_PARTITION = 250_000
-_PLENTY_OF_PARTITIONS = 4096
+# Every partition sends statistics for all open nodes through the shuffle, which costs as much as this many rows.
+PARTITION_COST_IN_ROWS = 2000
 _MAX_ROWS_PER_PARTITION = 2_000_000
 
-_MIN_TASKS = 8
-
-# Spark adds the partition number to a forest's seed, so the seeds of two groves must lie far apart.
-_SEED_STRIDE = 1 << 32
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -51,63 +48,44 @@ DEFAULT_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A trained forest and the order of the features that it expects.
-
-    Each partition of the training rows sends statistics for every open node through the shuffle, so
-    cutting few rows into many partitions costs more than it gains. Where the rows fill too few
-    partitions to keep the cores busy, the trees are divided instead, into groves that grow side by
-    side. A large training set gives a single grove.
-    """
+    """A trained forest and the order of the features that it expects."""
 
     features: list[str]
-    groves: list[RandomForestRegressionModel]
+    forest: RandomForestRegressionModel
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str, id_column: str, settings: ForestSettings
     ) -> Self:
         """Grow the forest on rows that have the label and every feature."""
-        partitions = _partitions_for(rows)
-        n_groves = min(math.ceil(_MIN_TASKS / partitions), settings.trees)
-        groves = [
-            RandomForestRegressor(
-                numTrees=(settings.trees + number) // n_groves,
-                maxDepth=settings.depth,
-                maxBins=settings.bins,
-                featureSubsetStrategy="all",
-                seed=settings.seed + number * _SEED_STRIDE,
-                predictionCol=f"grove_{number}",
-            )
-            for number in range(n_groves)
-        ]
-        with _training_vectors(rows, features, label, id_column, partitions) as vectors:
-            grown = run_together(rows.sparkSession, [partial(grove.fit, vectors) for grove in groves])
-        return cls(list(features), grown)
+        regressor = RandomForestRegressor(
+            numTrees=settings.trees,
+            maxDepth=settings.depth,
+            maxBins=settings.bins,
+            featureSubsetStrategy="all",
+            seed=settings.seed,
+        )
+        with _training_vectors(rows, features, label, id_column) as vectors:
+            return cls(list(features), regressor.fit(vectors))
 
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that a tree's splits remove, averaged over the trees."""
-        shares = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        return dict(zip(self.features, (shares / (shares.sum() or 1)).tolist(), strict=True))
+        return dict(zip(self.features, self.forest.featureImportances.toArray().tolist(), strict=True))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the mean prediction of all trees to rows that have every feature."""
-        trees = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
-        mean = sum(F.col(column) * size for column, size in trees.items()) / sum(trees.values())
-        scored = PipelineModel(self.groves).transform(_assemble(use_all_cores(rows), self.features))
-        return scored.select(*rows.columns, mean.alias(output))
+        scored = self.forest.transform(_assemble(use_all_cores(rows), self.features))
+        return scored.select(*rows.columns, F.col(self.forest.getPredictionCol()).alias(output))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        groves = {grove.getPredictionCol(): grove for grove in self.groves}
-        run_together(spark, [partial(grove.save, f"{folder}/{name}") for name, grove in groves.items()])
-        contents = {"features": self.features, "groves": list(groves)}
-        files.create_file(spark, f"{folder}/forest.json", json.dumps(contents, indent=2))
+        self.forest.save(f"{folder}/forest")
+        files.create_file(spark, f"{folder}/forest.json", json.dumps({"features": self.features}, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         contents = json.loads(files.read_file(spark, f"{folder}/forest.json"))
-        loads = [partial(RandomForestRegressionModel.load, f"{folder}/{name}") for name in contents["groves"]]
-        return cls(contents["features"], run_together(spark, loads))
+        return cls(contents["features"], RandomForestRegressionModel.load(f"{folder}/forest"))
 
 
 def predict_out_of_bag(
@@ -116,8 +94,11 @@ def predict_out_of_bag(
     """Grow a forest and add ``predicted``, the mean of the ``n_trees`` trees that never saw the row.
 
     Spark's forest does not tell which rows a tree was given. So each tree is fitted on its own,
-    on a bootstrap sample drawn from the row ids, which can be drawn again at scoring time.
+    on a bootstrap sample drawn from the row ids, which can be drawn again at scoring time. The
+    features are cut into bins once, and all trees share that input.
     """
+    bins = [f"{feature}_bin" for feature in features]
+    binned = _with_bins(rows, rows.where(~held_out), dict(zip(features, bins, strict=True)), settings.bins)
     draws = {f"tree_{tree}": uniform(id_column, F.lit(tree), seed=settings.seed) for tree in range(settings.trees)}
 
     def grow(vectors: DataFrame, name: str) -> DecisionTreeRegressionModel:
@@ -127,8 +108,7 @@ def predict_out_of_bag(
         )
         return tree.fit(sample.where(~is_left_out(F.col("draw"))))
 
-    seen = rows.where(~held_out)
-    with _training_vectors(seen, features, label, id_column, _partitions_for(seen)) as vectors:
+    with _training_vectors(binned.where(~held_out), bins, label, id_column) as vectors:
         trees = run_together(rows.sparkSession, [partial(grow, vectors, name) for name in draws])
 
     unbiased = F.array(*(F.when(held_out | is_left_out(draw), F.col(name)) for name, draw in draws.items()))
@@ -136,34 +116,47 @@ def predict_out_of_bag(
     total = F.aggregate("votes", F.lit(0.0), lambda so_far, vote: so_far + vote)
     return (
         PipelineModel(trees)
-        .transform(_assemble(use_all_cores(rows), features))
+        .transform(_assemble(use_all_cores(binned), bins))
         .select(*rows.columns, F.array_compact(unbiased).alias("votes"))
         .select(*rows.columns, n_trees.alias("n_trees"), F.try_divide(total, n_trees).alias("predicted"))
     )
 
 
+def _with_bins(rows: DataFrame, fitted_on: DataFrame, columns: dict[str, str], n_bins: int) -> DataFrame:
+    """Add the number of each feature's bin. The cuts are exact quantiles, which do not depend on the partitioning."""
+    narrowed = {binned: F.col(feature).cast("float").cast("double") for feature, binned in columns.items()}
+    values = fitted_on.withColumns(narrowed).unpivot([], list(narrowed), "feature", "value")
+    fractions = {f"cut_{k}": Fraction(k, n_bins - 1) for k in range(1, n_bins)}
+    quantiles = exact_quantiles(value_counts(values, ["feature"], "value"), ["feature"], fractions).collect()
+    if not quantiles:
+        raise NoTrainingRows()
+    cuts = {row.feature: sorted({-math.inf, math.inf, *(row[name] for name in fractions)}) for row in quantiles}
+    inputs = {f"{binned}_value": narrowed[binned] for binned in cuts}
+    bucketizer = Bucketizer(splitsArray=list(cuts.values()), inputCols=list(inputs), outputCols=list(cuts))
+    return bucketizer.transform(rows.withColumns(inputs))
+
+
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Single precision hides the last bits of standardised values, which depend on the order of a sum."""
     return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<float>")))
 
 
 def _partitions_for(rows: DataFrame) -> int:
+    """The number that balances the time for one partition's rows against the time to merge them all."""
     n_rows = rows.count()
     if not n_rows:
         raise NoTrainingRows()
-    return math.ceil(max(min(n_rows / ROWS_PER_PARTITION, _PLENTY_OF_PARTITIONS), n_rows / _MAX_ROWS_PER_PARTITION))
+    return math.ceil(max(math.sqrt(n_rows / PARTITION_COST_IN_ROWS), n_rows / _MAX_ROWS_PER_PARTITION))
 
 
 @contextmanager
-def _training_vectors(
-    rows: DataFrame, features: Sequence[str], label: str, id_column: str, partitions: int
-) -> Iterator[DataFrame]:
+def _training_vectors(rows: DataFrame, features: Sequence[str], label: str, id_column: str) -> Iterator[DataFrame]:
     """The rows as cached vectors, laid out by their values alone.
 
     Spark draws its samples by position, which must not depend on the files or the cluster. Sorting
     by the label also sends neighbouring rows to the same nodes, which the processor's cache rewards.
     """
-    ordered = rows.repartition(partitions, id_column).sortWithinPartitions(label, id_column)
+    ordered = rows.repartition(_partitions_for(rows), id_column).sortWithinPartitions(label, id_column)
     vectors = _assemble(ordered, features).select(id_column, "features", F.col(label).alias("label")).cache()
     try:
         yield vectors

@@ -1,8 +1,8 @@
 """Scoring with a regression forest that was trained elsewhere and handed over as a table of nodes.
 
 Spark ML loads only its own models, while any tree library can list its nodes. Nodes are numbered
-from 0 within each tree, the root first and children after their parent. A row goes to ``left`` if
-its ``feature``, in single precision as is usual for trees, is at most ``threshold``, else to ``right``.
+from 0 within each tree, the root first and children after their parent. A row goes to ``left_node``
+if its ``feature`` is at most ``threshold``, else to ``right_node``.
 A leaf has no feature and predicts ``value``.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType
 
 from flatscope.operators.sizing import use_all_cores
 
-NODE_SCHEMA = "tree bigint, node bigint, feature string, threshold double, left bigint, right bigint, value double"
+NODE_COLUMNS = ["tree", "node", "feature", "threshold", "left_node", "right_node", "value"]
 
 # Every Python worker holds a copy, at 40 bytes a node.
 MAX_NODES = 10_000_000
@@ -37,11 +37,11 @@ class ImportedForest:
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame, features: Sequence[str]) -> Self:
-        """Check and load a table with ``NODE_SCHEMA``."""
+        """Check and load a table with ``NODE_COLUMNS``."""
         n_nodes = nodes.count()
         if not 0 < n_nodes <= MAX_NODES:
             raise UnusableForest(f"A forest needs between 1 and {MAX_NODES:,} nodes, not {n_nodes:,}.")
-        by_tree = nodes.toArrow().to_pandas().sort_values("node").groupby("tree", dropna=False)
+        by_tree = nodes.select(*NODE_COLUMNS).toArrow().to_pandas().sort_values("node").groupby("tree", dropna=False)
         return cls(list(features), [_tree_arrays(number, tree, features) for number, tree in by_tree])
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
@@ -50,7 +50,7 @@ class ImportedForest:
 
         @F.pandas_udf(DoubleType())
         def forest(batch: pd.DataFrame) -> pd.Series:
-            inputs, total = batch.to_numpy(np.float32), np.zeros(len(batch))
+            inputs, total = batch.to_numpy(np.float64), np.zeros(len(batch))
             for feature, threshold, left, right, value in trees.value:
                 reached, moving = np.zeros(len(batch), int), np.arange(len(batch))
                 while (moving := moving[feature[reached[moving]] >= 0]).size:
@@ -64,7 +64,7 @@ class ImportedForest:
 
 def _tree_arrays(number: int, nodes: pd.DataFrame, features: Sequence[str]) -> tuple[np.ndarray, ...]:
     splits, leaves = nodes[nodes.feature.notna()], nodes[nodes.feature.isna()]
-    children = splits[["left", "right"]]
+    children = splits[["left_node", "right_node"]]
     requirements = {
         "number its nodes from 0 without gaps": nodes.node == np.arange(len(nodes)),
         "split on known features": splits.feature.isin(features) & splits.threshold.notna(),
@@ -74,6 +74,6 @@ def _tree_arrays(number: int, nodes: pd.DataFrame, features: Sequence[str]) -> t
     for requirement, is_met in requirements.items():
         if not is_met.all(axis=None):
             raise UnusableForest(f"Tree {number} must {requirement}.")
-    left, right = (nodes[side].fillna(-1).to_numpy(int) for side in ("left", "right"))
+    left, right = (nodes[side].fillna(-1).to_numpy(int) for side in ("left_node", "right_node"))
     feature = pd.Index(features).get_indexer(nodes.feature)
     return feature, nodes.threshold.to_numpy(), left, right, nodes.value.to_numpy()

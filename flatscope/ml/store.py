@@ -2,10 +2,14 @@
 
 from typing import Protocol, Self, TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flatscope.storage.table import Table
 from flatscope.storage.versions import latest_version, publish, published_versions
 
+_METRICS = "version int, metric string, value double, n_rows bigint, n_test bigint"
+
 
 class NoTrainingRows(ValueError):
     """There is nothing to learn from."""
@@ -15,7 +19,7 @@ class NoTrainingRows(ValueError):
 
 
 class StorableModel(Protocol):
-    """A model that can write itself to a new folder and be read back from it."""
+    """A model, or something that belongs to one, that can write itself to a new folder and be read back from it."""
 
     def save(self, spark: SparkSession, folder: str) -> None: ...
 
@@ -33,17 +37,33 @@ class ModelStore:
         self.spark = spark
         self.folder = folder
 
-    def save(self, name: str, model: StorableModel) -> int:
-        """Store the model as the next version of ``name`` and return that version."""
-        return publish(self.spark, f"{self.folder}/{name}", lambda path: model.save(self.spark, path)).number
+    def save(self, name: str, *parts: StorableModel) -> int:
+        """Store a model and what belongs to it, all or nothing, as the next version of ``name``; gives that version."""
+
+        def write(path: str) -> None:
+            for part in parts:
+                part.save(self.spark, path)
+
+        return publish(self.spark, f"{self.folder}/{name}", write).number
+
+    def record_metrics(self, name: str, version: int, metrics: DataFrame) -> DataFrame:
+        """Keep a version's metrics for good, and return them as stored."""
+        return self._metrics(name).append(metrics.withColumn("version", F.lit(version)))
+
+    def metrics(self, name: str) -> DataFrame:
+        """The recorded metrics of all versions."""
+        return self._metrics(name).read()
 
     def latest_version(self, name: str) -> int:
         return latest_version(self.spark, f"{self.folder}/{name}").number
 
     def load(self, name: str, model_type: type[Model], version: int | None = None) -> Model:
-        """The given version of a model, or the latest."""
+        """The part of that type of the given version, or of the latest."""
         paths = {saved.number: saved.path for saved in published_versions(self.spark, f"{self.folder}/{name}")}
         version = self.latest_version(name) if version is None else version
         if version not in paths:
             raise FileNotFoundError(f"{self.folder} has no version {version} of {name}.")
         return model_type.load(self.spark, paths[version])
+
+    def _metrics(self, name: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}/metrics", _METRICS)

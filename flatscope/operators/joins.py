@@ -32,15 +32,24 @@ _Shards = dict[int, int]
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner, left or semi join on equal ``keys`` and an optional ``condition``, for a lookup with few rows per key."""
+    """Inner, left or semi join on equal ``keys`` and an optional ``condition``, for a lookup with few rows per key.
+
+    Hot keys are found by sampling the facts, which computes them a second time. A caller that has
+    stored each key's ``n_rows`` already can pass that table as ``sizes`` instead.
+    """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"Copied lookup rows rule out a join of type {how!r}.")
     limit = broadcast_limit(facts.sparkSession)
     if estimated_bytes(lookup) <= limit:
         return _join(facts, F.broadcast(lookup), keys, how, condition)
-    if input_bytes(facts) > limit and (shards := _shards_for_rows(facts, keys)):
+    if input_bytes(facts) > limit and (shards := _shards_for_rows(facts, keys, sizes)):
         facts, lookup = _deal_and_copy(facts, _with_key_types(lookup, facts, keys), keys, shards, "_shard")
         return _join(facts, lookup, [*keys, "_shard"], how, condition).drop("_shard")
     return _join(facts, lookup, keys, how, condition)
@@ -98,9 +107,12 @@ def narrowed_for(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> D
     return history
 
 
-def _shards_for_rows(rows: DataFrame, keys: Sequence[str]) -> _Shards:
-    tasks = F.count("*") / PROBED_SHARE / ROWS_PER_TASK
-    return dict(_heaviest(_probe(rows, keys).groupBy("key_hash").agg(tasks.alias("tasks"))))
+def _shards_for_rows(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None) -> _Shards:
+    if sizes is None:
+        weights = _probe(rows, keys).groupBy("key_hash").agg((F.count("*") / PROBED_SHARE).alias("n_rows"))
+    else:
+        weights = sizes.select(F.xxhash64(*keys).alias("key_hash"), "n_rows")
+    return dict(_heaviest(weights.select("key_hash", (F.col("n_rows") / ROWS_PER_TASK).alias("tasks"))))
 
 
 def _shards_for_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[_Shards, _Shards]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flatscope.functions.text import position_in
 from flatscope.operators.joins import lookup_join
+from flatscope.session import small_table
 from flatscope.storage.scratch import materialize
 
 MAX_INLINE_CATEGORIES = 100
@@ -33,6 +34,20 @@ def with_row_number(rows: DataFrame, order: Sequence[str], number: str) -> DataF
     return counted.drop("weight").withColumnRenamed("below", number)
 
 
+def with_serial_ids(rows: DataFrame, id_column: str, last_taken: int) -> tuple[DataFrame, int]:
+    """Number the rows after ``last_taken`` without gaps, in no particular order; also gives the last id now taken.
+
+    The rows are stored, and an id is a row's place in its file plus the rows of the files before.
+    That takes no shuffle, comes out the same in a retried task, and gathers one number per partition.
+    """
+    stored = materialize(rows).select("*", F.col("_metadata.file_name").alias("_file"), "_metadata.row_index")
+    sizes = sorted(stored.groupBy("_file").count().collect())
+    *starts, unused = accumulate((size for _, size in sizes), initial=last_taken + 1)
+    firsts = small_table(rows.sparkSession, zip((name for name, _ in sizes), starts), "_file string, _first bigint")
+    numbered = stored.join(F.broadcast(firsts), "_file")
+    return numbered.select(*rows.columns, (F.col("_first") + F.col("row_index")).alias(id_column)), unused - 1
+
+
 def with_category_code(rows: DataFrame, column: str, code: str, categories: DataFrame) -> DataFrame:
     """Add ``code``: the place, from 0, of a text among the sorted distinct ``categories``; -1 for null.
 

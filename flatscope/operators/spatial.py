@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.geo import SPHERE, Earth, Position, haversine_km, is_located, short_geodesic_km, squared_chord
-from flatscope.operators.joins import pair_join
+from flatscope.operators.joins import lookup_join, pair_join
 from flatscope.operators.sizing import estimated_bytes
 from flatscope.schemas import LOCATION
+from flatscope.storage.scratch import materialize
 
 MAX_RADIUS_KM = 200.0
 
@@ -73,6 +74,30 @@ def distinct_locations(points: DataFrame) -> DataFrame:
     return points.where(is_located()).select(*LOCATION).distinct()
 
 
+class Spots(NamedTuple):
+    """The distinct coordinates of some rows, missing ones included, stored with their ``n_rows``.
+
+    Searches run on ``located``, and ``hand_back`` joins their results to the rows. Crowded spots are
+    known from the stored counts, so the rows are read just twice.
+    """
+
+    sizes: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, *totals: Column) -> Self:
+        """``totals`` are further aggregates to keep per spot."""
+        return cls(materialize(rows.groupBy(*LOCATION).agg(F.count("*").alias("n_rows"), *totals)))
+
+    @property
+    def located(self) -> DataFrame:
+        return self.sizes.where(is_located()).select(*LOCATION)
+
+    def hand_back(
+        self, rows: DataFrame, by_spot: DataFrame, how: str = "left", condition: Column | None = None
+    ) -> DataFrame:
+        return lookup_join(rows, by_spot, LOCATION, how, condition, self.sizes)
+
+
 class _Side(NamedTuple):
     """The located rows of one side of a radius join, with coordinates and position under a prefix of their own.
 

@@ -54,6 +54,24 @@ def density_grid(points: DataFrame, x: str, y: str, n_bins: int) -> DataFrame:
     )
 
 
+def square_grid(points: DataFrame, x: str, y: str, n_bins: int) -> DataFrame:
+    """Count the points in every cell of a grid whose axes share one range; no cells without points.
+
+    A cell has ``<axis>_bin`` and the lower edge ``<axis>_low`` for either axis, ``bin_width`` and ``n``.
+    """
+    points = points.dropna(subset=[x, y])
+    low, high = points.agg(F.min(F.least(x, y)), F.max(F.greatest(x, y))).first()
+    bins, places = _Bins.between(low, high, n_bins), [f"{x}_bin", f"{y}_bin"]
+    cells = points.sparkSession.range(0, 0 if low is None else n_bins**2, numPartitions=1)
+    every_cell = cells.selectExpr(f"int(id div {n_bins})", f"int(id % {n_bins})").toDF(*places)
+    placed = points.select(bins.place_of(F.col(x)), bins.place_of(F.col(y)), x).toDF(*places, "point")
+    return stack([placed, every_cell]).groupBy(*places).agg(
+        *(bins.value_at(F.col(f"{axis}_bin")).alias(f"{axis}_low") for axis in (x, y)),
+        F.lit(bins.span / n_bins).alias("bin_width"),
+        F.count("point").alias("n"),
+    )
+
+
 def extremes(rows: DataFrame, score: str, tie_break: str, places: int, decimals: int = 6) -> DataFrame:
     """The rows with the highest (``side`` top) and lowest (bottom) scores, ranked from 1 at the extreme.
 

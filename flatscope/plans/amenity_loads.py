@@ -20,18 +20,33 @@ from flatscope.operators.merge import first_per_new_key, latest_listings, merge_
 from flatscope.schemas import LOCATION, SCHOOL_CHANGEABLE, SCHOOL_FIXED
 from flatscope.session import run_together
 from flatscope.sources import amenity_files
-from flatscope.sources.geocoder import geocode
+from flatscope.sources.geocoder import geocode, hits_for
+from flatscope.sources.inputs import Inputs
 from flatscope.storage.scratch import materialize
 from flatscope.storage.table import Table
 from flatscope.storage.warehouse import Warehouse
 
 
-def load_stations(warehouse: Warehouse, files: DataFrame, hits: DataFrame, run_date: date) -> None:
+def load_all(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
+    """Load the five sources side by side."""
+    sources = ["amenity_files", "school_rows", "supermarket_rows", "geocoder_responses"]
+    files, schools, supermarkets, responses = map(inputs.read_checked, sources)
+    loads = [
+        partial(load_schools, warehouse, schools, responses),
+        partial(load_supermarkets, warehouse, supermarkets, responses),
+        partial(load_stations, warehouse, files, responses, run_date),
+        partial(load_parks, warehouse, files),
+        partial(load_reservoirs, warehouse, files),
+    ]
+    run_together(inputs.spark, loads)
+
+
+def load_stations(warehouse: Warehouse, files: DataFrame, responses: DataFrame, run_date: date) -> None:
     """Add the newly opened stations. Those without a location stay, and are listed in ``unlocated_stations``."""
     staging, stations = warehouse.table("stg_mrts"), warehouse.table("int_mrts")
     _stage_new_names(staging, amenity_files.read_stations(files, run_date), ["file_id", "row_no"])
-    stations.append(geocode(_not_yet_in(stations, staging), F.col("name"), hits.select("search_val", *LOCATION)))
-    warehouse.table("unlocated_stations").replace(stations.read().where(~is_located()))
+    stations.append(_with_location(_not_yet_in(stations, staging), "name", responses))
+    warehouse.table("unlocated_stations").update(lambda _: stations.read().where(~is_located()))
 
 
 def load_parks(warehouse: Warehouse, files: DataFrame) -> None:
@@ -41,7 +56,7 @@ def load_parks(warehouse: Warehouse, files: DataFrame) -> None:
         warehouse.spark,
         [
             partial(_stage_new_names, staging, amenity_files.read_parks(files), ["file_id", "position"]),
-            partial(warehouse.table("park_file_problems").replace, amenity_files.park_file_problems(files)),
+            partial(warehouse.table("park_file_problems").update, lambda _: amenity_files.park_file_problems(files)),
         ],
     )
     parks.append(_not_yet_in(parks, staging))
@@ -63,17 +78,22 @@ def stage_schools(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return _stage_listings(staging, primary_schools(rows), "name", SCHOOL_FIXED, SCHOOL_CHANGEABLE)
 
 
-def load_schools(warehouse: Warehouse, rows: DataFrame, hits: DataFrame) -> DataFrame:
+def load_schools(warehouse: Warehouse, rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Upsert schools and locate them by postal code. Returns the merged table with each row's ``action``."""
-    return _merge_located(warehouse.table("int_pri_schools"), stage_schools(warehouse, rows), hits)
+    return _merge_located(warehouse.table("int_pri_schools"), stage_schools(warehouse, rows), responses)
 
 
-def load_supermarkets(warehouse: Warehouse, rows: DataFrame, hits: DataFrame) -> DataFrame:
+def load_supermarkets(warehouse: Warehouse, rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Upsert supermarkets by address and locate them. Returns the merged table with each row's ``action``."""
     licences = rows.withColumnRenamed("business_name", "name")
     staged = _stage_listings(warehouse.table("stg_supermarkets"), licences, "premise_address", [], ["name"])
     staged = staged.withColumn("postal_code", trailing_postal_code(F.col("premise_address")))
-    return _merge_located(warehouse.table("int_supermarkets"), staged, hits)
+    return _merge_located(warehouse.table("int_supermarkets"), staged, responses)
+
+
+def _with_location(rows: DataFrame, searched: str, responses: DataFrame) -> DataFrame:
+    hits = hits_for(rows, F.col(searched), responses)
+    return geocode(rows, F.col(searched), hits.select("search_val", *LOCATION))
 
 
 def _stage_new_names(staging: Table, rows: DataFrame, order: Sequence[str]) -> None:
@@ -90,19 +110,23 @@ def _stage_listings(
     staging: Table, rows: DataFrame, key: str, fixed: Sequence[str], changeable: Sequence[str]
 ) -> DataFrame:
     listings = materialize(latest_listings(rows, key, fixed, changeable))
-    staging.replace(merge_listings(staging.read(), listings, key, fixed, changeable, "amenity_id"))
+    staging.update(lambda staged: merge_listings(staged, listings, key, fixed, changeable, "amenity_id"))
     return lookup_join(staging.read(), listings.select(key), [key], "left_semi")
 
 
-def _merge_located(table: Table, staged: DataFrame, hits: DataFrame) -> DataFrame:
+def _merge_located(table: Table, staged: DataFrame, responses: DataFrame) -> DataFrame:
     """Staged rows whose postal code is found replace or join the stored ones; no stored row is lost."""
-    stored = table.read()
-    located = geocode(staged, F.col("postal_code"), hits.select("search_val", *LOCATION)).where(is_located())
-    row = F.struct(*stored.columns)
-    sides = stack([stored.select("amenity_id", row.alias("old")), located.select("amenity_id", row.alias("new"))])
-    old, new = F.max("old"), F.max("new")
+    located = _with_location(materialize(staged), "postal_code", responses).where(is_located())
+    row, old, new = F.struct(*table.schema.names), F.max("old"), F.max("new")
     action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
-    merged = sides.groupBy("amenity_id").agg(F.coalesce(new, old).alias("row"), action.alias("action"))
-    merged = materialize(merged.select("row.*", "action"))
-    table.replace(merged)
+    merged = None
+
+    def merge(stored: DataFrame) -> DataFrame:
+        nonlocal merged
+        sides = stack([stored.select("amenity_id", row.alias("old")), located.select("amenity_id", row.alias("new"))])
+        winners = sides.groupBy("amenity_id").agg(F.coalesce(new, old).alias("row"), action.alias("action"))
+        merged = materialize(winners.select("row.*", "action"))
+        return merged
+
+    table.update(merge)
     return merged

@@ -1,52 +1,91 @@
 """Report tables on how prices relate to nearby amenities.
 
-They start from ``price_sites``, one row per spot with its sales summed up. The radius join then runs
-on spots, and the pairs of flats and amenities, many times the size of the sales, are never shuffled.
+They start from ``Neighbourhoods``, which pairs amenities with spots rather than with sales. So the
+pairs of flats and amenities, many times the size of the sales, are never shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatscope.functions.geo import is_located
 from flatscope.functions.housing import unit_price
 from flatscope.operators.columns import labelled, stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.quantiles import box_plot, exact_quantiles, value_counts
 from flatscope.operators.regression import bootstrap_band, fit_line
 from flatscope.operators.sizing import use_all_cores
-from flatscope.operators.spatial import radius_join
+from flatscope.operators.spatial import Spots, radius_join
 from flatscope.operators.summaries import density_grid, extremes
 from flatscope.plans import proximity
 from flatscope.plans.market_reports import DENSITY_BINS, SKETCH_ACCURACY
 from flatscope.plans.proximity import NEAREST_KINDS, NEIGHBOURHOOD_KM, WALKING_KM
-from flatscope.schemas import LOCATION
+from flatscope.schemas import COUNT_COLUMNS, LOCATION, SCHOOL_DETAILS
 from flatscope.storage.scratch import materialize
 
 DISTANCE_BINS = 9
 LEAGUE_PLACES = 8
 WALKING_COUNT_KINDS = ["mrt", "school", "park"]
+SCHOOL_CATEGORIES = ["type_code", "nature_code"]
+SCHOOL_PROGRAMMES = ["sap_ind", "autonomous_ind", "gifted_ind"]
 
+_SITE_TOTALS = ["n_rows", "priced", "price_total"]
 
-def price_sites(flats: DataFrame) -> DataFrame:
-    """Per located spot: its ``flats``, how many of them are ``priced``, and the ``price_total`` per square metre."""
-    price = unit_price()
-    return (
-        flats.where(is_located())
-        .groupBy(*LOCATION)
-        .agg(F.count("*").alias("flats"), F.count(price).alias("priced"), F.sum(price).alias("price_total"))
-    )
 
+class Neighbourhoods(NamedTuple):
+    """The amenities around each site, and the ``prices`` of the flats there. The columns ``key`` name a site.
+
+    A row of ``pairs`` stands for ``weight`` amenities of one kind, distance and details. It carries
+    its site's ``n_rows`` of sales, how many of them are ``priced``, and their ``price_total`` per square metre.
+    """
 
-def count_boxes(flats: DataFrame, sites: DataFrame, amenities: DataFrame) -> DataFrame:
+    key: list[str]
+    pairs: DataFrame
+    prices: DataFrame
+    sizes: DataFrame | None = None
+
+    @classmethod
+    def measured(
+        cls, flats: DataFrame, amenities: DataFrame, kinds: Iterable[str], radius_km: float, details: Sequence[str] = ()
+    ) -> Self:
+        """By one radius join of the flats' spots with the amenities as they are now."""
+        sites = Spots.of(flats, F.count(unit_price()).alias("priced"), F.sum(unit_price()).alias("price_total")).sizes
+        pairs = radius_join(sites, proximity.amenity_spots(amenities, kinds, *details), radius_km)
+        return cls(LOCATION, pairs, proximity.unit_prices(flats), sites)
+
+    @classmethod
+    def for_all_reports(cls, flats: DataFrame, amenities: DataFrame) -> Self:
+        """``measured`` once and stored, with everything that any of the reports needs."""
+        near = cls.measured(flats, amenities, COUNT_COLUMNS, NEIGHBOURHOOD_KM, ["name", *SCHOOL_DETAILS])
+        return near._replace(pairs=materialize(near.pairs))
+
+    @classmethod
+    def from_view(cls, view: DataFrame) -> Self:
+        """From ``proximity.stored_price_view``, without measuring anything. Each flat is a site of its own."""
+        price, one = F.col("price_per_sqm"), F.lit(1).cast("long")
+        totals = {"weight": one, "n_rows": one, "priced": price.isNotNull().cast("long"), "price_total": price}
+        pairs = view.where(F.col("amenity_id").isNotNull()).withColumns(totals).drop("price_per_sqm")
+        return cls(["flat_id"], pairs, proximity.of_kinds(view, ["mrt"]).select("flat_id", price).distinct())
+
+    def within(self, kinds: Iterable[str], radius_km: float, inclusive: bool = True) -> DataFrame:
+        """The pairs of these kinds up to that distance."""
+        distance = F.col("distance_km")
+        return proximity.of_kinds(self.pairs, kinds).where(distance <= radius_km if inclusive else distance < radius_km)
+
+    def priced_flats_with(self, by_site: DataFrame, how: str) -> DataFrame:
+        """The flats that have a unit price, joined with rows about their sites."""
+        priced = use_all_cores(self.prices.where(F.col("price_per_sqm").isNotNull()), "flat_id")
+        return lookup_join(priced, by_site, self.key, how, sizes=self.sizes)
+
+
+def count_boxes(near: Neighbourhoods) -> DataFrame:
     """Box plots of the unit price by the number of stations, schools and parks less than a walk away."""
-    columns = {kind: kind for kind in WALKING_COUNT_KINDS}
-    counts = proximity.counts_by_location(sites.select(*LOCATION), amenities, columns, WALKING_KM, inclusive=False)
+    walkable = near.within(WALKING_COUNT_KINDS, WALKING_KM, inclusive=False)
     per_kind = (
-        lookup_join(_priced(flats), counts, LOCATION)
+        near.priced_flats_with(proximity.count_kinds(walkable, near.key, WALKING_COUNT_KINDS, F.col("weight")), "left")
         .fillna(0, WALKING_COUNT_KINDS)
         .unpivot("price_per_sqm", WALKING_COUNT_KINDS, "kind", "amenity_count")
     )
@@ -54,15 +93,16 @@ def count_boxes(flats: DataFrame, sites: DataFrame, amenities: DataFrame) -> Dat
     return box_plot(value_counts(per_kind, keys, "price_per_sqm"), keys)
 
 
-def distance_bins(sites: DataFrame, amenities: DataFrame) -> DataFrame:
+def distance_bins(near: Neighbourhoods) -> DataFrame:
     """Mean unit price in nine bins that hold equally many flats, by distance to the nearest station or supermarket.
 
     Equal edges are merged. A bin includes its upper edge, and the first also its lower one.
     """
-    nearest = materialize(proximity.nearest_by_location(sites, amenities).drop(*LOCATION, "amenity_id"))
+    by_site = near.within(NEAREST_KINDS, NEIGHBOURHOOD_KM).groupBy(*near.key, *_SITE_TOTALS, "kind")
+    nearest = materialize(by_site.agg(F.min("distance_km").alias("distance_km")).drop(*near.key))
     fractions = {f"edge_{k}": Fraction(k, DISTANCE_BINS) for k in range(DISTANCE_BINS + 1)}
     bins = materialize(
-        exact_quantiles(value_counts(nearest, ["kind"], "distance_km", weight="flats"), ["kind"], fractions)
+        exact_quantiles(value_counts(nearest, ["kind"], "distance_km", weight="n_rows"), ["kind"], fractions)
         .select("kind", F.array_distinct(F.array(*fractions)).alias("edges"))
         .select("kind", "edges", F.posexplode("edges").alias("bin", "bin_high"))
         .where(F.col("bin") > 0)
@@ -75,7 +115,7 @@ def distance_bins(sites: DataFrame, amenities: DataFrame) -> DataFrame:
         .groupBy(*bins.columns)
         .agg(
             ((F.col("bin_low") + F.col("bin_high")) / 2).alias("distance_mid"),
-            F.zeroifnull(F.sum("flats")).alias("n"),
+            F.zeroifnull(F.sum("n_rows")).alias("n"),
             _pooled_mean(),
         )
     )
@@ -104,41 +144,40 @@ def sketched_distance_edges(flats: DataFrame, amenities: DataFrame) -> DataFrame
     )
 
 
-def station_league(sites: DataFrame, amenities: DataFrame) -> DataFrame:
+def station_league(near: Neighbourhoods) -> DataFrame:
     """The dearest and cheapest stations by the unit price of flats less than a walk away."""
-    return _league(sites, amenities, "mrt", inclusive=False)
+    return _league(near.within(["mrt"], WALKING_KM, inclusive=False))
 
 
-def park_league(sites: DataFrame, amenities: DataFrame) -> DataFrame:
+def park_league(near: Neighbourhoods) -> DataFrame:
     """The dearest and cheapest parks by the unit price of flats at most a walk away."""
-    return _league(sites, amenities, "park", inclusive=True)
+    return _league(near.within(["park"], WALKING_KM))
 
 
-def school_line(flats: DataFrame, amenities: DataFrame) -> DataFrame:
+def school_line(near: Neighbourhoods) -> DataFrame:
     """The line of unit price against distance over all pairs of a flat and a school in its neighbourhood."""
-    return fit_line(_school_points(flats, amenities), "distance_km", "price_per_sqm")
+    return fit_line(_school_points(near), "distance_km", "price_per_sqm")
 
 
-def school_density(flats: DataFrame, amenities: DataFrame) -> DataFrame:
+def school_density(near: Neighbourhoods) -> DataFrame:
     """The points around ``school_line``, counted on a grid."""
-    return density_grid(_school_points(flats, amenities), "distance_km", "price_per_sqm", DENSITY_BINS)
+    return density_grid(_school_points(near), "distance_km", "price_per_sqm", DENSITY_BINS)
 
 
-def school_band(flats: DataFrame, amenities: DataFrame) -> DataFrame:
+def school_band(near: Neighbourhoods) -> DataFrame:
     """The 95% bootstrap band around ``school_line``, resampling pairs."""
-    return bootstrap_band(_school_points(flats, amenities), "distance_km", "price_per_sqm", ["flat_id", "amenity_id"])
+    return bootstrap_band(_school_points(near), "distance_km", "price_per_sqm", ["flat_id", "amenity_id", "copy"])
 
 
-def school_category_boxes(flats: DataFrame, sites: DataFrame, amenities: DataFrame) -> DataFrame:
+def school_category_boxes(near: Neighbourhoods) -> DataFrame:
     """Box plots of the unit price by type and by nature of each school less than a walk away."""
-    reach = dict.fromkeys(["type_code", "nature_code"], _within_walk())
-    return _school_boxes(flats, sites, amenities, ["attribute", "category"], reach, WALKING_KM)
+    return _school_boxes(near, ["attribute", "category"], dict.fromkeys(SCHOOL_CATEGORIES, _within_walk()))
 
 
-def school_programme_boxes(flats: DataFrame, sites: DataFrame, amenities: DataFrame) -> DataFrame:
+def school_programme_boxes(near: Neighbourhoods) -> DataFrame:
     """Box plots of the unit price near schools with and without each programme; autonomy counts only within a walk."""
-    reach = {"sap_ind": F.lit(True), "autonomous_ind": _within_walk(), "gifted_ind": F.lit(True)}
-    return _school_boxes(flats, sites, amenities, ["programme", "flag"], reach, NEIGHBOURHOOD_KM)
+    reach = dict.fromkeys(SCHOOL_PROGRAMMES, F.lit(True)) | {"autonomous_ind": _within_walk()}
+    return _school_boxes(near, ["programme", "flag"], reach)
 
 
 def _fit_per_kind(bins: DataFrame, fit: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
@@ -146,10 +185,6 @@ def _fit_per_kind(bins: DataFrame, fit: Callable[[DataFrame, str, str], DataFram
     return labelled("kind", {kind: fit(rows, "distance_mid", "mean_price_per_sqm") for kind, rows in of_kind.items()})
 
 
-def _priced(flats: DataFrame) -> DataFrame:
-    return proximity.unit_prices(flats).where(F.col("price_per_sqm").isNotNull())
-
-
 def _within_walk() -> Column:
     return F.col("distance_km") < WALKING_KM
 
@@ -158,10 +193,9 @@ def _pooled_mean() -> Column:
     return F.try_divide(F.sum("price_total"), F.sum("priced")).alias("mean_price_per_sqm")
 
 
-def _league(sites: DataFrame, amenities: DataFrame, kind: str, inclusive: bool) -> DataFrame:
-    named = proximity.amenity_spots(amenities.where(F.col("name").isNotNull()), [kind], "name")
+def _league(pairs: DataFrame) -> DataFrame:
     means = (
-        radius_join(sites.where(F.col("priced") > 0), named, WALKING_KM, inclusive=inclusive)
+        pairs.where(F.col("name").isNotNull() & (F.col("priced") > 0))
         .withColumns({total: F.col(total) * F.col("weight") for total in ("priced", "price_total")})
         .groupBy("name")
         .agg(F.sum("priced").alias("n"), _pooled_mean())
@@ -169,27 +203,21 @@ def _league(sites: DataFrame, amenities: DataFrame, kind: str, inclusive: bool)
     return extremes(means, "mean_price_per_sqm", "name", LEAGUE_PLACES)
 
 
-def _school_points(flats: DataFrame, amenities: DataFrame) -> DataFrame:
-    schools = proximity.of_kinds(amenities, ["school"]).select("amenity_id", *LOCATION)
-    return radius_join(use_all_cores(_priced(flats), "flat_id"), schools, NEIGHBOURHOOD_KM)
+def _school_points(near: Neighbourhoods) -> DataFrame:
+    copy = F.explode(F.sequence(F.lit(1), "weight")).alias("copy")
+    schools = near.within(["school"], NEIGHBOURHOOD_KM).select(*near.key, "amenity_id", "distance_km", copy)
+    return near.priced_flats_with(materialize(schools), "inner")
 
 
-def _school_boxes(
-    flats: DataFrame,
-    sites: DataFrame,
-    amenities: DataFrame,
-    keys: list[str],
-    reach: dict[str, Column],
-    radius_km: float,
-) -> DataFrame:
+def _school_boxes(near: Neighbourhoods, keys: list[str], reach: dict[str, Column]) -> DataFrame:
     """A flat's price counts once per school in ``reach``; that is carried as a weight instead of as rows."""
     schools_by_site = (
-        radius_join(sites.select(*LOCATION), proximity.amenity_spots(amenities, ["school"], *reach), radius_km)
+        near.within(["school"], NEIGHBOURHOOD_KM)
         .withColumns({column: F.when(in_reach, F.col(column)) for column, in_reach in reach.items()})
-        .unpivot([*LOCATION, "weight"], list(reach), *keys)
+        .unpivot([*near.key, "weight"], list(reach), *keys)
         .dropna(subset=keys)
-        .groupBy(*LOCATION, *keys)
+        .groupBy(*near.key, *keys)
         .agg(F.sum("weight").alias("schools"))
     )
-    prices = lookup_join(_priced(flats), schools_by_site, LOCATION, "inner")
+    prices = near.priced_flats_with(schools_by_site, "inner")
     return box_plot(value_counts(prices, keys, "price_per_sqm", weight="schools"), keys)

@@ -12,7 +12,7 @@ from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.spatial import distinct_locations, radius_join
 from flatscope.plans.amenity_loads import primary_schools
-from flatscope.plans.proximity import NEIGHBOURHOOD_KM, of_kinds
+from flatscope.plans.proximity import NEIGHBOURHOOD_KM, counts_by_kind, of_kinds
 from flatscope.plans.sale_loads import acceptable_sales, landing_timing
 from flatscope.schemas import COUNT_COLUMNS, LOCATION, SALE_KEY
 from flatscope.sources.geocoder import geocode
@@ -68,6 +68,28 @@ def orphaned_amenities(
     return lookup_join(unlisted, flats_in_reach, LOCATION, "inner").drop(*LOCATION)
 
 
+def pair_changes(old_flats: DataFrame, old_pairs: DataFrame, new_flats: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """Per flat and kind, between two states of a warehouse: both counts, pairs gained and lost, the nearest now."""
+    key = ["flat_id", "kind"]
+    was, is_now = F.col("old_km").isNotNull(), F.col("new_km").isNotNull()
+    facts = [
+        counts_by_kind(old_flats).withColumnRenamed("count", "count_before"),
+        counts_by_kind(new_flats).withColumnRenamed("count", "count_after"),
+        old_pairs.withColumnRenamed("distance_km", "old_km"),
+        new_pairs.withColumnRenamed("distance_km", "new_km"),
+    ]
+    counts = [F.max(count).alias(count) for count in ("count_before", "count_after")]
+    # Both aggregations share the one shuffle.
+    by_pair = stack(facts).repartition(*key).groupBy(*key, "amenity_id")
+    by_pair = by_pair.agg(*counts, F.max("old_km").alias("old_km"), F.max("new_km").alias("new_km"))
+    return by_pair.groupBy(*key).agg(
+        *counts,
+        F.count_if(is_now & ~was).alias("n_added"),
+        F.count_if(was & ~is_now).alias("n_removed"),
+        F.min("new_km").alias("nearest_km"),
+    )
+
+
 def missed_sales(live_dataset_rows: DataFrame, flats: DataFrame) -> DataFrame:
     """By month: landed sales that are stored, that a daily load would catch, and that only a backfill would.
 

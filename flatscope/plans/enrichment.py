@@ -6,22 +6,29 @@ Pairs are stored before the counts that mark them as done, so a stop in between
 
 import logging
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatscope.functions.geo import Point, haversine_km
 from flatscope.functions.housing import real_price
-from flatscope.plans.proximity import amenity_pairs
-from flatscope.schemas import COUNT_COLUMNS
+from flatscope.operators.columns import stack
+from flatscope.operators.spatial import Spots
+from flatscope.plans.proximity import count_kinds, of_kinds, spot_pairs
+from flatscope.schemas import COUNT_COLUMNS, LOCATION
 from flatscope.session import run_together
+from flatscope.storage.scratch import materialize
+from flatscope.storage.table import Table
 from flatscope.storage.warehouse import AMENITY_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
 Fill = Callable[[DataFrame], DataFrame]
 
+_PAIR = ["kind", "flat_id", "amenity_id", "distance_km"]
+
 
 class BrokenPairs(ValueError):
     """Stored pairs name an amenity that does not exist, or lack a distance."""
@@ -47,20 +54,30 @@ def with_cbd_distance(flats: DataFrame, landmark: Point) -> DataFrame:
 
 
 def with_stored_counts(flats: DataFrame, warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> DataFrame:
-    """Store the flats' missing pairs, then fill their counts from the pair tables.
+    """Store the pairs of the flats that lack a count, then give the flats with those counts filled.
 
-    Counting what is stored keeps both in step even if the amenities change between two attempts.
+    One search per spot serves all the kinds. Where a stopped attempt has left a flat's pairs behind,
+    those are counted instead, so pairs and counts agree even if the amenities have changed since.
     """
-    unfinished = store_pairs(flats, warehouse, kinds)
+    uncounted = {kind: F.col(COUNT_COLUMNS[kind]).isNull() for kind in kinds}
+    first_ids = flats.agg(*(F.min(F.when(lacks_count, F.col("flat_id"))) for lacks_count in uncounted.values())).first()
+    unfinished = {kind: first_id for kind, first_id in zip(uncounted, first_ids, strict=True) if first_id is not None}
     if not unfinished:
         return flats
-    counts = (
-        warehouse.pairs(unfinished)
-        .where(F.col("flat_id") >= min(unfinished.values()))
-        .groupBy("flat_id")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in unfinished))
-    )
-    counted = flats.join(counts, "flat_id", "left")
+    spots = Spots.of(flats.where(reduce(or_, (uncounted[kind] for kind in unfinished))))
+    nearby = spot_pairs(spots, warehouse.amenities(unfinished))
+
+    # Ids rise from load to load, so file statistics rule out the pairs of earlier loads.
+    left_behind = warehouse.pairs(unfinished).where(F.col("flat_id") >= min(unfinished.values()))
+    if not left_behind.isEmpty():
+        counted = flats.join(count_kinds(left_behind, ["flat_id"], unfinished), "flat_id", "left")
+        flats = materialize(_fill(counted, {COUNT_COLUMNS[kind]: F.col(kind) for kind in unfinished}).drop(*unfinished))
+
+    is_missing = reduce(or_, ((F.col("kind") == kind) & uncounted[kind] for kind in unfinished))
+    pairs = materialize(spots.hand_back(flats, nearby, "inner", is_missing).select(*_PAIR))
+    appends = [partial(_pair_table(warehouse, kind).append, of_kinds(pairs, [kind])) for kind in unfinished]
+    run_together(warehouse.spark, appends)
+    counted = spots.hand_back(flats, count_kinds(nearby, LOCATION, unfinished))
     return _fill(counted, {COUNT_COLUMNS[kind]: F.zeroifnull(kind) for kind in unfinished}).drop(*unfinished)
 
 
@@ -69,24 +86,38 @@ def with_derived_columns(flats: DataFrame, warehouse: Warehouse, index: DataFram
     return with_cbd_distance(with_real_price(with_stored_counts(flats, warehouse), index), landmark)
 
 
-def store_pairs(flats: DataFrame, warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> dict[str, int]:
-    """Store the pairs of the flats that have no count yet, unless an earlier attempt did.
+def store_pairs(warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> None:
+    """The first half of ``count_amenities``: store the missing pairs, but no counts yet."""
+    with_stored_counts(warehouse.flats.read_open(), warehouse, kinds)
 
-    Returns the kinds that still need counting, each with the smallest ``flat_id`` that does.
+
+def refresh_pairs(warehouse: Warehouse) -> None:
+    """Bring every flat's pairs and counts in line with the amenities as they are now.
+
+    Only tables that differ are rewritten, so a repeat writes nothing and a stopped run is simply started again.
     """
-    uncounted = {kind: F.col(COUNT_COLUMNS[kind]).isNull() for kind in kinds}
-    first_ids = flats.agg(*(F.min(F.when(lacks_count, F.col("flat_id"))) for lacks_count in uncounted.values())).first()
-    unfinished = {kind: first_id for kind, first_id in zip(uncounted, first_ids, strict=True) if first_id is not None}
 
-    def store(kind: str) -> None:
-        table = warehouse.table(AMENITY_TABLES[kind].pairs)
-        # Ids rise from load to load, so file statistics rule out the pairs of earlier loads.
-        paired = table.read().where(F.col("flat_id") >= unfinished[kind]).select("flat_id").distinct()
-        unpaired = flats.where(uncounted[kind]).join(paired, "flat_id", "left_anti")
-        table.append(amenity_pairs(unpaired, warehouse.amenities([kind])))
+    def refreshed(flats: DataFrame) -> DataFrame | None:
+        spots = Spots.of(flats, F.max("flat_id").alias("last_id"))
+        last_id = spots.sizes.agg(F.max("last_id")).first()[0]
+        if last_id is None:
+            return None
+        nearby = spot_pairs(spots, warehouse.amenities())
+        pairs = materialize(spots.hand_back(flats, nearby, "inner").select(*_PAIR))
+        # Pairs beyond the last id belong to sales that a stream is appending meanwhile.
+        is_later = F.col("flat_id") > last_id
+
+        def store(kind: str) -> None:
+            _pair_table(warehouse, kind).update(lambda stored: stack([of_kinds(pairs, [kind]), stored.where(is_later)]))
 
-    run_together(warehouse.spark, [partial(store, kind) for kind in unfinished])
-    return unfinished
+        stale = {digest.kind for digest in _digests(pairs) ^ _digests(warehouse.pairs().where(~is_later))}
+        run_together(warehouse.spark, [partial(store, kind) for kind in stale])
+        counted = spots.hand_back(flats, count_kinds(nearby, LOCATION, COUNT_COLUMNS))
+        counts = {column: F.zeroifnull(kind) for kind, column in COUNT_COLUMNS.items()}
+        differs = reduce(or_, (~count.eqNullSafe(F.col(column)) for column, count in counts.items()))
+        return None if counted.where(differs).isEmpty() else counted.withColumns(counts)
+
+    warehouse.flats.rewrite(refreshed)
 
 
 def update_flats(warehouse: Warehouse, fill: Fill) -> None:
@@ -94,7 +125,7 @@ def update_flats(warehouse: Warehouse, fill: Fill) -> None:
     if not warehouse.flats.exists():
         log.info("The warehouse holds no sales yet.")
         return
-    warehouse.flats.replace(fill(warehouse.flats.read_open()))
+    warehouse.flats.update(fill)
 
 
 def count_amenities(warehouse: Warehouse, kinds: Iterable[str] = COUNT_COLUMNS) -> None:
@@ -117,6 +148,15 @@ def check_pairs(warehouse: Warehouse) -> None:
         raise BrokenPairs(f"The pairs of {broken} amenities lack their amenity or a distance.")
 
 
+def _pair_table(warehouse: Warehouse, kind: str) -> Table:
+    return warehouse.table(AMENITY_TABLES[kind].pairs)
+
+
+def _digests(pairs: DataFrame) -> set[Row]:
+    """Per kind, the number and a checksum of its pairs, which compares two sets without shuffling either."""
+    return set(pairs.groupBy("kind").agg(F.count("*"), F.bit_xor(F.xxhash64(*_PAIR))).collect())
+
+
 def _fill(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Set each column where it is null, or add it if the rows lack it."""
     kept = {name: F.coalesce(name, values[name]) for name in rows.columns if name in values}

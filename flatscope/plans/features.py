@@ -1,6 +1,9 @@
 """Cleaning sales for analysis and encoding them as the price models' features."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.functions import housing
@@ -9,6 +12,7 @@ from flatscope.functions.text import indicators
 from flatscope.operators.ranking import with_category_code
 from flatscope.operators.summaries import Scaling, fit_scalings, standardise
 from flatscope.schemas import COUNT_COLUMNS, LOCATION
+from flatscope.storage import files
 from flatscope.storage.scratch import materialize
 
 LABEL = "real_resale_price"
@@ -39,9 +43,55 @@ PRICE_FEATURES = [
     *MODEL_INDICATORS,
 ]
 
+_MATRIX_COLUMNS = ["flat_id", "transaction_month", "town", LABEL, *PRICE_FEATURES]
 _SECONDS_PER_DAY = 86_400
 
 
+class Encoding(NamedTuple):
+    """What the features owe to the flats that they were fitted on. It is saved with every price model."""
+
+    storeys: DataFrame
+    scalings: list[Scaling]
+
+    def matrix(self, enriched_flats: DataFrame) -> DataFrame:
+        """``feature_matrix`` of any flats under this encoding. A storey that it does not know has the code -1."""
+        return self._finish(_encode_rows(enriched_flats))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.storeys.write.parquet(f"{folder}/storeys")
+        files.create_file(spark, f"{folder}/scalings.json", json.dumps([each._asdict() for each in self.scalings]))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        scalings = json.loads(files.read_file(spark, f"{folder}/scalings.json"))
+        storeys = spark.read.schema("storey_range string").parquet(f"{folder}/storeys")
+        return cls(storeys, [Scaling(**each) for each in scalings])
+
+    def _finish(self, encoded: DataFrame) -> DataFrame:
+        priced = encoded.where(F.col("is_common") & F.col(LABEL).isNotNull())
+        coded = with_category_code(priced, "storey_range", "storey_code", self.storeys)
+        return standardise(coded, self.scalings).select(*_MATRIX_COLUMNS)
+
+
+class Examples(NamedTuple):
+    """The ``examples`` of the price models, and the encoding of their features."""
+
+    rows: DataFrame
+    encoding: Encoding
+
+    @classmethod
+    def of(cls, enriched_flats: DataFrame) -> Self:
+        encoding, matrix = _fit_encoding(enriched_flats)
+        return cls(examples(matrix, PRICE_FEATURES), encoding)
+
+    def where(self, condition: Column) -> Self:
+        return self._replace(rows=self.rows.where(condition))
+
+    def for_training(self) -> Self:
+        """Those that are not held out."""
+        return self.where(~F.col("is_test"))
+
+
 def model_spellings(flats: DataFrame) -> DataFrame:
     """Each spelling of a flat model with its ``standard_model`` and its number of flats."""
     spellings = flats.where(F.col("flat_model").isNotNull()).groupBy("flat_model")
@@ -69,19 +119,17 @@ def encode_flats(flats: DataFrame) -> DataFrame:
 
     Storeys are ranked among those of all flats, so dropping the rare types shifts no code.
     """
-    return with_category_code(_encode_rows(flats), "storey_range", "storey_code", categories=flats)
+    return with_category_code(_encode_rows(flats).where("is_common"), "storey_range", "storey_code", categories=flats)
 
 
 def fit_scaler(counted_flats: DataFrame) -> list[Scaling]:
     """Mean and scale of the continuous features, over the flats of the common types, priced or not."""
-    return fit_scalings(_encode_rows(counted_flats), SCALED_FEATURES)
+    return fit_scalings(_encode_rows(counted_flats).where("is_common"), SCALED_FEATURES)
 
 
 def feature_matrix(enriched_flats: DataFrame) -> DataFrame:
     """Id, month, town, the label and the 18 features of every encoded flat that has a real price."""
-    columns = ["flat_id", "transaction_month", "town", LABEL, *PRICE_FEATURES]
-    encoded = materialize(encode_flats(enriched_flats).select(*columns))
-    return standardise(encoded, fit_scalings(encoded, SCALED_FEATURES)).where(F.col(LABEL).isNotNull())
+    return _fit_encoding(enriched_flats)[1]
 
 
 def is_test() -> Column:
@@ -94,10 +142,19 @@ def examples(rows: DataFrame, features: list[str]) -> DataFrame:
     return rows.dropna(subset=features).where(F.col(LABEL) > 0).withColumn("is_test", is_test())
 
 
+def _fit_encoding(enriched_flats: DataFrame) -> tuple[Encoding, DataFrame]:
+    """The encoding and the matrix, from a single pass over the flats."""
+    stored = [column for column in _MATRIX_COLUMNS if column != "storey_code"]
+    encoded = materialize(_encode_rows(enriched_flats).select(*stored, "storey_range", "is_common"))
+    storeys = materialize(encoded.select("storey_range").distinct())
+    encoding = Encoding(storeys, fit_scalings(encoded.where("is_common"), SCALED_FEATURES))
+    return encoding, encoding._finish(encoded)
+
+
 def _encode_rows(flats: DataFrame) -> DataFrame:
-    is_common = F.col("flat_type").isNull() | ~F.col("flat_type").isin(RARE_FLAT_TYPES)
-    return clean_flats(flats.where(is_common)).withColumns(
+    return clean_flats(flats).withColumns(
         {
+            "is_common": F.col("flat_type").isNull() | ~F.col("flat_type").isin(RARE_FLAT_TYPES),
             "flat_type_code": housing.flat_type_code(),
             "lease_epoch": F.unix_date("lease_commence_date").cast("long") * _SECONDS_PER_DAY,
             **indicators(F.col("flat_model"), MODEL_INDICATORS),

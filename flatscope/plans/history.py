@@ -33,10 +33,11 @@ def import_history(inputs: Inputs, warehouse: Warehouse, tables: Iterable[str] =
 
 def _import_sales(flats: DataFrame, warehouse: Warehouse, name: str) -> None:
     last_id = flats.agg(F.max("flat_id")).first()[0]
-    sales = use_all_cores(flats, "flat_id")
     if name == "stg_resale_prices":
         as_staged = {"sale_id": F.col("flat_id"), "transaction_month": month_text(F.col("transaction_month"))}
-        sales = sales.sortWithinPartitions("transaction_month").withColumns(as_staged)
+        sales = flats.withColumns(as_staged)
+    else:
+        sales = use_all_cores(flats, "flat_id")
     warehouse.table(name).append(sales, last_id)
 
 

@@ -22,6 +22,12 @@ DENSITY_BINS = 100
 # A sketch's rank is off by at most one part in this many.
 SKETCH_ACCURACY = 2000
 
+# All that the price report reads of a sale.
+REPORTED_COLUMNS = [
+    *["flat_id", "transaction_month", "town", "flat_type", "floor_area_sqm", "lease_commence_date", "remaining_lease"],
+    *["resale_price", "real_resale_price", "distance_from_cbd", *LOCATION],
+]
+
 
 def monthly_trend(flats: DataFrame) -> DataFrame:
     """Number of sales and mean nominal and real price per month."""
@@ -67,14 +73,19 @@ def busiest_towns(flats: DataFrame) -> DataFrame:
     return sales.orderBy(F.desc("n"), "town").limit(TOP_TOWNS)
 
 
-def town_boxes(flats: DataFrame) -> DataFrame:
-    """Box-plot statistics of the unit price in each of the busiest towns."""
-    return box_plot(value_counts(flats.where(_is_busiest_town(flats)), ["town"], unit_price()), ["town"])
+def busiest_town_names(flats: DataFrame) -> list[str]:
+    """The ``busiest_towns`` as a list, which unlike a join is pushed down into the scan."""
+    return [row.town for row in busiest_towns(flats).collect()]
+
 
+def town_boxes(flats: DataFrame, towns: list[str]) -> DataFrame:
+    """Box-plot statistics of the unit price in each of the towns."""
+    return box_plot(value_counts(flats.where(F.col("town").isin(towns)), ["town"], unit_price()), ["town"])
 
-def town_outliers(flats: DataFrame) -> DataFrame:
+
+def town_outliers(flats: DataFrame, towns: list[str]) -> DataFrame:
     """The sales that ``town_boxes`` counts as outliers, with the ``side`` on which they lie."""
-    prices = flats.where(_is_busiest_town(flats)).select("flat_id", "town", unit_price().alias("price_per_sqm"))
+    prices = flats.where(F.col("town").isin(towns)).select("flat_id", "town", unit_price().alias("price_per_sqm"))
     fences = box_fences(value_counts(prices, ["town"], "price_per_sqm"), ["town"])
     price = F.col("price_per_sqm")
     side = F.when(price < F.col("fence_low"), "low").when(price > F.col("fence_high"), "high")
@@ -98,12 +109,11 @@ def sketched_town_quartiles(flats: DataFrame) -> DataFrame:
     )
 
 
-def town_type_prices(flats: DataFrame) -> DataFrame:
-    """Mean unit price for every combination of a busiest town and a flat type sold in any of them."""
-    towns = _busiest_town_names(flats)
+def town_type_prices(flats: DataFrame, towns: list[str]) -> DataFrame:
+    """Mean unit price for every combination of one of a few towns and a flat type sold in any of them."""
     sales = flats.where(F.col("town").isin(towns) & F.col("flat_type").isNotNull())
     cells = sales.groupBy("town", "flat_type").agg(*_unit_price_summary())
-    # A type has at most ten cells, one per town, so they fit in a map from which all ten are read.
+    # A type has at most one cell per town, so they fit in a map from which all are read.
     by_type = cells.groupBy("flat_type").agg(
         F.map_from_entries(F.collect_list(F.struct("town", F.struct("n", "mean_price_per_sqm")))).alias("cells")
     )
@@ -151,14 +161,5 @@ def _unit_price_summary() -> list[Column]:
     return [F.count(unit_price()).alias("n"), F.avg(unit_price()).alias("mean_price_per_sqm")]
 
 
-def _busiest_town_names(flats: DataFrame) -> list[str]:
-    return [row.town for row in busiest_towns(flats).collect()]
-
-
-def _is_busiest_town(flats: DataFrame) -> Column:
-    """A list of ten names, unlike a join, is pushed down into the scan."""
-    return F.col("town").isin(_busiest_town_names(flats))
-
-
 def _cbd_points(flats: DataFrame) -> DataFrame:
     return flats.select("flat_id", F.col("distance_from_cbd").alias("distance_km"), unit_price().alias("price_per_sqm"))

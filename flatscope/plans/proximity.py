@@ -1,13 +1,12 @@
 """What lies around a flat, by great-circle distance.
 
-Lists of pairs come straight from the radius join. Counts and nearest amenities are worked out once
-per spot, against amenities folded by spot, and only then handed to the flats: a block with a
-million sales costs one search.
+Pairs, counts and nearest amenities are worked out once per spot and only then handed to the flats:
+a block with a million sales costs one search.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.geo import is_located
@@ -15,8 +14,10 @@ from flatscope.functions.housing import unit_price
 from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.sizing import use_all_cores
-from flatscope.operators.spatial import distinct_locations, radius_join
-from flatscope.schemas import COUNT_COLUMNS, LOCATION
+from flatscope.operators.spatial import Spots, radius_join
+from flatscope.schemas import COUNT_COLUMNS, LOCATION, SCHOOL_DETAILS
+from flatscope.storage.scratch import materialize
+from flatscope.storage.warehouse import Warehouse
 
 NEIGHBOURHOOD_KM = 2.0
 WALKING_KM = 1.0
@@ -38,25 +39,23 @@ def amenity_spots(amenities: DataFrame, kinds: Iterable[str], *attributes: str)
     )
 
 
-def amenity_pairs(flats: DataFrame, amenities: DataFrame) -> DataFrame:
-    """``flat_id``, ``amenity_id`` and ``distance_km`` of every amenity in a flat's neighbourhood."""
-    pairs = radius_join(flats.select("flat_id", *LOCATION), amenities.select("amenity_id", *LOCATION), NEIGHBOURHOOD_KM)
-    return pairs.drop(*LOCATION)
-
-
-def counts_by_location(
-    locations: DataFrame, amenities: DataFrame, columns: dict[str, str], radius_km: float, inclusive: bool = True
-) -> DataFrame:
-    """For each location with anything in reach, a count per kind, named as ``columns`` says."""
-    pairs = radius_join(locations, amenity_spots(amenities, columns), radius_km, inclusive=inclusive)
-    counts = (F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0)) for kind in columns)
-    return pairs.groupBy(*LOCATION).agg(*counts).toDF(*LOCATION, *columns.values())
+def spot_pairs(spots: Spots, amenities: DataFrame, *details: str) -> DataFrame:
+    """Each spot with ``kind``, ``amenity_id``, the ``details`` and ``distance_km`` of all in its neighbourhood."""
+    targets = of_kinds(amenities, COUNT_COLUMNS).select("kind", "amenity_id", *details, *LOCATION)
+    return materialize(radius_join(spots.located, targets, NEIGHBOURHOOD_KM))
 
 
 def with_amenity_counts(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     """Add the number of stations, schools, parks and supermarkets in the neighbourhood, 0 if there are none."""
-    counts = counts_by_location(distinct_locations(flats), amenities, COUNT_COLUMNS, NEIGHBOURHOOD_KM)
-    return lookup_join(flats, counts, LOCATION).fillna(0, list(COUNT_COLUMNS.values()))
+    spots = Spots.of(flats)
+    pairs = radius_join(spots.located, amenity_spots(amenities, COUNT_COLUMNS), NEIGHBOURHOOD_KM)
+    counts = count_kinds(pairs, LOCATION, COUNT_COLUMNS, F.col("weight")).withColumnsRenamed(COUNT_COLUMNS)
+    return spots.hand_back(flats, counts).fillna(0, list(COUNT_COLUMNS.values()))
+
+
+def count_kinds(pairs: DataFrame, key: Sequence[str], kinds: Iterable[str], weight: Column | int = 1) -> DataFrame:
+    """Per ``key``, a column for each kind with the total weight of its pairs; null if there are none."""
+    return pairs.groupBy(*key).agg(*(F.sum(F.when(F.col("kind") == kind, weight)).alias(kind) for kind in kinds))
 
 
 def counts_by_kind(counted_flats: DataFrame, *carried: str) -> DataFrame:
@@ -65,34 +64,30 @@ def counts_by_kind(counted_flats: DataFrame, *carried: str) -> DataFrame:
     return by_kind.unpivot(["flat_id", *carried], list(COUNT_COLUMNS), "kind", "count")
 
 
-def nearest_by_location(locations: DataFrame, amenities: DataFrame) -> DataFrame:
-    """Each row of ``locations`` with the nearest station, and again the nearest supermarket, of its neighbourhood."""
-    pairs = radius_join(locations, amenity_spots(amenities, NEAREST_KINDS), NEIGHBOURHOOD_KM)
+def nearest_by_flat(flats: DataFrame, amenities: DataFrame) -> DataFrame:
+    """Each flat's unit price with the nearest station, and again the nearest supermarket, of its neighbourhood."""
+    spots = Spots.of(flats)
+    pairs = radius_join(spots.located, amenity_spots(amenities, NEAREST_KINDS), NEIGHBOURHOOD_KM)
     # Only the id takes a sort of the pairs. As an aggregate of its own it is pruned where no one uses it.
-    return pairs.groupBy(*locations.columns, "kind").agg(
+    nearest = pairs.groupBy(*LOCATION, "kind").agg(
         F.min_by("amenity_id", F.struct("distance_km", "amenity_id")).alias("amenity_id"),
         F.min("distance_km").alias("distance_km"),
     )
-
-
-def nearest_by_flat(flats: DataFrame, amenities: DataFrame) -> DataFrame:
-    """``nearest_by_location`` for every flat, beside its unit price."""
-    nearest = nearest_by_location(distinct_locations(flats), amenities)
-    return lookup_join(unit_prices(flats), nearest, LOCATION, "inner").select(
+    return spots.hand_back(unit_prices(flats), nearest, "inner").select(
         "flat_id", "kind", "amenity_id", "distance_km", "price_per_sqm"
     )
 
 
 def station_lists(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     """Each flat's stations as parallel lists, nearest first. The radius bounds the length of a list."""
-    stations = of_kinds(amenities, ["mrt"]).select("amenity_id", *LOCATION)
+    spots, stations = Spots.of(flats), of_kinds(amenities, ["mrt"]).select("amenity_id", *LOCATION)
     lists = (
-        radius_join(distinct_locations(flats), stations, NEIGHBOURHOOD_KM)
+        radius_join(spots.located, stations, NEIGHBOURHOOD_KM)
         .groupBy(*LOCATION)
         .agg(F.sort_array(F.collect_list(F.struct("distance_km", "amenity_id"))).alias("stations"))
     )
     nearby = F.coalesce("stations", F.array())
-    return lookup_join(flats.select("flat_id", *LOCATION), lists, LOCATION).select(
+    return spots.hand_back(flats.select("flat_id", *LOCATION), lists).select(
         "flat_id",
         F.size(nearby).cast("long").alias("n"),
         nearby["amenity_id"].alias("station_ids"),
@@ -102,11 +97,26 @@ def station_lists(flats: DataFrame, amenities: DataFrame) -> DataFrame:
 
 def price_view(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     """Each flat's unit price beside every amenity in its neighbourhood, with one empty row for a kind it lacks."""
-    details = ["amenity_id", "name", "type_code", "nature_code"]
-    prices, targets = unit_prices(flats), of_kinds(amenities, COUNT_COLUMNS).select("kind", *details, *LOCATION)
-    pairs = radius_join(use_all_cores(prices, "flat_id"), targets, NEIGHBOURHOOD_KM)
-    lacking = counts_by_kind(with_amenity_counts(prices, amenities), "price_per_sqm").where(F.col("count") == 0)
-    return stack([pairs, lacking]).select("flat_id", "kind", *details, "distance_km", "price_per_sqm")
+    spots, details = Spots.of(flats), ["name", "type_code", "nature_code"]
+    prices, nearby = unit_prices(flats), spot_pairs(spots, amenities, *details)
+    pairs = spots.hand_back(use_all_cores(prices, "flat_id"), nearby, "inner")
+    counts = count_kinds(nearby, LOCATION, COUNT_COLUMNS).withColumnsRenamed(COUNT_COLUMNS)
+    lacking = counts_by_kind(spots.hand_back(prices, counts), "price_per_sqm").where(F.col("count").isNull())
+    return stack([pairs, lacking]).select("flat_id", "kind", "amenity_id", *details, "distance_km", "price_per_sqm")
+
+
+def stored_price_view(warehouse: Warehouse) -> DataFrame:
+    """Like ``price_view``, but from the stored pairs, with the amenities' current details and the ``stored_count``.
+
+    No distance is measured again, so the view agrees with the counts that the models train on.
+    """
+    details = ["name", *LOCATION, *SCHOOL_DETAILS]
+    flats = counts_by_kind(warehouse.flats.read().withColumn("price_per_sqm", unit_price()), "price_per_sqm")
+    amenities = warehouse.amenities().select("kind", "amenity_id", *details)
+    pairs = lookup_join(warehouse.pairs(), amenities, ["kind", "amenity_id"])
+    return flats.join(pairs, ["flat_id", "kind"], "left").select(
+        "flat_id", "kind", "amenity_id", "distance_km", *details, F.col("count").alias("stored_count"), "price_per_sqm"
+    )
 
 
 def unit_prices(flats: DataFrame) -> DataFrame:

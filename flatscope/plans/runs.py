@@ -7,15 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flatscope.ml.forest import DEFAULT_FOREST, ForestModel, ForestSettings
-from flatscope.ml.imported import NODE_SCHEMA, ImportedForest
+from flatscope.ml.imported import ImportedForest
 from flatscope.ml.store import ModelStore
-from flatscope.plans import amenity_loads, amenity_reports, features, market_reports, sale_loads, training, valuation
-from flatscope.plans.enrichment import check_pairs, enrich_warehouse
+from flatscope.plans import amenity_loads, amenity_reports, market_reports, sale_loads, training, valuation
+from flatscope.plans.amenity_reports import Neighbourhoods
+from flatscope.plans.enrichment import check_pairs, enrich_warehouse, refresh_pairs
+from flatscope.plans.features import Examples
 from flatscope.plans.history import AMENITY_HISTORY, SALE_HISTORY, import_history
+from flatscope.plans.proximity import stored_price_view
 from flatscope.schemas import CORE_SCHEMAS
 from flatscope.session import run_together
 from flatscope.sources.inputs import Inputs
-from flatscope.sources.resale_files import as_landed_rows
 from flatscope.storage.scratch import materialize
 from flatscope.storage.versions import publish_csv, publish_tables
 from flatscope.storage.warehouse import Warehouse
@@ -30,27 +32,26 @@ def run_initial_setup(spark: SparkSession, input_dir: str, warehouse_dir: str, r
         sale_loads.stage_sales(warehouse, sale_loads.from_datasets(sales, inputs.datasets()))
         sale_loads.geocode_new_sales(warehouse, responses)
 
-    run_together(spark, [backfill_sales, partial(_load_amenities, inputs, warehouse, run_date)])
+    run_together(spark, [backfill_sales, partial(amenity_loads.load_all, inputs, warehouse, run_date)])
     run_together(spark, [warehouse.table(name).create for name in CORE_SCHEMAS])
     return warehouse
 
 
 def run_amenity_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str, run_date: date) -> Warehouse:
-    """Merge the newest downloads of all five amenity sources into the stored amenities.
-
-    Flats that are enriched already keep their pairs and counts; later sales see the new amenities.
-    """
+    """Merge the newest downloads into the stored amenities, and bring all pairs and counts up to date."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
     import_history(inputs, warehouse, AMENITY_HISTORY)
-    _load_amenities(inputs, warehouse, run_date)
+    amenity_loads.load_all(inputs, warehouse, run_date)
+    refresh_pairs(warehouse)
+    check_pairs(warehouse)
     return warehouse
 
 
 def run_file_load(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Warehouse:
-    """Stage the new sales of the landed CSV files. The next daily run locates and enriches them."""
+    """Stage the new sales of the newly landed CSV files. The next daily run locates and enriches them."""
     inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, warehouse_dir)
     import_history(inputs, warehouse, SALE_HISTORY)
-    sale_loads.stage_sales(warehouse, as_landed_rows(inputs.read_checked("resale_files")))
+    sale_loads.stage_sale_files(warehouse, inputs.read_checked("resale_files"))
     return warehouse
 
 
@@ -91,7 +92,7 @@ def run_model_training(
     spark: SparkSession, warehouse_dir: str, model_dir: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> dict[str, DataFrame]:
     """Train new versions of both price models and publish their results under ``<model_dir>/results``."""
-    examples = _price_examples(Warehouse(spark, warehouse_dir))
+    examples = Examples.of(Warehouse(spark, warehouse_dir).flats.read())
     return training.train_and_publish(ModelStore(spark, model_dir), examples, f"{model_dir}/results", settings)
 
 
@@ -99,28 +100,36 @@ def run_forest_validation(
     spark: SparkSession, warehouse_dir: str, model_dir: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> dict[str, DataFrame]:
     """Validate the forest out of bag and publish the predictions and their R2 under ``<model_dir>/out_of_bag``."""
-    examples = _price_examples(Warehouse(spark, warehouse_dir))
-    return training.validate_and_publish(examples, f"{model_dir}/out_of_bag", settings)
+    examples = Examples.of(Warehouse(spark, warehouse_dir).flats.read())
+    return training.validate_and_publish(examples.rows, f"{model_dir}/out_of_bag", settings)
 
 
-def run_price_report(spark: SparkSession, warehouse_dir: str, report_dir: str) -> dict[str, DataFrame]:
-    """Compute the sixteen report tables from one state of the warehouse and replace the previous set."""
+def run_price_report(
+    spark: SparkSession, warehouse_dir: str, report_dir: str, stored_pairs: bool = False
+) -> dict[str, DataFrame]:
+    """Compute the sixteen report tables from one state of the warehouse and replace the previous set.
+
+    One radius join against today's amenities serves all tables, unless ``stored_pairs`` are to be used.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    flats, amenities = warehouse.flats.read(), warehouse.amenities()
-    sites = materialize(amenity_reports.price_sites(flats))
-    bins = materialize(amenity_reports.distance_bins(sites, amenities))
+    flats = materialize(warehouse.flats.read().select(*market_reports.REPORTED_COLUMNS))
+    if stored_pairs:
+        near = Neighbourhoods.from_view(materialize(stored_price_view(warehouse)))
+    else:
+        near = Neighbourhoods.for_all_reports(flats, warehouse.amenities())
+    bins, towns = materialize(amenity_reports.distance_bins(near)), market_reports.busiest_town_names(flats)
     # The slowest tables come first, so that the quick ones fill the gaps around them.
     builders: dict[str, Callable[[], DataFrame]] = {
-        "price_by_school_programme": partial(amenity_reports.school_programme_boxes, flats, sites, amenities),
-        "price_by_school_category": partial(amenity_reports.school_category_boxes, flats, sites, amenities),
-        "price_by_amenity_count": partial(amenity_reports.count_boxes, flats, sites, amenities),
-        "school_distance_price_line": partial(amenity_reports.school_line, flats, amenities),
-        "station_price_extremes": partial(amenity_reports.station_league, sites, amenities),
-        "park_price_extremes": partial(amenity_reports.park_league, sites, amenities),
+        "price_by_school_programme": partial(amenity_reports.school_programme_boxes, near),
+        "price_by_school_category": partial(amenity_reports.school_category_boxes, near),
+        "price_by_amenity_count": partial(amenity_reports.count_boxes, near),
+        "school_distance_price_line": partial(amenity_reports.school_line, near),
+        "station_price_extremes": partial(amenity_reports.station_league, near),
+        "park_price_extremes": partial(amenity_reports.park_league, near),
         "nearest_distance_price_bins": lambda: bins,
         "nearest_distance_price_line": partial(amenity_reports.distance_lines, bins),
-        "top_town_price_boxes": partial(market_reports.town_boxes, flats),
-        "town_flat_type_prices": partial(market_reports.town_type_prices, flats),
+        "top_town_price_boxes": partial(market_reports.town_boxes, flats, towns),
+        "town_flat_type_prices": partial(market_reports.town_type_prices, flats, towns),
         "monthly_price_trend": partial(market_reports.monthly_trend, flats),
         "floor_area_histogram": partial(market_reports.area_histogram, flats),
         "cbd_distance_histogram": partial(market_reports.cbd_histogram, flats),
@@ -147,34 +156,20 @@ def run_valuation(spark: SparkSession, input_dir: str, model_dir: str, output_di
     return _value_requests(Inputs(spark, input_dir), load_model, output_dir)
 
 
-def run_imported_valuation(spark: SparkSession, input_dir: str, forest_dir: str, output_dir: str) -> DataFrame:
-    """Price every request with a ready-made forest, given as a Parquet table of nodes, and export the rows as CSV."""
-    nodes = spark.read.schema(NODE_SCHEMA).parquet(forest_dir)
-    load_model = partial(ImportedForest.from_nodes, nodes, valuation.VALUATION_FEATURES)
-    return _value_requests(Inputs(spark, input_dir), load_model, output_dir)
-
-
-def _price_examples(warehouse: Warehouse) -> DataFrame:
-    return features.examples(features.feature_matrix(warehouse.flats.read()), features.PRICE_FEATURES)
+def run_imported_valuation(
+    spark: SparkSession, input_dir: str, output_dir: str, forest_dir: str | None = None
+) -> DataFrame:
+    """Price every request with a ready-made forest, by default the landed one, and export the rows as CSV."""
+    inputs = Inputs(spark, input_dir)
+    nodes = spark.read.parquet(forest_dir) if forest_dir else inputs.read_checked("valuation_forest")
+    return _value_requests(inputs, partial(ImportedForest.from_nodes, nodes, valuation.VALUATION_FEATURES), output_dir)
 
 
 def _value_requests(inputs: Inputs, load_model: Callable[[], valuation.Forest], output_dir: str) -> DataFrame:
     requests, amenities = inputs.read_checked("valuation_requests"), inputs.valuation_amenities()
-    describe = partial(valuation.request_features, requests, inputs.hits(), amenities, inputs.read("town_regions"))
+    regions = inputs.read("town_regions")
+    describe = partial(valuation.request_features, requests, inputs.request_hits(), amenities, regions)
     described, model = run_together(inputs.spark, [describe, load_model])
     priced = materialize(valuation.price_requests(described, model))
     publish_csv(priced, output_dir)
     return priced
-
-
-def _load_amenities(inputs: Inputs, warehouse: Warehouse, run_date: date) -> None:
-    files, schools, supermarkets = map(inputs.read_checked, ["amenity_files", "school_rows", "supermarket_rows"])
-    hits = materialize(inputs.hits())
-    loads = [
-        partial(amenity_loads.load_schools, warehouse, schools, hits),
-        partial(amenity_loads.load_supermarkets, warehouse, supermarkets, hits),
-        partial(amenity_loads.load_stations, warehouse, files, hits, run_date),
-        partial(amenity_loads.load_parks, warehouse, files),
-        partial(amenity_loads.load_reservoirs, warehouse, files),
-    ]
-    run_together(inputs.spark, loads)

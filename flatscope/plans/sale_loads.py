@@ -4,6 +4,7 @@ Every step can be repeated after a stop: what it has already stored, it does not
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -17,17 +18,18 @@ from flatscope.functions.parsing import is_month, month_start, month_text
 from flatscope.operators.columns import conform
 from flatscope.operators.joins import keep_listed
 from flatscope.operators.merge import absent_from, first_per_new_key
+from flatscope.operators.ranking import with_serial_ids
 from flatscope.plans.enrichment import Fill
 from flatscope.schemas import FIRST_SALE_MONTH, SALE_COLUMNS, SALE_KEY
 from flatscope.session import run_together
 from flatscope.sources.geocoder import geocode, hits_for
+from flatscope.sources.resale_files import as_landed_rows
 from flatscope.storage.scratch import materialize
 from flatscope.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 LANDED_KEY = ["month", *SALE_KEY[1:]]
-_STAGED_COLUMNS = ["row_id", *SALE_COLUMNS]
 
 
 class GeocodedSales(NamedTuple):
@@ -73,11 +75,11 @@ def rejected_sales(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
 
 
-def stage_sales(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def stage_sales(warehouse: Warehouse, rows: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
     """Quarantine the bad rows, stage the sales that are not staged yet, and return those.
 
-    A ``sale_id`` is the winning ``row_id`` shifted above all ids in use. That keeps the load order,
-    needs no numbering pass, and comes out the same in a retried task.
+    Of a sale's copies, the first in ``order`` wins. Only the staged months that the rows name are
+    read. Each new sale takes one ``sale_id``, so a load without any leaves the table as it is.
     """
     month = F.col("month")
     # Well-formed months have four-digit years, so there are at most 120,000 of them.
@@ -88,21 +90,29 @@ def stage_sales(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     if first_row is None:
         return staging.no_rows()
 
-    shift = (staging.last_id() or 0) + 1 - first_row
-    known_sales = staging.read().where(F.col("transaction_month").isin(months))
-    new_sales = first_per_new_key(acceptable_sales(rows).select(_STAGED_COLUMNS), known_sales, SALE_KEY, ["row_id"])
-    new_sales = new_sales.withColumn("sale_id", F.col("row_id") + shift)
+    def insert() -> DataFrame:
+        known_sales = staging.read().where(F.col("transaction_month").isin(months))
+        new_sales = first_per_new_key(acceptable_sales(rows).select(*order, *SALE_COLUMNS), known_sales, SALE_KEY, order)
+        last_taken = staging.last_id() or 0
+        numbered, last_id = with_serial_ids(new_sales, "sale_id", last_taken)
+        return staging.append(numbered, last_id) if last_id > last_taken else staging.no_rows()
+
     known_rejects = quarantine.read().where(F.col("row_id").between(first_row, last_row))
     new_rejects = absent_from(rejected_sales(rows), known_rejects, ["dataset_id", "row_id"])
+    inserted, _ = run_together(warehouse.spark, [insert, partial(quarantine.append, new_rejects)])
+    return inserted
 
-    # Files ordered by month let later loads skip the months that they do not touch.
-    inserted, _ = run_together(
-        warehouse.spark,
-        [
-            partial(staging.append, new_sales.sortWithinPartitions("transaction_month"), last_row + shift),
-            partial(quarantine.append, new_rejects),
-        ],
-    )
+
+def stage_sale_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """``stage_sales`` for the CSV files that landed since the last such load; older ones are not parsed again."""
+    loaded = warehouse.table("loaded_sale_files")
+    if (mark := loaded.last_id()) is not None:
+        files = files.where(F.col("file_id") > mark)
+    newest = files.agg(F.max("file_id")).first()[0]
+    if newest is None:
+        return warehouse.staged_sales.no_rows()
+    inserted = stage_sales(warehouse, materialize(as_landed_rows(files)), ["file_id", "row_id"])
+    loaded.append(files, newest)
     return inserted
 
 

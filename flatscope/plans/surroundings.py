@@ -9,10 +9,9 @@ from flatscope.functions.geo import WGS84, Point, is_located
 from flatscope.functions.geodesic import geodesic_km
 from flatscope.functions.housing import street_address
 from flatscope.operators.columns import stack
-from flatscope.operators.joins import lookup_join
 from flatscope.operators.nearest import nearest_of_each_kind, one_row_per_kind
 from flatscope.operators.sizing import use_all_cores
-from flatscope.operators.spatial import distinct_locations, radius_join
+from flatscope.operators.spatial import Spots, distinct_locations, radius_join
 from flatscope.plans.proximity import NEIGHBOURHOOD_KM
 from flatscope.schemas import LOCATION
 from flatscope.sources.amenity_files import GENERIC_PARK_NAME
@@ -45,8 +44,9 @@ def centre_distance() -> Column:
 
 def nearest_amenities(points: DataFrame, amenities: DataFrame) -> DataFrame:
     """Each located point once per kind, with the nearest amenity (the smaller id wins a tie) and the count nearby."""
-    by_location = _nearest_by_location(points, amenities, identity=["amenity_id", "name"])
-    return one_row_per_kind(lookup_join(points, by_location, LOCATION, "inner"), KINDS).select(
+    spots = Spots.of(points)
+    by_location = _nearest_by_location(spots, amenities, identity=["amenity_id", "name"])
+    return one_row_per_kind(spots.hand_back(points, by_location, "inner"), KINDS).select(
         *points.columns,
         "kind",
         "target.amenity_id",
@@ -59,8 +59,9 @@ def nearest_amenities(points: DataFrame, amenities: DataFrame) -> DataFrame:
 def with_surroundings(points: DataFrame, amenities: DataFrame) -> DataFrame:
     """Add ``AMENITY_FEATURES`` and ``centre_dist``, measured once per spot; they are null without a location."""
     measures = (measure for kind in KINDS for measure in (_up_to_limit(f"{kind}.distance_km"), f"{kind}.n_within"))
-    features = _nearest_by_location(points, amenities).select(*LOCATION, *measures).toDF(*LOCATION, *AMENITY_FEATURES)
-    return lookup_join(points, features.withColumn("centre_dist", centre_distance()), LOCATION)
+    spots = Spots.of(points)
+    features = _nearest_by_location(spots, amenities).select(*LOCATION, *measures).toDF(*LOCATION, *AMENITY_FEATURES)
+    return spots.hand_back(points, features.withColumn("centre_dist", centre_distance()))
 
 
 def nearby_amenities(points: DataFrame, amenities: DataFrame) -> DataFrame:
@@ -96,9 +97,8 @@ def choose_layers(points: DataFrame, shown: Iterable[str] | None = None, hidden:
     return points.where(~layer.isin(list(hidden)))
 
 
-def _nearest_by_location(points: DataFrame, amenities: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
-    locations = distinct_locations(points)
-    return nearest_of_each_kind(locations, amenities, KINDS, NEIGHBOURHOOD_KM, SEARCH_LIMIT_KM, WGS84, identity)
+def _nearest_by_location(spots: Spots, amenities: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+    return nearest_of_each_kind(spots.located, amenities, KINDS, NEIGHBOURHOOD_KM, SEARCH_LIMIT_KM, WGS84, identity)
 
 
 def _up_to_limit(distance: str) -> Column:

@@ -4,18 +4,21 @@ The linear model works on the natural log of the real price, the forest on the p
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions.text import sentence_case
 from flatscope.ml.forest import DEFAULT_FOREST, ForestModel, ForestSettings, predict_out_of_bag
 from flatscope.ml.linear import LinearModel
 from flatscope.ml.store import ModelStore
-from flatscope.operators.columns import stack
+from flatscope.operators.columns import labelled
 from flatscope.operators.metrics import adjusted_r2, r2, regression_metrics
-from flatscope.plans.features import LABEL, PRICE_FEATURES
+from flatscope.operators.summaries import square_grid
+from flatscope.plans import features
+from flatscope.plans.features import LABEL, PRICE_FEATURES, Encoding, Examples
 from flatscope.schemas import column_names
 from flatscope.session import run_together, small_table
 from flatscope.storage.scratch import materialize
@@ -25,9 +28,11 @@ log = logging.getLogger(__name__)
 
 LINEAR_MODEL = "linear_price"
 FOREST_MODEL = "forest_price"
+GRID_BINS = 50
 PREDICTION_SCHEMA = "flat_id bigint, is_test boolean, observed double, predicted double"
 PREDICTION_COLUMNS = column_names(PREDICTION_SCHEMA)
 
+_STORED_AS = {"linear": LINEAR_MODEL, "forest": FOREST_MODEL}
 _METRICS = {
     "linear": ["r2", "adjusted_r2", "spearman", "pearson", "mae"],
     "forest": ["r2", "spearman", "pearson", "mae"],
@@ -39,28 +44,58 @@ def training_rows(examples: DataFrame) -> DataFrame:
     return examples.where(~F.col("is_test"))
 
 
-def train_linear(store: ModelStore, rows: DataFrame) -> int:
-    """Fit the linear model on ``rows`` and return the version it is saved as."""
-    return store.save(LINEAR_MODEL, LinearModel.fit(_with_log_price(rows), PRICE_FEATURES, "observed"))
+def train_linear(store: ModelStore, examples: Examples) -> int:
+    """Fit the linear model on all the examples given, and return the version it is saved as with their encoding."""
+    model = LinearModel.fit(_with_log_price(examples.rows), PRICE_FEATURES, "observed")
+    return store.save(LINEAR_MODEL, model, examples.encoding)
 
 
-def train_forest(store: ModelStore, rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> int:
-    """Fit the forest on ``rows`` and return the version it is saved as."""
-    return store.save(FOREST_MODEL, ForestModel.fit(rows, PRICE_FEATURES, LABEL, "flat_id", settings))
+def train_forest(store: ModelStore, examples: Examples, settings: ForestSettings = DEFAULT_FOREST) -> int:
+    """Fit the forest on all the examples given, and return the version it is saved as with their encoding."""
+    model = ForestModel.fit(examples.rows, PRICE_FEATURES, LABEL, "flat_id", settings)
+    return store.save(FOREST_MODEL, model, examples.encoding)
 
 
-def linear_predictions(store: ModelStore, examples: DataFrame) -> DataFrame:
-    """Observed and predicted log price of every example, by the latest linear model."""
-    model = store.load(LINEAR_MODEL, LinearModel)
+def examples_for(store: ModelStore, name: str, enriched_flats: DataFrame, version: int | None = None) -> DataFrame:
+    """Any flats as examples for a saved model, under the scaling and storey codes that it was trained with."""
+    return features.examples(store.load(name, Encoding, version).matrix(enriched_flats), PRICE_FEATURES)
+
+
+def linear_predictions(store: ModelStore, examples: DataFrame, version: int | None = None) -> DataFrame:
+    """Observed and predicted log price of every example, by that version of the linear model or the latest."""
+    model = store.load(LINEAR_MODEL, LinearModel, version)
     return model.predict(_with_log_price(examples), "predicted").select(*PREDICTION_COLUMNS)
 
 
-def forest_predictions(store: ModelStore, examples: DataFrame, name: str = FOREST_MODEL) -> DataFrame:
-    """Observed and predicted price of every example, by the latest forest of that name."""
-    scored = store.load(name, ForestModel).predict(examples, "predicted")
+def forest_predictions(
+    store: ModelStore, examples: DataFrame, version: int | None = None, name: str = FOREST_MODEL
+) -> DataFrame:
+    """Observed and predicted price of every example, by that version of the named forest or the latest."""
+    scored = store.load(name, ForestModel, version).predict(examples, "predicted")
     return scored.withColumnRenamed(LABEL, "observed").select(*PREDICTION_COLUMNS)
 
 
+def prediction_grid(predictions: dict[str, DataFrame]) -> DataFrame:
+    """Each model's scatter plot of observed against predicted values, as counts on a square grid."""
+    grids = {model: square_grid(points, "observed", "predicted", GRID_BINS) for model, points in predictions.items()}
+    return labelled("model", grids)
+
+
+def linear_coefficients(store: ModelStore) -> DataFrame:
+    """The latest linear model's terms with the statistics saved at its fit, which are null where undefined."""
+    statistics = ["coefficient", "std_error", "t_value", "p_value", "ci_low", "ci_high"]
+    schema = ", ".join(["term string", "n bigint", *(f"{name} double" for name in statistics)])
+    return small_table(store.spark, store.load(LINEAR_MODEL, LinearModel).coefficient_rows(), schema)
+
+
+def metric_history(store: ModelStore) -> DataFrame:
+    """Every version's held-out metrics, each with its ``change`` from the version before and whether it ``is_worse``."""
+    history = labelled("model", {model: store.metrics(name) for model, name in _STORED_AS.items()})
+    change = F.col("value") - F.lag("value").over(Window.partitionBy("model", "metric").orderBy("version"))
+    is_worse = F.when(F.col("metric") == "mae", F.col("change") > 0).otherwise(F.col("change") < 0)
+    return history.withColumn("change", change).withColumn("is_worse", is_worse)
+
+
 def linear_importance(store: ModelStore) -> DataFrame:
     """The latest linear model's features, ranked by the size of their coefficients."""
     ranked = _ranked(store.load(LINEAR_MODEL, LinearModel).coefficients)
@@ -91,7 +126,6 @@ def held_out_metrics(predictions: DataFrame, model: str) -> DataFrame:
     """One row per metric of a model on the held-out rows. The constant counts as a parameter."""
     metrics = regression_metrics(predictions.where("is_test"), n_parameters=len(PRICE_FEATURES) + 1)
     return metrics.unpivot("n", _METRICS[model], "metric", "value").select(
-        F.lit(model).alias("model"),
         "metric",
         "value",
         F.lit(predictions.count()).cast("long").alias("n_rows"),
@@ -99,27 +133,38 @@ def held_out_metrics(predictions: DataFrame, model: str) -> DataFrame:
     )
 
 
+def train_both(
+    store: ModelStore, examples: Examples, settings: ForestSettings = DEFAULT_FOREST
+) -> tuple[dict[str, int], dict[str, DataFrame]]:
+    """Train and save both models side by side. Gives, by model, the new version and its stored predictions."""
+
+    def trained(train: Callable, predict: Callable) -> tuple[int, DataFrame]:
+        version = train(store, examples.for_training())
+        return version, materialize(predict(store, examples.rows, version))
+
+    linear = partial(trained, train_linear, linear_predictions)
+    forest = partial(trained, partial(train_forest, settings=settings), forest_predictions)
+    versions, predictions = zip(*run_together(store.spark, [linear, forest]), strict=True)
+    return dict(zip(_STORED_AS, versions, strict=True)), dict(zip(_STORED_AS, predictions, strict=True))
+
+
 def train_and_publish(
-    store: ModelStore, examples: DataFrame, results_dir: str, settings: ForestSettings = DEFAULT_FOREST
+    store: ModelStore, examples: Examples, results_dir: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> dict[str, DataFrame]:
-    """Train and save both models, then publish their predictions, importances and metrics together."""
-    spark, rows = store.spark, training_rows(examples)
-
-    def linear() -> DataFrame:
-        train_linear(store, rows)
-        return materialize(linear_predictions(store, examples))
+    """Train and save both models, record their metrics under their versions, and publish all results together."""
+    versions, predictions = train_both(store, examples, settings)
 
-    def forest() -> DataFrame:
-        train_forest(store, rows, settings)
-        return materialize(forest_predictions(store, examples))
+    def record(model: str) -> DataFrame:
+        return store.record_metrics(_STORED_AS[model], versions[model], held_out_metrics(predictions[model], model))
 
-    predictions = dict(zip(["linear", "forest"], run_together(spark, [linear, forest]), strict=True))
-    metrics = [partial(held_out_metrics, scored, model) for model, scored in predictions.items()]
+    metrics = run_together(store.spark, [partial(record, model) for model in versions])
     return publish_tables(
-        spark,
+        store.spark,
         results_dir,
         {
-            "metrics": lambda: stack(run_together(spark, metrics)),
+            "metrics": partial(labelled, "model", dict(zip(versions, metrics, strict=True))),
+            "observed_predicted_grid": partial(prediction_grid, predictions),
+            "linear_coefficients": partial(linear_coefficients, store),
             "linear_predictions": lambda: predictions["linear"],
             "forest_predictions": lambda: predictions["forest"],
             "linear_summary": partial(linear_summary, predictions["linear"]),

@@ -1,13 +1,15 @@
 """Real prices, distances and nearby amenities of the stored sales."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.operators.columns import stack
-from flatscope.plans import enrichment, proximity, runs
-from flatscope.queries.context import INTEGRATED_TABLES, Landed
+from flatscope.plans import amenity_loads, audits, enrichment, proximity, runs
+from flatscope.plans.history import AMENITY_HISTORY
+from flatscope.queries.context import DEFAULT_RUN_DATE, INTEGRATED_TABLES, Landed
 from flatscope.schemas import COUNT_COLUMNS, DERIVED_COLUMNS
 from flatscope.sources.cpi import first_published_index
 from flatscope.storage.scratch import scratch_folder
@@ -30,7 +32,7 @@ def daily_run_restart(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     first_attempt = Landed(spark, input_dir).trial_warehouse(INTEGRATED_TABLES)
     enrichment.count_amenities(first_attempt, ["mrt"])
-    enrichment.store_pairs(first_attempt.flats.read_open(), first_attempt, ["school"])
+    enrichment.store_pairs(first_attempt, ["school"])
 
     warehouse = Warehouse(spark, first_attempt.folder)
     enrichment.count_amenities(warehouse)
@@ -43,6 +45,22 @@ def daily_run_restart(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def amenity_refresh_run(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Refresh the amenities, pairs and counts of an enriched warehouse, and give what changed for each flat and kind."""
+    warehouse = _paired_warehouse(Landed(spark, input_dir))
+    before = warehouse.flats.read(), warehouse.pairs()
+    runs.run_amenity_refresh(spark, input_dir, warehouse.folder, run_date)
+    return audits.pair_changes(*before, warehouse.flats.read(), warehouse.pairs())
+
+
+def stored_pair_price_view(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Flats beside their stored pairs and counts, with the details that the amenities have after a later refresh."""
+    landed = Landed(spark, input_dir)
+    warehouse = _paired_warehouse(landed)
+    amenity_loads.load_all(landed, warehouse, run_date)
+    return proximity.stored_price_view(Warehouse(spark, warehouse.folder))
+
+
 def real_price_update(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every sale's price deflated by the newest index; null where its month has no usable value yet."""
     landed = Landed(spark, input_dir)
@@ -69,7 +87,7 @@ def cbd_distance_update(spark: SparkSession, input_dir: str) -> DataFrame:
 def amenity_radius_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every station, school, park and supermarket within 2 km of each flat, stored, checked and exported."""
     warehouse = Landed(spark, input_dir).trial_warehouse(INTEGRATED_TABLES)
-    enrichment.store_pairs(warehouse.flats.read_open(), warehouse)
+    enrichment.store_pairs(warehouse)
     runs.run_pair_export(spark, warehouse.folder, scratch_folder(spark))
     return warehouse.pairs().select("flat_id", "amenity_id", "kind", "distance_km")
 
@@ -97,6 +115,12 @@ def nearest_amenity_in_radius(spark: SparkSession, input_dir: str) -> DataFrame:
     return proximity.nearest_by_flat(landed.read("flats"), landed.read("amenities"))
 
 
+def _paired_warehouse(landed: Landed) -> Warehouse:
+    warehouse = landed.trial_warehouse(["int_resale_prices", *AMENITY_HISTORY])
+    enrichment.count_amenities(warehouse)
+    return warehouse
+
+
 def _updated_flats(landed: Landed, fill: enrichment.Fill) -> DataFrame:
     warehouse = landed.trial_warehouse(["int_resale_prices"])
     enrichment.update_flats(warehouse, fill)

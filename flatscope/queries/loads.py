@@ -19,7 +19,6 @@ from flatscope.schemas import (
     SCHOOL_FIXED,
 )
 from flatscope.session import run_together, small_table
-from flatscope.sources.resale_files import as_landed_rows
 from flatscope.storage.scratch import scratch_folder
 from flatscope.storage.warehouse import Warehouse
 
@@ -65,8 +64,8 @@ def resale_live_load(spark: SparkSession, input_dir: str, run_date: date = DEFAU
 def resale_file_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """The keys of the sales that the CSV files add to the stored ones, staged after validation and without repeats."""
     landed = Landed(spark, input_dir)
-    rows = as_landed_rows(landed.read_checked("resale_files"))
-    return sale_loads.stage_sales(landed.trial_warehouse(["stg_resale_prices"]), rows).select(*SALE_KEY)
+    files = landed.read_checked("resale_files")
+    return sale_loads.stage_sale_files(landed.trial_warehouse(["stg_resale_prices"]), files).select(*SALE_KEY)
 
 
 def resale_geocode_load(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -140,7 +139,7 @@ def station_park_refresh(spark: SparkSession, input_dir: str, run_date: date = D
     run_together(
         spark,
         [
-            lambda: amenity_loads.load_stations(warehouse, files, landed.hits(), run_date),
+            lambda: amenity_loads.load_stations(warehouse, files, landed.read("geocoder_responses"), run_date),
             lambda: amenity_loads.load_parks(warehouse, files),
         ],
     )
@@ -150,18 +149,19 @@ def station_park_refresh(spark: SparkSession, input_dir: str, run_date: date = D
 
 def _with_stations(landed: Landed, run_date: date) -> Warehouse:
     warehouse = landed.trial_warehouse()
-    amenity_loads.load_stations(warehouse, landed.read_checked("amenity_files"), landed.hits(), run_date)
+    files = landed.read_checked("amenity_files")
+    amenity_loads.load_stations(warehouse, files, landed.read("geocoder_responses"), run_date)
     return warehouse
 
 
 def _merged_schools(landed: Landed, history: list[str]) -> DataFrame:
     rows = landed.read_checked("school_rows")
-    return amenity_loads.load_schools(landed.trial_warehouse(history), rows, landed.hits())
+    return amenity_loads.load_schools(landed.trial_warehouse(history), rows, landed.read("geocoder_responses"))
 
 
 def _merged_supermarkets(landed: Landed, history: list[str]) -> DataFrame:
     rows = landed.read_checked("supermarket_rows")
-    return amenity_loads.load_supermarkets(landed.trial_warehouse(history), rows, landed.hits())
+    return amenity_loads.load_supermarkets(landed.trial_warehouse(history), rows, landed.read("geocoder_responses"))
 
 
 def _stored_id() -> Column:

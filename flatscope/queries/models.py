@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from flatscope.ml.linear import LinearModel
 from flatscope.ml.store import ModelStore
 from flatscope.plans import features, runs, training
+from flatscope.plans.features import Examples
 from flatscope.queries.context import Landed
 from flatscope.session import small_table
 
-# The earlier version in ``model_version_reload`` knows the sales before this day.
+# Where a query trains two versions, the earlier one knows the sales before this day.
 DEFAULT_EARLIER_CUTOFF = date(2024, 3, 1)
 
 
@@ -53,60 +54,87 @@ def model_training_run(spark: SparkSession, input_dir: str) -> DataFrame:
     landed = Landed(spark, input_dir)
     warehouse = landed.trial_warehouse()
     warehouse.flats.append(landed.enriched_flats())
-    return runs.run_model_training(spark, warehouse.folder, landed.trial_store().folder)["metrics"]
+    return runs.run_model_training(spark, warehouse.folder, landed.trial_store().folder)["metrics"].drop("version")
+
+
+def model_version_metrics(spark: SparkSession, input_dir: str, cutoff: date = DEFAULT_EARLIER_CUTOFF) -> DataFrame:
+    """Held-out metrics of a training on the sales before ``cutoff`` and of one on all, and whether they got worse."""
+    landed = Landed(spark, input_dir)
+    warehouse, store, flats = landed.trial_warehouse(), landed.trial_store(), landed.enriched_flats()
+    is_earlier = (F.col("transaction_month") < cutoff).eqNullSafe(True)
+    for arrived in (is_earlier, ~is_earlier):
+        warehouse.flats.append(flats.where(arrived))
+        runs.run_model_training(spark, warehouse.folder, store.folder)
+    return training.metric_history(ModelStore(spark, store.folder))
+
+
+def observed_predicted_grid(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Both models' scatter plots of observed against predicted price, as counts of flats on 50 by 50 grids."""
+    store, examples = _store_and_examples(spark, input_dir)
+    if examples.rows.isEmpty():
+        return training.prediction_grid({"linear": small_table(spark, [], training.PREDICTION_SCHEMA)})
+    _, predictions = training.train_both(store, examples)
+    return training.prediction_grid(predictions)
+
+
+def linear_coefficient_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every term of the linear model with its standard error, t value, p-value and 95% confidence interval."""
+    store, examples = _store_and_examples(spark, input_dir)
+    training.train_linear(store, examples.for_training())
+    return training.linear_coefficients(store)
 
 
 def linear_price_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Observed and predicted log real price of every usable flat, by least squares on the training rows."""
     store, examples = _store_and_examples(spark, input_dir)
-    if examples.isEmpty():
+    if examples.rows.isEmpty():
         return small_table(spark, [], training.PREDICTION_SCHEMA)
-    training.train_linear(store, training.training_rows(examples))
-    return training.linear_predictions(store, examples)
+    training.train_linear(store, examples.for_training())
+    return training.linear_predictions(store, examples.rows)
 
 
 def linear_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The linear model's features ranked by the size of their coefficients, with the sign."""
     store, examples = _store_and_examples(spark, input_dir)
-    training.train_linear(store, training.training_rows(examples))
+    training.train_linear(store, examples.for_training())
     return training.linear_importance(store)
 
 
 def linear_fit_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The linear model's R2 and adjusted R2 on the rows it was trained on."""
     store, examples = _store_and_examples(spark, input_dir)
-    training.train_linear(store, training.training_rows(examples))
-    return training.linear_summary(training.linear_predictions(store, examples))
+    training.train_linear(store, examples.for_training())
+    return training.linear_summary(training.linear_predictions(store, examples.rows))
 
 
 def forest_price_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Observed and predicted real price of every usable flat, by a random forest of the training rows."""
     store, examples = _store_and_examples(spark, input_dir)
-    if examples.isEmpty():
+    if examples.rows.isEmpty():
         return small_table(spark, [], training.PREDICTION_SCHEMA)
-    training.train_forest(store, training.training_rows(examples))
-    return training.forest_predictions(store, examples)
+    training.train_forest(store, examples.for_training())
+    return training.forest_predictions(store, examples.rows)
 
 
 def forest_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The forest's features ranked by how much error their splits remove."""
     store, examples = _store_and_examples(spark, input_dir)
-    training.train_forest(store, training.training_rows(examples))
+    training.train_forest(store, examples.for_training())
     return training.forest_importance(store)
 
 
 def forest_out_of_bag_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each usable flat's price from only the trees that never saw it. Also reports the out-of-bag R2."""
     store, examples = _store_and_examples(spark, input_dir)
-    if examples.isEmpty():
+    if examples.rows.isEmpty():
         return small_table(spark, [], "flat_id bigint, is_test boolean, observed double, n_trees int, predicted double")
-    return training.validate_and_publish(examples, f"{store.folder}/out_of_bag")["predictions"]
+    return training.validate_and_publish(examples.rows, f"{store.folder}/out_of_bag")["predictions"]
 
 
 def model_version_reload(spark: SparkSession, input_dir: str, cutoff: date = DEFAULT_EARLIER_CUTOFF) -> DataFrame:
     """Log prices by two stored versions of the linear model: one of the sales before ``cutoff``, one of all."""
     store, examples = _store_and_examples(spark, input_dir)
-    if examples.isEmpty():
+    if examples.rows.isEmpty():
         schema = "flat_id bigint, latest_version int, predicted_first double, predicted_latest double"
         return small_table(spark, [], schema)
     first_version = training.train_linear(store, examples.where(F.col("transaction_month") < cutoff))
@@ -114,12 +142,11 @@ def model_version_reload(spark: SparkSession, input_dir: str, cutoff: date = DEF
 
     first = store.load(training.LINEAR_MODEL, LinearModel, first_version)
     latest = store.load(training.LINEAR_MODEL, LinearModel)
-    scored = latest.predict(first.predict(examples, "predicted_first"), "predicted_latest")
+    scored = latest.predict(first.predict(examples.rows, "predicted_first"), "predicted_latest")
     latest_version = F.lit(store.latest_version(training.LINEAR_MODEL)).alias("latest_version")
     return scored.select("flat_id", latest_version, "predicted_first", "predicted_latest")
 
 
-def _store_and_examples(spark: SparkSession, input_dir: str) -> tuple[ModelStore, DataFrame]:
+def _store_and_examples(spark: SparkSession, input_dir: str) -> tuple[ModelStore, Examples]:
     landed = Landed(spark, input_dir)
-    matrix = features.feature_matrix(landed.enriched_flats())
-    return landed.trial_store(), features.examples(matrix, features.PRICE_FEATURES)
+    return landed.trial_store(), Examples.of(landed.enriched_flats())

@@ -1,11 +1,15 @@
 """The tables behind the price report. The unit price is the price per square metre."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.operators.columns import stack
 from flatscope.plans import amenity_reports, market_reports, runs
+from flatscope.plans.amenity_reports import SCHOOL_CATEGORIES, SCHOOL_PROGRAMMES, WALKING_COUNT_KINDS, Neighbourhoods
 from flatscope.plans.enrichment import update_flats, with_cbd_distance, with_real_price
+from flatscope.plans.proximity import NEAREST_KINDS, NEIGHBOURHOOD_KM, WALKING_KM
 from flatscope.queries.context import INTEGRATED_TABLES, Landed
 from flatscope.session import small_table
 from flatscope.storage.scratch import materialize, scratch_folder
@@ -62,12 +66,12 @@ def busiest_towns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def top_town_price_boxes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact box-plot statistics of the unit price in the ten busiest towns."""
-    return market_reports.town_boxes(_flats(spark, input_dir))
+    return market_reports.town_boxes(*_flats_and_busiest_towns(spark, input_dir))
 
 
 def top_town_price_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sales in the ten busiest towns whose unit price lies beyond the box-plot fences."""
-    return market_reports.town_outliers(_flats(spark, input_dir))
+    return market_reports.town_outliers(*_flats_and_busiest_towns(spark, input_dir))
 
 
 def approx_town_price_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -77,7 +81,7 @@ def approx_town_price_quartiles(spark: SparkSession, input_dir: str) -> DataFram
 
 def town_flat_type_prices(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean unit price by flat type in the ten busiest towns, empty combinations included."""
-    return market_reports.town_type_prices(_flats(spark, input_dir))
+    return market_reports.town_type_prices(*_flats_and_busiest_towns(spark, input_dir))
 
 
 def price_by_lease_start(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,13 +101,12 @@ def block_yearly_median_price(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def price_by_amenity_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """Box-plot statistics of the unit price by the number of stations, schools or parks within 1 km."""
-    return amenity_reports.count_boxes(*_flats_sites_amenities(spark, input_dir))
+    return amenity_reports.count_boxes(_near(spark, input_dir, WALKING_COUNT_KINDS, WALKING_KM))
 
 
 def nearest_distance_price_bins(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean unit price in nine quantile bins of the distance to the nearest station or supermarket."""
-    _, sites, amenities = _flats_sites_amenities(spark, input_dir)
-    return amenity_reports.distance_bins(sites, amenities)
+    return amenity_reports.distance_bins(_near(spark, input_dir, NEAREST_KINDS, NEIGHBOURHOOD_KM))
 
 
 def nearest_distance_price_line(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -124,49 +127,51 @@ def approx_distance_bin_edges(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def station_price_extremes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The eight dearest and eight cheapest stations by the unit price of flats within 1 km."""
-    _, sites, amenities = _flats_sites_amenities(spark, input_dir)
-    return amenity_reports.station_league(sites, amenities)
+    return amenity_reports.station_league(_near(spark, input_dir, ["mrt"], WALKING_KM, ["name"]))
 
 
 def park_price_extremes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The eight dearest and eight cheapest parks by the unit price of flats within 1 km."""
-    _, sites, amenities = _flats_sites_amenities(spark, input_dir)
-    return amenity_reports.park_league(sites, amenities)
+    return amenity_reports.park_league(_near(spark, input_dir, ["park"], WALKING_KM, ["name"]))
 
 
 def school_distance_price_line(spark: SparkSession, input_dir: str) -> DataFrame:
     """The line of unit price against distance over all flat-school pairs within 2 km."""
-    landed = Landed(spark, input_dir)
-    return amenity_reports.school_line(landed.read("flats"), landed.read("amenities"))
+    return amenity_reports.school_line(_near(spark, input_dir, ["school"], NEIGHBOURHOOD_KM))
 
 
 def school_price_density(spark: SparkSession, input_dir: str) -> DataFrame:
     """The scatter plot behind ``school_distance_price_line``, as counts of pairs on a 100 by 100 grid."""
-    landed = Landed(spark, input_dir)
-    return amenity_reports.school_density(landed.read("flats"), landed.read("amenities"))
+    return amenity_reports.school_density(_near(spark, input_dir, ["school"], NEIGHBOURHOOD_KM))
 
 
 def school_price_bootstrap_band(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 95% bootstrap band around ``school_distance_price_line``, at 100 distances."""
-    landed = Landed(spark, input_dir)
-    return amenity_reports.school_band(landed.read("flats"), landed.read("amenities"))
+    return amenity_reports.school_band(_near(spark, input_dir, ["school"], NEIGHBOURHOOD_KM))
 
 
 def price_by_school_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """Box-plot statistics of the unit price by type and by nature of the schools within 1 km."""
-    return amenity_reports.school_category_boxes(*_flats_sites_amenities(spark, input_dir))
+    return amenity_reports.school_category_boxes(_near(spark, input_dir, ["school"], WALKING_KM, SCHOOL_CATEGORIES))
 
 
 def price_by_school_programme(spark: SparkSession, input_dir: str) -> DataFrame:
     """Box-plot statistics of the unit price near schools with and without each special programme."""
-    return amenity_reports.school_programme_boxes(*_flats_sites_amenities(spark, input_dir))
+    near = _near(spark, input_dir, ["school"], NEIGHBOURHOOD_KM, SCHOOL_PROGRAMMES)
+    return amenity_reports.school_programme_boxes(near)
 
 
 def _flats(spark: SparkSession, input_dir: str) -> DataFrame:
     return Landed(spark, input_dir).read("flats")
 
 
-def _flats_sites_amenities(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _flats_and_busiest_towns(spark: SparkSession, input_dir: str) -> tuple[DataFrame, list[str]]:
+    flats = _flats(spark, input_dir)
+    return flats, market_reports.busiest_town_names(flats)
+
+
+def _near(
+    spark: SparkSession, input_dir: str, kinds: list[str], radius_km: float, details: Sequence[str] = ()
+) -> Neighbourhoods:
     landed = Landed(spark, input_dir)
-    flats = landed.read("flats")
-    return flats, amenity_reports.price_sites(flats), landed.read("amenities")
+    return Neighbourhoods.measured(landed.read("flats"), landed.read("amenities"), kinds, radius_km, details)

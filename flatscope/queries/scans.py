@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flatscope.queries.context import DEFAULT_RUN_DATE, Landed
-from flatscope.schemas import SALE_COLUMNS
+from flatscope.schemas import FIRST_SALE_MONTH, SALE_COLUMNS
 from flatscope.sources import amenity_files, geocoder, resale_files
 
 
 def resale_csv_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sales from CSV files with differing headers, as one typed table."""
-    return resale_files.read_sale_files(Landed(spark, input_dir).read("resale_files")).select("file_id", *SALE_COLUMNS)
+    """Sales from 2009 on, from CSV files with differing headers, as one typed table."""
+    sales = resale_files.read_sale_files(Landed(spark, input_dir).read("resale_files"))
+    return sales.where(sales.transaction_month >= FIRST_SALE_MONTH).select("file_id", *SALE_COLUMNS)
 
 
 def amenity_csv_scan(spark: SparkSession, input_dir: str) -> DataFrame:

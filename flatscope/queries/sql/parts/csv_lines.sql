@@ -4,7 +4,9 @@ WITH bodies AS (
     UNION ALL
     SELECT kind, file_id, body FROM amenity_files WHERE suffix(kind, '_csv')
 ),
-texts AS (SELECT kind, file_id, regexp_extract_all(body, '[^\r\n]+') AS lines FROM bodies),
+texts AS (
+    SELECT kind, file_id, [line FOR line IN regexp_split_to_array(body, '\r?\n') IF line <> ''] AS lines FROM bodies
+),
 numbered AS (SELECT kind, file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM texts),
 split AS (
     SELECT kind, file_id, line_no,

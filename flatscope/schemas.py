@@ -19,6 +19,7 @@ _PAIR = "flat_id bigint, amenity_id bigint, distance_km double"
 
 LOCATION = ["latitude", "longitude"]
 SALE_DETAILS = column_names(_SALE_DETAILS)
+SCHOOL_DETAILS = column_names(_SCHOOL_DETAILS)
 SALE_COLUMNS = ["transaction_month", *SALE_DETAILS]
 
 # The publisher restates the remaining lease between downloads, so it does not identify a sale.
@@ -64,6 +65,10 @@ INPUT_SCHEMAS = {
     "catalog_responses": "resource_id string, kind string, body string",
     "cpi_responses": "response_id bigint, fetched_at timestamp_ntz, body string",
     "town_regions": "town string, region string",
+    "valuation_forest": (
+        "node_id bigint, tree int, node int, feature string, threshold double, left_node int, right_node int, "
+        "value double"
+    ),
 }
 
 # Staging tables (stg_) hold the sources without repeats; integrated tables (int_) add coordinates.
@@ -92,6 +97,7 @@ CORE_SCHEMAS = {
 # Tables that loads and streams keep beside the core; each appears with its first write.
 SIDE_SCHEMAS = {
     "quarantined_sales": f"{_LANDED_SALE}, reason string",
+    "loaded_sale_files": "file_id bigint, landed_at timestamp_ntz",
     "unlocated_stations": "amenity_id bigint, name string, opening_date date",
     "park_file_problems": "file_id bigint, is_readable boolean, n_features bigint, n_skipped bigint",
     "monthly_town_prices": "transaction_month date, town string, n bigint, mean_price double, mean_real_price double",

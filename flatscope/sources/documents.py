@@ -11,8 +11,9 @@ from flatscope.operators.sizing import input_bytes, shuffle_partitions, use_all_
 LARGE_DOCUMENT_BYTES = 1 << 20
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_FIELD_IN_FILE = rf"(?:{_QUOTED_FIELD}(?=[,\r\n]|\z)|[^,\r\n]*+)"
-_RECORD = rf"(?=[^\r\n]){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+_LINE_END = r"\r?\n|\z"
+_FIELD_IN_FILE = rf"(?:{_QUOTED_FIELD}(?=,|{_LINE_END})|(?:[^,\r\n]++|\r(?!\n))*+)"
+_RECORD = rf"(?!{_LINE_END}){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
 _FIELD_BEFORE_COMMA = rf"({_QUOTED_FIELD}(?=,)|[^,]*+),"
 
 
@@ -20,18 +21,19 @@ def parse_json(documents: DataFrame, fields: str) -> DataFrame:
     """Replace ``body`` by ``document``, a struct of ``fields``, which is null unless all of the body is JSON.
 
     Declare lists as ``array<string>`` and parse their elements one by one: then one odd element costs
-    only itself. The body is read inside an envelope, because ``from_json`` alone overlooks whatever
-    follows the first value.
+    only itself. ``from_json`` alone overlooks whatever follows the first value, so the body is read
+    as the first element of a list in which a seal must come next.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"document":'), "body", F.lit(',"complete":true}')),
-        f"document struct<{fields}>, complete boolean, damage string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
+        F.concat(F.lit('{"_parts":['), "body", F.lit(',{"_seal":true}]}')),
+        f"_parts array<struct<{fields}, _seal boolean>>, damage string",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"},
     )
-    is_valid = F.col("envelope.complete") & F.col("envelope.damage").isNull()
+    document, following = (F.get("envelope._parts", place) for place in (0, 1))
+    is_valid = following["_seal"] & (F.size("envelope._parts") == 2) & F.col("envelope.damage").isNull()
     return (
         documents.withColumn("envelope", evaluated_once(envelope))
-        .withColumn("document", F.when(is_valid, F.col("envelope.document")))
+        .withColumn("document", F.when(is_valid, document.dropFields("_seal")))
         .drop("body", "envelope")
     )
 

@@ -66,6 +66,11 @@ class Inputs:
         """The geocoder's location for every text that it was asked."""
         return geocoder.first_hits(self.read("geocoder_responses"))
 
+    def request_hits(self) -> DataFrame:
+        """``hits`` for the addresses of the valuation requests alone."""
+        requests = self.read("valuation_requests")
+        return geocoder.hits_for(requests, requests.address, self.read("geocoder_responses"))
+
     def landmark(self) -> Point:
         """Where the business district is."""
         return geocoder.locate_landmark(self.read("geocoder_responses"))

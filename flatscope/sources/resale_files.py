@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.parsing import finite_number
-from flatscope.operators.ranking import with_row_number
-from flatscope.schemas import FIRST_SALE_MONTH, SALE_DETAILS
+from flatscope.schemas import SALE_DETAILS
 from flatscope.sources.documents import field_named, parse_csv
-from flatscope.storage.scratch import materialize
 
 _NUMBERS = ["floor_area_sqm", "resale_price"]
 
@@ -23,23 +21,17 @@ def read_sale_files(files: DataFrame) -> DataFrame:
             field_named("month").alias("transaction_month"),
             *(field_named(column).alias(column) for column in SALE_DETAILS),
         )
-        .where(F.col("transaction_month") >= FIRST_SALE_MONTH)
         .withColumns({column: finite_number(F.col(column)) for column in _NUMBERS})
     )
 
 
 def as_landed_rows(files: DataFrame) -> DataFrame:
-    """The files' sales in the shape of ``resale_rows``, ready for staging. Each file stands for a dataset.
-
-    Rows are numbered by file and line, so files that land later leave the earlier numbers as they are.
-    """
-    numbered = with_row_number(materialize(read_sale_files(files)), ["file_id", "record_no"], "place")
-    return materialize(
-        numbered.select(
-            (F.col("place") + 1).alias("row_id"),
-            F.format_string("file %d", "file_id").alias("dataset_id"),
-            "landed_at",
-            F.col("transaction_month").alias("month"),
-            *SALE_DETAILS,
-        )
+    """Every line, sound or not, as ``file_id`` and a row of ``resale_rows``. Each file stands for a dataset."""
+    return read_sale_files(files).select(
+        "file_id",
+        F.col("record_no").cast("long").alias("row_id"),
+        F.format_string("file %d", "file_id").alias("dataset_id"),
+        "landed_at",
+        F.col("transaction_month").alias("month"),
+        *SALE_DETAILS,
     )

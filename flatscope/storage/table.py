@@ -1,6 +1,6 @@
 """A Parquet table with a declared schema that jobs can append to and update safely."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +11,35 @@ from flatscope.storage import files
 from flatscope.storage.versions import Version, abandoned_writes, publish, published_versions
 
 _APPEND = "append"
+
+# These two kinds are followed by the number of the newest append that their writer had read.
 _REPLACE = "replace"
+_REWRITE = "rewrite"
+
+Change = Callable[[DataFrame], DataFrame | None]
+
+
+class ConcurrentUpdate(RuntimeError):
+    """Another job has updated the table since this one read it. Nothing was published; run this one again."""
 
 
 class Table:
-    """The rows of the newest ``replace``, plus those of every ``append`` since.
+    """The rows of the newest ``update``, plus those of every ``append`` that it did not read.
 
-    ``settled`` is an optional SQL condition for rows that no job will change again. ``replace`` sets
-    such rows aside for good, so an update reads and rewrites only the rows that are still open
-    rather than the whole history.
+    So one job may append while another updates. ``settled`` is an optional SQL condition for rows
+    that are complete. An update sets such rows aside, so the next one reads and rewrites only the rows
+    that are still open rather than the whole history. A table that is only ever appended to can instead be
+    ``partitioned_by`` a column, so that a filter on it opens no other files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, settled: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, settled: str | None = None, partitioned_by: str | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._settled = settled
+        self._partitioned_by = partitioned_by
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -42,26 +55,29 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows as of now; later writes do not change the result. A missing table is empty."""
-        older, current = self._older_and_current()
-        return self._scan(self._parts(older + current, settled=True) + self._open_paths(current))
+        return self._scan(self._all_paths(self._versions()))
 
     def read_open(self) -> DataFrame:
-        """The rows that the next ``replace`` supersedes."""
-        _, current = self._older_and_current()
-        return self._scan(self._open_paths(current))
+        """The rows that the next ``update`` is given."""
+        return self._scan(self._open_paths(_current(self._versions())))
 
     def append(self, rows: DataFrame, last_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. ``last_id`` records that ids up to it are now taken."""
-        version = publish(self.spark, self.folder, conform(rows, self.schema).write.parquet, _APPEND, last_id)
-        return self._scan([version.path])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of the open rows."""
         rows = conform(rows, self.schema)
         writer = rows.write
-        if self._settled:
-            writer = rows.withColumn("settled", F.expr(self._settled).eqNullSafe(True)).write.partitionBy("settled")
-        publish(self.spark, self.folder, writer.parquet, _REPLACE, self.last_id())
+        if self._partitioned_by:
+            writer = rows.hint("rebalance", self._partitioned_by).write.partitionBy(self._partitioned_by)
+        return self._scan([publish(self.spark, self.folder, writer.parquet, _APPEND, last_id).path])
+
+    def update(self, change: Change) -> None:
+        """Put what ``change`` makes of the open rows in their place, unless that is None."""
+        versions = self._versions()
+        self._supersede(versions, change(self._scan(self._open_paths(_current(versions)))), _REPLACE)
+
+    def rewrite(self, change: Change) -> None:
+        """Like ``update``, but of all rows, the settled ones included."""
+        versions = self._versions()
+        self._supersede(versions, change(self._scan(self._all_paths(versions))), _REWRITE)
 
     def last_id(self) -> int | None:
         """The greatest ``last_id`` given to ``append``, found without reading any data."""
@@ -74,23 +90,42 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders that no new read will open. They may be removed once the running jobs have ended."""
-        older, _ = self._older_and_current()
-        return self._open_paths(older) + abandoned_writes(self.spark, self.folder)
+        versions = self._versions()
+        in_use = set(self._all_paths(versions))
+        stored = self._parts(versions, settled=True) + self._open_paths(versions)
+        return [path for path in stored if path not in in_use] + abandoned_writes(self.spark, self.folder)
 
     def _versions(self) -> list[Version]:
         return published_versions(self.spark, self.folder)
 
-    def _older_and_current(self) -> tuple[list[Version], list[Version]]:
-        versions = self._versions()
-        start = max((place for place, version in enumerate(versions) if version.kind == _REPLACE), default=0)
-        return versions[:start], versions[start:]
+    def _supersede(self, seen: list[Version], rows: DataFrame | None, kind: str) -> None:
+        if self._partitioned_by:
+            raise ValueError("A partitioned table can only be appended to.")
+        if rows is None:
+            return
+        rows = conform(rows, self.schema)
+        writer = rows.write
+        if self._settled:
+            writer = rows.withColumn("settled", F.expr(self._settled).eqNullSafe(True)).write.partitionBy("settled")
+
+        def write(path: str) -> None:
+            writer.parquet(path)
+            if _updates(self._versions()) != _updates(seen):
+                raise ConcurrentUpdate(f"Another job has updated {self.folder} meanwhile.")
+
+        newest_append = max((version.number for version in seen if version.kind == _APPEND), default=0)
+        publish(self.spark, self.folder, write, f"{kind}-{newest_append}", self.last_id())
+
+    def _all_paths(self, versions: list[Version]) -> list[str]:
+        start = max((place for place, version in enumerate(versions) if version.kind.startswith(_REWRITE)), default=0)
+        return self._parts(versions[start:], settled=True) + self._open_paths(_current(versions))
 
     def _open_paths(self, versions: Sequence[Version]) -> list[str]:
         whole = [version.path for version in versions if version.kind == _APPEND or not self._settled]
         return whole + self._parts(versions, settled=False)
 
     def _parts(self, versions: Sequence[Version], settled: bool) -> list[str]:
-        """The settled or the open parts of the versions that ``replace`` has split. An empty part has no folder."""
+        """The settled or the open parts of the versions that an update has split. An empty part has no folder."""
         if not self._settled:
             return []
         part = f"settled={str(settled).lower()}"
@@ -98,4 +133,19 @@ class Table:
         return [path for version in versions if (path := f"{version.path}/{part}") in existing]
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.no_rows()
+        if not paths:
+            return self.no_rows()
+        # Without this option Spark refuses to discover partitions under more than one folder.
+        reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*paths).select(*self.schema.names)
+
+
+def _updates(versions: list[Version]) -> list[Version]:
+    return [version for version in versions if version.kind != _APPEND]
+
+
+def _current(versions: list[Version]) -> list[Version]:
+    """The newest update, and the appends that no update has read."""
+    updates = _updates(versions)
+    read_up_to = max((int(update.kind.partition("-")[2] or update.number) for update in updates), default=0)
+    return updates[-1:] + [version for version in versions if version.kind == _APPEND and version.number > read_up_to]

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder and counts only once an empty marker file is placed in
 it. So a job that stops halfway leaves nothing visible, readers keep a consistent view while a
-writer runs, and no job ever overwrites or deletes stored data. One writer per folder at a time.
+writer runs, and no job ever overwrites or deletes stored data.
 """
 
 import logging

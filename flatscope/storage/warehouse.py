@@ -38,6 +38,9 @@ _SETTLED = {
     )
 }
 
+# Loads look staged sales up by month. No job reads the integrated sales by month, only by ``_SETTLED``.
+_PARTITIONED_BY = {"stg_resale_prices": "transaction_month"}
+
 
 class Warehouse:
     """A handle on the tables. It keeps no state: everything is read from the folder."""
@@ -47,7 +50,7 @@ class Warehouse:
         self.folder = folder
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", _SCHEMAS[name], _SETTLED.get(name))
+        return Table(self.spark, f"{self.folder}/{name}", _SCHEMAS[name], _SETTLED.get(name), _PARTITIONED_BY.get(name))
 
     @property
     def staged_sales(self) -> Table:

@@ -31,7 +31,8 @@ def start_sale_ingest(inputs: Inputs, warehouse: Warehouse, options: StreamOptio
 def start_sale_enrichment(inputs: Inputs, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
     """Carry newly landed sales through staging, geocoding and enrichment into the warehouse.
 
-    A batch only appends its own sales and pairs. Real prices that have no index yet are left to the daily run.
+    A batch only appends its own sales and pairs. Real prices that have no index yet are left to
+    ``enrich_warehouse``, which may run meanwhile. No other job may load sales while this one does.
     """
 
     def load(batch: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Summary tables that streams keep current. Neither has a watermark: no row is too late to count."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +33,7 @@ def start_monthly_prices(inputs: Inputs, warehouse: Warehouse, options: StreamOp
 
     def store(changed: DataFrame) -> None:
         deflated = with_cpi(changed, index).withColumn("mean_real_price", real_price(F.col("mean_price"), F.col("cpi")))
-        table.replace(replace_by_key(table.read(), materialize(deflated), key))
+        table.update(partial(replace_by_key, incoming=materialize(deflated), keys=key))
 
     return start_stream(totals, store, options, output_mode="update")
 
@@ -53,13 +55,13 @@ def _count_landings(warehouse: Warehouse, batch: DataFrame) -> None:
     ledger, counts = warehouse.table("landed_row_ids"), warehouse.table("landing_counts")
     bits = batch.selectExpr("*", "shiftright(row_id, 6) AS id_block", "shiftleft(1L, int(row_id & 63)) AS id_bits")
     added = ledger.append(_merge_bits(bits).sortWithinPartitions("landing_day"))
-    first_day, last_day = added.agg(F.min("landing_day"), F.max("landing_day")).first()
+    days = added.agg(F.collect_set("landing_day")).first()[0]
 
     n_ids = F.bit_count("id_bits")
     by_timing = (F.sum(F.when(F.col("timing") == name, n_ids).otherwise(0)).alias(f"n_{name}") for name in _TIMINGS)
-    touched = _merge_bits(ledger.read().where(F.col("landing_day").between(first_day, last_day)))
+    touched = _merge_bits(ledger.read().where(F.col("landing_day").isin(days)))
     recounted = materialize(touched.groupBy(*_LANDING).agg(F.sum(n_ids).alias("n_rows"), *by_timing))
-    counts.replace(replace_by_key(counts.read(), recounted, _LANDING))
+    counts.update(partial(replace_by_key, incoming=recounted, keys=_LANDING))
 
 
 def _merge_bits(bits: DataFrame) -> DataFrame:

@@ -17,6 +17,12 @@ def least_squares(features: pd.DataFrame, label: pd.Series, fitted_on: pd.Series
     return design @ np.linalg.lstsq(design[fitted_on], label[fitted_on])[0]
 
 
+def haversine_km(latitude: float, longitude: float, latitudes: pd.Series, longitudes: pd.Series) -> np.ndarray:
+    start, ends, apart = np.radians(latitude), np.radians(latitudes.values), np.radians(longitudes.values - longitude)
+    share = np.sin((ends - start) / 2) ** 2 + np.cos(start) * np.cos(ends) * np.sin(apart / 2) ** 2
+    return 2 * 6371 * np.arcsin(np.sqrt(share))
+
+
 def metrics(predictions: pd.DataFrame, n_parameters: int) -> dict[str, float]:
     observed, predicted, n = predictions.observed, predictions.predicted, len(predictions)
     r2 = 1 - ((observed - predicted) ** 2).sum() / ((observed - observed.mean()) ** 2).sum()

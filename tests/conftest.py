@@ -9,6 +9,12 @@ from tests import awkward_inputs
 from tests.support import tiny_limits, write_inputs
 
 
+def sample_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample inputs sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session()
@@ -18,12 +24,20 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_input() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium_input() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_folder("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_input() -> str:
+    """A sample with nulls, repeated rows and repeated keys all over."""
+    if not sample_folder("odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no sample named odd.")
+    return str(sample_folder("odd"))
 
 
 @pytest.fixture(scope="session")

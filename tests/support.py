@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -112,6 +112,21 @@ def physical_plan(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plan of every write and every collect inside the block."""
+    plans, frame = [], type(spark.range(0))
+    collect, parquet = frame.collect, DataFrameWriter.parquet
+
+    def record(rows: DataFrame) -> None:
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "collect", lambda rows: record(rows) or collect(rows))
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, path: record(writer._df) or parquet(writer, path))
+        yield plans
+
+
 @contextmanager
 def spark_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Change a setting that the tests otherwise leave at its default."""
@@ -153,7 +168,7 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(quantiles, "MAX_SORTED_VALUES", 20)
         patch.setattr(ranking, "MAX_INLINE_CATEGORIES", 2)
         patch.setattr(documents, "LARGE_DOCUMENT_BYTES", 500)
-        patch.setattr(forest, "ROWS_PER_PARTITION", 50)
+        patch.setattr(forest, "PARTITION_COST_IN_ROWS", 10)
         yield
 
 

@@ -4,7 +4,6 @@ from datetime import date
 
 from flatscope.plans import amenity_loads, runs
 from flatscope.queries import loads
-from flatscope.sources.geocoder import first_hits
 from flatscope.sources.inputs import Inputs
 from flatscope.storage.warehouse import AMENITY_TABLES
 from tests import brute_force
@@ -60,10 +59,10 @@ def test_a_second_refresh_changes_nothing_and_ids_stay_unique(spark, awkward_inp
 
 
 def test_a_later_download_updates_a_school_under_its_id(spark, warehouse):
-    hits = first_hits(landed(spark, "geocoder_responses", GEOCODER))
+    responses = landed(spark, "geocoder_responses", GEOCODER)
 
     def load(*rows: dict) -> list[tuple]:
-        merged = amenity_loads.load_schools(warehouse, landed(spark, "school_rows", rows), hits)
+        merged = amenity_loads.load_schools(warehouse, landed(spark, "school_rows", rows), responses)
         return tuples(merged, "name", "action", "postal_code", "sap_ind", "latitude", "amenity_id")
 
     [(*_, elm_id)] = load(school("Elm", row_id=1))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatscope.functions import draws, housing, parsing, text
+from flatscope.functions import draws, housing, parsing, student, text
 from flatscope.functions.geo import WGS84, Point, haversine_km, short_geodesic_km
 from flatscope.functions.geodesic import geodesic_km
 from flatscope.functions.markup import data_cells, table_grid
@@ -150,6 +150,19 @@ def test_table_grid_fills_spans_and_picks_the_first_table_of_the_class(spark):
     assert_maps(spark, lambda html: table_grid(html, "sortable"), grids)
 
 
+def test_cells_after_a_malformed_section_are_read(spark):
+    # The damage is made up for the test.
+    page = "<table class=sortable><tr><td>a</td></tr><![x y]><tr><td>b</td></tr><![><![if><tr><td>c</td></tr></table>"
+    assert_maps(spark, lambda html: table_grid(html, "sortable"), {page: [["a"], ["b"], ["c"]]})
+    assert_maps(spark, data_cells, {page: ["a", "b", "c"]})
+
+
+@pytest.mark.parametrize("freedom, limit", [(1, 12.706205), (2, 4.302653), (10, 2.228139), (10**12, 1.959964)])
+def test_the_t_distribution_has_its_tabulated_limits(freedom, limit):
+    assert student.critical_value(0.95, freedom) == pytest.approx(limit, abs=1e-6)
+    assert [student.two_sided_tail(t, freedom) for t in (0, -limit, 1e9)] == pytest.approx([1, 0.05, 0], abs=1e-6)
+
+
 def test_data_cells(spark):
     cells = {"<th>h</th><td> <b>a</b>&#39;s</td><td></td>": [" a's", ""], "<td>a<td>b": ["a", "b"], None: []}
     assert_maps(spark, data_cells, cells)

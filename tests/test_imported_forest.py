@@ -1,14 +1,19 @@
 """Forests that arrive as a table of nodes. The trees are made up for the tests."""
 
+import shutil
+
+import numpy as np
 import pytest
 
 from flatscope.cli import main
 from flatscope.ml import imported
-from flatscope.ml.imported import NODE_SCHEMA, ImportedForest, UnusableForest
+from flatscope.ml.imported import ImportedForest, UnusableForest
+from flatscope.queries.valuation import shipped_model_scoring
 from flatscope.session import small_table
 from flatscope.storage.versions import latest_version
-from tests.support import tuples
+from tests.support import run_sql, stated, tuples
 
+NODE_SCHEMA = "tree int, node int, feature string, threshold double, left_node int, right_node int, value double"
 FEATURES = ["storey_code", "floor_area_sqm"]
 NODES = [
     (7, 0, None, None, None, None, 1000.0),
@@ -26,6 +31,30 @@ def test_rows_get_the_mean_of_the_leaves_they_reach(spark):
     assert tuples(forest.predict(rows, "price")) == [(89.0, 9, 2000.0), (89.5, 0, 3000.0), (120.0, 1, 5000.0)]
 
 
+def test_a_value_on_the_threshold_goes_left(spark):
+    nodes = [(0, 0, "x", 0.1, 1, 2, None), (0, 1, None, None, None, None, 1.0), (0, 2, None, None, None, None, 2.0)]
+    forest = ImportedForest.from_nodes(small_table(spark, nodes, NODE_SCHEMA), ["x"])
+    rows = small_table(spark, [(0.1,), (0.1 + 1e-12,)], "x double")
+    assert [price for _, price in tuples(forest.predict(rows, "price"))] == [1.0, 2.0]
+
+
+def test_the_landed_forest_prices_requests_in_a_folder_without_sales(spark, small_input, tmp_path):
+    for name in ("valuation_requests", "geocoder_responses", "amenities", "town_regions", "valuation_forest"):
+        shutil.copyfile(f"{small_input}/{name}.parquet", tmp_path / f"{name}.parquet")
+    nodes = {(node["tree"], node["node"]): node for node in run_sql(small_input, "FROM valuation_forest").to_pylist()}
+
+    def leaf_value(node: dict, request: dict) -> float:
+        while node["feature"]:
+            node = nodes[node["tree"], node["left_node" if request[node["feature"]] <= node["threshold"] else "right_node"]]
+        return node["value"]
+
+    roots = [node for node in nodes.values() if node["node"] == 0]
+    requests = stated(small_input, "valuation_features").drop_null().to_pylist()
+    expected = {request["request_id"]: np.mean([leaf_value(root, request) for root in roots]) for request in requests}
+    priced = shipped_model_scoring(spark, str(tmp_path)).where("status = 'ok'")
+    assert expected and dict(tuples(priced, "request_id", "predicted_price")) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     "node, problem",
     [

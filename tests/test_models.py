@@ -1,5 +1,6 @@
 """The price models: least squares against numpy, forests by held-out accuracy, and the stored versions."""
 
+import math
 from datetime import date
 
 import numpy as np
@@ -7,15 +8,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flatscope.ml.forest import ForestModel, ForestSettings
+from flatscope.ml.forest import DEFAULT_FOREST, ForestModel, ForestSettings
 from flatscope.ml.linear import LinearModel
 from flatscope.ml.store import ModelStore, NoTrainingRows
 from flatscope.plans import features, training
-from flatscope.plans.features import PRICE_FEATURES
+from flatscope.plans.features import PRICE_FEATURES, Examples
 from flatscope.queries import models
+from flatscope.queries.context import Landed
 from flatscope.session import small_table
+from flatscope.storage.scratch import materialize
 from tests import awkward_inputs, brute_force
-from tests.support import stated, tuples, write_inputs
+from tests.support import assert_same_rows, stated, tuples, write_inputs
 
 SMALL_FOREST = ForestSettings(trees=11, depth=4)
 
@@ -77,6 +80,56 @@ def test_linear_importances_are_the_weights_behind_the_predictions(spark, medium
     assert "Floor area sqm" in set(ranked.label)
 
 
+def test_the_coefficient_table_has_the_classical_statistics(spark, medium_input, usable):
+    table = models.linear_coefficient_table(spark, medium_input).toPandas().set_index("term")
+    table, known = table.loc[["const", *PRICE_FEATURES]], usable[~usable.is_test]
+    design = np.column_stack([np.ones(len(known)), known[PRICE_FEATURES]])
+    influence = np.linalg.pinv(design)
+    weights = influence @ known.log_price
+    variance = ((known.log_price - design @ weights) ** 2).sum() / (len(known) - 19)
+    errors = np.sqrt(variance * (influence**2).sum(axis=1))
+
+    assert set(table.n) == {len(known)}
+    expected = np.column_stack([weights, errors, weights / errors])
+    np.testing.assert_allclose(table[["coefficient", "std_error", "t_value"]], expected, rtol=1e-6)
+    # With thousands of rows, the t distribution is all but normal.
+    np.testing.assert_allclose(table.p_value, [math.erfc(abs(t) / 2**0.5) for t in table.t_value], atol=1e-4)
+    np.testing.assert_allclose([weights - table.ci_low, table.ci_high - weights], [1.96 * errors] * 2, rtol=1e-3)
+
+
+def test_the_grid_counts_every_prediction_of_both_models(spark, medium_input, linear, forest):
+    grid = models.observed_predicted_grid(spark, medium_input).orderBy("observed_bin", "predicted_bin").toPandas()
+    for model, points in (("linear", linear), ("forest", forest)):
+        cells, values = grid[grid.model == model], points[["observed", "predicted"]].to_numpy()
+        edges = np.linspace(values.min(), values.max(), 51)
+        assert cells.n.tolist() == np.histogram2d(*values.T, bins=edges)[0].ravel().tolist()
+        np.testing.assert_allclose(cells.observed_low, edges[cells.observed_bin])
+        np.testing.assert_allclose(cells.predicted_low + cells.bin_width, edges[cells.predicted_bin + 1])
+
+
+def test_each_version_keeps_its_metrics_and_is_compared_with_the_one_before(spark, small_input):
+    history = models.model_version_metrics(spark, small_input).toPandas().set_index(["model", "metric"]).sort_index()
+    first, second = history[history.version == 1], history[history.version == 2]
+    latest = models.model_training_run(spark, small_input).toPandas().set_index(["model", "metric"]).sort_index()
+    pd.testing.assert_frame_equal(second[latest.columns], latest)
+    assert len(history) == 18 and (first.n_rows < second.n_rows).all()
+    assert first[["change", "is_worse"]].isna().all(axis=None)
+    np.testing.assert_allclose(second.change, second.value - first.value)
+    worse = [change > 0 if metric == "mae" else change < 0 for (_, metric), change in second.change.items()]
+    assert second.is_worse.tolist() == worse
+
+
+def test_an_older_version_predicts_as_before_after_the_warehouse_has_grown(spark, small_input, tmp_path):
+    store, flats = ModelStore(spark, str(tmp_path)), materialize(Landed(spark, small_input).enriched_flats())
+    _, then = training.train_both(store, Examples.of(flats), SMALL_FOREST)
+    unlike = {"flat_id": -1 - F.col("flat_id"), "floor_area_sqm": F.lit(500.0), "storey_range": F.lit("00 TO 00")}
+    grown = flats.union(flats.withColumns(unlike))
+    training.train_both(store, Examples.of(grown), SMALL_FOREST)
+    for model, predict in (("linear", training.linear_predictions), ("forest", training.forest_predictions)):
+        now = predict(store, training.examples_for(store, f"{model}_price", grown, 1), 1)
+        assert_same_rows(now.where("flat_id >= 0"), then[model])
+
+
 def test_linear_summary_describes_the_training_rows(spark, medium_input, linear):
     expected = brute_force.metrics(linear[~linear.is_test], n_parameters=18)
     summary = tuple(models.linear_fit_summary(spark, medium_input).first())
@@ -144,11 +197,18 @@ def test_a_forest_depends_on_its_rows_alone_and_survives_storage(spark, tmp_path
     store.save("forest", ForestModel.fit(steps.repartition(3, "noise"), names, "label", "id", SMALL_FOREST))
     reloaded = store.load("forest", ForestModel)
 
-    assert sum(grove.getNumTrees for grove in reloaded.groves) == SMALL_FOREST.trees
+    assert reloaded.forest.getNumTrees == SMALL_FOREST.trees
     np.testing.assert_allclose(tuples(reloaded.predict(steps, "price")), tuples(model.predict(steps, "price")))
     assert reloaded.importances == pytest.approx({"step": 1, "noise": 0, "constant": 0}, abs=1e-3)
 
 
+def test_one_forest_of_a_hundred_trees_with_seed_zero_is_saved(spark, tmp_path, at_any_size, steps):
+    store = ModelStore(spark, str(tmp_path))
+    store.save("forest", ForestModel.fit(steps, ["step"], "label", "id", DEFAULT_FOREST))
+    saved = store.load("forest", ForestModel).forest
+    assert (saved.getNumTrees, saved.getSeed(), saved.getMaxDepth()) == (100, 0, 10)
+
+
 def test_models_need_training_rows(steps):
     with pytest.raises(NoTrainingRows):
         LinearModel.fit(steps.limit(0), ["step"], "label")

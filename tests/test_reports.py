@@ -1,12 +1,15 @@
-"""The report tables that are estimates, and so have bounds instead of one right answer."""
+"""The whole report, and the tables that are estimates and so have bounds instead of one right answer."""
 
 import math
 
 import numpy as np
+import pytest
 
+from flatscope.plans import enrichment, runs
 from flatscope.queries import reports
+from flatscope.queries.context import INTEGRATED_TABLES, Landed
 from tests import brute_force
-from tests.support import stated, tuples
+from tests.support import assert_same_rows, recorded_plans, stated, tuples
 
 RANK_ERROR = 0.005
 
@@ -20,6 +23,20 @@ def assert_estimates(estimates: list[float], values: np.ndarray, fractions: list
         assert low - 1e-9 <= estimate <= high + 1e-9
 
 
+@pytest.mark.parametrize("stored_pairs, radius_joins", [(False, 1), (True, 0)])
+def test_the_report_shares_its_work_and_equals_its_sixteen_queries(spark, small_input, tmp_path, stored_pairs, radius_joins):
+    landed = Landed(spark, small_input)
+    warehouse = landed.trial_warehouse(INTEGRATED_TABLES)
+    enrichment.enrich_warehouse(warehouse, landed.index(), landed.landmark())
+    with recorded_plans(spark) as plans:
+        tables = runs.run_price_report(spark, warehouse.folder, str(tmp_path), stored_pairs)
+    assert sum("_other__cell" in plan for plan in plans) == radius_joins
+    assert sum("int_resale_prices" in plan for plan in plans) == 1 + stored_pairs
+    assert len(tables) == 16
+    for name, table in tables.items():
+        assert_same_rows(table, stated(small_input, name))
+
+
 def test_sketched_quartiles_are_close_in_rank(spark, medium_input):
     prices = stated(medium_input, "stored_sales").to_pandas().dropna(subset="price_per_sqm").groupby("town")
     towns = tuples(reports.approx_town_price_quartiles(spark, medium_input))

@@ -10,13 +10,14 @@ from flatscope.plans import enrichment, runs
 from flatscope.plans.history import import_history
 from flatscope.queries import loads
 from flatscope.queries.context import INTEGRATED_TABLES
+from flatscope.queries.enrichment import amenity_radius_counts
 from flatscope.schemas import CORE_SCHEMAS, COUNT_COLUMNS
 from flatscope.session import small_table
 from flatscope.sources.cpi import newest_index
 from flatscope.sources.inputs import Inputs
 from flatscope.storage.warehouse import AMENITY_TABLES, Warehouse
 from tests import brute_force
-from tests.support import RUN_DATE, Stopped, assert_same_rows, run_sql, stated, stopping_before, tuples
+from tests.support import RUN_DATE, Stopped, assert_same_rows, recorded_plans, run_sql, stated, stopping_before, tuples
 
 
 @pytest.fixture
@@ -97,10 +98,27 @@ def test_a_daily_run_survives_a_stop_before_each_write_and_a_repeat(spark, awkwa
 def test_a_restart_does_not_redo_finished_kinds(stored):
     enrichment.count_amenities(stored, ["mrt"])
     station_files = stored.pairs(["mrt"]).inputFiles()
-    assert set(enrichment.store_pairs(stored.flats.read_open(), stored)) == {"school", "park", "supermarket"}
+    enrichment.store_pairs(stored)
+    assert {kind for (kind,) in tuples(stored.pairs(), "kind")} == set(COUNT_COLUMNS)
     assert stored.pairs(["mrt"]).inputFiles() == station_files
 
 
+def test_a_restart_counts_the_pairs_left_behind_even_if_the_amenities_have_changed(stored):
+    enrichment.store_pairs(stored, ["school"])
+    stored.table("int_pri_schools").update(lambda schools: schools.limit(0))
+    enrichment.count_amenities(stored, ["school"])
+    assert stored.flats.read().groupBy().sum(COUNT_COLUMNS["school"]).first()[0] == stored.pairs(["school"]).count() > 0
+
+
+def test_one_search_serves_all_kinds_and_counting_scans_the_flats_twice(spark, awkward_input, stored, as_if_huge):
+    with recorded_plans(spark) as plans:
+        enrichment.count_amenities(stored)
+    assert sum("_other__cell" in plan for plan in plans) == 1
+    with recorded_plans(spark) as plans:
+        amenity_radius_counts(spark, awkward_input).collect()
+    assert sum(plan.count("/flats.parquet") for plan in plans) == 2
+
+
 def test_releases_applied_in_turn_fill_gaps_and_revise_nothing(spark, awkward_input, stored):
     responses = Inputs(spark, awkward_input).read("cpi_responses")
     for response_id in (1, 2, 3, 4, 1):

@@ -1,6 +1,7 @@
 """Staging and geocoding sales: the right rows, stored once, however often a load runs."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from flatscope.queries import loads
 from flatscope.queries.context import Landed
 from flatscope.sources.catalog import listed_datasets
 from tests.awkward_inputs import CATALOG, GEOCODER, sale
-from tests.support import assert_same_rows, landed, run_sql, stated, tuples
+from tests.support import SALE, assert_same_rows, landed, recorded_plans, run_sql, stated, tuples
 
 
 @pytest.fixture
@@ -44,6 +45,42 @@ def test_a_second_load_inserts_and_quarantines_nothing(spark, warehouse, awkward
     assert_same_rows(quarantined, stated(awkward_input, "quarantined_sales"))
 
 
+def test_ids_grow_with_the_rows_inserted_and_a_repeat_moves_no_mark(stage, warehouse):
+    far_apart = [sale(row_id=1), sale(row_id=2**62, block="2", month="2024-03")]
+    for _ in range(3):
+        stage(*far_apart)
+    assert warehouse.staged_sales.last_id() == 2 and len(list(Path(warehouse.staged_sales.folder).iterdir())) == 1
+    stage(*far_apart, sale(row_id=-(2**62), block="3"))
+    assert tuples(warehouse.staged_sales.read(), "sale_id") == [(1,), (2,), (3,)]
+
+
+def test_a_load_opens_only_the_staged_files_of_its_own_months(spark, stage, warehouse):
+    stage(*(sale(month=f"2024-0{month}") for month in range(1, 5)))
+    other_months = list(Path(warehouse.staged_sales.folder).glob("*/transaction_month=2024-0[12]/*.parquet"))
+    for file in other_months:
+        # Damage made up for the test: a load that opened this file would fail.
+        file.write_bytes(b"unreadable")
+    with recorded_plans(spark) as plans:
+        inserted = stage(sale(month="2024-03"), sale(), sale(block="2"))
+    assert len(other_months) == 2 and tuples(inserted, "transaction_month", "block") == [("2024-04", "2")]
+    assert any("PartitionFilters: [transaction_month" in plan for plan in plans)
+
+
+def test_files_are_validated_as_rows_are_and_parsed_only_once(spark, warehouse):
+    def file(file_id: int, *months: str, lease: str = "65 years") -> dict:
+        lines = (",".join(map(str, [month, *(SALE | {"remaining_lease": lease}).values()])) for month in months)
+        return {"file_id": file_id, "body": "\n".join([",".join(["month", *SALE]), *lines])}
+
+    def load(*files: dict) -> list[tuple]:
+        inserted = sale_loads.stage_sale_files(warehouse, landed(spark, "resale_files", files))
+        return tuples(inserted, "transaction_month", "remaining_lease")
+
+    assert load(file(5, "2024-04", lease="64"), file(2, "", "03/2024", "2008-12", "2024-04")) == [("2024-04", "65 years")]
+    quarantined = tuples(warehouse.table("quarantined_sales").read(), "dataset_id", "row_id", "reason")
+    assert quarantined == [("file 2", 1, "missing month"), ("file 2", 2, "malformed month")]
+    assert load(file(5, "2024-01"), file(6, "2024-02")) == [("2024-02", "65 years")]
+
+
 def test_a_restated_lease_does_not_make_a_new_sale(stage, warehouse):
     stage(sale(row_id=10))
     stage(sale(row_id=1, remaining_lease="64 years"), sale(row_id=2, town="alderton"))

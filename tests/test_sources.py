@@ -47,9 +47,15 @@ def test_very_long_csv_fields_and_files_are_read_whole(spark):
     assert dict(tuples(notes)) == {"short": 200_000, field.replace('""', '"'): 1}
 
 
+def test_a_lone_carriage_return_ends_no_line(spark):
+    records = parse_csv(small_table(spark, [(1, 'name,lat\r\nElm\rMall,1.3\r\n\r\n"Ash",2\n')], DOCUMENTS))
+    assert tuples(records.select(field_named("name"), field_named("lat"))) == [("Ash", "2"), ("Elm\rMall", "1.3")]
+
+
 def test_only_wholly_valid_json_is_a_document(spark):
     sound = ['{"a": "x"}', ' {"other": [1, {}], "a": "x"}\n']
     damaged = ['{"a": "x"', '{"a": "x"} extra', '{"a": "x"}}', '{"a": "x",}', "{'a': 'x'}", '[{"a": "x"}]', "<p>", ""]
+    damaged += ['{"a": "x"},"found":1', '{"a": "x", "b": NaN}', '{"a": "x"},{}', '{"a": "x"}],"b":[1']
     documents = parse_json(small_table(spark, list(enumerate(sound + damaged)), DOCUMENTS), "a string")
     assert [a for _, a in tuples(documents, "file_id", "document.a")] == ["x"] * len(sound) + [None] * len(damaged)
 
@@ -83,8 +89,8 @@ def test_station_scan_on_sample_pages(spark, medium_input):
 def test_file_rows_are_numbered_by_file_and_line(spark):
     bodies = [{"file_id": 9, "body": "month\n2024-03\n2024-04"}, {"file_id": 2, "body": "x,month\n1,2024-05\n"}]
     rows = as_landed_rows(landed(spark, "resale_files", bodies))
-    assert rows.dtypes == landed(spark, "resale_rows", []).dtypes
-    assert tuples(rows, "row_id", "month") == [(1, "2024-05"), (2, "2024-03"), (3, "2024-04")]
+    assert rows.drop("file_id").dtypes == landed(spark, "resale_rows", []).dtypes
+    assert tuples(rows, "file_id", "row_id", "month") == [(2, 1, "2024-05"), (9, 1, "2024-03"), (9, 2, "2024-04")]
 
 
 def test_without_stored_amenities_valuations_use_the_coordinate_files(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from flatscope.operators import quantiles, summaries
 from flatscope.operators.metrics import regression_metrics
 from flatscope.operators.ranking import with_category_code, with_weight_below
-from flatscope.operators.regression import BOOTSTRAP_BUCKETS, bootstrap_band, fit_line
+from flatscope.operators.regression import bootstrap_band, fit_line
 from flatscope.session import small_table
 from tests import brute_force
 from tests.support import spark_setting, tuples
@@ -113,7 +113,7 @@ def test_fit_line(spark, x, y, line):
     assert tuple(fit_line(small_table(spark, numbered(x, y), POINTS), "x", "y").first()) == pytest.approx(line)
 
 
-@pytest.mark.parametrize("n_points", [1000, 4 * BOOTSTRAP_BUCKETS])
+@pytest.mark.parametrize("n_points", [1000, 65_536])
 def test_bootstrap_band_agrees_with_the_robust_standard_error(spark, n_points):
     random = np.random.default_rng(0)
     x = 1000 + random.random(n_points)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from flatscope.session import small_table
 from flatscope.storage.scratch import materialize, scratch_folder, scratch_scope
-from flatscope.storage.table import Table
+from flatscope.storage.table import ConcurrentUpdate, Table
 from flatscope.storage.versions import publish_csv, publish_tables, read_published
 from tests.support import Stopped, local, spark_setting, stopping_before, tuples
 
@@ -45,7 +45,7 @@ def test_rows_are_stored_under_the_declared_schema(spark, table):
 
 def test_a_write_that_fails_halfway_leaves_no_trace(spark, table, items):
     table.append(items((1, None)), last_id=1)
-    for write in (table.replace, lambda rows: table.append(rows, last_id=99)):
+    for write in (lambda rows: table.update(lambda _: rows), lambda rows: table.append(rows, last_id=99)):
         with pytest.raises(PySparkException, match="lost"):
             write(failing_rows(spark))
     table.append(items((2, None)))
@@ -56,22 +56,54 @@ def test_a_write_that_fails_halfway_leaves_no_trace(spark, table, items):
 def test_a_reader_keeps_its_view_while_the_table_changes(table, items):
     table.append(items((1, None)))
     before = table.read()
-    table.replace(items((1, 5.0)))
+    table.update(lambda _: items((1, 5.0)))
     assert (tuples(before), tuples(table.read())) == ([(1, None)], [(1, 5.0)])
 
 
 def test_updates_leave_settled_rows_where_they_are(table, items):
-    table.replace(items((1, 5.0), (2, None)))
+    table.update(lambda _: items((1, 5.0), (2, None)))
     settled_files = set(table.read().inputFiles()) - set(table.read_open().inputFiles())
     table.append(items((3, None)))
     assert tuples(table.read_open()) == [(2, None), (3, None)]
 
-    table.replace(table.read_open().fillna(7.0))
+    table.update(lambda rows: rows.fillna(7.0))
     assert table.read_open().isEmpty()
     assert tuples(table.read()) == [(1, 5.0), (2, 7.0), (3, 7.0)]
     assert settled_files and settled_files < set(table.read().inputFiles())
 
 
+def test_an_append_made_during_an_update_survives_it(table, items):
+    table.append(items((1, None)), last_id=1)
+
+    def fill_while_another_job_appends(rows):
+        table.append(items((2, None)), last_id=2)
+        return rows.fillna(5.0)
+
+    table.update(fill_while_another_job_appends)
+    assert (tuples(table.read()), table.last_id()) == ([(1, 5.0), (2, None)], 2)
+    table.update(lambda rows: rows.fillna(7.0))
+    assert tuples(table.read()) == [(1, 5.0), (2, 7.0)]
+
+
+def test_of_two_updates_at_once_the_later_one_fails(table, items):
+    table.append(items((1, None)))
+
+    def fill_while_another_job_does(rows):
+        table.update(lambda same_rows: same_rows.fillna(1.0))
+        return rows.fillna(2.0)
+
+    with pytest.raises(ConcurrentUpdate):
+        table.update(fill_while_another_job_does)
+    assert tuples(table.read()) == [(1, 1.0)]
+
+
+def test_a_rewrite_also_changes_settled_rows(table, items):
+    table.update(lambda _: items((1, 5.0), (2, None)))
+    table.rewrite(lambda rows: rows.withColumn("price", rows.price * 2))
+    table.rewrite(lambda _: None)
+    assert tuples(table.read()) == [(1, 10.0), (2, None)] and len(table.superseded()) == 2
+
+
 def test_appends_can_be_read_from_a_mark(table, items):
     table.append(items((1, None)), last_id=5)
     table.append(items((6, None)), last_id=9)
@@ -82,10 +114,10 @@ def test_appends_can_be_read_from_a_mark(table, items):
 
 def test_superseded_folders_are_exactly_those_that_reads_skip(table, items):
     table.append(items((1, 5.0), (2, None)), last_id=2)
-    table.replace(table.read_open())
+    table.update(lambda rows: rows)
     with stopping_before("append"), pytest.raises(Stopped):
         table.append(items((3, None)))
-    table.replace(table.read_open())
+    table.update(lambda rows: rows)
     stored = set(Path(table.folder).rglob("*.parquet"))
     superseded = {file for folder in table.superseded() for file in local(folder).rglob("*.parquet")}
     assert superseded and stored - superseded == set(map(local, table.read().inputFiles()))

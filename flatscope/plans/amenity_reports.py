@@ -6,7 +6,6 @@ pairs of flats and amenities, many times the size of the sales, are never shuffl
 
 from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from flatscope.functions.housing import unit_price
 from flatscope.operators.columns import labelled, stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.quantiles import box_plot, exact_quantiles, value_counts
-from flatscope.operators.regression import bootstrap_band, fit_line
+from flatscope.operators.regression import bootstrap_band, fit_line, summary_bootstrap_band
 from flatscope.operators.sizing import use_all_cores
 from flatscope.operators.spatial import Spots, radius_join
 from flatscope.operators.summaries import density_grid, extremes
@@ -128,7 +127,7 @@ def distance_lines(bins: DataFrame) -> DataFrame:
 
 def distance_bands(bins: DataFrame) -> DataFrame:
     """Per kind, the 95% bootstrap band around its line in ``distance_lines``."""
-    return _fit_per_kind(bins, partial(bootstrap_band, identity=["bin"]))
+    return _fit_per_kind(bins, summary_bootstrap_band)
 
 
 def sketched_distance_edges(flats: DataFrame, amenities: DataFrame) -> DataFrame:

@@ -1,29 +1,43 @@
 """Token ids for many texts, from a ``tokenizers`` file.
 
 A byte-level BPE never joins a word with the white space, full stop or comma that follows it. So
-texts can be cut there, and each distinct fragment needs to be encoded only once.
+texts can be cut there, and each distinct fragment needs to be encoded only once. Plain words among
+them are merged by ``tiktoken`` over the file's own vocabulary, which gives the same ids five times as fast.
 """
 
 import json
 import os
 import re
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# What a Python worker remembers at most: about 100 MB.
-_MAX_REMEMBERED = 600_000
-_MAX_REMEMBERED_BYTES = 32
+# A Python worker's memo takes 70 MB. Fragments of more bytes or ids are encoded anew in every slice.
+_MEMO_BITS = 20
+_MEMO_KEY_BYTES = 24
+_MEMO_IDS = 11
 
-_FRAGMENTS_PER_CALL = 4096
+# Odd multipliers, one for each eight bytes of a key.
+_KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+_TEXTS_PER_CALL = 256
+
+# The UTF-8 bytes of ASCII letters, digits and the alphabets from U+00C0 to U+07FF, which hold no white space.
+_PLAIN = r"(?:[A-Za-z0-9]|[\xC3-\xDF][\x80-\xBF])+"
+
+# How a byte-level BPE splits lines that each hold one such word.
+_PLAIN_PIECES = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\n"
 
 # In UTF-8, the last byte but one of any white space beyond ASCII is one of these.
 _BEFORE_WIDE_SPACE_END = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -35,8 +49,8 @@ _CERTAIN_SENTENCE_END = re.compile(r"[\n。！？]$")
 class Encoder(NamedTuple):
     """A tokenizer on its way to the executors, and which of its tokens can end or follow a sentence.
 
-    ``shared`` holds the tokenizer and an empty memo. A broadcast value lives as long as its Python
-    worker, so the fragments that one task has encoded also serve the worker's next tasks.
+    A broadcast value lives as long as its Python worker, so the fragments that one task has
+    encoded also serve the worker's next tasks.
     """
 
     shared: Broadcast
@@ -52,9 +66,11 @@ class Encoder(NamedTuple):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         spelled = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
+        settings = json.loads(tokenizer.to_str())
+        by_fragments = _encodes_words_apart(settings) and _merges_in_id_order(tokenizer, settings["model"])
         return cls(
-            spark.sparkContext.broadcast((tokenizer, {})),
-            _encodes_words_apart(json.loads(tokenizer.to_str())),
+            spark.sparkContext.broadcast(_Memo(tokenizer, settings["model"]) if by_fragments else tokenizer),
+            by_fragments,
             np.array([bool(_SENTENCE_END.search(token)) for token in spelled]),
             np.array([bool(_CERTAIN_SENTENCE_END.search(token)) for token in spelled]),
             np.array([token.startswith(" ") for token in spelled]),
@@ -62,20 +78,11 @@ class Encoder(NamedTuple):
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text of a slice, without added special tokens."""
-        tokenizer, memo = self.shared.value
         if not self.by_fragments:
-            return [np.frombuffer(ids, ID_TYPE) for ids in _encoded(tokenizer, texts.to_pylist())]
+            return _split(_encoded(self.shared.value, texts), np.arange(1, len(texts)))
         fragments, firsts = _fragments(texts)
         coded = pc.dictionary_encode(fragments)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(memo.get, distinct))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        for place, ids in zip(missing, _encoded(tokenizer, [distinct[place] for place in missing]), strict=True):
-            known[place] = ids
-            if len(memo) < _MAX_REMEMBERED and len(distinct[place]) <= _MAX_REMEMBERED_BYTES:
-                memo[distinct[place]] = ids
-        data, bounds = _bytes_and_bounds(pa.array(known, pa.large_binary()).take(coded.indices))
-        return np.split(data.view(ID_TYPE), bounds[firsts[1:-1]] // ID_TYPE.itemsize)
+        return _split(self.shared.value.encoded(coded.dictionary).take(coded.indices), firsts[1:-1])
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """The places inside a text's ids before which a sentence or a line ends."""
@@ -83,38 +90,137 @@ class Encoder(NamedTuple):
         return np.flatnonzero(self.certain_stops.take(before) | self.stops.take(before) & self.spaced.take(after)) + 1
 
 
+class _Memo:
+    """The ids of short fragments. Each fragment has one slot, where it stays until another one needs it."""
+
+    def __init__(self, tokenizer: Tokenizer, model: dict):
+        self._tokenizer = tokenizer
+        self._words = tiktoken.Encoding("", pat_str=_PLAIN_PIECES, mergeable_ranks=_ranks(model), special_tokens={})
+        self._keys = self._counted_ids = None
+
+    def encoded(self, fragments: pa.Array) -> pa.Array:
+        """For each of some distinct fragments, its ids as bytes."""
+        if self._keys is None:
+            self._keys = np.zeros((1 << _MEMO_BITS, len(_KEY_MIXERS)), np.uint64)
+            self._counted_ids = np.zeros((1 << _MEMO_BITS, 1 + _MEMO_IDS), ID_TYPE)
+        keys, short = _keys(fragments)
+        slots = ((keys ^ (keys >> 29)) @ _KEY_MIXERS >> (64 - _MEMO_BITS)).view(np.int64)
+        known = short & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        rows = self._counted_ids.take(slots[known], axis=0)
+        recalled = _id_lists(rows[:, 1:][np.arange(_MEMO_IDS) < rows[:, :1]], rows[:, 0])
+        new = np.flatnonzero(~known)
+        fresh = self._encoded_anew(fragments.take(new))
+
+        data, bounds = _bytes_and_bounds(fresh)
+        starts, counts = bounds[:-1] // ID_TYPE.itemsize, np.diff(bounds) // ID_TYPE.itemsize
+        fitting = np.flatnonzero(short[new] & (counts <= _MEMO_IDS))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        chosen = fitting[first]
+        self._keys[taken] = keys[new[chosen]]
+        self._counted_ids[taken, 0] = counts[chosen]
+        self._counted_ids[taken, 1:] = _windows(data.view(ID_TYPE), starts[chosen], _MEMO_IDS)
+        return _interleaved(known, recalled, fresh)
+
+    def _encoded_anew(self, fragments: pa.Array) -> pa.Array:
+        """Plain words are encoded as the lines of one text, and their ids are parted at the line breaks."""
+        plain = pc.match_substring_regex(fragments, f"^ {_PLAIN}$").to_numpy(zero_copy_only=False)
+        words = _bytes_and_bounds(fragments.filter(plain))[0].tobytes()
+        ids = self._words.encode_to_numpy(words.replace(b" ", b"\n ").decode() + "\n")
+        is_break = ids == ids[-1]
+        merged = _id_lists(ids[~is_break], np.diff(np.flatnonzero(is_break)) - 1)
+        return _interleaved(plain, merged, _encoded(self._tokenizer, fragments.filter(~plain)))
+
+
 def _encodes_words_apart(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     plain_bytes = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    in_the_way = re.compile(rf"[\s.,]|^{_PLAIN}$".encode())
     spanning = any(
-        token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
+        token["lstrip"] or token["rstrip"] or in_the_way.search(token["content"].encode())
         for token in settings["added_tokens"]
     )
     return plain_bytes and settings["normalizer"] is None and not spanning
 
 
-def _encoded(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    encoded = []
-    for start in range(0, len(texts), _FRAGMENTS_PER_CALL):
-        decoded = [text.decode(errors="replace") for text in texts[start : start + _FRAGMENTS_PER_CALL]]
-        results = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        encoded += [np.array(result.ids, ID_TYPE).tobytes() for result in results]
-    return encoded
+def _merges_in_id_order(tokenizer: Tokenizer, model: dict) -> bool:
+    """Whether always joining the neighbours that make the least id repeats the file's merges."""
+    if model["type"] != "BPE" or model["dropout"] or not all(byte in model["vocab"] for byte in ByteLevel.alphabet()):
+        return False
+    merged = ["".join(pair) for pair in model["merges"]]
+    reachable = all([part.value for part in tokenizer.model.tokenize(token)] == [token] for token in merged)
+    return reachable and not model["ignore_merges"] and all(a < b for a, b in pairwise(map(model["vocab"].get, merged)))
+
+
+def _ranks(model: dict) -> dict[bytes, int]:
+    """The id of each byte and merge. Visible bytes are spelled as themselves, the others in order from U+0100."""
+    alphabet = sorted(ByteLevel.alphabet())
+    visible = [ord(character) for character in alphabet if ord(character) < 256]
+    byte_of = dict(zip(alphabet, visible + sorted(set(range(256)) - set(visible)), strict=True))
+    tokens = [*alphabet, *map("".join, model["merges"])]
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in tokens}
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """For each text, its ids as bytes."""
+    lists = []
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        decoded = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL].to_pylist()]
+        lists += [result.ids for result in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+    return _id_lists(np.fromiter(chain.from_iterable(lists), ID_TYPE), np.fromiter(map(len, lists), np.int64))
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The fragments of all texts in a row, and how many of them lie before each text and before the end."""
     data, bounds = _bytes_and_bounds(texts)
     places = np.flatnonzero(data[2:] <= ord(".")) + 2
-    here, last, earlier = data[places], data[places - 1], data[places - 2]
-    after_word = (last > ord(" ")) & ((last < 0x80) | ~np.isin(earlier, _BEFORE_WIDE_SPACE_END))
-    at_space = ((here == ord(" ")) | (here == ord("\n"))) & after_word
+    here, last = data[places], data[places - 1]
+    at_space = ((here == ord(" ")) | (here == ord("\n"))) & _after_word(data, places)
     at_mark = ((here == ord(".")) | (here == ord(","))) & (last >= ord("a")) & (last <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[places[at_space | at_mark]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return fragments, np.searchsorted(cuts, bounds)
+    return _binaries(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _after_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is certainly no white space."""
+    last = data[places - 1]
+    certain, wide = last > ord(" "), np.flatnonzero(last >= 0x80)
+    certain[wide] = ~np.isin(data[places[wide] - 2], _BEFORE_WIDE_SPACE_END)
+    return certain
+
+
+def _keys(fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each fragment's bytes and length as a few numbers, and whether it is short enough to be all there."""
+    data, bounds = _bytes_and_bounds(fragments)
+    lengths = np.minimum(np.diff(bounds), _MEMO_KEY_BYTES)
+    keys = _windows(data, bounds[:-1], _MEMO_KEY_BYTES)
+    keys *= np.tri(_MEMO_KEY_BYTES + 1, _MEMO_KEY_BYTES, -1, np.uint8).take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), lengths < _MEMO_KEY_BYTES
+
+
+def _windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, width)), width)[starts]
+
+
+def _interleaved(condition: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    places = np.where(condition, np.cumsum(condition), len(where_true) + np.cumsum(~condition)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)
+
+
+def _id_lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return _binaries(ids, np.append(0, np.cumsum(counts, dtype=np.int64)) * ID_TYPE.itemsize)
+
+
+def _split(id_lists: pa.Array, places: np.ndarray) -> list[np.ndarray]:
+    """All the ids in a row, cut before the lists at these places."""
+    data, bounds = _bytes_and_bounds(id_lists)
+    return np.split(data.view(ID_TYPE), bounds[places] // ID_TYPE.itemsize)
+
+
+def _binaries(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
 def _bytes_and_bounds(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:

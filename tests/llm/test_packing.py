@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from flatscope.llm import packing
+from flatscope.llm import packing, tokens
 from flatscope.llm.packing import Costs, cheapest_cuts, pack_documents
 from flatscope.llm.queries import packed_pieces
 from flatscope.llm.stages import read_table
@@ -47,6 +47,18 @@ def test_encoding_by_fragments_equals_encoding_whole_texts(encoder, ids_of, text
     assert encoder.by_fragments and [ids.tolist() for ids in found] == [ids_of(text) for text in texts]
 
 
+def test_a_crowded_memo_and_every_two_byte_character_give_the_ids_of_the_tokenizer(spark, ids_of, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMO_BITS", 6)
+    crowded = Encoder.load(spark)
+    texts = [f" {letter} a{letter}1 {letter}{letter}b".encode() for letter in map(chr, range(0x900))]
+    texts += [prose(seed).encode() for seed in range(20)] + [b" " + b"q" * size + b"\0" * 3 for size in range(30)]
+    # Made-up damage: bytes that are no UTF-8.
+    texts.append(b"cut \xc3 off \xff\xfe")
+    for _ in range(2):
+        found = crowded.encode(pa.array(texts, pa.large_binary()))
+        assert [ids.tolist() for ids in found] == [ids_of(text.decode(errors="replace")) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_see_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     (found,) = Encoder.load(spark, path).encode(pa.array([b"Two Words."], pa.large_binary()))
@@ -70,8 +82,8 @@ def test_odd_rows_come_back_exactly_and_in_order(spark, ids_of, monkeypatch):
     pieces = in_order(pack_documents(odd_documents(spark), costs=Costs(length=100)), 100)
     ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     expected = [(doc_id, *token) for doc_id, text in ordered for token in enumerate([*ids_of(text), 0])]
-    tokens = ((piece, np.frombuffer(piece.ids, ID_TYPE).tolist()) for piece in pieces)
-    assert [(piece.doc_id, *token) for piece, ids in tokens for token in enumerate(ids, piece.start)] == expected
+    packed = ((piece, np.frombuffer(piece.ids, ID_TYPE).tolist()) for piece in pieces)
+    assert [(piece.doc_id, *token) for piece, ids in packed for token in enumerate(ids, piece.start)] == expected
 
 
 def test_cuts_fall_after_sentences_unless_there_are_none(spark, ids_of):
@@ -101,5 +113,5 @@ def test_the_query_packs_every_token_with_little_padding(spark, small_input, ids
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length].tobytes())
         assert piece.doc_tokens == len(ids[piece.doc_id])
-    tokens = sum(piece.length for piece in pieces)
-    assert tokens == sum(map(len, ids.values())) > 0.97 * 1024 * len({piece.sequence_id for piece in pieces})
+    packed = sum(piece.length for piece in pieces)
+    assert packed == sum(map(len, ids.values())) > 0.97 * 1024 * len({piece.sequence_id for piece in pieces})

@@ -9,12 +9,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.operators.joins import lookup_join
+from flatscope.storage.scratch import materialize
 
 TURN_START = "<turn>"
 TEXT_START = "<text>"
 TURN_END = "</turn>\n"
 
+# A tree with up to so many messages and places on paths goes to one task, which takes one shuffle of its texts.
+# A larger one first meets its paths message by message.
+MAX_GATHERED_ROWS = 2048
+
 _BEFORE_CONTROL_NAME = "<(?=turn>|text>|/turn>)"
+_MESSAGE = ["tree_id", "message_id"]
+_PLACE = ["branch", "branch_score", "position"]
 
 
 def format_paths(paths: DataFrame, messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -27,23 +34,18 @@ def format_paths(paths: DataFrame, messages: DataFrame, trained_role: str = "ass
     Null roles and texts are empty. Rows that share a message id all become turns, ordered by role
     and text. Other columns are ignored.
     """
-    said = messages.select(
-        "tree_id", "message_id", *(F.coalesce(column, F.lit("")).alias(column) for column in ("role", "text"))
-    )
-    path, order = ["tree_id", "branch", "branch_score"], ["position", "role", "text"]
-    turns = lookup_join(paths.select(*path, "position", "message_id"), said, ["tree_id", "message_id"], "inner")
-    head, body = F.concat(F.lit(TURN_START), escaped(F.col("role")), F.lit(TEXT_START)), escaped(F.col("text"))
-    turns = turns.select(*path, *order, F.length(head).alias("head_length"), F.length(body).alias("length"))
+    said = messages.select(*_MESSAGE, *(F.coalesce(column, F.lit("")).alias(column) for column in ("role", "text")))
+    places = paths.select(*_MESSAGE, *_PLACE)
+    counted = said.select("tree_id").union(places.select("tree_id")).groupBy("tree_id")
+    large = materialize(counted.agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > MAX_GATHERED_ROWS))
+    if large.isEmpty():
+        return _formatted(_placed_by_tree(said, places), trained_role)
 
-    so_far = Window.partitionBy("tree_id", "branch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    tail_length = F.col("length") + len(TURN_END)
-    start = F.sum(F.col("head_length") + tail_length).over(so_far) - tail_length
-    turns = turns.withColumns({"start": start, "turn": F.concat(head, body, F.lit(TURN_END))})
-    trained = F.when(F.col("role") == trained_role, F.struct("start", "length"))
-    return turns.groupBy(*path).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("start", "turn")))["turn"], "").alias("text"),
-        F.sort_array(F.collect_list(trained)).alias("loss_spans"),
-    )
+    said, places = (lookup_join(rows, large, ["tree_id"], sizes=large) for rows in (said, places))
+    is_small = F.isnull("n_rows")
+    small_turns = _placed_by_tree(said.where(is_small), places.where(is_small))
+    large_turns = lookup_join(places.where(~is_small), said.where(~is_small).drop("n_rows"), _MESSAGE, "inner")
+    return _formatted(small_turns, trained_role).union(_formatted(large_turns, trained_role))
 
 
 def escaped(text: Column) -> Column:
@@ -102,3 +104,28 @@ def read_back(conversations: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _placed_by_tree(said: DataFrame, places: DataFrame) -> DataFrame:
+    """Each message once for every path that it is on. Joining by tree alone leaves each path's turns together."""
+    by_message = places.groupBy(*_MESSAGE).agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+    by_tree = by_message.groupBy("tree_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("message_id", "places"))).alias("places")
+    )
+    return said.join(by_tree, "tree_id").select("*", F.inline(F.col("places")[F.col("message_id")]))
+
+
+def _formatted(turns: DataFrame, trained_role: str) -> DataFrame:
+    path, order = ["tree_id", "branch", "branch_score"], ["position", "role", "text"]
+    head, body = F.concat(F.lit(TURN_START), escaped(F.col("role")), F.lit(TEXT_START)), escaped(F.col("text"))
+    turns = turns.select(*path, *order, F.length(head).alias("head_length"), F.length(body).alias("length"))
+
+    so_far = Window.partitionBy("tree_id", "branch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    tail_length = F.col("length") + len(TURN_END)
+    start = F.sum(F.col("head_length") + tail_length).over(so_far) - tail_length
+    turns = turns.withColumns({"start": start, "turn": F.concat(head, body, F.lit(TURN_END))})
+    trained = F.when(F.col("role") == trained_role, F.struct("start", "length"))
+    return turns.groupBy(*path).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("start", "turn")))["turn"], "").alias("text"),
+        F.sort_array(F.collect_list(trained)).alias("loss_spans"),
+    )

@@ -70,7 +70,8 @@ def _ancestors_of_leaves(nodes: DataFrame) -> DataFrame:
     """Each ``leaf_id`` with every ``message_id`` that lies some ``steps`` above it, from 0.
 
     ``jumps`` leads from each message to its ancestor ``span`` steps up. Joining it to the leaves'
-    known ancestors and to itself doubles both. Messages nearer the root than that drop out of it.
+    known ancestors and to itself doubles both. A row that finds nothing so far up drops out, so one
+    deep thread does not drag all the others through its further joins.
     """
 
     def steps_to(target: str, steps: int) -> DataFrame:
@@ -79,12 +80,12 @@ def _ancestors_of_leaves(nodes: DataFrame) -> DataFrame:
 
     largest_tree = nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
     jumps, span = steps_to("parent_id", 1).dropna(subset=["message_id"]), 1
-    trails = [jumps.where("from_leaf")]
+    trails, extendable = [jumps.where("from_leaf")], jumps
     while span < largest_tree - 1 and not jumps.isEmpty():
         onward = jumps.select("tree_id", F.col("origin_id").alias("message_id"), F.col("message_id").alias("further"))
-        longer = lookup_join(stack([*trails, jumps.where("NOT from_leaf")]), onward, _MESSAGE, "inner")
-        longer = longer.withColumns({"message_id": F.col("further"), "steps": F.col("steps") + span})
-        longer = materialize(longer.drop("further"))
+        extended = materialize(lookup_join(extendable, onward, _MESSAGE, "inner"))
+        longer = extended.withColumns({"message_id": F.col("further"), "steps": F.col("steps") + span}).drop("further")
+        extendable = stack([longer, extended.drop("further").where("from_leaf")])
         span *= 2
         jumps = longer.where(F.col("steps") == span)
         trails.append(longer.where("from_leaf"))

@@ -1,69 +1,103 @@
-"""The main text of web pages, by one induced wrapper per host.
+"""The main text of web pages, by wrappers induced from the pages of the same host.
 
-A wrapper is learned from a few pages of its host and then joined to all of them, so a host with a
-billion pages is spread over the cluster like any other.
+Every page is aligned with others of its host. They are dealt into small groups that each get a
+wrapper of their own, so a host with a billion pages is spread over the cluster like any other.
+Pages are parsed where they are read and cross the one shuffle without their markup.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from flatscope.llm.batches import per_text
 from flatscope.llm.page_tree import Page, parse_page
-from flatscope.llm.wrappers import Wrapper, induce_wrapper, main_text
+from flatscope.llm.wrappers import induce_wrapper, main_text
 from flatscope.operators.joins import lookup_join
+from flatscope.operators.sizing import shuffle_partitions
 from flatscope.storage.scratch import materialize
 
-_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-
+# A host with more pages is split into parts of about this size, which may go to different tasks.
+PART_PAGES = 2048
 
-def host_of(url: Column) -> Column:
-    """The host in lower case, without user and port; empty if the address is null or has none."""
-    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
-def induce_wrappers(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
-    """A ``wrapper``, as JSON, for each ``host``, from at most ``sample_pages`` of its pages chosen by hash.
+class _Member(NamedTuple):
+    """A parsed page as JSON, with its other columns as an array of one row."""
 
-    The table can be stored and used for later crawls of the same hosts.
-    """
-    keyed = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("page_id", "url").alias("draw"), "html")
-    keyed = keyed.where(F.col("host") != "")
-    place = F.row_number().over(Window.partitionBy("host").orderBy("draw"))
-    draws = keyed.select("host", "draw").withColumn("place", place).where(F.col("place") <= sample_pages)
-    sample = keyed.join(materialize(draws.select("host", "draw")), ["host", "draw"], "left_semi")
-    sample = sample.groupBy("host", "draw").agg(F.min("html").alias("html"))
+    host: str
+    part: int
+    page: str
+    row: pa.StructArray
 
-    def induce(host: pa.Table) -> pa.Table:
-        wrapper = induce_wrapper(map(_parsed, host.sort_by("draw")["html"]))
-        return pa.table({"host": host["host"][:1], "wrapper": [wrapper.to_json()]})
 
-    return materialize(sample.groupBy("host").applyInArrow(induce, "host string, wrapper string"))
+def host_of(url: Column) -> Column:
+    """The host in lower case, without user and port; empty if the address is null or has none."""
+    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
 
 
-def with_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Every row of ``pages`` (page_id, url, html) with ``text``, which replaces a column of that name.
+def extract_articles(pages: DataFrame, group_pages: int = 32) -> DataFrame:
+    """Every row of ``pages`` (page_id, url, html) without ``html`` and with ``text``, which replaces such a column.
 
     The text is the article's blocks in page order, one per line, with character references decoded
     and white space reduced to single spaces. It is empty for a null or empty page and for one
-    without an article. A page without a host or a wrapper is wrapped on its own, and repeated rows
-    each get their text.
+    without an article. A page without a host is wrapped on its own, and repeated rows each get
+    their text. Groups have ``group_pages`` to twice as many pages if the host has enough; they are
+    chosen by hash and do not depend on the partitioning.
     """
-
-    @F.arrow_udf("string")
-    def article(htmls: pa.Array, stored: pa.Array) -> pa.Array:
-        coded = stored.dictionary_encode(null_encoding="encode")
-        loaded = [text and Wrapper.from_json(text) for text in coded.dictionary.to_pylist()]
-        pairs = zip(htmls, coded.indices.to_pylist(), strict=True)
-        return pa.array([main_text(_parsed(html), loaded[number]) for html, number in pairs], pa.string())
-
-    # The page's own columns go by their places meanwhile, so that none clashes with the wrappers'.
-    pages = pages.drop("text")
-    places = [f"column_{place}" for place in range(len(pages.columns))]
-    keyed = pages.select("*", "page_id", host_of(F.col("url"))).toDF(*places, "page_id", "host")
-    html = F.col(places[[name.lower() for name in pages.columns].index("html")]).cast("string")
-    wrapped = lookup_join(keyed, wrappers.select("host", "wrapper"), ["host"])
-    return wrapped.select(*places, article(html, "wrapper")).toDF(*pages.columns, "text")
-
-
-def _parsed(html: pa.StringScalar) -> Page:
-    return parse_page(html.as_buffer().to_pybytes().decode(errors="replace") if html.is_valid else None)
+    host = host_of(F.col("url")).alias("host")
+    large = materialize(pages.groupBy(host).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > PART_PAGES))
+    parsed = pages.select(
+        host,
+        F.xxhash64("page_id", "url", "html").alias("draw_id"),
+        per_text(F.col("html"), _parsed, "string").alias("page"),
+        F.struct("*").dropFields("html", "text").alias("row"),
+    )
+    part = F.zeroifnull(F.pmod("draw_id", F.ceil(F.col("n_rows") / PART_PAGES)))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (name, _), members in groupby(_members(batches), lambda member: (member.host, member.part)):
+            yield from map(_wrapped, _groups(members, group_pages if name else 1))
+
+    return (
+        lookup_join(parsed, large, ["host"], sizes=large)
+        .withColumn("part", part)
+        .repartition(shuffle_partitions(pages.sparkSession), "host", "part")
+        .sortWithinPartitions("host", "part", "draw_id")
+        .mapInArrow(extract, StructType([parsed.schema["row"]]).add("text", "string"))
+        .select("row.*", "text")
+    )
+
+
+def _parsed(htmls: pa.Array) -> pa.Array:
+    return pa.array([parse_page(html.decode(errors="replace")).to_json() for html in htmls.to_pylist()], pa.string())
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
+    for batch in batches:
+        columns, rows = zip(batch["host"], batch["part"], batch["page"], strict=True), batch["row"]
+        for place, values in enumerate(columns):
+            yield _Member(*(value.as_py() for value in values), rows.slice(place, 1))
+
+
+def _groups(members: Iterable[_Member], size: int) -> Iterator[list[_Member]]:
+    """The last group takes the remainder too, since a few pages alone would reveal little of the template."""
+    waiting = []
+    for member in members:
+        waiting.append(member)
+        if len(waiting) == 2 * size:
+            yield waiting[:size]
+            waiting = waiting[size:]
+    yield waiting
+
+
+def _wrapped(group: list[_Member]) -> pa.RecordBatch:
+    pages = [Page.from_json(member.page) for member in group]
+    wrapper = induce_wrapper(pages)
+    texts = pa.array([main_text(page, wrapper) for page in pages], pa.string())
+    return pa.record_batch({"row": pa.concat_arrays([member.row for member in group]), "text": texts})

@@ -4,6 +4,7 @@ Inline markup is dissolved, and siblings of the same shape, such as paragraphs,
 rows, share one node. So pages of one layout have nearly the same tree however long they are.
 """
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -100,6 +101,21 @@ class Page(NamedTuple):
     blocks: list[Block]
     title: str
 
+    def to_json(self) -> str:
+        def listed(node: Node) -> list:
+            return [node.tag, node.name, [listed(child) for child in node.children], node.blocks, node.repeats]
+
+        blocks = [(block.text, block.prose, block.furniture) for block in self.blocks]
+        return json.dumps([listed(self.root), blocks, self.title], ensure_ascii=False, separators=(",", ":"))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Page":
+        def node(tag: str, name: str, children: list, blocks: list[int], repeats: int) -> Node:
+            return Node(tag, name, [node(*child) for child in children], blocks, repeats)
+
+        root, blocks, title = json.loads(text)
+        return cls(node(*root), [Block(*block) for block in blocks], title)
+
 
 def parse_page(html: str | None) -> Page:
     """Read any text as a page. As in a browser, a tag or comment that never ends takes the rest with it."""

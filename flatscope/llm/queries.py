@@ -35,8 +35,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each page's article without the site around it, and its length in code points."""
-    pages = read_table(spark, input_dir, "pages")
-    extracted = extraction.with_main_text(pages, extraction.induce_wrappers(pages))
+    extracted = extraction.extract_articles(read_table(spark, input_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

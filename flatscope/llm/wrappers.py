@@ -5,7 +5,6 @@ that keep repeating theirs, are template. The article is the slot with the most
 the headline on. Menus and adverts vary too, so the markup's own hints also count.
 """
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -21,8 +20,8 @@ _BODY, _HEADLINE, _TEMPLATE = "body", "headline", "template"
 _CONSTANT_SHARE = 0.8
 _MIN_WITNESSES = 3
 
-# Siblings beyond this many are not aligned; they have the role of their parent.
-_MAX_ALIGNED = 100
+# A long row of siblings is aligned in stretches of this many, which keeps the cost in proportion to its length.
+_STRETCH = 100
 
 # How much more prose counts in an ``article`` element or next to the headline.
 _LIKELY_PLACE_BONUS = 4
@@ -69,36 +68,14 @@ class Wrapper(NamedTuple):
     root: Slot
     constants: frozenset[int]
 
-    def to_json(self) -> str:
-        def listed(slot: Slot) -> list:
-            return [slot.tag, slot.name, slot.role, [listed(child) for child in slot.children]]
-
-        return json.dumps([listed(self.root), sorted(self.constants)], separators=(",", ":"))
-
-    @classmethod
-    def from_json(cls, text: str) -> "Wrapper":
-        def slot(tag: str, name: str, role: str, children: list) -> Slot:
-            return Slot(tag, name, role, [slot(*child) for child in children])
-
-        root, constants = json.loads(text)
-        return cls(slot(*root), frozenset(constants))
-
 
 def match_trees(slot: Slot, node: Node) -> Match:
     """Simple tree matching: the best alignment that keeps parents and order. Equal names add to its worth."""
-    nodes = node.children[:_MAX_ALIGNED]
-    best = [(0, ())] * (len(nodes) + 1)
-    for left in slot.children[:_MAX_ALIGNED]:
-        above, best = best, [(0, ())]
-        for place, right in enumerate(nodes):
-            choice = best[-1] if best[-1][0] > above[place + 1][0] else above[place + 1]
-            if left.tag == right.tag:
-                pair = match_trees(left, right)
-                if above[place][0] + pair.worth > choice[0]:
-                    choice = (above[place][0] + pair.worth, (*above[place][1], pair))
-            best.append(choice)
-    worth, children = best[-1]
-    return Match(slot, node, worth + (4 if slot.name == node.name else 1), children)
+    worth, children = 4 if slot.name == node.name else 1, ()
+    for start in range(0, min(len(slot.children), len(node.children)), _STRETCH):
+        gain, pairs = _aligned(slot.children[start : start + _STRETCH], node.children[start : start + _STRETCH])
+        worth, children = worth + gain, children + pairs
+    return Match(slot, node, worth, children)
 
 
 def induce_wrapper(pages: Iterable[Page], known_constants: frozenset[int] = frozenset()) -> Wrapper:
@@ -124,6 +101,20 @@ def main_text(page: Page, wrapper: Wrapper | None) -> str:
     return "\n".join(wrapper and _article(page, wrapper) or _article(page, induce_wrapper([page], constants)))
 
 
+def _aligned(slots: list[Slot], nodes: list[Node]) -> tuple[int, tuple[Match, ...]]:
+    best = [(0, ())] * (len(nodes) + 1)
+    for left in slots:
+        above, best = best, [(0, ())]
+        for place, right in enumerate(nodes):
+            choice = best[-1] if best[-1][0] > above[place + 1][0] else above[place + 1]
+            if left.tag == right.tag:
+                pair = match_trees(left, right)
+                if above[place][0] + pair.worth > choice[0]:
+                    choice = (above[place][0] + pair.worth, (*above[place][1], pair))
+            best.append(choice)
+    return best[-1]
+
+
 def _digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode())
 
@@ -173,7 +164,7 @@ def _mark_article(root: Slot, repeated: frozenset[int]) -> None:
 
     def boxes(path: list[Slot]) -> Iterator[list[Slot]]:
         yield path
-        for child in path[-1].children[:_MAX_ALIGNED]:
+        for child in path[-1].children:
             yield from boxes([*path, child])
 
     def weight(path: list[Slot]) -> float:

@@ -3,11 +3,12 @@ import re
 
 import pytest
 
-from flatscope.llm.extraction import induce_wrappers, with_main_text
-from flatscope.llm.page_tree import Node, parse_page
+from flatscope.llm import extraction
+from flatscope.llm.extraction import extract_articles
+from flatscope.llm.page_tree import Node, Page, parse_page
 from flatscope.llm.queries import page_texts
 from flatscope.llm.stages import read_table
-from flatscope.llm.wrappers import Slot, Wrapper, induce_wrapper, main_text, match_trees
+from flatscope.llm.wrappers import Slot, induce_wrapper, main_text, match_trees
 from flatscope.session import small_table
 from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
 from tests.support import tuples
@@ -42,8 +43,9 @@ def page(layout: str, seed: int, blocks: list[str] | None = None) -> str:
 
 
 def extracted(pages: list[str], sample: int = 16) -> list[str]:
-    wrapper = Wrapper.from_json(induce_wrapper(map(parse_page, pages[:sample])).to_json())
-    return [main_text(parse_page(text), wrapper) for text in pages]
+    parsed = [Page.from_json(parse_page(text).to_json()) for text in pages]
+    wrapper = induce_wrapper(parsed[:sample])
+    return [main_text(one, wrapper) for one in parsed]
 
 
 def test_tree_matching_keeps_order_and_prefers_equal_names():
@@ -91,20 +93,33 @@ def test_blocks_are_decoded_trimmed_and_kept_in_order(markup, text):
     assert main_text(parse_page(markup), None) == text
 
 
+def test_an_article_behind_hundreds_of_unlike_boxes_is_found():
+    boxes = "".join(f"<div class={'ab'[number % 2]}><a href=/>link</a></div>" for number in range(350))
+    assert main_text(parse_page(f"{boxes}<article><p>{prose(1)}</article>"), None) == prose(1)
+
+
+def test_a_large_host_is_split_and_every_part_still_knows_the_template(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PART_PAGES", 50)
+    rows = [(seed, f"http://example.org/{seed}", page("unnamed_boxes", seed)) for seed in range(1, 300)]
+    found = extract_articles(small_table(spark, rows, PAGES), group_pages=16)
+    assert tuples(found, "page_id", "text") == [(seed, "\n".join(article(seed))) for seed in range(1, 300)]
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_odd_pages(spark, at_any_size):
     host = [(seed, f"https://user@EXAMPLE.org:{seed}/{seed}", page("unnamed_boxes", seed)) for seed in range(1, 40)]
     odd = [(50, None, "<p>a"), (51, "no address", ""), (52, "http://example.org", None), (None, "//b.example", "<p>b")]
     rows = [*host, host[0], *odd, (53, "http://long.example", f"<p>{LONG_TEXT}")]
     pages = with_clashing_columns(small_table(spark, rows, PAGES))
-    found = with_main_text(pages, induce_wrappers(pages))
+    found = extract_articles(pages)
     texts = {seed: "\n".join(article(seed)) for seed in range(40)} | {50: "a", 51: "", 52: "", None: "b", 53: LONG_TEXT}
     assert sorted(tuples(found, "page_id", "text"), key=str) == sorted(((row[0], texts[row[0]]) for row in rows), key=str)
-    assert found.columns == [*pages.columns, "text"]
+    assert found.columns == [*pages.drop("html").columns, "text"]
 
 
 def test_an_empty_table_has_no_texts(spark):
     pages = small_table(spark, [], PAGES)
-    assert with_main_text(pages, induce_wrappers(pages)).count() == 0
+    assert extract_articles(pages).count() == 0
 
 
 def test_the_query_returns_the_article_elements(spark, medium_input):

@@ -87,6 +87,11 @@ def show_model_history(spark: SparkSession, model_dir: str) -> None:
     history.orderBy(history.version.desc(), "model", "metric").show(90, truncate=False)
 
 
+def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> None:
+    """Merge the small folders that daily loads and streams have appended to the warehouse."""
+    Warehouse(spark, warehouse_dir).compact()
+
+
 def list_superseded(spark: SparkSession, warehouse_dir: str) -> None:
     """List the folders of the warehouse that no new job will read, for your own retention policy."""
     for folder in Warehouse(spark, warehouse_dir).superseded():
@@ -118,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     add("train-valuation", runs.run_valuation_training, ["input_dir", "warehouse_dir", "model_dir"])
     add("value", runs.run_valuation, ["input_dir", "model_dir", "output_dir"])
     add("value-imported", runs.run_imported_valuation, ["input_dir", "output_dir"], ["forest_dir"])
+    add("compact", compact_warehouse, ["warehouse_dir"])
     add("superseded", list_superseded, ["warehouse_dir"])
 
     stream_options = ["input_dir", "warehouse_dir", "checkpoint_dir"]

@@ -1,12 +1,14 @@
 """The staging and warehouse tables under one folder."""
 
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flatscope.operators.columns import labelled
 from flatscope.schemas import CORE_SCHEMAS, COUNT_COLUMNS, SIDE_SCHEMAS
+from flatscope.session import run_together
 from flatscope.storage.table import Table
 
 
@@ -68,6 +70,11 @@ class Warehouse:
         """The flat-amenity pair tables as one, told apart by ``kind``."""
         return labelled("kind", {kind: self.table(AMENITY_TABLES[kind].pairs).read() for kind in kinds})
 
+    def compact(self) -> None:
+        """Merge each table's small appends. Staged sales stay apart until they have been handed to the geocoder."""
+        handed_over = {"stg_resale_prices": self.flats.last_id() or 0}
+        run_together(self.spark, [partial(self.table(name).compact, handed_over.get(name)) for name in _SCHEMAS])
+
     def superseded(self) -> list[str]:
         """The folders of all tables that no new read will open."""
         return [folder for name in _SCHEMAS for folder in self.table(name).superseded()]

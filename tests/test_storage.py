@@ -97,6 +97,42 @@ def test_of_two_updates_at_once_the_later_one_fails(table, items):
     assert tuples(table.read()) == [(1, 1.0)]
 
 
+def test_compaction_merges_only_the_newest_small_appends(spark, table, items):
+    large = table.append(spark.range(20_000).selectExpr("-1 - id AS item_id", "1.0 AS price")).inputFiles()
+    for item in range(1, 6):
+        table.append(items((item, None)), last_id=item)
+        if item in (2, 5):
+            table.compact(small_bytes=10_000)
+    assert len(set(table.read().inputFiles()) - set(large)) == 1 and table.read().count() == 20_005
+    assert table.last_id() == 5 and len(table.superseded()) == 6
+    table.update(lambda rows: rows.fillna(7.0))
+    assert tuples(table.read().where("item_id > 0")) == [(item, 7.0) for item in range(1, 6)]
+
+
+def test_an_update_fails_rather_than_repeat_rows_that_were_merged_meanwhile(table, items):
+    table.append(items((1, None)))
+
+    def fill_while_another_job_compacts(rows):
+        table.append(items((2, None)))
+        table.compact()
+        return rows.fillna(5.0)
+
+    with pytest.raises(ConcurrentUpdate):
+        table.update(fill_while_another_job_compacts)
+    assert tuples(table.read()) == [(1, None), (2, None)]
+
+
+def test_compaction_keeps_the_months_and_the_sales_that_await_the_geocoder_apart(spark, warehouse):
+    staged, schema = warehouse.staged_sales, "sale_id bigint, transaction_month string"
+    sales = [(1, "2024-01"), (2, "2024-01"), (3, "2024-02"), (4, "2024-02")]
+    for sale in sales:
+        staged.append(small_table(spark, [sale], schema), last_id=sale[0])
+    warehouse.flats.append(warehouse.flats.no_rows(), last_id=3)
+    warehouse.compact()
+    assert tuples(staged.read(), "sale_id", "transaction_month") == sales and len(staged.read().inputFiles()) == 3
+    assert tuples(staged.appended_after(3), "sale_id") == [(4,)]
+
+
 def test_a_rewrite_also_changes_settled_rows(table, items):
     table.update(lambda _: items((1, 5.0), (2, None)))
     table.rewrite(lambda rows: rows.withColumn("price", rows.price * 2))

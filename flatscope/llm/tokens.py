@@ -33,11 +33,11 @@ _KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111
 
 _TEXTS_PER_CALL = 256
 
-# The UTF-8 bytes of ASCII letters, digits and the alphabets from U+00C0 to U+07FF, which hold no white space.
-_PLAIN = r"(?:[A-Za-z0-9]|[\xC3-\xDF][\x80-\xBF])+"
+# In UTF-8: ASCII letters, digits and common marks without the apostrophe, and the alphabets from U+00C0 to U+07FF.
+_PLAIN = r"(?:[A-Za-z0-9.,:;!?@#/_=+*()-]|[\xC3-\xDF][\x80-\xBF])+"
 
-# How a byte-level BPE splits lines that each hold one such word.
-_PLAIN_PIECES = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\n"
+# How a byte-level BPE splits such words, given that each has at most one space or line break before it.
+_PLAIN_PIECES = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 
 # In UTF-8, the last byte but one of any white space beyond ASCII is one of these.
 _BEFORE_WIDE_SPACE_END = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -122,12 +122,12 @@ class _Memo:
         return _interleaved(known, recalled, fresh)
 
     def _encoded_anew(self, fragments: pa.Array) -> pa.Array:
-        """Plain words are encoded as the lines of one text, and their ids are parted at the line breaks."""
-        plain = pc.match_substring_regex(fragments, f"^ {_PLAIN}$").to_numpy(zero_copy_only=False)
-        words = _bytes_and_bounds(fragments.filter(plain))[0].tobytes()
-        ids = self._words.encode_to_numpy(words.replace(b" ", b"\n ").decode() + "\n")
-        is_break = ids == ids[-1]
-        merged = _id_lists(ids[~is_break], np.diff(np.flatnonzero(is_break)) - 1)
+        """Plain words are encoded as one text with tabs around them, where their ids are then parted."""
+        plain = pc.match_substring_regex(fragments, rf"^[ \n]?{_PLAIN}$").to_numpy(zero_copy_only=False)
+        words, bounds = _bytes_and_bounds(fragments.filter(plain))
+        ids = self._words.encode_to_numpy(np.insert(words, bounds, ord("\t")).tobytes().decode())
+        is_tab = ids == ids[-1]
+        merged = _id_lists(ids[~is_tab], np.diff(np.flatnonzero(is_tab)) - 1)
         return _interleaved(plain, merged, _encoded(self._tokenizer, fragments.filter(~plain)))
 
 

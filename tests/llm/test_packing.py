@@ -50,7 +50,7 @@ def test_encoding_by_fragments_equals_encoding_whole_texts(encoder, ids_of, text
 def test_a_crowded_memo_and_every_two_byte_character_give_the_ids_of_the_tokenizer(spark, ids_of, monkeypatch):
     monkeypatch.setattr(tokens, "_MEMO_BITS", 6)
     crowded = Encoder.load(spark)
-    texts = [f" {letter} a{letter}1 {letter}{letter}b".encode() for letter in map(chr, range(0x900))]
+    texts = ["{0}. {0} a{0}1 {0}{0}b\n{0}s-".format(chr(code)).encode() for code in range(0x900)]
     texts += [prose(seed).encode() for seed in range(20)] + [b" " + b"q" * size + b"\0" * 3 for size in range(30)]
     # Made-up damage: bytes that are no UTF-8.
     texts.append(b"cut \xc3 off \xff\xfe")

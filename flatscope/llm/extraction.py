@@ -21,8 +21,9 @@ from flatscope.operators.joins import lookup_join
 from flatscope.operators.sizing import shuffle_partitions
 from flatscope.storage.scratch import materialize
 
-# A host with more pages is split into parts of about this size, which may go to different tasks.
-PART_PAGES = 2048
+# A host with more pages than this is split into parts, which may go to different tasks.
+MAX_UNSPLIT_PAGES = 1024
+PART_PAGES = 256
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -51,7 +52,8 @@ def extract_articles(pages: DataFrame, group_pages: int = 32) -> DataFrame:
     chosen by hash and do not depend on the partitioning.
     """
     host = host_of(F.col("url")).alias("host")
-    large = materialize(pages.groupBy(host).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > PART_PAGES))
+    sizes = pages.groupBy(host).agg(F.count("*").alias("n_rows"))
+    large = materialize(sizes.where(F.col("n_rows") > MAX_UNSPLIT_PAGES))
     parsed = pages.select(
         host,
         F.xxhash64("page_id", "url", "html").alias("draw_id"),

@@ -1,5 +1,6 @@
 import html
 import re
+from collections import Counter
 
 import pytest
 
@@ -23,7 +24,8 @@ LAYOUTS = {
         <article><p>{comment}</article></section></main><aside>{teaser}</aside><form><label>Mail</label></form>""",
     "unnamed_boxes": """<div class=k1><div><a href=/>Home</a> <a href=/x>{teaser}</a></div></div>
         <div class=k2><p>{legal}</p></div><div class=k3><h1>{title}</h1><div class=tools>Print this</div>
-        <div class=text7>{body}<p>Thanks for reading!</p></div><div class=z><div class=c><b>{teaser}</b><p>{comment}</div>
+        <div class=text7>{body}<p>Thanks for reading!</p></div>
+        <div class=z><div class=c><b>{teaser}</b><p>{comment}</div>
         <div class=c><b>{teaser}</b><p>{comment} too</div></div></div><div class=k4>{teaser}</div>""",
     "table": """<table><tr><td><ul><li><a href=/>{teaser}<li><a href=/a>About</a></ul><td><h1>{title}</h1>{body}
         <tr><td colspan=2>{legal}</table>""",
@@ -67,7 +69,8 @@ def test_only_the_other_pages_reveal_an_unmarked_notice():
 
 def test_copies_and_shared_paragraphs_are_no_template():
     copies = [article(2), article(2), [*article(2)[:-1], prose(77, 25)]]
-    assert extracted([page("semantic", seed, blocks) for seed, blocks in enumerate(copies)]) == list(map("\n".join, copies))
+    copied_pages = [page("semantic", seed, blocks) for seed, blocks in enumerate(copies)]
+    assert extracted(copied_pages) == list(map("\n".join, copies))
     quoting = [article(seed) + [prose(55, 30)] * (seed % 2) for seed in range(1, 9)]
     assert extracted([page("semantic", 1, blocks) for blocks in quoting]) == list(map("\n".join, quoting))
 
@@ -82,7 +85,10 @@ def test_a_page_of_another_layout_is_wrapped_on_its_own():
     [
         ("<p> a &amp;\n\t<b>b</b>c&#233; &lt;p&gt; <p>d<br>e<br> <br>f", "a & bcé <p>\nd e\nf"),
         ("<p>a<![x y]>b<!-- c --><p hidden>d<p style='display: none'>e<p>f<a href='", "ab\nf"),
-        ("<article><h2>a</h2><ul><li>b<li>c<ol><li>d</ol></ul>e<h2>f</h2><table><tr><td>g<td>h", "a\nb\nc\nd\ne\nf\ng\nh"),
+        (
+            "<article><h2>a</h2><ul><li>b<li>c<ol><li>d</ol></ul>e<h2>f</h2><table><tr><td>g<td>h",
+            "a\nb\nc\nd\ne\nf\ng\nh",
+        ),
         ("<div>" * 5000 + "deep" + "</span>" * 5000, "deep"),
         ("<nav>only a menu</nav>", ""),
         ("plain AT&T", "plain AT&T"),
@@ -99,6 +105,7 @@ def test_an_article_behind_hundreds_of_unlike_boxes_is_found():
 
 
 def test_a_large_host_is_split_and_every_part_still_knows_the_template(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "MAX_UNSPLIT_PAGES", 100)
     monkeypatch.setattr(extraction, "PART_PAGES", 50)
     rows = [(seed, f"http://example.org/{seed}", page("unnamed_boxes", seed)) for seed in range(1, 300)]
     found = extract_articles(small_table(spark, rows, PAGES), group_pages=16)
@@ -113,7 +120,7 @@ def test_odd_pages(spark, at_any_size):
     pages = with_clashing_columns(small_table(spark, rows, PAGES))
     found = extract_articles(pages)
     texts = {seed: "\n".join(article(seed)) for seed in range(40)} | {50: "a", 51: "", 52: "", None: "b", 53: LONG_TEXT}
-    assert sorted(tuples(found, "page_id", "text"), key=str) == sorted(((row[0], texts[row[0]]) for row in rows), key=str)
+    assert Counter(tuples(found, "page_id", "text")) == Counter((row[0], texts[row[0]]) for row in rows)
     assert found.columns == [*pages.drop("html").columns, "text"]
 
 
@@ -126,6 +133,7 @@ def test_the_query_returns_the_article_elements(spark, medium_input):
     expected = []
     for page_id, url, markup in tuples(read_table(spark, medium_input, "pages")):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        text = "\n".join(filter(None, lines))
         expected.append((page_id, url, text, len(text)))
     assert tuples(page_texts(spark, medium_input)) == expected

@@ -40,7 +40,8 @@ def best_paths(replies: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     nodes = _nodes(replies)
     members = lookup_join(_ancestors_of_leaves(nodes), nodes, _MESSAGE, "inner")
-    members = materialize(members.select(*_MESSAGE, "leaf_id", "steps", "score", F.isnull("parent_id").alias("is_root")))
+    is_root = F.isnull("parent_id").alias("is_root")
+    members = materialize(members.select(*_MESSAGE, "leaf_id", "steps", "score", is_root))
     # Rounding hides the order of summation, which would otherwise decide ties.
     paths = members.groupBy("tree_id", "leaf_id").agg(
         F.round(F.avg("score"), 9).alias("branch_score"), F.max("steps").alias("depth"), F.max("is_root").alias("whole")

@@ -58,7 +58,7 @@ def near_duplicate_groups(
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 3, max_bucket: int = 50_000) -> DataFrame:
-    """Add ``component_id`` to stored (doc_id, fingerprint) rows. ``max_bucket`` sizes the tasks, and no link is lost."""
+    """Add ``component_id`` to stored (doc_id, fingerprint) rows. ``max_bucket`` sizes the tasks and loses no link."""
     if not 0 <= max_distance < _BITS or max_bucket < 2**max_distance:
         raise ValueError("The distance must be below 64 bits, and a bucket must hold 2 ** max_distance fingerprints.")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -2,6 +2,9 @@
 
 Each takes the session, the documents that the step before it kept, and the folder of the input
 tables, where it finds the labels and the benchmark. Classifiers learn from the documents they are given.
+
+All steps read whole texts of any length and turn an empty table into an empty one. The filters
+return rows unchanged, with any further columns whatever their names, and never look at ``source`` or ``n_chars``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,25 +39,42 @@ def benchmark_items(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or resemble none of the languages in ``lang``."""
+    """Drop the documents that have no letter or resemble none of the languages in ``lang``.
+
+    So null and empty texts go. A row with a null ``lang`` or id teaches nothing but is judged like
+    any other, and equal texts stay or go together.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs.where(~held_out("lang"))))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop the documents that are more likely of low than of high quality."""
+    """Drop the documents that are more likely of low than of high quality.
+
+    A tie stays, as does every row if there are no labels. A null text is judged as an empty one,
+    and equal texts stay or go together.
+    """
     return quality.keep_good(docs, quality.fit_quality_model(docs, training_labels(spark, input_dir, "quality")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    Null and wordless texts form one group, a repeated row stays once, and rows with a null id go.
+    """
     return simhash.keep_one_per_group(docs, simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop the documents that leak a benchmark item."""
+    """Drop the documents that leak a benchmark item.
+
+    Null and empty texts leak nothing, and rows of one id, null included, stay or go together.
+    """
     return decontamination.drop_contaminated(docs, decontamination.find_leaks(docs, benchmark_items(spark, input_dir)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Turn the documents into the pieces of sequences of 1024 tokens."""
+    """Turn the documents into the pieces of sequences of 1024 tokens.
+
+    A null or empty text is just the end mark, repeated rows are packed each time, and null ids come first.
+    """
     return packing.pack_documents(docs)

@@ -32,7 +32,7 @@ def test_block_max_wand_finds_what_scoring_every_item_finds(threshold):
 
 
 def test_leaks_are_told_from_chance_overlap(spark):
-    edited = " ".join("changed" if place == 11 or place == 22 else word for place, word in enumerate(ITEMS[3][1].split()))
+    edited = " ".join("changed" if place in (11, 22) else word for place, word in enumerate(ITEMS[3][1].split()))
     texts = [
         f"{prose(1)} {ITEMS[0][1]} {ITEMS[0][2]} {prose(2)}",
         ITEMS[1][1].upper().replace(" ", " -\n"),
@@ -55,7 +55,8 @@ def test_an_excerpt_is_found_at_every_offset_and_with_several_indexes(spark):
 
 def test_a_short_question_counts_only_with_its_answer(spark):
     short = items(spark, [(1, "Who won?", "The green team did"), (2, "Yes", "no")])
-    assert tuples(find_leaks(documents(spark, ["Who won? Yes, no.", "Who won? The green team did."]), short), "doc_id") == [(1,)]
+    quoting = documents(spark, ["Who won? Yes, no.", "Who won? The green team did."])
+    assert tuples(find_leaks(quoting, short), "doc_id") == [(1,)]
 
 
 def test_odd_rows_and_items(spark):

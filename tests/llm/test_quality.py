@@ -65,6 +65,7 @@ def test_with_nothing_to_learn_from_every_score_is_a_half(spark, training):
 
 
 def test_held_out_documents_are_classified(spark, medium_input):
-    found = quality_scores(spark, medium_input).where("held_out").join(read_table(spark, medium_input, "labels"), "doc_id")
+    labels = read_table(spark, medium_input, "labels")
+    found = quality_scores(spark, medium_input).where("held_out").join(labels, "doc_id")
     shares = dict(found.groupBy("quality").agg(F.avg("predicted")).collect())
     assert shares[1] > 0.97 and shares[0] < 0.15

@@ -80,6 +80,7 @@ def test_an_empty_corpus_gives_a_model_that_accuses_nobody(spark):
 
 
 def test_held_out_documents_are_classified(spark, medium_input):
-    found = toxicity_scores(spark, medium_input).where("held_out").join(read_table(spark, medium_input, "labels"), "doc_id")
+    labels = read_table(spark, medium_input, "labels")
+    found = toxicity_scores(spark, medium_input).where("held_out").join(labels, "doc_id")
     shares = dict(found.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert shares[1] > 0.6 and shares[0] < 0.03

@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences: language, quality, near copies, benchmark leaks, packing."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flatscope.llm import stages
+from flatscope.session import session_builder
 from flatscope.storage.scratch import materialize
 
 STAGES = [
@@ -20,3 +23,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(session_builder().getOrCreate(), options.input_dir).write.parquet(options.output_dir)

@@ -63,6 +63,7 @@ class ForestModel:
             maxDepth=settings.depth,
             maxBins=settings.bins,
             featureSubsetStrategy="all",
+            cacheNodeIds=True,
             seed=settings.seed,
         )
         with _training_vectors(rows, features, label, id_column) as vectors:

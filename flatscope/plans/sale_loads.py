@@ -92,7 +92,8 @@ def stage_sales(warehouse: Warehouse, rows: DataFrame, order: Sequence[str] = ("
 
     def insert() -> DataFrame:
         known_sales = staging.read().where(F.col("transaction_month").isin(months))
-        new_sales = first_per_new_key(acceptable_sales(rows).select(*order, *SALE_COLUMNS), known_sales, SALE_KEY, order)
+        offered = acceptable_sales(rows).select(*order, *SALE_COLUMNS)
+        new_sales = first_per_new_key(offered, known_sales, SALE_KEY, order)
         last_taken = staging.last_id() or 0
         numbered, last_id = with_serial_ids(new_sales, "sale_id", last_taken)
         return staging.append(numbered, last_id) if last_id > last_taken else staging.no_rows()

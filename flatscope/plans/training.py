@@ -89,7 +89,7 @@ def linear_coefficients(store: ModelStore) -> DataFrame:
 
 
 def metric_history(store: ModelStore) -> DataFrame:
-    """Every version's held-out metrics, each with its ``change`` from the version before and whether it ``is_worse``."""
+    """Every version's held-out metrics, each with its ``change`` from the one before and whether it ``is_worse``."""
     history = labelled("model", {model: store.metrics(name) for model, name in _STORED_AS.items()})
     change = F.col("value") - F.lag("value").over(Window.partitionBy("model", "metric").orderBy("version"))
     is_worse = F.when(F.col("metric") == "mae", F.col("change") > 0).otherwise(F.col("change") < 0)

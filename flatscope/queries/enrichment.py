@@ -46,7 +46,7 @@ def daily_run_restart(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def amenity_refresh_run(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Refresh the amenities, pairs and counts of an enriched warehouse, and give what changed for each flat and kind."""
+    """Refresh the amenities, pairs and counts of an enriched warehouse, and give what changed per flat and kind."""
     warehouse = _paired_warehouse(Landed(spark, input_dir))
     before = warehouse.flats.read(), warehouse.pairs()
     runs.run_amenity_refresh(spark, input_dir, warehouse.folder, run_date)

@@ -45,7 +45,8 @@ def test_the_landed_forest_prices_requests_in_a_folder_without_sales(spark, smal
 
     def leaf_value(node: dict, request: dict) -> float:
         while node["feature"]:
-            node = nodes[node["tree"], node["left_node" if request[node["feature"]] <= node["threshold"] else "right_node"]]
+            side = "left_node" if request[node["feature"]] <= node["threshold"] else "right_node"
+            node = nodes[node["tree"], node[side]]
         return node["value"]
 
     roots = [node for node in nodes.values() if node["node"] == 0]

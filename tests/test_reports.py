@@ -24,7 +24,9 @@ def assert_estimates(estimates: list[float], values: np.ndarray, fractions: list
 
 
 @pytest.mark.parametrize("stored_pairs, radius_joins", [(False, 1), (True, 0)])
-def test_the_report_shares_its_work_and_equals_its_sixteen_queries(spark, small_input, tmp_path, stored_pairs, radius_joins):
+def test_the_report_shares_its_work_and_equals_its_sixteen_queries(
+    spark, small_input, tmp_path, stored_pairs, radius_joins
+):
     landed = Landed(spark, small_input)
     warehouse = landed.trial_warehouse(INTEGRATED_TABLES)
     enrichment.enrich_warehouse(warehouse, landed.index(), landed.landmark())

@@ -75,7 +75,8 @@ def test_files_are_validated_as_rows_are_and_parsed_only_once(spark, warehouse):
         inserted = sale_loads.stage_sale_files(warehouse, landed(spark, "resale_files", files))
         return tuples(inserted, "transaction_month", "remaining_lease")
 
-    assert load(file(5, "2024-04", lease="64"), file(2, "", "03/2024", "2008-12", "2024-04")) == [("2024-04", "65 years")]
+    first_load = load(file(5, "2024-04", lease="64"), file(2, "", "03/2024", "2008-12", "2024-04"))
+    assert first_load == [("2024-04", "65 years")]
     quarantined = tuples(warehouse.table("quarantined_sales").read(), "dataset_id", "row_id", "reason")
     assert quarantined == [("file 2", 1, "missing month"), ("file 2", 2, "malformed month")]
     assert load(file(5, "2024-01"), file(6, "2024-02")) == [("2024-02", "65 years")]

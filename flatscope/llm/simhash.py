@@ -74,11 +74,18 @@ def keep_one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The unchanged row of the least id in each of the ``groups``, once even if the row is repeated.
 
     Different texts under one id stay or go together. Rows with a null id cannot stand for a group and go.
+    Only the ids that go or repeat are joined to the texts, which need no shuffle as long as those fit a broadcast.
     """
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = documents.join(firsts, documents["doc_id"] == firsts["doc_id"], "left_semi")
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    ids = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("n_rows"))
+    exceptions = materialize(ids.where(~F.col("is_first") | (F.col("n_rows") > 1)))
+    same_id, repeated_ids = documents["doc_id"] == exceptions["doc_id"], exceptions.where("is_first")
+    kept = documents.where(F.col("doc_id").isNotNull()).join(exceptions, same_id, "left_anti")
+    if repeated_ids.isEmpty():
+        return kept
     copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    return kept.select(F.struct("*").alias("row"), copy.alias("copy")).where(F.col("copy") == 1).select("row.*")
+    copies = documents.join(repeated_ids, same_id, "left_semi").select(F.struct("*").alias("row"), copy.alias("copy"))
+    return kept.union(copies.where(F.col("copy") == 1).select("row.*"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:

@@ -49,8 +49,8 @@ _CERTAIN_SENTENCE_END = re.compile(r"[\n。！？]$")
 class Encoder(NamedTuple):
     """A tokenizer on its way to the executors, and which of its tokens can end or follow a sentence.
 
-    A broadcast value lives as long as its Python worker, so the fragments that one task has
-    encoded also serve the worker's next tasks.
+    ``shared`` holds the tokenizers and room for a memo, but nothing of this package, which executors
+    may lack. It lives as long as a Python worker, so one task's fragments also serve the next tasks.
     """
 
     shared: Broadcast
@@ -68,8 +68,9 @@ class Encoder(NamedTuple):
         spelled = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
         settings = json.loads(tokenizer.to_str())
         by_fragments = _encodes_words_apart(settings) and _merges_in_id_order(tokenizer, settings["model"])
+        words = _word_encoding(settings["model"]) if by_fragments else None
         return cls(
-            spark.sparkContext.broadcast(_Memo(tokenizer, settings["model"]) if by_fragments else tokenizer),
+            spark.sparkContext.broadcast((tokenizer, words, [])),
             by_fragments,
             np.array([bool(_SENTENCE_END.search(token)) for token in spelled]),
             np.array([bool(_CERTAIN_SENTENCE_END.search(token)) for token in spelled]),
@@ -78,11 +79,14 @@ class Encoder(NamedTuple):
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text of a slice, without added special tokens."""
+        tokenizer, words, memos = self.shared.value
         if not self.by_fragments:
-            return _split(_encoded(self.shared.value, texts), np.arange(1, len(texts)))
+            return _split(_encoded(tokenizer, texts), np.arange(1, len(texts)))
+        if not memos:
+            memos.append(_Memo(tokenizer, words))
         fragments, firsts = _fragments(texts)
         coded = pc.dictionary_encode(fragments)
-        return _split(self.shared.value.encoded(coded.dictionary).take(coded.indices), firsts[1:-1])
+        return _split(memos[0].encoded(coded.dictionary).take(coded.indices), firsts[1:-1])
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """The places inside a text's ids before which a sentence or a line ends."""
@@ -93,16 +97,13 @@ class Encoder(NamedTuple):
 class _Memo:
     """The ids of short fragments. Each fragment has one slot, where it stays until another one needs it."""
 
-    def __init__(self, tokenizer: Tokenizer, model: dict):
-        self._tokenizer = tokenizer
-        self._words = tiktoken.Encoding("", pat_str=_PLAIN_PIECES, mergeable_ranks=_ranks(model), special_tokens={})
-        self._keys = self._counted_ids = None
+    def __init__(self, tokenizer: Tokenizer, words: tiktoken.Encoding):
+        self._tokenizer, self._words = tokenizer, words
+        self._keys = np.zeros((1 << _MEMO_BITS, len(_KEY_MIXERS)), np.uint64)
+        self._counted_ids = np.zeros((1 << _MEMO_BITS, 1 + _MEMO_IDS), ID_TYPE)
 
     def encoded(self, fragments: pa.Array) -> pa.Array:
         """For each of some distinct fragments, its ids as bytes."""
-        if self._keys is None:
-            self._keys = np.zeros((1 << _MEMO_BITS, len(_KEY_MIXERS)), np.uint64)
-            self._counted_ids = np.zeros((1 << _MEMO_BITS, 1 + _MEMO_IDS), ID_TYPE)
         keys, short = _keys(fragments)
         slots = ((keys ^ (keys >> 29)) @ _KEY_MIXERS >> (64 - _MEMO_BITS)).view(np.int64)
         known = short & (self._keys.take(slots, axis=0) == keys).all(axis=1)
@@ -151,13 +152,14 @@ def _merges_in_id_order(tokenizer: Tokenizer, model: dict) -> bool:
     return reachable and not model["ignore_merges"] and all(a < b for a, b in pairwise(map(model["vocab"].get, merged)))
 
 
-def _ranks(model: dict) -> dict[bytes, int]:
-    """The id of each byte and merge. Visible bytes are spelled as themselves, the others in order from U+0100."""
+def _word_encoding(model: dict) -> tiktoken.Encoding:
+    """The file's bytes and merges. Visible bytes are spelled as themselves, the others in order from U+0100."""
     alphabet = sorted(ByteLevel.alphabet())
     visible = [ord(character) for character in alphabet if ord(character) < 256]
     byte_of = dict(zip(alphabet, visible + sorted(set(range(256)) - set(visible)), strict=True))
     tokens = [*alphabet, *map("".join, model["merges"])]
-    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in tokens}
+    ranks = {bytes(map(byte_of.get, token)): model["vocab"][token] for token in tokens}
+    return tiktoken.Encoding("plain words", pat_str=_PLAIN_PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
 def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:

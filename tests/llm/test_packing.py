@@ -1,12 +1,17 @@
 import os
+import pickle
+import subprocess
+import sys
 import zlib
 from itertools import accumulate, groupby, pairwise
+from textwrap import dedent
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from flatscope.llm import packing, tokens
@@ -59,6 +64,21 @@ def test_a_crowded_memo_and_every_two_byte_character_give_the_ids_of_the_tokeniz
         assert [ids.tolist() for ids in found] == [ids_of(text.decode(errors="replace")) for text in texts]
 
 
+def test_a_worker_without_this_package_can_encode(spark, ids_of, tmp_path):
+    fresh = Encoder.load(spark)
+    # Spark sends a task by cloudpickle, but a broadcast value by plain pickle.
+    sent = cloudpickle.dumps(fresh._replace(shared=None)) + pickle.dumps(fresh.shared.value)
+    worker = """
+        import pickle, sys, types, pyarrow
+        sys.modules["flatscope"] = None
+        encoder, value = pickle.load(sys.stdin.buffer), pickle.load(sys.stdin.buffer)
+        texts = pyarrow.array([b"Two words."], pyarrow.large_binary())
+        print(encoder._replace(shared=types.SimpleNamespace(value=value)).encode(texts)[0].tolist())
+    """
+    answer = subprocess.run([sys.executable, "-c", dedent(worker)], input=sent, cwd=tmp_path, capture_output=True)
+    assert answer.stdout.decode().strip() == str(ids_of("Two words.")), answer.stderr.decode()
+
+
 def test_other_kinds_of_tokenizer_see_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     (found,) = Encoder.load(spark, path).encode(pa.array([b"Two Words."], pa.large_binary()))

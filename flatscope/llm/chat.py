@@ -4,10 +4,17 @@ A turn is ``<turn>role<text>text</turn>`` and a line break. Inside roles and tex
 doubled and a control string gets one after its ``<``, so no text can pose as a turn of its own.
 """
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from flatscope.llm.reply_trees import large_trees
 from flatscope.operators.joins import lookup_join
 from flatscope.storage.scratch import materialize
 
@@ -21,31 +28,37 @@ MAX_GATHERED_ROWS = 2048
 
 _BEFORE_CONTROL_NAME = "<(?=turn>|text>|/turn>)"
 _MESSAGE = ["tree_id", "message_id"]
+_PATH = ["tree_id", "branch"]
 _PLACE = ["branch", "branch_score", "position"]
 
 
-def format_paths(paths: DataFrame, messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
+def format_paths(
+    paths: DataFrame, messages: DataFrame, trained_role: str = "assistant", part_messages: int = 2048
+) -> DataFrame:
     """One conversation per path of ``best_paths``, from ``messages`` (tree_id, message_id, role, text).
 
     The result has ``tree_id``, ``branch``, ``branch_score``, the formatted ``text`` and ``loss_spans``:
     the ``start`` (from 0) and ``length``, in code points, of each text of the ``trained_role``.
-    A conversation is one value, so it has to fit in a task; a tree does not.
+    A conversation of more than ``part_messages`` messages takes ``n_parts`` rows, so that no value
+    grows with it. Their texts, in the order of ``part`` from 0, make up the whole, and each row's
+    spans refer to its own text.
 
-    Null roles and texts are empty. Rows that share a message id all become turns, ordered by role
-    and text. Other columns are ignored.
+    Null roles and texts are empty. Rows that share a message id all become turns of one part, ordered
+    by role and text. Other columns are ignored.
     """
+    if part_messages < 1:
+        raise ValueError("A part must hold at least one message.")
     said = messages.select(*_MESSAGE, *(F.coalesce(column, F.lit("")).alias(column) for column in ("role", "text")))
     places = paths.select(*_MESSAGE, *_PLACE)
-    counted = said.select("tree_id").union(places.select("tree_id")).groupBy("tree_id")
-    large = materialize(counted.agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > MAX_GATHERED_ROWS))
+    large = large_trees(said.select("tree_id").union(places.select("tree_id")), min(MAX_GATHERED_ROWS, part_messages))
     if large.isEmpty():
-        return _formatted(_placed_by_tree(said, places), trained_role)
+        return _formatted_whole(said, places, trained_role)
 
     said, places = (lookup_join(rows, large, ["tree_id"], sizes=large) for rows in (said, places))
     is_small = F.isnull("n_rows")
-    small_turns = _placed_by_tree(said.where(is_small), places.where(is_small))
-    large_turns = lookup_join(places.where(~is_small), said.where(~is_small).drop("n_rows"), _MESSAGE, "inner")
-    return _formatted(small_turns, trained_role).union(_formatted(large_turns, trained_role))
+    whole = _formatted_whole(said.where(is_small), places.where(is_small), trained_role)
+    said, places = (rows.where(~is_small).drop("n_rows") for rows in (said, places))
+    return whole.unionByName(_formatted_in_parts(said, places, trained_role, part_messages))
 
 
 def escaped(text: Column) -> Column:
@@ -85,25 +98,61 @@ def read_back(conversations: DataFrame) -> DataFrame:
     """Digests that show, from the formatted text alone, that turns and mask survived the template.
 
     ``turns_sha256`` covers role, line break, text and line break of each of the ``n_turns``;
-    ``loss_chars`` and ``loss_sha256`` cover the ``text_under_mask``.
+    ``loss_chars`` and ``loss_sha256`` cover the ``text_under_mask``. There is one row per conversation:
+    SHA-256 cannot be split, so the parts of a long one pass through it one after the other.
     """
+    whole = _contents(conversations.where(F.col("n_parts") == 1)).select(
+        *_PATH,
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    schema = to_arrow_schema(whole.schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(batch.num_rows))
+        for path, parts in groupby(rows, itemgetter(*_PATH)):
+            yield pa.RecordBatch.from_pylist([dict(zip(_PATH, path, strict=True)) | _running_digests(parts)], schema)
+
+    split = _contents(conversations.where(F.col("n_parts") > 1)).repartition(*_PATH)
+    return whole.union(split.sortWithinPartitions(*_PATH, "part").mapInArrow(digest, whole.schema))
+
+
+def _contents(conversations: DataFrame) -> DataFrame:
+    """For each part, its turns as plain ``lines``, the ``loss`` text under its mask, and their sizes."""
     parsed = conversations.select(
-        "tree_id",
-        "branch",
+        *_PATH,
+        "part",
         parsed_turns(F.col("text")).alias("turns"),
         text_under_mask(F.col("text"), F.col("loss_spans")).alias("loss"),
         F.length("text").cast("bigint").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return parsed.select(
-        "tree_id",
-        "branch",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    sizes = {"n_turns": F.size("turns").cast("bigint"), "loss_chars": F.length("loss").cast("bigint")}
+    return parsed.withColumns({"lines": F.array_join(lines, ""), **sizes}).drop("turns")
+
+
+def _running_digests(parts: Iterator[dict]) -> dict:
+    sizes, turns, loss = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0), sha256(), sha256()
+    for part in parts:
+        turns.update(part["lines"].encode())
+        loss.update(part["loss"].encode())
+        sizes = {name: size + part[name] for name, size in sizes.items()}
+    return sizes | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
+def _formatted_whole(said: DataFrame, places: DataFrame, trained_role: str) -> DataFrame:
+    formatted = _formatted(_placed_by_tree(said, places), _PATH, trained_role)
+    return formatted.withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
+
+
+def _formatted_in_parts(said: DataFrame, places: DataFrame, trained_role: str, part_messages: int) -> DataFrame:
+    places = places.withColumn("part", F.floor(F.col("position") / part_messages).cast("int"))
+    extents = materialize(places.groupBy(*_PATH).agg((F.max("part") + 1).alias("n_parts")))
+    turns = lookup_join(lookup_join(places, extents, _PATH, "inner"), said, _MESSAGE, "inner")
+    return _formatted(turns, [*_PATH, "part", "n_parts"], trained_role)
 
 
 def _placed_by_tree(said: DataFrame, places: DataFrame) -> DataFrame:
@@ -115,12 +164,12 @@ def _placed_by_tree(said: DataFrame, places: DataFrame) -> DataFrame:
     return said.join(by_tree, "tree_id").select("*", F.inline(F.col("places")[F.col("message_id")]))
 
 
-def _formatted(turns: DataFrame, trained_role: str) -> DataFrame:
-    path, order = ["tree_id", "branch", "branch_score"], ["position", "role", "text"]
+def _formatted(turns: DataFrame, key: list[str], trained_role: str) -> DataFrame:
+    path, order = [*key, "branch_score"], ["position", "role", "text"]
     head, body = F.concat(F.lit(TURN_START), escaped(F.col("role")), F.lit(TEXT_START)), escaped(F.col("text"))
     turns = turns.select(*path, *order, F.length(head).alias("head_length"), F.length(body).alias("length"))
 
-    so_far = Window.partitionBy("tree_id", "branch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     tail_length = F.col("length") + len(TURN_END)
     start = F.sum(F.col("head_length") + tail_length).over(so_far) - tail_length
     turns = turns.withColumns({"start": start, "turn": F.concat(head, body, F.lit(TURN_END))})

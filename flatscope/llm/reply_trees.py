@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from flatscope.operators.columns import stack
 from flatscope.operators.joins import lookup_join
+from flatscope.operators.ranking import with_row_number
 from flatscope.storage.scratch import materialize
 
+# The turns of a longer conversation are put in order over balanced ranges instead of in one task.
+MAX_WINDOW_TURNS = 100_000
+
+# Up to this rank, Spark cuts each tree's paths down to the best ones before it shuffles them.
+_MAX_PRUNED_RANK = 1000
+
 _MESSAGE = ["tree_id", "message_id"]
 _LAST_TURN = (1 << 63) - 1
 
@@ -18,13 +25,25 @@ _LAST_TURN = (1 << 63) - 1
 def thread_messages(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Plain conversations (conv_id, turn, role, text) as trees without forks: their replies and their messages.
 
-    Each turn answers the one before it, and a null turn comes last. Rows that share a turn are one message.
+    Each turn answers the one before it, and a null turn comes last. Rows that share a turn are one message,
+    and rows with a null ``conv_id`` belong to no tree.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
     messages = turns.select(F.col("conv_id").alias("tree_id"), turn.alias("message_id"), "role", "text")
-    previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
-    replies = messages.select(*_MESSAGE).distinct().withColumns({"parent_id": previous, "score": F.lit(0.0)})
-    return replies, messages
+    messages = messages.where(F.col("tree_id").isNotNull())
+    ids = messages.select(*_MESSAGE)
+    large = large_trees(ids, MAX_WINDOW_TURNS)
+    if large.isEmpty():
+        replies = _chained_by_tree(ids)
+    else:
+        ids, is_small = lookup_join(ids, large, ["tree_id"], sizes=large), F.isnull("n_rows")
+        replies = _chained_by_tree(ids.where(is_small)).union(_chained_over_ranges(ids.where(~is_small)))
+    return replies.withColumn("score", F.lit(0.0)), messages
+
+
+def large_trees(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The stored ``tree_id`` and ``n_rows`` of each tree that has more than ``max_rows`` of the rows."""
+    return materialize(rows.groupBy("tree_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > max_rows))
 
 
 def best_paths(replies: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -46,14 +65,38 @@ def best_paths(replies: DataFrame, branches: int | None = 1) -> DataFrame:
     paths = members.groupBy("tree_id", "leaf_id").agg(
         F.round(F.avg("score"), 9).alias("branch_score"), F.max("steps").alias("depth"), F.max("is_root").alias("whole")
     )
-    branch = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("branch_score"), "leaf_id"))
-    ranked = paths.where("whole").withColumn("branch", branch)
-    chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
+    chosen = _best(paths.where("whole"), branches)
     position = (F.col("depth") - F.col("steps")).alias("position")
     on_path = lookup_join(members, chosen, ["tree_id", "leaf_id"], "inner")
     return materialize(on_path.select("tree_id", "branch", "branch_score", position, "message_id"))
 
 
+def _chained_by_tree(ids: DataFrame) -> DataFrame:
+    """Each distinct message with the one before it as ``parent_id``. A repeat shows by following itself."""
+    previous = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
+    return ids.select(*_MESSAGE, previous.alias("parent_id")).where(~F.col("parent_id").eqNullSafe(F.col("message_id")))
+
+
+def _chained_over_ranges(ids: DataFrame) -> DataFrame:
+    """The same as ``_chained_by_tree``, without any task seeing a whole tree."""
+    numbered = materialize(with_row_number(ids.select(*_MESSAGE).distinct(), _MESSAGE, "place"))
+    previous = numbered.select("tree_id", (F.col("place") + 1).alias("place"), F.col("message_id").alias("parent_id"))
+    return numbered.join(previous, ["tree_id", "place"], "left").select(*_MESSAGE, "parent_id")
+
+
+def _best(paths: DataFrame, branches: int | None) -> DataFrame:
+    """The best paths of each tree with their rank as ``branch``. No task sees all paths of a bushy tree."""
+    if branches is not None and branches <= _MAX_PRUNED_RANK:
+        by_score = Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("branch_score"), "leaf_id")
+        return paths.withColumn("branch", F.row_number().over(by_score)).where(F.col("branch") <= branches)
+    keys = {"unscored": F.isnull("branch_score"), "negated_score": -F.col("branch_score")}
+    numbered = materialize(with_row_number(paths.withColumns(keys), ["tree_id", *keys, "leaf_id"], "place"))
+    firsts = materialize(numbered.groupBy("tree_id").agg(F.min("place").alias("first"), F.count("*").alias("n_rows")))
+    branch = (F.col("place") - F.col("first") + 1).cast("int")
+    ranked = lookup_join(numbered, firsts, ["tree_id"], "inner", sizes=firsts).withColumn("branch", branch)
+    return ranked if branches is None else ranked.where(F.col("branch") <= branches)
+
+
 def _nodes(replies: DataFrame) -> DataFrame:
     """One row per message, with ``is_leaf`` and a ``parent_id`` that is either null or another message."""
     parent = F.nullif(F.col("parent_id"), F.col("message_id"))

@@ -66,7 +66,8 @@ def pack_documents(
     documents, and do not depend on the partitioning.
 
     A null text is empty and has only ``end_id``. Repeated rows are packed as often as they occur,
-    rows of one id by their text, and null ids first. Columns besides ``doc_id`` and ``text`` are ignored.
+    rows of one id by their text, and null ids first. An id with more rows than a run is dealt over
+    several by the hash of the text. Columns besides ``doc_id`` and ``text`` are ignored.
     """
     spark = documents.sparkSession
     encoder = Encoder.load(spark, tokenizer_path)
@@ -113,17 +114,26 @@ def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[
 
 
 def _id_range(rows: DataFrame, range_documents: int) -> Column:
-    """The number of a row's range. The borders come from ids chosen by hash, so every run finds the same."""
-    one_in = max(max(range_documents, rows.count() // MAX_RANGES) // _PROBES_PER_RANGE, 1)
-    probes = rows.select("doc_id").dropna().where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).distinct()
-    borders = np.sort(probes.toArrow()["doc_id"].to_numpy())[_PROBES_PER_RANGE::_PROBES_PER_RANGE].copy()
+    """The number of a row's range. The borders come from ids chosen by hash, so every run finds the same.
+
+    A crowded id is a border once for every range that it fills, and its rows are dealt over those.
+    Neither kind of border numbers much more than ``MAX_RANGES``.
+    """
+    size = max(range_documents, rows.count() // MAX_RANGES)
+    key = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min)).alias("doc_id")
+    is_probe = F.pmod(F.xxhash64("doc_id"), F.lit(max(size // _PROBES_PER_RANGE, 1))) == 0
+    marked = rows.groupBy(key).count().where(is_probe | (F.col("count") > size)).toArrow().sort_by("doc_id")
+    marks, counts = marked["doc_id"].to_numpy(), marked["count"].to_numpy()
+    crowded = np.repeat(marks, (counts - 1) // size)
+    borders = np.sort(np.concatenate([marks[_PROBES_PER_RANGE::_PROBES_PER_RANGE], crowded]))
 
     @F.arrow_udf("int")
-    def id_range(ids: pa.Array) -> pa.Array:
-        filled = ids.fill_null(np.iinfo(np.int64).min).to_numpy()
-        return pa.array(np.searchsorted(borders, filled, "right"), pa.int32())
+    def id_range(keys: pa.Array, draws: pa.Array) -> pa.Array:
+        ids = keys.to_numpy()
+        choices = np.searchsorted(crowded, ids, "right") - np.searchsorted(crowded, ids) + 1
+        return pa.array(np.searchsorted(borders, ids, "right") - draws.to_numpy() % choices, pa.int32())
 
-    return id_range("doc_id")
+    return id_range(key, F.xxhash64("text"))
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Document]:

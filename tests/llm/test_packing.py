@@ -3,6 +3,7 @@ import pickle
 import subprocess
 import sys
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby, pairwise
 from textwrap import dedent
 
@@ -19,7 +20,7 @@ from flatscope.llm.packing import Costs, cheapest_cuts, pack_documents
 from flatscope.llm.queries import packed_pieces
 from flatscope.llm.stages import read_table
 from flatscope.llm.tokens import DEFAULT_TOKENIZER, ID_TYPE, Encoder
-from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, with_ids
 from tests.support import tuples
 
 TRICKY_PARTS = [*"ab Z9.,!'\n\t\ré…\x1c\x85\xa0  　漢😀", "'s", "'ll", "  ", "\n\n", "<|endoftext|>"]
@@ -122,6 +123,16 @@ def test_ranges_keep_the_order_whatever_the_partitioning(spark):
     assert in_order(pack_documents(rows.repartition(5), range_documents=16), 1024) == pieces
 
 
+def test_crowded_ids_are_dealt_over_ranges_and_stay_in_order(spark, ids_of):
+    ids = [None] * 100 + list(range(50)) + [50] * 100 + list(range(51, 100))
+    rows = [(doc_id, prose(seed, 5)) for seed, doc_id in enumerate(ids)]
+    pieces = in_order(pack_documents(with_ids(spark, rows), range_documents=16), 1024)
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert [piece.doc_id for piece in firsts] == ids
+    assert max(Counter((piece.doc_id, piece.sequence_id >> 32) for piece in firsts).values()) <= 32
+    assert sum(piece.length for piece in pieces) == sum(len(ids_of(text)) + 1 for _, text in rows)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, [])).count() == 0
 

@@ -104,7 +104,12 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.2, languages: list[str] | None = None
 ) -> DataFrame:
-    """The unchanged rows whose text reaches ``min_score`` in one of ``languages``, by default any learned one."""
+    """The unchanged rows whose text reaches ``min_score`` in one of ``languages``, by default any learned one.
+
+    A model that learned nothing has no ground to reject a text, so by default all with a letter then stay.
+    """
+    if languages is None and not model.languages:
+        return documents.where(_has_letter(F.col("text")))
     best = model.predict(F.col("text"))
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     return documents.where(best["lang_pred"].isin(wanted) & (best["score"] >= min_score))

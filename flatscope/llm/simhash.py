@@ -51,14 +51,15 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id reachable over near fingerprints.
 
     Repeated rows each get their result. A row with a null id links others but names no group, so
-    ``component_id`` is null only where all ids are. Columns besides ``doc_id`` and ``text`` are ignored.
+    ``component_id`` is null only where all ids are; ``root``, the group's least fingerprint, never is.
+    Columns besides ``doc_id`` and ``text`` are ignored.
     """
     prints = materialize(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     return group_fingerprints(prints, max_distance, max_bucket)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 3, max_bucket: int = 50_000) -> DataFrame:
-    """Add ``component_id`` to stored (doc_id, fingerprint) rows. ``max_bucket`` sizes the tasks and loses no link."""
+    """Add ``component_id`` and ``root`` to stored (doc_id, fingerprint) rows. ``max_bucket`` only sizes the tasks."""
     if not 0 <= max_distance < _BITS or max_bucket < 2**max_distance:
         raise ValueError("The distance must be below 64 bits, and a bucket must hold 2 ** max_distance fingerprints.")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -66,16 +67,28 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, max_bucket: int
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(rooted, names, ["root"], "inner").select("fingerprint", "component_id")
+    named = lookup_join(rooted, names, ["root"], "inner").select("fingerprint", "component_id", "root")
     return lookup_join(prints, named, ["fingerprint"], "inner")
 
 
-def keep_one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
+def keep_one_per_group(documents: DataFrame, groups: DataFrame, shingle_words: int = 3) -> DataFrame:
     """The unchanged row of the least id in each of the ``groups``, once even if the row is repeated.
 
-    Different texts under one id stay or go together. Rows with a null id cannot stand for a group and go.
-    Only the ids that go or repeat are joined to the texts, which need no shuffle as long as those fit a broadcast.
+    Different texts under one id stay or go together. A group without any id keeps the least text that
+    has its least fingerprint, for which ``shingle_words`` must be as it was for the groups.
     """
+    kept = _first_by_id(documents, groups.where(F.col("doc_id").isNotNull()))
+    nameless = materialize(groups.where(F.col("component_id").isNull()).select("root").distinct())
+    if nameless.isEmpty():
+        return kept
+    root = fingerprint(F.col("text"), shingle_words).alias("root")
+    rows = documents.where(F.col("doc_id").isNull()).select(F.struct("*").alias("row"), root)
+    firsts = rows.withColumn("copy", F.row_number().over(Window.partitionBy("root").orderBy("row.text")))
+    return kept.union(firsts.where(F.col("copy") == 1).join(nameless, "root", "left_semi").select("row.*"))
+
+
+def _first_by_id(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """Only the ids that go or repeat are joined to the texts, which need no shuffle while those fit a broadcast."""
     is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
     ids = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("n_rows"))
     exceptions = materialize(ids.where(~F.col("is_first") | (F.col("n_rows") > 1)))

@@ -42,7 +42,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, input_dir: str) -> Dat
     """Drop the documents that have no letter or resemble none of the languages in ``lang``.
 
     So null and empty texts go. A row with a null ``lang`` or id teaches nothing but is judged like
-    any other, and equal texts stay or go together.
+    any other, and equal texts stay or go together. With nothing to learn from, every text with a letter stays.
     """
     return language.keep_identified(docs, language.fit_language_model(docs.where(~held_out("lang"))))
 
@@ -59,9 +59,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies.
 
-    Null and wordless texts form one group, a repeated row stays once, and rows with a null id go.
+    Null and wordless texts form one group, and a repeated row stays once. Of a group whose ids are
+    all null, one row stays too.
     """
-    return simhash.keep_one_per_group(docs, simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3))
+    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
+    return simhash.keep_one_per_group(docs, groups, shingle_words=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

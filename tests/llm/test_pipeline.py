@@ -39,5 +39,10 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert docs.where("start = 0").count() == len(clean)
 
 
+def test_a_corpus_without_ids_languages_or_labels_keeps_its_clean_texts(spark, tmp_path):
+    rows = [(None, text, None, None, None) for text in (prose(1), prose(1), prose(2), "123", None)]
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=rows)).where("start = 0").count() == 2
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).count() == 0

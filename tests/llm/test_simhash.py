@@ -12,7 +12,7 @@ from flatscope.llm.queries import simhash_groups
 from flatscope.llm.simhash import group_fingerprints, keep_one_per_group, near_duplicate_groups
 from flatscope.llm.stages import read_table
 from flatscope.session import small_table
-from tests.llm.support import ODD_ROWS, documents, odd_documents
+from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, with_ids
 from tests.support import tuples
 
 
@@ -77,10 +77,19 @@ def test_odd_rows(spark):
     expected = [(doc_id, plain_fingerprint(text), {2: 1, 3: 1, 8: 7}.get(doc_id, doc_id)) for doc_id, text in ODD_ROWS]
     assert sorted(found, key=str) == sorted(expected, key=str)
     kept = keep_one_per_group(rows, groups)
-    assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [-(2**63), 1, 4, 5, 6, 7, 9, 10, 10]
+    assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, -(2**63), 1, 4, 5, 6, 7, 9, 10, 10]
     assert kept.dtypes == rows.dtypes
 
 
+def test_a_group_without_ids_keeps_one_row(spark):
+    long = prose(1, 5000)
+    near_copies = [long, long, *(f"{long} {prose(seed, 2)}" for seed in range(8))]
+    assert len(set(map(plain_fingerprint, near_copies))) > 1
+    rows = with_ids(spark, [*((None, text) for text in near_copies), (None, prose(2)), (7, prose(2))])
+    nameless, named = keep_one_per_group(rows, near_duplicate_groups(rows)).orderBy("doc_id").collect()
+    assert nameless.text in near_copies and named == (7, prose(2))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

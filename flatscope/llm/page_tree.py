@@ -142,7 +142,7 @@ class _PageReader(LenientParser):
         self._nodes, self._open, self._depths = [Node("body")], [], Counter()
         self._blocks, self._parts, self._title = [], [], []
         self._linked = self._unseen = self._headlines = self._mains = 0
-        self._after_break = False
+        self._after_break = self._prose_after_headline = False
         self._hinted = []
 
     def finish(self) -> Page:
@@ -207,7 +207,12 @@ class _PageReader(LenientParser):
                     words |= _FURNITURE_WORDS.intersection(word.lower() for word in _NAME_WORD.findall(name))
         if self._depths["article"] or self._depths["main"]:
             words -= {"header"}
-        return bool(words)
+        return bool(words) or tag == "article" and self._follows_article()
+
+    def _follows_article(self) -> bool:
+        """Whether an open ``article`` has had its headline and a paragraph. Articles in it are then comments."""
+        outer = next((element for element in self._open[:_MAX_DEPTH] if element.tag == "article"), None)
+        return outer is not None and self._headlines > outer.headlines and self._prose_after_headline
 
     def _close_implied(self, tag: str) -> None:
         self.handle_endtag("p")
@@ -237,6 +242,8 @@ class _PageReader(LenientParser):
         if text := " ".join("".join(self._parts).split()):
             holder, number = self._nodes[-1], len(self._blocks)
             self._blocks.append(Block(text, max(len(text) - self._linked, 0)))
+            if holder.tag in ("h1", "p"):
+                self._prose_after_headline = holder.tag == "p" and not self._depths["header"]
             if holder.tag in TEXT_TAGS:
                 holder.blocks.append(number)
             else:

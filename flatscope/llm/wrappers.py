@@ -2,19 +2,29 @@
 
 Pages are merged into one tree of slots by simple tree matching. Texts that most pages have, and slots
 that keep repeating theirs, are template. The article is the slot with the most varying prose, from
-the headline on. Menus and adverts vary too, so the markup's own hints also count.
+the headline up to any heading with which the site opens its comments. Menus and adverts vary too, so
+the markup's own hints also count.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple
 
 import xxhash
 
 from flatscope.llm.page_tree import TEXT_TAGS, Node, Page
 
-_BODY, _HEADLINE, _TEMPLATE = "body", "headline", "template"
+_BODY, _HEADLINE, _TEMPLATE, _ROTATING, _ENDING = "body", "headline", "template", "rotating", "ending"
+
+# Headings with which sites open what follows an article.
+_AFTERMATH = re.compile(
+    r"(?i)(?:\d+ )?(?:(?:reader|user) )?(?:comments?|repl(?:y|ies)|responses)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+)
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # A text is constant if this share of at least so many different pages have it.
 _CONSTANT_SHARE = 0.8
@@ -51,6 +61,7 @@ class _Text(NamedTuple):
     size: int
     prose: int
     records: int
+    opens_aftermath: bool
 
 
 class Match(NamedTuple):
@@ -92,7 +103,8 @@ def induce_wrapper(pages: Iterable[Page], known_constants: frozenset[int] = froz
     repeated = constants | {digest for digest, count in pages_with.items() if count > 1}
     _mark_template(root, repeated)
     _mark_article(root, repeated)
-    return Wrapper(root, constants)
+    _mark_endings(root)
+    return Wrapper(root, constants | _rotating_texts(root) & repeated)
 
 
 def main_text(page: Page, wrapper: Wrapper | None) -> str:
@@ -131,7 +143,8 @@ def _merge(match: Match, page: Page, number: int, records: int) -> None:
         records *= node.repeats
     for block in (page.blocks[place] for place in node.blocks):
         if not block.furniture:
-            slot.texts.append(_Text(number, _digest(block.text), len(block.text), block.prose, records))
+            opens = node.tag in _SUBHEADINGS and bool(_AFTERMATH.fullmatch(block.text))
+            slot.texts.append(_Text(number, _digest(block.text), len(block.text), block.prose, records, opens))
     matched, place = {id(pair.node): pair for pair in match.children}, 0
     for child in node.children:
         pair = matched.get(id(child))
@@ -145,15 +158,22 @@ def _merge(match: Match, page: Page, number: int, records: int) -> None:
 
 
 def _mark_template(slot: Slot, repeated: frozenset[int]) -> None:
-    """Named slots that mostly repeat their texts are template, and so are boxes and lists of little but links."""
+    """Named slots that mostly repeat their texts are template, and so are boxes and lists of little but links.
+
+    An unnamed box that does so, such as one of rotating adverts, may hold content on another page,
+    so only the texts that it repeats are template.
+    """
     for child in slot.children:
         texts = [text for below in child.descendants() for text in below.texts]
         size, prose = sum(text.size for text in texts), sum(text.prose for text in texts)
         fresh = {text.page for text in texts if text.digest not in repeated}
-        constant = child.name and len(fresh) < (1 - _CONSTANT_SHARE) * len({text.page for text in texts})
+        filled = len({text.page for text in texts})
+        repetitive = len(fresh) < (1 - _CONSTANT_SHARE) * filled
         links = child.tag in ("div", "ul", "ol", "section") and prose < (1 - _CONSTANT_SHARE) * size
-        if constant or links:
+        if repetitive and child.name or links:
             child.role = _TEMPLATE
+        elif repetitive and child.tag == "div" and filled >= _MIN_WITNESSES:
+            child.role = _ROTATING
         _mark_template(child, repeated)
 
 
@@ -179,11 +199,33 @@ def _mark_article(root: Slot, repeated: frozenset[int]) -> None:
     if weight(path):
         for slot in path:
             slot.role = ""
-        next((slot for slot in reversed(path) if slot.tag == "article"), path[-1]).role = _BODY
+        body = next((slot for slot in reversed(path) if slot.tag == "article"), path[-1])
+        body.role = _BODY
+        if body.tag not in ("article", "body") and all(slot.role != _HEADLINE for slot in root.descendants()):
+            _mark_lesser_headline(path[-2], body, repeated)
+
+
+def _mark_lesser_headline(parent: Slot, body: Slot, repeated: frozenset[int]) -> None:
+    """Where ``h1`` is missing or holds the site's name, a varying ``h2`` just before the body is the headline."""
+    for slot in list(takewhile(lambda child: child is not body, parent.children))[-2:]:
+        if slot.tag == "h2" and any(text.digest not in repeated for text in slot.texts):
+            slot.role = _HEADLINE
+
+
+def _mark_endings(root: Slot) -> None:
+    """One article may have a section called "Comments". A heading that several pages have in one slot ends them."""
+    for slot in root.descendants():
+        if len({text.page for text in slot.texts if text.opens_aftermath}) >= _MIN_WITNESSES:
+            slot.role = _ENDING
+
+
+def _rotating_texts(root: Slot) -> frozenset[int]:
+    boxes = (slot for slot in root.descendants() if slot.role == _ROTATING)
+    return frozenset(text.digest for box in boxes for slot in box.descendants() for text in slot.texts)
 
 
 def _article(page: Page, wrapper: Wrapper) -> list[str]:
-    numbers = {_BODY: [], _HEADLINE: [], _TEMPLATE: []}
+    numbers = {_BODY: [], _HEADLINE: [], _TEMPLATE: [], _ENDING: []}
 
     def gather(match: Match, siblings: list[Node]) -> None:
         slot, node = match.slot, match.node
@@ -193,7 +235,7 @@ def _article(page: Page, wrapper: Wrapper) -> list[str]:
             parts = [twin for twin in twins if (twin.tag, twin.name) == (node.tag, node.name)]
             if node.tag == "article" or node.name == slot.name or {*node.name.split()} & {*slot.name.split()}:
                 numbers[_BODY] += [number for part in parts for number in part.all_blocks()]
-        elif slot.role == _HEADLINE or slot.role == _TEMPLATE and slot.name == node.name:
+        elif slot.role in (_HEADLINE, _ENDING) or slot.role == _TEMPLATE and slot.name == node.name:
             numbers[slot.role] += node.all_blocks()
         for pair in match.children:
             gather(pair, node.children)
@@ -204,5 +246,7 @@ def _article(page: Page, wrapper: Wrapper) -> list[str]:
     first, last, template = min(numbers[_BODY]), max(numbers[_BODY]), set(numbers[_TEMPLATE])
     if not any(first <= number <= last for number in numbers[_HEADLINE]):
         first = max((number for number in numbers[_HEADLINE] if number < first), default=first)
+    endings = (number for number in numbers[_ENDING] if _AFTERMATH.fullmatch(page.blocks[number].text))
+    last = min((number - 1 for number in endings if first + 1 < number <= last), default=last)
     blocks = (page.blocks[number] for number in range(first, last + 1) if number not in template)
     return [block.text for block in blocks if not block.furniture and _digest(block.text) not in wrapper.constants]

@@ -16,7 +16,7 @@ from tests.support import tuples
 
 PAGES = "page_id bigint, url string, html string"
 
-# Page layouts made up for the tests. ``legal`` is the same on every page; the other fields vary.
+# Page layouts made up for the tests. ``legal`` is the same on every page, ``advert`` rotates, the rest varies.
 LAYOUTS = {
     "semantic": """<title>{title}</title><script>var p = "<p>no</p>";</script><header><h1>Site</h1></header>
         <nav><a href=/>{teaser}</a></nav><div id=cookieBar>{legal}</div><main><article><header><h1>{title}</h1></header>
@@ -31,6 +31,11 @@ LAYOUTS = {
         <tr><td colspan=2>{legal}</table>""",
     "wrapped_in_hints": """<form id=page><div class="layout-sidebar"><div class=story><h1>{title}</h1>{body}</div>
         <div class=sidebar>{teaser}</div></div></form>""",
+    "comments_under_a_heading": """<article><h1>{title}</h1><div>{body}</div><section><h3>Comments (1)</h3>
+        <div><b>{teaser}</b><p>{comment}</div></section></article>""",
+    "nested_articles": "<article><h1>{title}</h1>{body}<section><article><p>{comment}</article></section></article>",
+    "lesser_headline": "<div class=a><h1>Site</h1></div><div class=b><h2>{title}</h2><div class=t>{body}</div></div>",
+    "rotating_advert": "<div class=b><h1>{title}</h1><div>{advert}</div>{body}</div><div>{legal}</div>",
 }
 
 
@@ -41,6 +46,7 @@ def article(seed: int) -> list[str]:
 def page(layout: str, seed: int, blocks: list[str] | None = None) -> str:
     title, *paragraphs = blocks or article(seed)
     fields = {"legal": prose(-1, 150), "teaser": prose(seed + 5000, 6), "comment": prose(seed + 9000, 40)}
+    fields["advert"] = prose(7000 + seed % 2, 8)
     return LAYOUTS[layout].format(title=title, body="".join(f"<p>{text}</p>" for text in paragraphs), **fields)
 
 
@@ -75,6 +81,12 @@ def test_copies_and_shared_paragraphs_are_no_template():
     assert extracted([page("semantic", 1, blocks) for blocks in quoting]) == list(map("\n".join, quoting))
 
 
+def test_one_article_may_have_a_section_on_comments():
+    blocks = [*article(9), "Comments", prose(10, 25)]
+    tutorial = page("semantic", 9, blocks).replace("<p>Comments</p>", "<h2>Comments</h2>")
+    assert extracted([*(page("semantic", seed) for seed in range(1, 6)), tutorial])[-1] == "\n".join(blocks)
+
+
 def test_a_page_of_another_layout_is_wrapped_on_its_own():
     pages = [*(page("unnamed_boxes", seed) for seed in range(1, 5)), page("semantic", 9)]
     assert extracted(pages, 4)[-1] == "\n".join(article(9))

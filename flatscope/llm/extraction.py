@@ -5,6 +5,7 @@ wrapper of their own, so a host with a billion pages is spread over the cluster
 Pages are parsed where they are read and cross the one shuffle without their markup.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -25,6 +26,9 @@ from flatscope.storage.scratch import materialize
 MAX_UNSPLIT_PAGES = 1024
 PART_PAGES = 256
 
+# There are more tasks than shuffle partitions if they would otherwise get more pages than this.
+MAX_TASK_PAGES = 16_384
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
@@ -61,6 +65,7 @@ def extract_articles(pages: DataFrame, group_pages: int = 32) -> DataFrame:
         F.struct("*").dropFields("html", "text").alias("row"),
     )
     part = F.zeroifnull(F.pmod("draw_id", F.ceil(F.col("n_rows") / PART_PAGES)))
+    tasks = max(shuffle_partitions(pages.sparkSession), math.ceil(pages.count() / MAX_TASK_PAGES))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (name, _), members in groupby(_members(batches), lambda member: (member.host, member.part)):
@@ -69,7 +74,7 @@ def extract_articles(pages: DataFrame, group_pages: int = 32) -> DataFrame:
     return (
         lookup_join(parsed, large, ["host"], sizes=large)
         .withColumn("part", part)
-        .repartition(shuffle_partitions(pages.sparkSession), "host", "part")
+        .repartition(tasks, "host", "part")
         .sortWithinPartitions("host", "part", "draw_id")
         .mapInArrow(extract, StructType([parsed.schema["row"]]).add("text", "string"))
         .select("row.*", "text")

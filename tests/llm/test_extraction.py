@@ -125,6 +125,12 @@ def test_a_large_host_is_split_and_every_part_still_knows_the_template(spark, mo
     assert found.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_the_number_of_tasks_grows_with_the_pages(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "MAX_TASK_PAGES", 10)
+    found = extract_articles(small_table(spark, [(n, f"http://{n}.example", "<p>a") for n in range(120)], PAGES))
+    assert found.selectExpr("spark_partition_id()").distinct().count() == 12
+
+
 def test_odd_pages(spark, at_any_size):
     host = [(seed, f"https://user@EXAMPLE.org:{seed}/{seed}", page("unnamed_boxes", seed)) for seed in range(1, 40)]
     odd = [(50, None, "<p>a"), (51, "no address", ""), (52, "http://example.org", None), (None, "//b.example", "<p>b")]

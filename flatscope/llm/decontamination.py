@@ -1,13 +1,15 @@
 """Finding benchmark items in training documents.
 
 The items are indexed by their word triples with BM25 weights. Every passage of every document is a
-query, and block-max WAND retrieves each item that scores at least as much as its weakest telling
-excerpt would, so no such excerpt is missed. A retrieved item is then verified against the whole
+query, and block-max WAND retrieves each item that scores at least as much as the best passage of
+its faintest leak would, so no leak is missed. A retrieved item is then verified against the whole
 document. Case, punctuation and spacing play no part.
 """
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -39,8 +41,8 @@ class Evidence(NamedTuple):
     """What proves a leak: ``excerpt_words`` of an item in a row, or ``min_overlap`` of its question.
 
     Overlap is the share of a part's words that lie in a run of ``run_words`` which the document has
-    too. A question of fewer words than that counts only along with its answer, and a whole item of
-    fewer words proves nothing.
+    too. A question of fewer words than that counts only along with its answer (in a row, if neither
+    has three words), and a whole item of fewer words proves nothing.
     """
 
     excerpt_words: int = 13
@@ -146,12 +148,25 @@ class _Benchmark:
                     yield text, self._ids[item], round(score * self._thresholds[item], 6), *findings
 
     def _weakest_proof(self, terms: list[int], weights: list[float], question_words: int) -> float:
-        """The least score of a passage that quotes an excerpt of the item or its whole question."""
-        size = self._evidence.excerpt_words - TERM_WORDS + 1
-        quotes = [terms[start : start + size] for start in range(max(len(terms) - size, 0) + 1)]
-        if question_words >= self._evidence.run_words:
-            quotes.append(terms[: question_words - TERM_WORDS + 1])
-        return min(sum(weights[term] for term in set(quote)) for quote in quotes)
+        """The least score that the best passage of a document can have if the document leaks the item.
+
+        The runs that prove a leak may lie far apart, each alone in its passage. So this is the least
+        score for which the runs that score no more are proof enough together.
+        """
+        words = len(terms) + TERM_WORDS - 1
+
+        @cache
+        def scores(part: range, length: int) -> np.ndarray:
+            size = max(length - TERM_WORDS + 1, 0)
+            quotes = (terms[start : start + size] for start in part[: len(part) - length + 1])
+            return np.array([sum(weights[term] for term in set(quote)) for quote in quotes])
+
+        def proves(level: float) -> bool:
+            return bool(_findings(self._evidence, words, question_words, lambda *runs: scores(*runs) <= level))
+
+        telling = _telling_runs(self._evidence, words, question_words)
+        levels = sorted({score for runs in telling for score in scores(*runs).tolist() if score})
+        return levels[bisect_left(levels, True, key=proves)]
 
     def _retrieve(self, terms: Hashes) -> dict[int, dict[int, float]]:
         """By text and retrieved item, the best score of a passage."""
@@ -173,12 +188,12 @@ class _Benchmark:
         return found
 
     def _verify(self, item: int, document: "_Runs") -> tuple[float, float, bool] | None:
-        excerpt_words, run_words, min_overlap = self._evidence
-        words, asked = self._words.of(item), self._question_lengths[item]
-        question, answer = document.overlap(words[:asked], run_words), document.overlap(words[asked:], run_words)
-        excerpt = document.overlap(words, excerpt_words) > 0
-        leaked = excerpt or question >= min_overlap and (asked >= run_words or answer >= min_overlap)
-        return (question, answer, excerpt) if leaked else None
+        words = self._words.of(item)
+
+        def shared(part: range, length: int) -> np.ndarray:
+            return document.has(words[part.start : part.stop], length)
+
+        return _findings(self._evidence, len(words), self._question_lengths[item], shared)
 
 
 class _Runs:
@@ -188,16 +203,36 @@ class _Runs:
         self._words = words
         self._by_length = {}
 
-    def overlap(self, part: np.ndarray, length: int) -> float:
-        """The share of the part's words that shared runs of this length cover; a shorter part is one run."""
-        length = min(length, len(part))
-        if not length:
-            return 0.0
+    def has(self, part: np.ndarray, length: int) -> np.ndarray:
+        """For each of the part's runs of this length, whether the document has it too."""
         if length not in self._by_length:
             self._by_length[length] = np.sort(run_hashes(self._words, length))
         own, wanted = self._by_length[length], run_hashes(part, length)
-        shared = np.searchsorted(own, wanted, "right") - np.searchsorted(own, wanted)
-        return float(np.count_nonzero(np.convolve(shared, np.ones(length, int))) / len(part))
+        return np.searchsorted(own, wanted, "right") > np.searchsorted(own, wanted)
+
+
+def _telling_runs(evidence: Evidence, words: int, asked: int) -> list[tuple[range, int]]:
+    """The places and run lengths of an item's question, answer and excerpts. A shorter part is one run."""
+    parts = [(part, evidence.run_words) for part in (range(asked), range(asked, words))]
+    return [(part, min(length, len(part))) for part, length in [*parts, (range(words), evidence.excerpt_words)]]
+
+
+def _findings(
+    evidence: Evidence, words: int, asked: int, shared: Callable[[range, int], np.ndarray]
+) -> tuple[float, float, bool] | None:
+    """Both overlaps and whether there is an excerpt, if the ``shared`` runs prove a leak. More runs never undo one."""
+    in_question, in_answer, in_excerpt = (
+        np.convolve(shared(part, length), np.ones(length, int)) if part else np.empty(0)
+        for part, length in _telling_runs(evidence, words, asked)
+    )
+    question, answer, excerpt = _share(in_question), _share(in_answer), bool(in_excerpt.any())
+    answered = answer >= evidence.min_overlap and max(asked, words - asked) >= TERM_WORDS
+    leaked = excerpt or question >= evidence.min_overlap and (asked >= evidence.run_words or answered)
+    return (question, answer, excerpt) if leaked else None
+
+
+def _share(covered: np.ndarray) -> float:
+    return float(np.count_nonzero(covered) / max(len(covered), 1))
 
 
 def _with_words(items: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
 import re
+from itertools import product
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -20,6 +22,24 @@ def items(spark, rows=tuple(ITEMS)):
     return with_clashing_columns(small_table(spark, rows, "item_id bigint, question string, answer string"))
 
 
+def plain(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def with_word_changed(words: list[str], place: int) -> str:
+    return " ".join([*words[:place], "changed", *words[place + 1 :]])
+
+
+def leaks_by_the_rule(text: str, question: list[str], answer: list[str]) -> bool:
+    def covered(part: list[str], length: int) -> list[bool]:
+        length = min(length, len(part))
+        starts = [at for at in range(len(part) - length + 1) if f" {' '.join(part[at : at + length])} " in f" {text} "]
+        return [any(at <= place < at + length for at in starts) for place in range(len(part))]
+
+    asked, answered = (fmean(covered(part, 5)) >= 0.7 for part in (question, answer))
+    return any(covered(question + answer, 13)) or asked and (len(question) >= 5 or answered)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 3.0, 6.0])
 def test_block_max_wand_finds_what_scoring_every_item_finds(threshold):
     random = np.random.default_rng(0)
@@ -53,6 +73,24 @@ def test_an_excerpt_is_found_at_every_offset_and_with_several_indexes(spark):
     assert tuples(find_leaks(documents(spark, texts), items(spark), index_words=250)) == whole
 
 
+def test_retrieval_finds_what_verifying_every_item_finds(spark):
+    # The items and their edited, partial and scattered quotes are made up for the test.
+    sizes = [*((size - size // 4, size // 4) for size in range(15, 25)), (2, 20), (4, 1), (2, 3), (6, 18), (40, 8)]
+    parts = [(plain(prose(n, a, "north")), plain(prose(n + 50, b, "north"))) for n, (a, b) in enumerate(sizes)]
+    gap, texts = f" {' '.join(plain(prose(1, 140)))} ", []
+    for question, answer in parts:
+        whole = question + answer
+        texts += [with_word_changed(words, place) for words in (question, whole) for place in range(len(words))]
+        texts += [" ".join(words) for cut in range(len(whole)) for words in (whole[:cut], whole[cut:])]
+        texts.append(gap.join(" ".join(whole[start : start + 5]) for start in range(0, len(whole), 5)))
+        texts.append(gap.join(map(" ".join, (question, answer))))
+    pairs = product(enumerate(texts), enumerate(parts))
+    expected = [(doc_id, item_id) for (doc_id, text), (item_id, item) in pairs if leaks_by_the_rule(text, *item)]
+    benchmark = items(spark, [(number, *map(" ".join, item)) for number, item in enumerate(parts)])
+    assert tuples(find_leaks(documents(spark, texts), benchmark), "doc_id", "item_id") == expected
+    assert 0 < len(expected) < len(texts)
+
+
 def test_a_short_question_counts_only_with_its_answer(spark):
     short = items(spark, [(1, "Who won?", "The green team did"), (2, "Yes", "no")])
     quoting = documents(spark, ["Who won? Yes, no.", "Who won? The green team did."])

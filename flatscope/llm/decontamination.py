@@ -38,11 +38,14 @@ _LEAKS = (
 
 
 class Evidence(NamedTuple):
-    """What proves a leak: ``excerpt_words`` of an item in a row, or ``min_overlap`` of its question.
+    """What proves a leak: ``excerpt_words`` of an item in a row, or ``min_overlap`` of its question or of all of it.
 
     Overlap is the share of a part's words that lie in a run of ``run_words`` which the document has
     too. A question of fewer words than that counts only along with its answer (in a row, if neither
     has three words), and a whole item of fewer words proves nothing.
+
+    If a question is only partly there but its answer reaches ``min_overlap``, the answer's words make
+    up for missing ones of the question, one for one. So a short answer such as "yes" adds little.
     """
 
     excerpt_words: int = 13
@@ -212,8 +215,8 @@ class _Runs:
 
 
 def _telling_runs(evidence: Evidence, words: int, asked: int) -> list[tuple[range, int]]:
-    """The places and run lengths of an item's question, answer and excerpts. A shorter part is one run."""
-    parts = [(part, evidence.run_words) for part in (range(asked), range(asked, words))]
+    """The places and run lengths of an item's question, answer, whole and excerpts. A shorter part is one run."""
+    parts = [(part, evidence.run_words) for part in (range(asked), range(asked, words), range(words))]
     return [(part, min(length, len(part))) for part, length in [*parts, (range(words), evidence.excerpt_words)]]
 
 
@@ -221,13 +224,18 @@ def _findings(
     evidence: Evidence, words: int, asked: int, shared: Callable[[range, int], np.ndarray]
 ) -> tuple[float, float, bool] | None:
     """Both overlaps and whether there is an excerpt, if the ``shared`` runs prove a leak. More runs never undo one."""
-    in_question, in_answer, in_excerpt = (
+    in_question, in_answer, in_item, in_excerpt = (
         np.convolve(shared(part, length), np.ones(length, int)) if part else np.empty(0)
         for part, length in _telling_runs(evidence, words, asked)
     )
     question, answer, excerpt = _share(in_question), _share(in_answer), bool(in_excerpt.any())
     answered = answer >= evidence.min_overlap and max(asked, words - asked) >= TERM_WORDS
-    leaked = excerpt or question >= evidence.min_overlap and (asked >= evidence.run_words or answered)
+    leaked = (
+        excerpt
+        or _share(in_item) >= evidence.min_overlap
+        or (question >= evidence.min_overlap and (asked >= evidence.run_words or answered))
+        or (question > 0 and answered and np.count_nonzero(in_item) / asked >= evidence.min_overlap)
+    )
     return (question, answer, excerpt) if leaked else None
 
 

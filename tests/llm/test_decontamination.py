@@ -37,7 +37,10 @@ def leaks_by_the_rule(text: str, question: list[str], answer: list[str]) -> bool
         return [any(at <= place < at + length for at in starts) for place in range(len(part))]
 
     asked, answered = (fmean(covered(part, 5)) >= 0.7 for part in (question, answer))
-    return any(covered(question + answer, 13)) or asked and (len(question) >= 5 or answered)
+    whole = covered(question + answer, 5)
+    made_up_for = answered and any(covered(question, 5)) and sum(whole) / len(question) >= 0.7
+    quoted = any(covered(question + answer, 13)) or fmean(whole) >= 0.7
+    return quoted or made_up_for or asked and (len(question) >= 5 or answered)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 3.0, 6.0])
@@ -91,6 +94,16 @@ def test_retrieval_finds_what_verifying_every_item_finds(spark):
     assert 0 < len(expected) < len(texts)
 
 
+def test_the_answer_exposes_a_short_item_with_any_word_changed(spark):
+    # The items and their edited copies are made up for the test.
+    wholes = {size: plain(prose(size, size, "north")) for size in range(15, 25)}
+    rows = [(size, " ".join(words[: -(size // 4)]), " ".join(words[-(size // 4) :])) for size, words in wholes.items()]
+    edited = [(size, with_word_changed(words, place)) for size, words in wholes.items() for place in range(size)]
+    without_answer, only_answer = with_word_changed(wholes[16][:12], 4), " ".join(wholes[24][-6:])
+    found = find_leaks(with_ids(spark, [*edited, (1, without_answer), (2, only_answer)]), items(spark, rows))
+    assert tuples(found, "doc_id", "item_id") == [(size, size) for size, _ in edited]
+
+
 def test_a_short_question_counts_only_with_its_answer(spark):
     short = items(spark, [(1, "Who won?", "The green team did"), (2, "Yes", "no")])
     quoting = documents(spark, ["Who won? Yes, no.", "Who won? The green team did."])

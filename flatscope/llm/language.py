@@ -21,11 +21,38 @@ GRAM_LENGTHS = range(1, 5)
 
 _GRAM_BITS = 16
 _TEXTS_PER_PRODUCT = 32
+_TEXTS_PER_BAND = 64
+
+# The landmarks' openings of so many characters show how short texts score, even if the corpus has few.
+_OPENING_LENGTHS = [8 << doublings for doublings in range(8)]
 
 # Whole numbers add up exactly in single precision below 2 ** 24, whatever the order of the sum.
 _WEIGHT_TOTAL = 1 << 23
 
 
+class Threshold(NamedTuple):
+    """The least believable ``scores`` of a language by text length, given as ``norms``: roots of n-gram counts."""
+
+    norms: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def of(cls, norms: np.ndarray, held_out_scores: np.ndarray) -> "Threshold":
+        """A score is too low if it is under half the median for its length and is also a far outlier.
+
+        Short texts scatter too widely to have such outliers, so little is asked of them.
+        """
+        bands = np.array_split(np.argsort(norms, kind="stable"), max(len(norms) // _TEXTS_PER_BAND, 1))
+        low, median, high = np.transpose([np.quantile(held_out_scores[band], [0.25, 0.5, 0.75]) for band in bands])
+        scores = np.minimum(median / 2, low - 3 * (high - low)).clip(0)
+        return cls(np.array([np.median(norms[band]) for band in bands]), scores)
+
+    def at(self, norms: np.ndarray) -> np.ndarray:
+        """Beyond the lengths that were seen, the threshold falls as the kernel of a text and a part of it does."""
+        seen = norms.clip(self.norms[0], self.norms[-1])
+        return np.interp(seen, self.norms, self.scores) * np.minimum(norms / seen, seen / norms)
+
+
 class LanguageModel(NamedTuple):
     """``weights`` is the landmarks' presence matrix times their coefficients, in units of ``scale``.
 
@@ -35,27 +62,33 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     weights: np.ndarray
     scale: float
+    thresholds: list[Threshold]
 
     def predict(self, text: Column) -> Column:
         """A struct of ``lang_pred`` and ``score``, the winning regression's value cut to the range 0 to 1.
 
+        Its ``threshold`` is the least believable score for a text of that language and length.
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
         """
-        undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        zeros = (F.lit(0.0).alias(name) for name in ("score", "threshold"))
+        undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), *zeros)
         if not self.languages:
             return undetermined
-        best = per_text(text, self._best, "struct<lang_pred: string, score: double>")
+        best = per_text(text, self._best, "struct<lang_pred: string, score: double, threshold: double>")
         return F.when(_has_letter(text), best).otherwise(undetermined)
 
     def _best(self, texts: pa.Array) -> pa.Array:
-        values = np.empty((len(texts), len(self.languages)))
+        values, norms = np.empty((len(texts), len(self.languages))), np.empty(len(texts))
         for start in range(0, len(texts), _TEXTS_PER_PRODUCT):
-            present = _presence(texts[start : start + _TEXTS_PER_PRODUCT])
-            norms = np.sqrt([np.count_nonzero(row) for row in present])
-            values[start : start + len(present)] = present.astype(np.float32) @ self.weights / norms[:, None]
-        winners = pa.array(self.languages).take(values.argmax(axis=1))
+            rows = slice(start, start + _TEXTS_PER_PRODUCT)
+            present = _presence(texts[rows])
+            norms[rows] = np.sqrt([np.count_nonzero(row) for row in present])
+            values[rows] = present.astype(np.float32) @ self.weights / norms[rows, None]
+        best = values.argmax(axis=1)
+        winners = pa.array(self.languages).take(best)
         scores = pa.array(np.clip(values.max(axis=1) * self.scale, 0, 1))
-        return pa.StructArray.from_arrays([winners, scores], ["lang_pred", "score"])
+        least = pa.array(np.array([threshold.at(norms) for threshold in self.thresholds])[best, np.arange(len(best))])
+        return pa.StructArray.from_arrays([winners, scores, least], ["lang_pred", "score", "threshold"])
 
 
 def fit_language_model(
@@ -64,7 +97,8 @@ def fit_language_model(
     """Learn from ``text`` and ``lang`` of at most ``max_rows`` documents, shared evenly among the languages.
 
     Rows with a null ``doc_id`` or ``lang`` or without a letter teach nothing. Allow a dozen
-    ``landmarks`` or more per language.
+    ``landmarks`` or more per language. Thresholds come from the scores that a text and its openings get
+    when that text is left out of the regression.
     """
     labels = documents.select("doc_id", F.col("lang").alias("label"))
     sample = labelled_sample(documents, labels, max_rows, F.col("label")).where(_has_letter(F.col("text")))
@@ -73,23 +107,29 @@ def fit_language_model(
     first = sample.where(F.col("doc_id").isin(first_ids))
     packed = sorted(row[0] for row in first.select(per_text(F.col("text"), _packed_presence, "binary")).collect())
     if not packed:
-        return LanguageModel([], np.empty(0), 0.0)
+        return LanguageModel([], np.empty(0), 0.0, [])
     marks = np.frombuffer(b"".join(packed), np.uint64).reshape(len(packed), -1)
 
     def kernel_rows(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_kernel(np.packbits(_presence(texts), axis=1).view(np.uint64), marks)))
-
-    rows = sample.select(*order, per_text(F.col("text"), kernel_rows, "array<double>").alias("kernel"))
-    rows = rows.toArrow().sort_by([(column, "ascending") for column in order])
+        """Each text's norm, followed by its kernel with every landmark."""
+        present = np.packbits(_presence(texts), axis=1).view(np.uint64)
+        return pa.array(list(np.column_stack([_norms(present), _kernel(present, marks)])))
+
+    openings = first.withColumn("cut", F.explode(F.lit(_OPENING_LENGTHS))).where(F.col("cut") < F.length("text"))
+    rows = sample.withColumn("cut", F.lit(0)).unionByName(openings.withColumn("text", F.left("text", "cut")))
+    rows = rows.select(*order, "cut", per_text(F.col("text"), kernel_rows, "array<double>").alias("kernel"))
+    rows = rows.toArrow().sort_by([(column, "ascending") for column in [*order, "cut"]])
     languages, numbers = np.unique(rows["label"].to_pylist(), return_inverse=True)
-    kernel = rows["kernel"].combine_chunks().flatten().to_numpy().reshape(-1, len(marks))
-    coefficients = nystroem_ridge(kernel, _kernel(marks, marks), np.eye(len(languages))[numbers], ridge)
+    measured = rows["kernel"].combine_chunks().flatten().to_numpy().reshape(-1, 1 + len(marks))
+    norms, kernel, targets = measured[:, 0], measured[:, 1:], np.eye(len(languages))[numbers]
+    coefficients, held_out = nystroem_ridge(kernel, _kernel(marks, marks), targets, ridge, rows["cut"].to_numpy() == 0)
+    thresholds = [Threshold.of(norms[own], held_out[own, number]) for number, own in enumerate(targets.T == 1)]
 
     weights = np.zeros((1 << _GRAM_BITS, len(languages)))
     for mark, row in zip(marks, coefficients / _norms(marks)[:, None], strict=True):
         weights[np.flatnonzero(np.unpackbits(mark.view(np.uint8)))] += row
     scale = float(np.abs(weights).sum(axis=0).max()) / _WEIGHT_TOTAL
-    return LanguageModel(languages.tolist(), np.rint(weights / scale).astype(np.float32), scale)
+    return LanguageModel(languages.tolist(), np.rint(weights / scale).astype(np.float32), scale, thresholds)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,22 +146,36 @@ def keep_identified(
 ) -> DataFrame:
     """The unchanged rows whose text reaches ``min_score`` in one of ``languages``, by default any learned one.
 
+    It must also reach the model's threshold for its length, which tells learned languages from others
+    in the same script. A few words are too little for that, and only ``min_score`` decides on them.
     A model that learned nothing has no ground to reject a text, so by default all with a letter then stay.
     """
     if languages is None and not model.languages:
         return documents.where(_has_letter(F.col("text")))
     best = model.predict(F.col("text"))
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
-    return documents.where(best["lang_pred"].isin(wanted) & (best["score"] >= min_score))
+    enough = F.greatest(best["threshold"], F.lit(min_score))
+    return documents.where(best["lang_pred"].isin(wanted) & (best["score"] >= enough))
 
 
-def nystroem_ridge(kernel: np.ndarray, landmark_kernel: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    """The landmarks' coefficients for each target. Directions that repeated landmarks leave empty are dropped."""
+def nystroem_ridge(
+    kernel: np.ndarray, landmark_kernel: np.ndarray, targets: np.ndarray, ridge: float, learned: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The landmarks' coefficients for each target, fitted to the ``learned`` rows, and every row's held-out values.
+
+    Any other row belongs to the learned row before it, and both get their values from a fit without that row.
+    Directions that repeated landmarks leave empty are dropped.
+    """
     values, vectors = np.linalg.eigh(landmark_kernel)
     spanned = values > 1e-9 * values.max()
     whitening = vectors[:, spanned] / np.sqrt(values[spanned])
     features = kernel @ whitening
-    return whitening @ np.linalg.solve(features.T @ features + ridge * np.eye(spanned.sum()), features.T @ targets)
+    known, owners = features[learned], np.cumsum(learned) - 1
+    normal = known.T @ known + ridge * np.eye(spanned.sum())
+    solution = np.linalg.solve(normal, known.T @ targets[learned])
+    pulls = known @ np.linalg.inv(normal)
+    errors = (targets[learned] - known @ solution) / (1 - np.vecdot(pulls, known))[:, None]
+    return whitening @ solution, features @ solution - np.vecdot(features, pulls[owners])[:, None] * errors[owners]
 
 
 def _has_letter(text: Column) -> Column:

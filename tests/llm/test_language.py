@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from flatscope.llm.language import GRAM_LENGTHS, fit_language_model, keep_identified, with_language
 from flatscope.llm.queries import language_predictions
-from flatscope.llm.stages import read_table
+from flatscope.llm.stages import filter_language, read_table
 from flatscope.session import small_table
 from tests.llm.support import ODD_ROWS, SYLLABLES, documents, odd_documents, prose
 from tests.support import tuples
@@ -58,6 +58,22 @@ def test_the_filter_drops_foreign_and_letterless_texts_and_changes_no_column(spa
     assert keep_identified(odd_documents(spark), model).schema == odd_documents(spark).schema
 
 
+def test_unlearned_languages_in_latin_script_go_and_short_clean_texts_stay(spark, medium_input):
+    # Italian, Finnish, Polish and Indonesian sentences made up for the test.
+    foreign = [
+        "Ieri sera siamo andati al mercato per comprare frutta fresca e poi abbiamo cenato con gli amici sul fiume.",
+        "Eilen illalla kävimme torilla ostamassa tuoreita hedelmiä ja söimme sitten ystävien kanssa joen rannalla.",
+        "Wczoraj wieczorem poszliśmy na targ po świeże owoce, a potem zjedliśmy kolację z przyjaciółmi nad rzeką.",
+        "Kemarin sore kami pergi ke pasar desa untuk membeli buah segar lalu makan malam bersama teman di sungai.",
+    ]
+    known = read_table(spark, medium_input, "documents").select("doc_id", "text", "lang")
+    openings = (" ".join(text.split()[: 2 + doc_id % 5]) for doc_id, text in tuples(known, "doc_id", "text")[:100])
+    short = [text for text in openings if text.replace(" ", "").isalpha()]
+    added = small_table(spark, [(None, text, None) for text in [*foreign, " ".join(foreign), *short]], SCHEMA)
+    kept = filter_language(spark, known.unionByName(added), medium_input).where("doc_id IS NULL")
+    assert short and sorted(row.text for row in kept.collect()) == sorted(short)
+
+
 def test_an_empty_table_teaches_and_yields_nothing(spark, model):
     empty = small_table(spark, [], SCHEMA)
     assert with_language(empty, model).count() == 0

@@ -1,14 +1,13 @@
 """A Parquet table with a declared schema that jobs can append to and update safely."""
 
 from collections.abc import Callable, Sequence
-from itertools import takewhile
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatscope.operators.columns import conform
-from flatscope.operators.sizing import input_bytes
 from flatscope.storage import files
 from flatscope.storage.versions import Version, abandoned_writes, publish, published_versions
 
@@ -18,11 +17,6 @@ _APPEND = "append"
 _REPLACE = "replace"
 _REWRITE = "rewrite"
 
-# This kind is followed by the numbers of the first and the last append whose rows it holds.
-_MERGE = "merge"
-
-SMALL_APPEND_BYTES = 1 << 30
-
 Change = Callable[[DataFrame], DataFrame | None]
 
 
@@ -75,8 +69,7 @@ class Table:
 
     def append(self, rows: DataFrame, last_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. ``last_id`` records that ids up to it are now taken."""
-        rows = conform(rows, self.schema)
-        writer = self._rebalanced(rows) if self._partitioned_by else rows.write
+        writer = _writer(conform(rows, self.schema), self._partitioned_by, rebalance=bool(self._partitioned_by))
         return self._scan([publish(self.spark, self.folder, writer.parquet, _APPEND, last_id).path])
 
     def update(self, change: Change) -> None:
@@ -89,23 +82,21 @@ class Table:
         versions = self._versions()
         self._supersede(versions, change(self._scan(self._all_paths(versions))), _REWRITE)
 
-    def compact(self, up_to_id: int | None = None, small_bytes: int = SMALL_APPEND_BYTES) -> None:
-        """Merge the newest small appends into one, so that reads open fewer files. Larger ones are not rewritten.
+    def compact(self, up_to_id: int | None = None) -> None:
+        """Write the table anew, in evenly sized files, if it has been appended to since its last update.
 
         Appends that recorded a ``last_id`` beyond ``up_to_id`` stay apart, for ``appended_after`` to find.
         """
-        seen = self._versions()
-        appends = [version for version in _current(seen) if version.kind == _APPEND]
-        appends = list(takewhile(lambda version: up_to_id is None or (version.last_id or 0) <= up_to_id, appends))
-        small = list(takewhile(lambda version: input_bytes(self._scan([version.path])) < small_bytes, appends[::-1]))
-        if len(small) > 1:
-            writer = self._rebalanced(self._scan([version.path for version in small]))
-            kind = f"{_MERGE}-{small[-1].number}-{small[0].number}"
-            self._publish_unless_changed(seen, writer, kind, _last_id(small))
+        versions = self._versions()
+        appends = (version for version in _current(versions) if version.kind == _APPEND)
+        apart = set(dropwhile(lambda version: up_to_id is None or (version.last_id or 0) <= up_to_id, appends))
+        seen = [version for version in versions if version not in apart]
+        if len(_current(seen)) > 1:
+            self._publish_unless_changed(seen, self._scan(self._all_paths(seen)), _REWRITE, rebalance=True)
 
     def last_id(self) -> int | None:
         """The greatest ``last_id`` given to ``append``, found without reading any data."""
-        return _last_id(self._versions())
+        return max((version.last_id for version in self._versions() if version.last_id is not None), default=None)
 
     def appended_after(self, last_id: int | None) -> DataFrame:
         """The rows of the appends that recorded a greater ``last_id``; older files are not opened."""
@@ -116,48 +107,29 @@ class Table:
         """The folders that no new read will open. They may be removed once the running jobs have ended."""
         versions = self._versions()
         in_use = set(self._all_paths(versions))
-        merged = {version.path for version in published_versions(self.spark, self.folder)}
-        merged -= {version.path for version in self._versions()}
-        stored = self._parts(versions, settled=True) + self._open_paths(versions) + sorted(merged)
+        stored = self._parts(versions, settled=True) + self._open_paths(versions)
         return [path for path in stored if path not in in_use] + abandoned_writes(self.spark, self.folder)
 
     def _versions(self) -> list[Version]:
-        """The updates and appends. A merge stands in as one append, under the number of the last that it holds."""
-        versions = []
-        for version in published_versions(self.spark, self.folder):
-            if version.kind.startswith(_MERGE):
-                first, last = map(int, version.kind.split("-")[1:])
-                versions = [other for other in versions if other.kind != _APPEND or not first <= other.number <= last]
-                version = version._replace(number=last, kind=_APPEND)
-            versions.append(version)
-        return sorted(versions)
-
-    def _rebalanced(self, rows: DataFrame) -> DataFrameWriter:
-        columns = [self._partitioned_by] if self._partitioned_by else []
-        return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+        return published_versions(self.spark, self.folder)
 
     def _supersede(self, seen: list[Version], rows: DataFrame | None, kind: str) -> None:
         if self._partitioned_by:
             raise ValueError("A partitioned table can only be appended to.")
-        if rows is None:
-            return
-        rows = conform(rows, self.schema)
-        writer = rows.write
+        if rows is not None:
+            self._publish_unless_changed(seen, conform(rows, self.schema), kind)
+
+    def _publish_unless_changed(self, seen: list[Version], rows: DataFrame, kind: str, rebalance: bool = False) -> None:
         if self._settled:
-            writer = rows.withColumn("settled", F.expr(self._settled).eqNullSafe(True)).write.partitionBy("settled")
-        newest_append = max((version.number for version in seen if version.kind == _APPEND), default=0)
-        self._publish_unless_changed(seen, writer, f"{kind}-{newest_append}", self.last_id())
+            rows = rows.withColumn("settled", F.expr(self._settled).eqNullSafe(True))
 
-    def _publish_unless_changed(
-        self, seen: list[Version], writer: DataFrameWriter, kind: str, last_id: int | None
-    ) -> None:
         def write(path: str) -> None:
-            writer.parquet(path)
-            now = self._versions()
-            if _updates(now) != _updates(seen) or not set(seen) <= set(now):
+            _writer(rows, "settled" if self._settled else self._partitioned_by, rebalance).parquet(path)
+            if _updates(self._versions()) != _updates(seen):
                 raise ConcurrentUpdate(f"Another job has updated or compacted {self.folder} meanwhile.")
 
-        publish(self.spark, self.folder, write, kind, last_id)
+        newest_append = max((version.number for version in seen if version.kind == _APPEND), default=0)
+        publish(self.spark, self.folder, write, f"{kind}-{newest_append}", self.last_id())
 
     def _all_paths(self, versions: list[Version]) -> list[str]:
         start = max((place for place, version in enumerate(versions) if version.kind.startswith(_REWRITE)), default=0)
@@ -183,8 +155,9 @@ class Table:
         return reader.parquet(*paths).select(*self.schema.names)
 
 
-def _last_id(versions: list[Version]) -> int | None:
-    return max((version.last_id for version in versions if version.last_id is not None), default=None)
+def _writer(rows: DataFrame, partitioned_by: str | None, rebalance: bool) -> DataFrameWriter:
+    columns = [partitioned_by] if partitioned_by else []
+    return (rows.hint("rebalance", *columns) if rebalance else rows).write.partitionBy(*columns)
 
 
 def _updates(versions: list[Version]) -> list[Version]:

@@ -71,7 +71,7 @@ class Warehouse:
         return labelled("kind", {kind: self.table(AMENITY_TABLES[kind].pairs).read() for kind in kinds})
 
     def compact(self) -> None:
-        """Merge each table's small appends. Staged sales stay apart until they have been handed to the geocoder."""
+        """Rewrite the tables in evenly sized files. Staged sales stay apart until handed to the geocoder."""
         handed_over = {"stg_resale_prices": self.flats.last_id() or 0}
         run_together(self.spark, [partial(self.table(name).compact, handed_over.get(name)) for name in _SCHEMAS])
 

@@ -97,14 +97,16 @@ def test_of_two_updates_at_once_the_later_one_fails(table, items):
     assert tuples(table.read()) == [(1, 1.0)]
 
 
-def test_compaction_merges_only_the_newest_small_appends(spark, table, items):
-    large = table.append(spark.range(20_000).selectExpr("-1 - id AS item_id", "1.0 AS price")).inputFiles()
+def test_compaction_writes_the_whole_table_into_one_new_version(spark, table, items):
+    table.append(spark.range(20_000).selectExpr("-1 - id AS item_id", "1.0 AS price"))
+    table.update(lambda rows: rows)
     for item in range(1, 6):
         table.append(items((item, None)), last_id=item)
         if item in (2, 5):
-            table.compact(small_bytes=10_000)
-    assert len(set(table.read().inputFiles()) - set(large)) == 1 and table.read().count() == 20_005
-    assert table.last_id() == 5 and len(table.superseded()) == 6
+            table.compact()
+    folders = sorted(Path(file).parts[-3:-1] for file in table.read().inputFiles())
+    assert folders == [("000009", "settled=false"), ("000009", "settled=true")] and table.read().count() == 20_005
+    assert table.last_id() == 5 and len(table.superseded()) == 9
     table.update(lambda rows: rows.fillna(7.0))
     assert tuples(table.read().where("item_id > 0")) == [(item, 7.0) for item in range(1, 6)]
 

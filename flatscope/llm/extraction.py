@@ -2,11 +2,13 @@
 
 Every page is aligned with others of its host. They are dealt into small groups that each get a
 wrapper of their own, so a host with a billion pages is spread over the cluster like any other.
-Pages are parsed where they are read and cross the one shuffle without their markup.
+Pages are parsed where they are read and cross the one shuffle without their markup. A page takes
+one place in its group, however many rows repeat it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -29,16 +31,21 @@ PART_PAGES = 256
 # There are more tasks than shuffle partitions if they would otherwise get more pages than this.
 MAX_TASK_PAGES = 16_384
 
+# A page with more rows than this is crowded: it is wrapped without them, and its text is joined to them.
+MAX_CARRIED_ROWS = 8
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
 class _Member(NamedTuple):
-    """A parsed page as JSON, with its other columns as an array of one row."""
+    """A parsed page as JSON, with the digest of its host and markup and the other columns of its rows."""
 
     host: str
     part: int
+    digest: bytes
+    crowded: bool
     page: str
-    row: pa.StructArray
+    rows: list[pa.StructArray]
 
 
 def host_of(url: Column) -> Column:
@@ -51,33 +58,42 @@ def extract_articles(pages: DataFrame, group_pages: int = 32) -> DataFrame:
 
     The text is the article's blocks in page order, one per line, with character references decoded
     and white space reduced to single spaces. It is empty for a null or empty page and for one
-    without an article. A page without a host is wrapped on its own, and repeated rows each get
-    their text. Groups have ``group_pages`` to twice as many pages if the host has enough; they are
-    chosen by hash and do not depend on the partitioning.
+    without an article. A page without a host is wrapped on its own, and rows with the same host and
+    markup get the same text. Groups have ``group_pages`` to twice as many distinct pages if the host
+    has enough; they are chosen by hash and depend neither on the partitioning nor on repeated rows.
     """
-    host = host_of(F.col("url")).alias("host")
-    sizes = pages.groupBy(host).agg(F.count("*").alias("n_rows"))
+    host, html = host_of(F.col("url")).alias("host"), F.col("html").cast("string").alias("html")
+    digest = F.unhex(F.sha2(F.concat_ws(" ", host, html), 256)).alias("digest")
+    keyed = pages.select(host, digest, html, F.struct("*").dropFields("html", "text").alias("row"))
+    copies = materialize(keyed.groupBy("host", "digest").agg(F.count("*").alias("n_rows")))
+    crowded = materialize(copies.where(F.col("n_rows") > MAX_CARRIED_ROWS).drop("host"))
+    sizes = copies.groupBy("host").agg(F.count("*").alias("n_rows"))
     large = materialize(sizes.where(F.col("n_rows") > MAX_UNSPLIT_PAGES))
-    parsed = pages.select(
-        host,
-        F.xxhash64("page_id", "url", "html").alias("draw_id"),
-        per_text(F.col("html"), _parsed, "string").alias("page"),
-        F.struct("*").dropFields("html", "text").alias("row"),
-    )
-    part = F.zeroifnull(F.pmod("draw_id", F.ceil(F.col("n_rows") / PART_PAGES)))
     tasks = max(shuffle_partitions(pages.sparkSession), math.ceil(pages.count() / MAX_TASK_PAGES))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (name, _), members in groupby(_members(batches), lambda member: (member.host, member.part)):
-            yield from map(_wrapped, _groups(members, group_pages if name else 1))
+    def carried_texts(dealt: DataFrame) -> DataFrame:
+        schema = StructType([keyed.schema["row"]]).add("text", "string")
+        return dealt.mapInArrow(partial(_row_texts, group_pages), schema).select("row.*", "text")
+
+    if crowded.isEmpty():
+        return carried_texts(_dealt(keyed.withColumn("crowded", F.lit(False)), large, tasks))
+    marked = lookup_join(keyed, crowded, ["digest"], sizes=crowded).withColumn("crowded", F.isnotnull("n_rows"))
+    repeats = marked.where("crowded")
+    dealt = _dealt(marked.where(~F.col("crowded")).unionByName(repeats.dropDuplicates(["digest"])), large, tasks)
+    texts = dealt.mapInArrow(partial(_crowded_texts, group_pages), "digest binary, text string")
+    joined = lookup_join(repeats.select("digest", "row"), texts, ["digest"], sizes=crowded)
+    return carried_texts(dealt).union(joined.select("row.*", "text"))
 
+
+def _dealt(pages: DataFrame, large_hosts: DataFrame, tasks: int) -> DataFrame:
+    """The parsed pages, with each part of a host in one task and the rows of each page side by side."""
+    parsed = pages.select("host", "digest", "crowded", per_text(F.col("html"), _parsed, "string").alias("page"), "row")
+    part = F.zeroifnull(F.pmod(F.xxhash64("digest"), F.ceil(F.col("n_rows") / PART_PAGES)))
     return (
-        lookup_join(parsed, large, ["host"], sizes=large)
+        lookup_join(parsed, large_hosts, ["host"], sizes=large_hosts)
         .withColumn("part", part)
         .repartition(tasks, "host", "part")
-        .sortWithinPartitions("host", "part", "draw_id")
-        .mapInArrow(extract, StructType([parsed.schema["row"]]).add("text", "string"))
-        .select("row.*", "text")
+        .sortWithinPartitions("host", "part", "digest")
     )
 
 
@@ -86,10 +102,19 @@ def _parsed(htmls: pa.Array) -> pa.Array:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
-    for batch in batches:
-        columns, rows = zip(batch["host"], batch["part"], batch["page"], strict=True), batch["row"]
-        for place, values in enumerate(columns):
-            yield _Member(*(value.as_py() for value in values), rows.slice(place, 1))
+    def rows() -> Iterator[tuple[tuple, pa.StructArray]]:
+        for batch in batches:
+            columns, others = zip(*(batch[name] for name in _Member._fields[:-1]), strict=True), batch["row"]
+            for place, values in enumerate(columns):
+                yield tuple(value.as_py() for value in values), others.slice(place, 1)
+
+    for page, copies in groupby(rows(), lambda row: row[0]):
+        yield _Member(*page, [row for _, row in copies])
+
+
+def _host_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[_Member]]:
+    for (host, _), members in groupby(_members(batches), lambda member: (member.host, member.part)):
+        yield from _groups(members, size if host else 1)
 
 
 def _groups(members: Iterable[_Member], size: int) -> Iterator[list[_Member]]:
@@ -103,8 +128,24 @@ def _groups(members: Iterable[_Member], size: int) -> Iterator[list[_Member]]:
     yield waiting
 
 
-def _wrapped(group: list[_Member]) -> pa.RecordBatch:
+def _wrapped(group: list[_Member], crowded: bool) -> list[tuple[_Member, str]]:
+    """The crowded or the other pages, each with its text by the wrapper of the whole group."""
+    wanted = [place for place, member in enumerate(group) if member.crowded == crowded]
+    if not wanted:
+        return []
     pages = [Page.from_json(member.page) for member in group]
     wrapper = induce_wrapper(pages)
-    texts = pa.array([main_text(page, wrapper) for page in pages], pa.string())
-    return pa.record_batch({"row": pa.concat_arrays([member.row for member in group]), "text": texts})
+    return [(group[place], main_text(pages[place], wrapper)) for place in wanted]
+
+
+def _row_texts(group_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in _host_groups(batches, group_pages):
+        if found := _wrapped(group, crowded=False):
+            rows, texts = zip(*((row, text) for member, text in found for row in member.rows), strict=True)
+            yield pa.record_batch({"row": pa.concat_arrays(rows), "text": pa.array(texts, pa.string())})
+
+
+def _crowded_texts(group_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in _host_groups(batches, group_pages):
+        if found := _wrapped(group, crowded=True):
+            yield pa.RecordBatch.from_pylist([{"digest": member.digest, "text": text} for member, text in found])

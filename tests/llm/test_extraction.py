@@ -125,6 +125,15 @@ def test_a_large_host_is_split_and_every_part_still_knows_the_template(spark, mo
     assert found.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_copies_neither_fill_groups_nor_split_their_host(spark, at_any_size):
+    seeds = [*((seed, seed) for seed in range(1, 9)), *[(1, 1)] * 200, *((number, 2) for number in range(100, 1200))]
+    seeds += [(3, 3)] * 4
+    markup = {seed: page("unnamed_boxes", seed) for seed in range(1, 9)}
+    rows = [(page_id, f"http://example.org/{page_id}", markup[seed]) for page_id, seed in seeds]
+    found = extract_articles(small_table(spark, rows, PAGES).repartition(3))
+    assert tuples(found, "page_id", "text") == [(page_id, "\n".join(article(seed))) for page_id, seed in sorted(seeds)]
+
+
 def test_the_number_of_tasks_grows_with_the_pages(spark, monkeypatch):
     monkeypatch.setattr(extraction, "MAX_TASK_PAGES", 10)
     found = extract_articles(small_table(spark, [(n, f"http://{n}.example", "<p>a") for n in range(120)], PAGES))

@@ -80,6 +80,9 @@ def pair_join(
     if right_bytes <= limit:
         # Spark would broadcast all the copies on the strength of the low estimate.
         right = right.hint("shuffle_hash")
+    elif right_copies > 1:
+        # The estimate can still fall under the limit once the columns that no one reads are pruned.
+        right = right.hint("merge")
     return _join(left, right, [*keys, *shard_columns], "inner", condition).drop(*shard_columns)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from flatscope.functions.geo import SPHERE
 from flatscope.operators.nearest import nearest_of_each_kind, one_row_per_kind
+from flatscope.operators.sizing import estimated_bytes
 from flatscope.operators.spatial import distinct_locations, radius_join
 from flatscope.session import small_table
 from flatscope.storage.scratch import materialize
@@ -91,6 +92,14 @@ def test_copies_count_against_the_broadcast_limit(spark, points, targets):
     assert "Broadcast" not in plan(10_000)
 
 
+def test_copies_are_not_broadcast_once_unread_columns_are_pruned(spark, points, targets):
+    many_points = materialize(small_table(spark, [(1, *place) for place in scatter(5, 2000, 0.03)], POINT))
+    notes = {f"note_{number}": F.lit("unread") for number in range(20)}
+    wide_targets = materialize(small_table(spark, targets, TARGET).withColumns(notes))
+    with spark_setting(spark, BROADCAST_LIMIT, estimated_bytes(wide_targets) // 2):
+        assert "Broadcast" not in physical_plan(radius_join(many_points, wide_targets, 2.0).select("point_id", "kind"))
+
+
 def test_no_filter_repeats_the_trigonometry(spark, points, targets):
     sides = materialize(small_table(spark, points, POINT)), materialize(small_table(spark, targets, TARGET))
     filters = [line for line in physical_plan(radius_join(*sides, 2.0)).splitlines() if line.startswith("Condition")]

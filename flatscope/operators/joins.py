@@ -38,16 +38,20 @@ def lookup_join(
     how: str = "left",
     condition: Column | None = None,
     sizes: DataFrame | None = None,
+    key_by_key: bool = False,
 ) -> DataFrame:
     """Inner, left or semi join on equal ``keys`` and an optional ``condition``, for a lookup with few rows per key.
 
     Hot keys are found by sampling the facts, which computes them a second time. A caller that has
     stored each key's ``n_rows`` already can pass that table as ``sizes`` instead.
+    With ``key_by_key`` the sides are merged at any size, so that the facts of a key follow each other.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"Copied lookup rows rule out a join of type {how!r}.")
     limit = broadcast_limit(facts.sparkSession)
-    if estimated_bytes(lookup) <= limit:
+    if key_by_key:
+        lookup = lookup.hint("merge")
+    elif estimated_bytes(lookup) <= limit:
         return _join(facts, F.broadcast(lookup), keys, how, condition)
     if input_bytes(facts) > limit and (shards := _shards_for_rows(facts, keys, sizes)):
         facts, lookup = _deal_and_copy(facts, _with_key_types(lookup, facts, keys), keys, shards, "_shard")

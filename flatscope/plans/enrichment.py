@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flatscope.functions.geo import Point, haversine_km
 from flatscope.functions.housing import real_price
 from flatscope.operators.columns import stack
+from flatscope.operators.joins import lookup_join
 from flatscope.operators.spatial import Spots
 from flatscope.plans.proximity import count_kinds, of_kinds, spot_pairs
 from flatscope.schemas import COUNT_COLUMNS, LOCATION
@@ -74,10 +75,10 @@ def with_stored_counts(flats: DataFrame, warehouse: Warehouse, kinds: Iterable[s
         flats = materialize(_fill(counted, {COUNT_COLUMNS[kind]: F.col(kind) for kind in unfinished}).drop(*unfinished))
 
     is_missing = reduce(or_, ((F.col("kind") == kind) & uncounted[kind] for kind in unfinished))
-    pairs = materialize(spots.hand_back(flats, nearby, "inner", is_missing).select(*_PAIR))
+    pairs = _flat_pairs(spots, flats, nearby, is_missing)
     appends = [partial(_pair_table(warehouse, kind).append, of_kinds(pairs, [kind])) for kind in unfinished]
     run_together(warehouse.spark, appends)
-    counted = spots.hand_back(flats, count_kinds(nearby, LOCATION, unfinished))
+    counted = _with_spot_counts(spots, flats, nearby, unfinished)
     return _fill(counted, {COUNT_COLUMNS[kind]: F.zeroifnull(kind) for kind in unfinished}).drop(*unfinished)
 
 
@@ -103,7 +104,7 @@ def refresh_pairs(warehouse: Warehouse) -> None:
         if last_id is None:
             return None
         nearby = spot_pairs(spots, warehouse.amenities())
-        pairs = materialize(spots.hand_back(flats, nearby, "inner").select(*_PAIR))
+        pairs = _flat_pairs(spots, flats, nearby)
         # Pairs beyond the last id belong to sales that a stream is appending meanwhile.
         is_later = F.col("flat_id") > last_id
 
@@ -112,7 +113,7 @@ def refresh_pairs(warehouse: Warehouse) -> None:
 
         stale = {digest.kind for digest in _digests(pairs) ^ _digests(warehouse.pairs().where(~is_later))}
         run_together(warehouse.spark, [partial(store, kind) for kind in stale])
-        counted = spots.hand_back(flats, count_kinds(nearby, LOCATION, COUNT_COLUMNS))
+        counted = _with_spot_counts(spots, flats, nearby, COUNT_COLUMNS)
         counts = {column: F.zeroifnull(kind) for kind, column in COUNT_COLUMNS.items()}
         differs = reduce(or_, (~count.eqNullSafe(F.col(column)) for column, count in counts.items()))
         return None if counted.where(differs).isEmpty() else counted.withColumns(counts)
@@ -148,6 +149,17 @@ def check_pairs(warehouse: Warehouse) -> None:
         raise BrokenPairs(f"The pairs of {broken} amenities lack their amenity or a distance.")
 
 
+def _flat_pairs(spots: Spots, flats: DataFrame, nearby: DataFrame, condition: Column | None = None) -> DataFrame:
+    """The flats' pairs, spot by spot and flat by flat, which is the order in which they compress and bundle best."""
+    pairs = lookup_join(flats, nearby, LOCATION, "inner", condition, spots.sizes, key_by_key=True)
+    return materialize(pairs.select(*_PAIR), repetitive=True)
+
+
+def _with_spot_counts(spots: Spots, flats: DataFrame, nearby: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """Add a count per kind. The flats come spot by spot, so that their files and later shuffles compress well."""
+    return lookup_join(flats, count_kinds(nearby, LOCATION, kinds), LOCATION, sizes=spots.sizes, key_by_key=True)
+
+
 def _pair_table(warehouse: Warehouse, kind: str) -> Table:
     return warehouse.table(AMENITY_TABLES[kind].pairs)
 

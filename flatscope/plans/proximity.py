@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from flatscope.functions.geo import is_located
 from flatscope.functions.housing import unit_price
-from flatscope.operators.columns import stack
+from flatscope.operators.bundles import bundle
+from flatscope.operators.columns import labelled, stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.sizing import use_all_cores
 from flatscope.operators.spatial import Spots, radius_join
@@ -105,20 +106,51 @@ def price_view(flats: DataFrame, amenities: DataFrame) -> DataFrame:
     return stack([pairs, lacking]).select("flat_id", "kind", "amenity_id", *details, "distance_km", "price_per_sqm")
 
 
+def pair_bundles(pairs: DataFrame) -> DataFrame:
+    """Stored pairs by ``kind`` as arrays: each ``flat_id`` goes with each ``amenity_id`` at its ``distance_km``."""
+    by_kind = {kind: bundle(of_kinds(pairs, [kind]), "flat_id", "amenity_id", "distance_km") for kind in COUNT_COLUMNS}
+    return labelled("kind", by_kind)
+
+
 def stored_price_view(warehouse: Warehouse) -> DataFrame:
     """Like ``price_view``, but from the stored pairs, with the amenities' current details and the ``stored_count``.
 
-    No distance is measured again, so the view agrees with the counts that the models train on.
+    No distance is measured again, so the view agrees with the counts that the models train on. Flats
+    and amenities are joined to bundles of pairs, which are unpacked only behind the last shuffle.
     """
     details = ["name", *LOCATION, *SCHOOL_DETAILS]
-    flats = counts_by_kind(warehouse.flats.read().withColumn("price_per_sqm", unit_price()), "price_per_sqm")
-    amenities = warehouse.amenities().select("kind", "amenity_id", *details)
-    pairs = lookup_join(warehouse.pairs(), amenities, ["kind", "amenity_id"])
-    return flats.join(pairs, ["flat_id", "kind"], "left").select(
-        "flat_id", "kind", "amenity_id", "distance_km", *details, F.col("count").alias("stored_count"), "price_per_sqm"
+    bundles = pair_bundles(warehouse.pairs()).withColumn("bundle_id", F.monotonically_increasing_id())
+    bundles = materialize(bundles, repetitive=True)
+    listed = bundles.select("bundle_id", "kind", F.inline(F.arrays_zip("amenity_id", "distance_km")))
+    listed = lookup_join(listed, warehouse.amenities().select("kind", "amenity_id", *details), ["kind", "amenity_id"])
+    # Size estimates leave out what arrays unpack to, so without the hints Spark might broadcast far too much.
+    return (
+        _flats_by_bundle(warehouse.flats.read(), bundles)
+        .join(listed.drop("kind").hint("merge"), "bundle_id", "left")
+        .select("amenity_id", "distance_km", *details, F.inline("flats"))
+        .select("flat_id", "kind", "amenity_id", "distance_km", *details, "stored_count", "price_per_sqm")
     )
 
 
 def unit_prices(flats: DataFrame) -> DataFrame:
     """``flat_id``, coordinates and ``price_per_sqm`` of every flat."""
     return flats.select("flat_id", *LOCATION, unit_price().alias("price_per_sqm"))
+
+
+def _flats_by_bundle(flats: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The ``flats`` of each ``bundle_id``. For a kind without pairs, a flat has a negative id, which no bundle has."""
+    members = bundles.select(F.explode("flat_id").alias("flat_id"), "kind", "bundle_id")
+    own_ids = [F.collect_list(F.when(F.col("kind") == kind, F.col("bundle_id"))) for kind in COUNT_COLUMNS]
+    by_kind = F.map_from_arrays(F.lit(list(COUNT_COLUMNS)), F.array(*own_ids))
+    # Rows are dealt out before they are grouped, as lists of one or two would be larger than the rows.
+    memberships = members.repartition("flat_id").groupBy("flat_id").agg(by_kind.alias("bundle_ids"))
+    priced = flats.withColumn("price_per_sqm", unit_price()).join(memberships.hint("merge"), "flat_id", "left")
+    flat = F.struct("flat_id", "kind", F.col("count").alias("stored_count"), "price_per_sqm")
+    return (
+        counts_by_kind(priced, "price_per_sqm", "bundle_ids")
+        .withColumn("bundle_id", F.explode_outer(F.col("bundle_ids")[F.col("kind")]))
+        .withColumn("bundle_id", F.coalesce("bundle_id", -1 - F.shiftrightunsigned(F.xxhash64("flat_id"), 1)))
+        .repartition("bundle_id")
+        .groupBy("bundle_id")
+        .agg(F.collect_list(flat).alias("flats"))
+    )

@@ -1,6 +1,6 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -33,3 +33,8 @@ def read_file(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def parquet_writer(rows: DataFrame, repetitive: bool = False) -> DataFrameWriter:
+    """In ``repetitive`` rows whole sequences of values recur. Zstandard finds them, unless a dictionary hides them."""
+    return rows.write.options(**{"compression": "zstd", "parquet.enable.dictionary": False} if repetitive else {})

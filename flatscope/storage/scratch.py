@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatscope.storage.files import hadoop_path
+from flatscope.storage.files import hadoop_path, parquet_writer
 
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
 _process_folders: dict[str, str] = {}
@@ -23,10 +23,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_open_scope.get() or _process_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage."""
+def materialize(rows: DataFrame, repetitive: bool = False) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. For ``repetitive``, see ``parquet_writer``."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    parquet_writer(rows, repetitive).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -30,7 +30,8 @@ class Table:
     So one job may append while another updates. ``settled`` is an optional SQL condition for rows
     that are complete. An update sets such rows aside, so the next one reads and rewrites only the rows
     that are still open rather than the whole history. A table that is only ever appended to can instead be
-    ``partitioned_by`` a column, so that a filter on it opens no other files.
+    ``partitioned_by`` a column, so that a filter on it opens no other files. A ``repetitive`` table is
+    compressed as ``files.parquet_writer`` describes.
     """
 
     def __init__(
@@ -40,12 +41,14 @@ class Table:
         schema: str,
         settled: str | None = None,
         partitioned_by: str | None = None,
+        repetitive: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._settled = settled
         self._partitioned_by = partitioned_by
+        self._repetitive = repetitive
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -69,7 +72,7 @@ class Table:
 
     def append(self, rows: DataFrame, last_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. ``last_id`` records that ids up to it are now taken."""
-        writer = _writer(conform(rows, self.schema), self._partitioned_by, rebalance=bool(self._partitioned_by))
+        writer = self._writer(conform(rows, self.schema), self._partitioned_by, rebalance=bool(self._partitioned_by))
         return self._scan([publish(self.spark, self.folder, writer.parquet, _APPEND, last_id).path])
 
     def update(self, change: Change) -> None:
@@ -124,7 +127,7 @@ class Table:
             rows = rows.withColumn("settled", F.expr(self._settled).eqNullSafe(True))
 
         def write(path: str) -> None:
-            _writer(rows, "settled" if self._settled else self._partitioned_by, rebalance).parquet(path)
+            self._writer(rows, "settled" if self._settled else self._partitioned_by, rebalance).parquet(path)
             if _updates(self._versions()) != _updates(seen):
                 raise ConcurrentUpdate(f"Another job has updated or compacted {self.folder} meanwhile.")
 
@@ -154,10 +157,10 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*paths).select(*self.schema.names)
 
-
-def _writer(rows: DataFrame, partitioned_by: str | None, rebalance: bool) -> DataFrameWriter:
-    columns = [partitioned_by] if partitioned_by else []
-    return (rows.hint("rebalance", *columns) if rebalance else rows).write.partitionBy(*columns)
+    def _writer(self, rows: DataFrame, partitioned_by: str | None, rebalance: bool) -> DataFrameWriter:
+        columns = [partitioned_by] if partitioned_by else []
+        rows = rows.hint("rebalance", *columns) if rebalance else rows
+        return files.parquet_writer(rows, self._repetitive).partitionBy(*columns)
 
 
 def _updates(versions: list[Version]) -> list[Version]:

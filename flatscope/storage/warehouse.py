@@ -43,6 +43,9 @@ _SETTLED = {
 # Loads look staged sales up by month. No job reads the integrated sales by month, only by ``_SETTLED``.
 _PARTITIONED_BY = {"stg_resale_prices": "transaction_month"}
 
+# The flats of a block all have the same amenities at the same distances.
+_REPETITIVE = {tables.pairs for tables in AMENITY_TABLES.values()}
+
 
 class Warehouse:
     """A handle on the tables. It keeps no state: everything is read from the folder."""
@@ -52,7 +55,8 @@ class Warehouse:
         self.folder = folder
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", _SCHEMAS[name], _SETTLED.get(name), _PARTITIONED_BY.get(name))
+        layout = _SETTLED.get(name), _PARTITIONED_BY.get(name), name in _REPETITIVE
+        return Table(self.spark, f"{self.folder}/{name}", _SCHEMAS[name], *layout)
 
     @property
     def staged_sales(self) -> Table:

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatscope.functions.geo import is_located
 from flatscope.functions.housing import street_address
 from flatscope.functions.parsing import month_text
-from flatscope.operators.columns import stack
+from flatscope.operators.columns import labelled, stack
 from flatscope.operators.joins import lookup_join
 from flatscope.operators.spatial import distinct_locations, radius_join
 from flatscope.plans.amenity_loads import primary_schools
-from flatscope.plans.proximity import NEIGHBOURHOOD_KM, counts_by_kind, of_kinds
+from flatscope.plans.proximity import NEIGHBOURHOOD_KM, of_kinds, pair_bundles
 from flatscope.plans.sale_loads import acceptable_sales, landing_timing
 from flatscope.schemas import COUNT_COLUMNS, LOCATION, SALE_KEY
 from flatscope.sources.geocoder import geocode
@@ -69,25 +69,39 @@ def orphaned_amenities(
 
 
 def pair_changes(old_flats: DataFrame, old_pairs: DataFrame, new_flats: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    """Per flat and kind, between two states of a warehouse: both counts, pairs gained and lost, the nearest now."""
-    key = ["flat_id", "kind"]
-    was, is_now = F.col("old_km").isNotNull(), F.col("new_km").isNotNull()
-    facts = [
-        counts_by_kind(old_flats).withColumnRenamed("count", "count_before"),
-        counts_by_kind(new_flats).withColumnRenamed("count", "count_after"),
-        old_pairs.withColumnRenamed("distance_km", "old_km"),
-        new_pairs.withColumnRenamed("distance_km", "new_km"),
-    ]
-    counts = [F.max(count).alias(count) for count in ("count_before", "count_after")]
-    # Both aggregations share the one shuffle.
-    by_pair = stack(facts).repartition(*key).groupBy(*key, "amenity_id")
-    by_pair = by_pair.agg(*counts, F.max("old_km").alias("old_km"), F.max("new_km").alias("new_km"))
-    return by_pair.groupBy(*key).agg(
-        *counts,
-        F.count_if(is_now & ~was).alias("n_added"),
-        F.count_if(was & ~is_now).alias("n_removed"),
-        F.min("new_km").alias("nearest_km"),
+    """Per flat and kind, between two states of a warehouse: both counts, pairs gained and lost, the nearest now.
+
+    Flats that are in the same groups have the same pairs, so these are compared once for all of them.
+    """
+    groups = _pairs_by_group(old_pairs, new_pairs)
+    facts, counts = [groups.select(F.explode("flat_ids").alias("flat_id"), "group_id")], []
+    for state, flats in (("before", old_flats), ("after", new_flats)):
+        names = {column: f"{kind}_{state}" for kind, column in COUNT_COLUMNS.items()}
+        facts.append(flats.select("flat_id", *names).withColumnsRenamed(names))
+        counts += [F.max(name).alias(name) for name in names.values()]
+    own_groups = F.sort_array(F.collect_set("group_id")).alias("groups")
+    by_flat = materialize(stack(facts).repartition("flat_id").groupBy("flat_id").agg(own_groups, *counts))
+
+    combinations = by_flat.where(F.size("groups") > 1).select("groups").distinct()
+    parts = materialize(combinations.withColumn("group_id", F.explode("groups")))
+    combined = (
+        lookup_join(groups, parts, ["group_id"], "inner")
+        .groupBy("groups")
+        .agg(F.flatten(F.collect_list("lists")).alias("lists"))
     )
+    lists = stack([groups.select(F.array("group_id").alias("groups"), "lists"), combined])
+    changes = lists.select("groups", *(_list_changes(kind).alias(kind) for kind in COUNT_COLUMNS))
+    by_kind = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            *(F.col(f"{kind}_{state}").alias(f"count_{state}") for state in ("before", "after")),
+            *(F.zeroifnull(F.col(kind)[name]).cast("long").alias(name) for name in ("n_added", "n_removed")),
+            F.col(kind)["nearest_km"].alias("nearest_km"),
+        )
+        for kind in COUNT_COLUMNS
+    ]
+    compared = lookup_join(by_flat, changes, ["groups"], key_by_key=True)
+    return compared.select("flat_id", F.inline(F.array(*by_kind)))
 
 
 def missed_sales(live_dataset_rows: DataFrame, flats: DataFrame) -> DataFrame:
@@ -144,3 +158,30 @@ def _geocoded_addresses(rows: DataFrame, hits: DataFrame) -> DataFrame:
     )
     searched = hits.select("search_val", *LOCATION, F.lit(True).alias("was_searched"))
     return geocode(addresses, street_address(), searched).fillna({"was_searched": False})
+
+
+def _pairs_by_group(old_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """Each group of ``flat_ids`` that is bundled together, with its ``lists`` of amenities of either state."""
+    states = {"before": old_pairs, "after": new_pairs}
+    bundles = {state: pair_bundles(pairs.where(F.col("distance_km").isNotNull())) for state, pairs in states.items()}
+    listed = F.struct("state", "kind", "amenity_id", "nearest_km")
+    groups = (
+        labelled("state", bundles)
+        .withColumns({"flat_ids": F.sort_array("flat_id"), "nearest_km": F.array_min("distance_km")})
+        .repartition("flat_ids")
+        .groupBy("flat_ids")
+        .agg(F.collect_list(listed).alias("lists"))
+    )
+    return materialize(groups.withColumn("group_id", F.monotonically_increasing_id()), repetitive=True)
+
+
+def _list_changes(kind: str) -> Column:
+    def lists_of(state: str) -> Column:
+        return F.filter("lists", lambda listed: (listed["kind"] == kind) & (listed["state"] == state))
+
+    before, after = (F.flatten(lists_of(state)["amenity_id"]) for state in ("before", "after"))
+    return F.struct(
+        F.size(F.array_except(after, before)).alias("n_added"),
+        F.size(F.array_except(before, after)).alias("n_removed"),
+        F.array_min(lists_of("after")["nearest_km"]).alias("nearest_km"),
+    )

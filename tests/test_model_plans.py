@@ -55,3 +55,10 @@ def test_amenities_near_the_limit_are_not_broadcast_for_training(spark, spread_i
     with spark_setting(spark, BROADCAST_LIMIT, limit), recorded_plans(spark) as plans:
         query(spark, spread_input)
     assert not broadcasts_on(plans, "_cell")
+
+
+@pytest.mark.parametrize("query", [models.model_training_run, models.model_version_metrics])
+def test_the_ranks_behind_held_out_metrics_are_not_broadcast(spark, spread_input, query):
+    with recorded_plans(spark) as plans:
+        query(spark, spread_input)
+    assert not broadcasts_on(plans, "observed") and not broadcasts_on(plans, "predicted")

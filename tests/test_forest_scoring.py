@@ -1,13 +1,15 @@
 """Forests are scored from their saved nodes, with the results of Spark ML's own models."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from flatscope.functions.draws import times_drawn, uniform
-from flatscope.ml.forest import ForestSettings, predict_out_of_bag
+from flatscope.ml.forest import ForestModel, ForestSettings, predict_out_of_bag
 from tests.support import physical_plan, tuples
 
 SETTINGS = ForestSettings(trees=3, depth=2)
@@ -33,3 +35,25 @@ def test_out_of_bag_scoring_holds_no_model_per_tree_and_votes_as_the_models_do(r
             votes[number].append(vote)
     expected = [(number, len(own), np.mean(own) if own else np.nan) for number, own in votes.items()]
     np.testing.assert_allclose(np.array(tuples(scored, "id", "n_trees", "predicted"), float), expected, rtol=1e-12)
+
+
+def test_a_saved_forest_is_scored_and_explained_without_loading_its_model(spark, rows, tmp_path, monkeypatch):
+    names = ["step", "wave"]
+    fitted = ForestModel.fit(rows.where("NOT held_out"), names, "label", "id", ForestSettings(trees=12))
+    fitted.save(spark, str(tmp_path))
+    model = fitted.forest
+    vectors = rows.withColumn("features", array_to_vector(F.array(*names).cast("array<float>")))
+
+    monkeypatch.setattr(RandomForestRegressionModel, "load", lambda path: pytest.fail(f"{path} was loaded."))
+    saved = ForestModel.load(spark, str(tmp_path))
+    assert tuples(saved.predict(rows, "price"), "id", "price") == tuples(model.transform(vectors), "id", "prediction")
+    assert saved.importances == dict(zip(names, model.featureImportances.toArray(), strict=True))
+
+
+def test_a_forest_saved_without_its_importances_still_loads(spark, rows, tmp_path):
+    fitted = ForestModel.fit(rows, ["step", "wave"], "label", "id", SETTINGS)
+    fitted.forest.save(str(tmp_path / "forest"))
+    (tmp_path / "forest.json").write_text(json.dumps({"features": fitted.features}))
+    saved = ForestModel.load(spark, str(tmp_path))
+    assert saved.importances == fitted.importances
+    assert tuples(saved.predict(rows, "price")) == tuples(fitted.predict(rows, "price"))
